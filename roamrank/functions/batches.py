@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,11 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat_values(lists).astype(np.float64).reshape(len(lists), -1)
 
 
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a list column."""
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)])
@@ -41,14 +46,22 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
+def places_in_runs(sorted_values: np.ndarray) -> np.ndarray:
+    """Each value's position, from 0, among the values equal to it."""
+    return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)
+
+
 def in_chunks(
-    batches: Iterable[pa.RecordBatch], size: int, weigh: Callable[[pa.RecordBatch], int] = len
+    batches: Iterable[pa.RecordBatch], size: int, counting: str | None = None
 ) -> Iterator[pa.Table]:
-    """Gather batches into tables of about ``size`` rows, so memory is bounded in any partition."""
+    """Gather batches into tables of about ``size`` rows, so memory is bounded in any partition.
+
+    With ``counting``, the elements of that list column are counted instead of the rows.
+    """
     held, weight = [], 0
     for batch in batches:
         held.append(batch)
-        weight += weigh(batch)
+        weight += list_lengths(batch[counting]).sum() if counting else len(batch)
         if weight >= size:
             yield pa.Table.from_batches(held)
             held, weight = [], 0

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from roamrank.functions.batches import places_in_runs
+
 # Scores computed at a time. A slab of this size stays in the processor's cache.
 _SLAB_CELLS = 1 << 17
 
@@ -36,21 +38,18 @@ def top_scores(
     banned_rows, banned_columns = banned[0][by_query], banned[1][by_query]
     copies, originals = _repeated_rows(candidates)
     transposed = np.ascontiguousarray(candidates.T)
-    step = max(_SLAB_CELLS // len(candidates), 4)
 
     picks = []
-    for start in range(0, len(queries), step):
-        slab = queries[start : start + step] @ transposed
+    for first, count in slabs(len(queries), len(candidates)):
+        slab = queries[first : first + count] @ transposed
         # A matrix product may round equal columns differently, which would break their tie.
         slab[:, copies] = slab[:, originals]
         if decimals is not None:
             np.rint(np.multiply(slab, 10.0**decimals, out=slab), out=slab)
-        skipped = slice(*np.searchsorted(banned_rows, [start, start + step]))
-        slab[banned_rows[skipped] - start, banned_columns[skipped]] = -np.inf
-        counts = wanted[start : start + step]
-        pick = _pick_few if counts.max() <= _FEW_PICKS else _pick_many
-        rows, columns = pick(slab, counts)
-        picks.append((rows + start, columns))
+        skipped = slice(*np.searchsorted(banned_rows, [first, first + count]))
+        slab[banned_rows[skipped] - first, banned_columns[skipped]] = -np.inf
+        rows, columns = pick(slab, wanted[first : first + count])
+        picks.append((rows + first, columns))
 
     rows, columns = (np.concatenate(part) for part in zip(*picks))
     # Summing in a fixed order gives a pair the same score in every task and on every machine.
@@ -60,6 +59,20 @@ def top_scores(
     return rows[order], columns[order], scores[order]
 
 
+def slabs(num_rows: int, width: int) -> list[tuple[int, int]]:
+    """The first row and number of rows of each slab in which to compute ``width`` scores a row."""
+    step = max(_SLAB_CELLS // width, 4)
+    return [(first, min(step, num_rows - first)) for first in range(0, num_rows, step)]
+
+
+def pick(slab: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``counts`` highest values, best first. Overwrites ``slab``.
+
+    Ties go to the earlier column, and minus infinity is never picked.
+    """
+    return (_pick_few if counts.max() <= _FEW_PICKS else _pick_many)(slab, counts)
+
+
 def _repeated_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}")
     _, first, group = np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)
@@ -75,7 +88,7 @@ def _pick_few(slab: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
         columns[place] = best = slab.argmax(axis=1)
         keep[place] &= slab[every_row, best] > -np.inf
         slab[every_row, best] = -np.inf
-    return np.nonzero(keep)[1], columns[keep]
+    return np.nonzero(keep.T)[0], columns.T[keep.T]
 
 
 def _pick_many(slab: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,5 +96,5 @@ def _pick_many(slab: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     floor = np.partition(slab, cut, axis=1)[:, [cut]].clip(min=np.finfo(np.float64).min)
     rows, columns = np.divmod(np.flatnonzero(slab >= floor), slab.shape[1])
     columns = columns[np.lexsort((-slab[rows, columns], rows))]
-    keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < counts[rows]
+    keep = places_in_runs(rows) < counts[rows]
     return rows[keep], columns[keep]

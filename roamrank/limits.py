@@ -32,6 +32,9 @@ BROADCAST_ROWS = Limit("spark.roamrank.broadcastRows", 100_000)
 # Narrow rows (ratings, links) that one task may hold in memory at once.
 TASK_ROWS = Limit("spark.roamrank.taskRows", 2_000_000)
 
+# Ratings of a single id up to which MLlib, which gives them all to one task, does the training.
+MLLIB_ID_ROWS = Limit("spark.roamrank.mllibIdRows", 200_000)
+
 # Destinations in one piece of a traveler's history when histories are multiplied out.
 HISTORY_PIECE = Limit("spark.roamrank.historyPiece", 4_096)
 

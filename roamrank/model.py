@@ -26,8 +26,8 @@ class Settings:
     alpha: float = 1.0
 
     def __post_init__(self) -> None:
-        if self.rank < 1 or self.max_iter < 1 or self.reg_param <= 0:
-            raise ValueError(f"rank, max_iter and reg_param must be positive: {self}")
+        if self.rank < 1 or self.max_iter < 1 or self.reg_param <= 0 or self.alpha <= 0:
+            raise ValueError(f"rank, max_iter, reg_param and alpha must be positive: {self}")
 
 
 @dataclass(frozen=True)

@@ -84,8 +84,10 @@ def nearest_travelers(
     vector_columns = users.schema.toDDL()
     placed = scratch.stage(users.mapInArrow(place, f"{vector_columns}, tile bigint"))
     # Among equal vectors only the lowest ids can be anyone's neighbors, so a crowd of copies does
-    # not swell its region.
-    residents = ranking.top_per_group(placed, ["features"], ["user_id"], n + 1).drop("rank")
+    # not swell its region. The hash only speeds up the sort.
+    hashed = placed.withColumn("hash", F.xxhash64("features"))
+    residents = ranking.top_per_group(hashed, ["hash", "features"], ["user_id"], n + 1)
+    residents = scratch.stage(residents.select(*placed.columns))
 
     home_schema = f"{vector_columns}, {_NEIGHBOR_LIST}, radius double, onward array<bigint>"
     home = scratch.stage(tiles.visit_tiles(placed, residents, "user_id", search_home, home_schema))

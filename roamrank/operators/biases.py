@@ -18,17 +18,16 @@ def adjusted_ratings(valid: DataFrame, iterations: int = 10, damping: float = 5.
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     with RatingMatrix(valid) as matrix:
-        mean = matrix.cells.agg(F.sum("total") / F.sum("rows")).first()[0] or 0.0
-
-        def fit(cells: DataFrame, key: str) -> DataFrame:
-            residual = F.sum(F.col("total") - F.col("rows") * (mean + F.col("offset")))
-            offset = residual / (F.sum("rows") + damping)
-            return cells.groupBy(key).agg(F.sum("rows").alias("num_rows"), offset.alias("offset"))
+        mean = matrix.mean_rating or 0.0
+        residual = F.sum(F.col("total") - F.col("rows") * (mean + F.col("offset")))
+        count = F.sum("rows")
+        fitted = count.alias("num_rows"), (residual / (count + damping)).alias("offset")
 
         cells = matrix.cells.withColumn("offset", F.lit(0.0))
         for _ in range(iterations):
-            destinations = scratch.stage(fit(cells, "dest_id"))
-            users = fit(matrix.join_destinations(matrix.cells, destinations), "user_id")
+            destinations = scratch.stage(cells.groupBy("dest_id").agg(*fitted))
+            cells = matrix.join_destinations(matrix.cells, destinations)
+            users = cells.groupBy("user_id").agg(*fitted)
             cells = matrix.join_travelers(matrix.cells, users)
         offsets = stack_sides(scratch.stage(users), destinations)
     return offsets.withColumn("adjusted_rating", mean + F.col("offset")).drop("offset")

@@ -1,4 +1,4 @@
-"""Destinations related through the travelers who rated both, and suggestions drawn from that.
+"""Destinations related through the travelers who rated both.
 
 The overlaps are the product of the rating matrix with itself. Tasks multiply out bounded chunks
 of travelers' histories and hand on only the sums, so Spark never sees a row per traveler and
@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from roamrank import limits
 from roamrank.functions import batches, vectors
-from roamrank.functions.ratings import MIN_SUPPORT, has_ids, in_range
+from roamrank.functions.ratings import MIN_SUPPORT
 from roamrank.operators import joins, ranking
 from roamrank.operators.matrix import RatingMatrix
-from roamrank.operators.recommend import LIST_LENGTH
 from roamrank.sources import scratch
 
 # At most this many of the longest histories are looked up instead of multiplied out.
@@ -75,43 +74,6 @@ def jaccard_neighbors(pairs: DataFrame, n: int = 20) -> DataFrame:
     return closest.select("dest_id", "rank", "similar_dest_id", "num_both", "similarity")
 
 
-def recommend_neighbors(
-    ratings: DataFrame, neighbors: DataFrame, n: int = LIST_LENGTH
-) -> DataFrame:
-    """``user_id, rank, dest_id, score``: each traveler's best unseen neighbors of what they rated.
-
-    A destination gives each of its neighbors the traveler's mean valid rating of it times their
-    similarity. Any row of ``ratings``, valid or not, makes its destination seen.
-    """
-    # Each candidate also lists itself, without a similarity. That marks it as seen in the same
-    # aggregation that scores it, so the scores need no join with the ratings.
-    itself = neighbors.select(F.col("similar_dest_id").alias("dest_id"), "similar_dest_id")
-    entries = neighbors.unionByName(itself.distinct(), allowMissingColumns=True)
-    entry = F.struct(F.col("similar_dest_id").alias("dest_id"), "similarity")
-    lists = scratch.stage(entries.groupBy("dest_id").agg(F.collect_list(entry).alias("near")))
-
-    rows = joins.lookup(ratings.where(has_ids()), lists.select("dest_id"), "dest_id", "semi")
-    mean = F.avg(F.when(in_range(), F.col("rating"))).alias("mean")
-    cells = rows.groupBy("user_id", "dest_id").agg(mean)
-    if lists.count() <= limits.BROADCAST_ROWS.of(ratings.sparkSession):
-        # No traveler has more cells than that, so they can be gathered before the rows fan out.
-        fanned = cells.repartition("user_id").join(F.broadcast(lists), "dest_id")
-    else:
-        fanned = joins.lookup(cells, lists, "dest_id", like=ratings)
-    scores = (
-        fanned.select("user_id", "mean", F.inline("near"))
-        .groupBy("user_id", "dest_id")
-        .agg(
-            F.sum(F.col("mean") * F.col("similarity")).alias("score"),
-            F.bool_or(F.col("similarity").isNull()).alias("seen"),
-        )
-        .where(F.col("score").isNotNull() & ~F.col("seen"))
-    )
-    order = [vectors.comparable("score").desc(), "dest_id"]
-    best = ranking.top_per_group(scores, ["user_id"], order, n)
-    return best.select("user_id", "rank", "dest_id", "score")
-
-
 def _totals(cells: DataFrame, aside: list[int]) -> DataFrame:
     """Per destination: its travelers, its vector's length and the set-aside travelers' means."""
     their_means = [F.sum(F.when(F.col("user_id") == user, F.col("mean"))) for user in aside]
@@ -173,11 +135,8 @@ def _multiply_out(histories: DataFrame) -> DataFrame:
     """``dest_a, dest_b, shared, dot`` summed over the rows' ``left`` times ``right`` histories."""
     chunk_cells = limits.TASK_ROWS.of(histories.sparkSession)
 
-    def weigh(batch: pa.RecordBatch) -> int:
-        return int(batches.list_lengths(batch["right"]).sum())
-
     def multiply(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batches.in_chunks(rows, chunk_cells, weigh):
+        for chunk in batches.in_chunks(rows, chunk_cells, counting="right"):
             for part in batches.in_chunks(_product_rows(chunk), _MATRIX_ROWS_PER_BATCH):
                 yield from part.combine_chunks().to_batches()
 

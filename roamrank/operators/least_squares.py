@@ -2,25 +2,19 @@
 
 Spark sums each id's normal equations with an ordinary aggregation, so a hot id is pre-aggregated
 in every partition like any other key. Only the small systems that result are solved in Python.
-This covers what MLlib does not: adding travelers to a model, continuing from stored vectors, and
-ids with more ratings than one task can hold.
 """
 
 from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamrank.functions import batches, vectors
-from roamrank.functions.hashing import uniform
-from roamrank.model import FactorModel, Settings
+from roamrank.functions import batches, ridge, vectors
+from roamrank.model import Settings
 from roamrank.operators import joins
-from roamrank.operators.matrix import RatingMatrix
-from roamrank.sources import scratch
 
 
 def normal_equations(rank: int, weight: str = "1", target: str = "rating") -> list[Column]:
@@ -29,14 +23,14 @@ def normal_equations(rank: int, weight: str = "1", target: str = "rating") -> li
     gram = (f"sum({weight} * {a} * {b})" for a, b in combinations_with_replacement(values, 2))
     moment = (f"sum({target} * {value})" for value in values)
     return [
-        F.expr(f"array({', '.join(gram)})").alias("gram"),
-        F.expr(f"array({', '.join(moment)})").alias("moment"),
+        F.expr(f"array({', '.join(gram)}) AS gram"),
+        F.expr(f"array({', '.join(moment)}) AS moment"),
     ]
 
 
-def solution(ridge: Column) -> Column:
-    """The vector ``x`` with ``(gram + ridge * I) x = moment``."""
-    return F.arrow_udf(_solve, "array<double>")("gram", "moment", ridge)
+def solution(reg_param: float) -> Column:
+    """The vector ``x`` with ``(gram + reg_param * rows * I) x = moment``."""
+    return F.arrow_udf(_solve, "array<double>")("gram", "moment", F.col("rows") * float(reg_param))
 
 
 def fold_in(
@@ -48,74 +42,10 @@ def fold_in(
         .groupBy("user_id")
         .agg(F.count("*").alias("rows"), *normal_equations(settings.rank))
     )
-    return sums.select("user_id", solution(settings.reg_param * F.col("rows")).alias("features"))
+    return sums.select("user_id", solution(settings.reg_param).alias("features"))
 
 
-def fit_travelers(matrix: RatingMatrix, destinations: DataFrame, settings: Settings) -> DataFrame:
-    """The best traveler vectors for the given destination vectors."""
-    fixed = destinations.select("dest_id", "features")
-    cells = matrix.join_destinations(matrix.cells, fixed)
-    return _fit_side(cells, "user_id", fixed, settings).select("user_id", "features")
-
-
-def fit_destinations(matrix: RatingMatrix, users: DataFrame, settings: Settings) -> DataFrame:
-    """The best destination vectors for the given traveler vectors.
-
-    Each comes with its ``rows`` and, meaningful for explicit ratings, their ``squared_error`` and
-    ``penalty``. Both follow from the normal equations, so measuring the loss takes no extra pass.
-    """
-    fitted = _fit_side(matrix.join_travelers(matrix.cells, users), "dest_id", users, settings)
-    rank = settings.rank
-    own_penalty = settings.reg_param * F.col("rows") * vectors.dot("features", "features", rank)
-    entries = enumerate(combinations_with_replacement(range(rank), 2))
-    trace = F.expr(" + ".join(f"gram[{at}]" for at, (row, column) in entries if row == column))
-    explained = vectors.dot("features", "moment", rank) + own_penalty
-    return fitted.select(
-        "dest_id",
-        "features",
-        "rows",
-        F.greatest(F.col("total_squares") - explained, F.lit(0.0)).alias("squared_error"),
-        (own_penalty + settings.reg_param * trace).alias("penalty"),
-    )
-
-
-def alternate(matrix: RatingMatrix, settings: Settings) -> FactorModel:
-    """Train from a seeded start by fitting the two sides in turn."""
-    start = [
-        uniform(f"factor {position}", "dest_id", seed=settings.seed) / settings.rank**0.5
-        for position in range(settings.rank)
-    ]
-    destinations = matrix.cells.select("dest_id").distinct().withColumn("features", F.array(*start))
-    for iteration in range(1, settings.max_iter + 1):
-        users = fit_travelers(matrix, destinations, settings)
-        if settings.implicit or iteration == settings.max_iter:
-            users = scratch.stage(users)
-        fitted = fit_destinations(matrix, users, settings)
-        destinations = scratch.stage(fitted.select("dest_id", "features"))
-    return FactorModel(users, destinations, settings.rank)
-
-
-def _fit_side(cells: DataFrame, key: str, fixed: DataFrame, settings: Settings) -> DataFrame:
-    squares = F.sum("total_squares").alias("total_squares")
-    if settings.implicit:
-        extra = f"double({settings.alpha}) * total"
-        equations = normal_equations(settings.rank, extra, f"(1 + {extra})")
-        sums = cells.groupBy(key).agg(F.count("*").alias("rows"), squares, *equations)
-        # Every pair counts once even if unvisited, and that part is the same for all ids.
-        sums = sums.withColumn("everyone", fixed.agg(normal_equations(settings.rank)[0]).scalar())
-        sums = sums.withColumn("gram", F.zip_with("gram", "everyone", lambda a, b: a + b))
-    else:
-        equations = normal_equations(settings.rank, "rows", "total")
-        sums = cells.groupBy(key).agg(F.sum("rows").alias("rows"), squares, *equations)
-    return sums.withColumn("features", solution(settings.reg_param * F.col("rows")))
-
-
-def _solve(gram: pa.Array, moment: pa.Array, ridge: pa.Array) -> pa.Array:
-    right = batches.to_matrix(moment)
-    count, rank = right.shape
-    rows, columns = np.triu_indices(rank)
-    left = np.empty((count, rank, rank))
-    left[:, rows, columns] = left[:, columns, rows] = batches.to_matrix(gram)
-    left[:, range(rank), range(rank)] += ridge.to_numpy()[:, None]
-    solved = np.linalg.solve(left, right[:, :, None])
-    return batches.to_lists(solved.ravel(), np.full(count, rank))
+def _solve(grams: pa.Array, moments: pa.Array, ridges: pa.Array) -> pa.Array:
+    targets = batches.to_matrix(moments)
+    systems = ridge.from_triangles(batches.to_matrix(grams), targets.shape[1])
+    return batches.from_matrix(ridge.solve(systems, targets, ridges.to_numpy()))

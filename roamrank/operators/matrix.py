@@ -14,49 +14,80 @@ from roamrank.operators import joins, sizing
 class RatingMatrix:
     """Caches one cell per rated pair, and joins per-traveler and per-destination values to cells.
 
-    ``cells`` holds ``user_id, dest_id`` and the pair's ``rows``, ``total`` and ``total_squares``.
-    If the destinations are within the broadcast limit, so is every traveler's number of cells.
-    The cells are then partitioned by traveler once, and no later pass shuffles them. With more
-    destinations, both joins shuffle and salt their hot ids.
+    The matrix ``is_narrow`` if its destinations are within the broadcast limit, and then so is
+    every traveler's number of cells. The cells are partitioned by traveler once, and no later
+    pass shuffles them. In a wide matrix both joins shuffle, and salt their hot ids.
 
     Use it as a context manager, and stage whatever must outlive the block.
     """
 
     def __init__(self, valid: DataFrame) -> None:
-        spark = valid.sparkSession
-        per_destination = valid.groupBy("dest_id").count()
-        num_destinations, num_rows = per_destination.agg(F.count("*"), F.sum("count")).first()
-        self._is_narrow = num_destinations <= limits.BROADCAST_ROWS.of(spark)
-        cells = valid.groupBy("user_id", "dest_id").agg(
-            F.count("*").alias("rows"),
-            F.sum("rating").alias("total"),
-            F.sum(F.col("rating") * F.col("rating")).alias("total_squares"),
+        spark, rating = valid.sparkSession, F.col("rating")
+        sums = F.count("*").alias("rows"), F.sum(rating).alias("total")
+        per_destination = valid.groupBy("dest_id").agg(*sums, F.sum(rating * rating).alias("sq"))
+        totals = per_destination.agg(
+            F.count("*"), F.max("rows"), F.sum("rows"), F.sum("total"), F.sum("sq")
         )
-        if self._is_narrow:
-            cells = cells.repartition(sizing.task_count(spark, num_rows or 0), "user_id")
-            cells = cells.sortWithinPartitions("user_id")
-        self.cells = cells.persist()
-        # Filling the cache first lets later plans see its partitioning.
-        self.cells.count()
+        width, most_rows, num_rows, total, squares = (value or 0 for value in totals.first())
+        self.num_rows: int = num_rows
+        self.most_rows_per_destination: int = most_rows
+        self.mean_rating: float | None = total / num_rows if num_rows else None
+        self.sum_of_squares: float = squares
+        self.is_narrow: bool = width <= limits.BROADCAST_ROWS.of(spark)
+
+        self._cells = valid.groupBy("user_id", "dest_id").agg(*sums)
+        if self.is_narrow:
+            self._cells = self._cells.repartition(sizing.task_count(spark, num_rows), "user_id")
+        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> RatingMatrix:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.cells.unpersist()
+        for cached in self._cached:
+            cached.unpersist()
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """``user_id, dest_id`` with the pair's number of ``rows`` and their ``total`` rating."""
+        cells = self._cells
+        return self._cache(cells.sortWithinPartitions("user_id") if self.is_narrow else cells)
+
+    @cached_property
+    def histories(self) -> DataFrame:
+        """The cells of a narrow matrix as one row per traveler, with a list in each column."""
+        if not self.is_narrow:
+            raise ValueError("A history in a wide matrix may be too long for one row")
+        fields = ("dest_id", "rows", "total")
+        lists = self._cells.groupBy("user_id").agg(F.collect_list(F.struct(*fields)).alias("cell"))
+        return self._cache(lists.select("user_id", *[f"cell.{name}" for name in fields]))
+
+    def destination_ids(self) -> DataFrame:
+        """Each rated ``dest_id`` once."""
+        if self.is_narrow:
+            rated = self.histories.select(F.explode("dest_id").alias("dest_id"))
+        else:
+            rated = self.cells.select("dest_id")
+        return rated.distinct()
 
     def join_destinations(self, cells: DataFrame, values: DataFrame) -> DataFrame:
         """Inner-join cells to ``values``, which has at most one row per rated destination."""
-        if self._is_narrow:
+        if self.is_narrow:
             return cells.join(F.broadcast(values), "dest_id")
         return joins.salted_join(cells, values, ["dest_id"], "inner", self._hot_destinations)
 
     def join_travelers(self, cells: DataFrame, values: DataFrame) -> DataFrame:
         """Inner-join cells to ``values``, which has at most one row per traveler."""
-        if self._is_narrow:
+        if self.is_narrow:
             return cells.join(values.hint("merge"), "user_id")
         return joins.salted_join(cells, values, ["user_id"], "inner", self._hot_travelers)
 
+    def _cache(self, rows: DataFrame) -> DataFrame:
+        self._cached.append(rows.persist())
+        # Filling the cache first lets later plans see its partitioning.
+        rows.count()
+        return rows
+
     @cached_property
     def _hot_destinations(self) -> dict[int | None, int]:
         return joins.hot_keys(self.cells, "dest_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamrank.functions.ratings import MIN_SUPPORT, rounded_finite_mean, rounded_mean
+from roamrank.functions.ratings import MIN_SUPPORT, finite_rating, rounded_mean
 from roamrank.operators import joins, ranking
 from roamrank.sources import scratch
 
@@ -20,9 +20,7 @@ def highest_rated(
     ratings: DataFrame, destinations: DataFrame, n: int = 10, min_ratings: int = MIN_SUPPORT
 ) -> DataFrame:
     """The ``n`` catalog destinations with the best mean, over rows that need not be valid."""
-    means = ratings.groupBy("dest_id").agg(
-        rounded_finite_mean().alias("avg_rating"), F.count("*").alias("num_ratings")
-    )
+    means = mean_ratings(ratings.withColumn("rating", finite_rating()))
     return top_by_mean(in_catalog(means, destinations), n, min_ratings)
 
 

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.model import FactorModel, Settings
-from roamrank.operators import joins, least_squares
+from roamrank.operators import alternation, joins
 from roamrank.operators.matrix import RatingMatrix
 from roamrank.sources import files, model_store
 from roamrank.sources.outputs import OutputTable
 
 _STATE_SCHEMA = (
-    "dest_id bigint, features array<double>, rows bigint, squared_error double, penalty double, "
-    "iteration int"
+    "dest_id bigint, features array<double>, explained double, penalty double, iteration int"
 )
 
 
@@ -27,39 +26,40 @@ def refresh(
     the last. State is filed under a checksum of the inputs: changed ratings start afresh.
     """
     kept = joins.lookup(valid, start.select("dest_id"), "dest_id", "semi")
+    folder = files.join(state_dir, _checksum(kept, start, settings))
+    state = OutputTable(valid.sparkSession, folder, _STATE_SCHEMA)
+    last = settings.max_iter
     with RatingMatrix(kept) as matrix:
-        folder = files.join(state_dir, _checksum(matrix, start, settings))
-        state = OutputTable(valid.sparkSession, folder, _STATE_SCHEMA)
 
         def destinations_after(iteration: int) -> DataFrame:
             if iteration == 0:
-                return start.join(matrix.cells.select("dest_id").distinct(), "dest_id")
-            return state.read().where(F.col("iteration") == iteration).select("dest_id", "features")
+                vectors = start.join(matrix.destination_ids(), "dest_id")
+            else:
+                vectors = state.read().where(F.col("iteration") == iteration)
+            return vectors.select(F.lit(0).alias("trial"), "dest_id", "features")
 
-        def travelers_in(iteration: int) -> DataFrame:
-            return least_squares.fit_travelers(matrix, destinations_after(iteration - 1), settings)
-
-        last = settings.max_iter
         for iteration in range(max(state.last_number(), 0) + 1, last + 1):
-            fitted = least_squares.fit_destinations(matrix, travelers_in(iteration), settings)
-            state.append(fitted.withColumn("iteration", F.lit(iteration)), iteration)
+            fitted = alternation.iterate(matrix, destinations_after(iteration - 1), [settings])
+            state.append(fitted.drop("trial").withColumn("iteration", F.lit(iteration)), iteration)
 
-        model = FactorModel(travelers_in(last), destinations_after(last), settings.rank)
+        users = alternation.fit_travelers(matrix, destinations_after(last - 1), [settings])
+        destinations = destinations_after(last)
+        model = FactorModel(users.drop("trial"), destinations.drop("trial"), settings.rank)
         model_store.save_model(model, settings, model_dir)
 
+    squared_error = F.greatest(matrix.sum_of_squares - F.sum("explained"), F.lit(0.0))
     finished = state.read().where(F.col("iteration") <= last)
     return finished.groupBy("iteration").agg(
-        F.sum("rows").alias("num_rows"),
-        F.sum(F.col("squared_error") + F.col("penalty")).alias("loss"),
-        F.sqrt(F.sum("squared_error") / F.sum("rows")).alias("rmse"),
+        F.lit(matrix.num_rows).cast("bigint").alias("num_rows"),
+        (squared_error + F.sum("penalty")).alias("loss"),
+        F.sqrt(squared_error / matrix.num_rows).alias("rmse"),
     )
 
 
-def _checksum(matrix: RatingMatrix, start: DataFrame, settings: Settings) -> str:
-    def hashed(*columns: Column | str) -> Column:
-        return F.xxhash64(F.lit(settings.reg_param), *columns).alias("hash")
-
-    # Rounding hides the last digits of a total, which depend on the order of summation.
-    cells = matrix.cells.select(hashed("user_id", "dest_id", "rows", F.rint(F.col("total") * 1e6)))
-    hashes = cells.union(start.select(hashed("dest_id", "features")))
-    return hashes.agg(F.hex(F.zeroifnull(F.bit_xor("hash")))).first()[0]
+def _checksum(ratings: DataFrame, start: DataFrame, settings: Settings) -> str:
+    """A digest of the inputs that neither their order nor their partitioning changes."""
+    seed = F.lit(settings.reg_param)
+    hashes = ratings.select(F.xxhash64(seed, "user_id", "dest_id", "rating").alias("hash"))
+    hashes = hashes.union(start.select(F.xxhash64(seed, "dest_id", "features")))
+    total = hashes.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"

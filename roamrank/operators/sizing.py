@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import contextvars
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from roamrank import limits
@@ -45,6 +46,18 @@ def with_true_size(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else scratch.stage(summary)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for the block. A cache that the caller already holds is left as it is."""
+    if df.storageLevel != StorageLevel.NONE:
+        yield df
+        return
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def collect_if_few(df: DataFrame) -> pa.Table | None:
     """All rows of ``df`` if they are few enough to broadcast, else ``None``."""
     limit = limits.BROADCAST_ROWS.of(df.sparkSession)
@@ -55,12 +68,18 @@ def collect_if_few(df: DataFrame) -> pa.Table | None:
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Share compute-heavy rows among the cores when they are too few bytes for Spark to split."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
+    size = math.inf if df.isStreaming else estimated_bytes(df)
     if not _MIN_COMPUTE_TASK_BYTES < size < cores * _MIN_SPLIT_BYTES:
         return df
     return df.repartition(min(cores, math.ceil(size / _MIN_COMPUTE_TASK_BYTES)), key)
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    """A number of tasks that fills the cluster, also while executors are still being added."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough partitions to use the cores and to keep each partition's rows in memory."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_TASK_ROWS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roamrank.functions import tiers
 from roamrank.functions.hashing import SEED, draw, uniform
-from roamrank.operators import catalog, joins, ranking
+from roamrank.operators import catalog, joins, ranking, sizing
 from roamrank.sources import scratch
 
 # The fewest and the most destinations that a traveler is given.
@@ -56,7 +56,8 @@ def sample_destinations(
 
     tops = F.sequence(F.greatest(size - wanted, F.lit(0)), F.lit(max(size - 1, 0)))
     chosen = F.aggregate(tops, F.array().cast("array<bigint>"), add_draw)
-    draws = travelers.select("*", F.posexplode(chosen).alias("place", "index"))
+    drawing = sizing.spread(travelers, "user_id")
+    draws = drawing.select("*", F.posexplode(chosen).alias("place", "index"))
     return draws.join(indexed, "index").select(
         *travelers.columns, "dest_id", (F.col("place") + 1).alias("draw_no")
     )
@@ -79,7 +80,7 @@ def generate_ratings(
     seed: int = SEED,
 ) -> DataFrame:
     """Ratings of sampled destinations that follow the tastes of :func:`assign_preferences`."""
-    preferences = assign_preferences(travelers, tags, seed)
+    preferences = assign_preferences(sizing.spread(travelers, "user_id"), tags, seed)
     return rate(sample_destinations(preferences, destinations, per_traveler, seed), tags, seed)
 
 

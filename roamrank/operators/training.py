@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank import limits
 from roamrank.model import FactorModel, Settings
-from roamrank.operators import joins, least_squares, sizing
+from roamrank.operators import alternation, joins, sizing
 from roamrank.operators.matrix import RatingMatrix
 from roamrank.sources import scratch
 
+_KEYS = ("user_id", "dest_id")
+
 _CODE_BUCKETS = 4_096
 _MAX_CODE = 2**31 - 1
 
@@ -25,42 +27,28 @@ _SMALL_BLOCK_ROWS = 125_000
 _MAX_SMALL_BLOCKS = 8
 
 
-@dataclass(frozen=True)
-class _Side:
-    """The ids of one side with their ``num_rows`` and 32-bit ``code``, and totals over them."""
-
-    key: str
-    ids: DataFrame
-    totals: Row
-
-
 class Trainer:
     """Prepares valid ratings once and fits any number of models on them.
 
-    Fitting is left to MLlib, on 32-bit codes that stand in for the 64-bit ids. MLlib keeps all
-    ratings of an id in one task. If an id has more than a task may hold, or the ids outnumber
-    the codes, the same objective is minimized by :mod:`roamrank.operators.least_squares`.
+    Fitting is left to MLlib, on 32-bit codes that stand in for the 64-bit ids. MLlib gives all
+    ratings of an id to one task. If any id is too hot for that, or the ids outnumber the codes,
+    the same objective is minimized by :mod:`roamrank.operators.alternation`.
 
     Use it as a context manager. Fitted models are staged, so they outlive the block.
     """
 
     def __init__(self, train: DataFrame) -> None:
-        self._spark = spark = train.sparkSession
-        self._caches = ExitStack()
-        rows = train.select("user_id", "dest_id", "rating")
-        self._sides = sizing.in_parallel(spark, partial(_index, rows), ["user_id", "dest_id"])
-        self.num_rows: int = self._sides[1].totals.num_rows
-        self.mean_rating: float | None = self._sides[1].totals.mean_rating
-        task_rows = limits.TASK_ROWS.of(spark)
-        self.uses_mllib: bool = self.num_rows > 0 and all(
-            side.totals.most_rows <= task_rows and side.totals.top_code <= _MAX_CODE
-            for side in self._sides
-        )
-        if self.uses_mllib:
-            self._encoded = self._encode(rows).persist()
-            self._caches.callback(self._encoded.unpersist)
-        elif self.num_rows:
-            self._matrix = self._caches.enter_context(RatingMatrix(rows))
+        self._spark = train.sparkSession
+        with ExitStack() as caches:
+            self._rows = caches.enter_context(sizing.cached(train.select(*_KEYS, "rating")))
+            self._matrix = caches.enter_context(RatingMatrix(self._rows))
+            self._codes = self._codes_for_mllib()
+            if self._codes:
+                self._encoded = caches.enter_context(sizing.cached(self._encode()))
+            self._caches = caches.pop_all()
+        self.num_rows: int = self._matrix.num_rows
+        self.mean_rating: float | None = self._matrix.mean_rating
+        self.uses_mllib: bool = self._codes is not None
 
     def __enter__(self) -> Trainer:
         return self
@@ -68,25 +56,24 @@ class Trainer:
     def __exit__(self, *_: object) -> None:
         self._caches.close()
 
-    @property
-    def row_counts(self) -> list[DataFrame]:
-        """``num_rows`` per trained traveler and per trained destination."""
-        return [side.ids.select(side.key, "num_rows") for side in self._sides]
-
-    @property
-    def fits_at_once(self) -> int:
-        """How many fits it takes to keep the cluster busy."""
-        return max(1, 3 * self._spark.sparkContext.defaultParallelism // self._blocks)
-
     def fit(self, settings: Settings = Settings()) -> FactorModel:
-        """One vector for every id with a training row. May be called from several threads."""
-        if self.uses_mllib:
-            return self._fit_with_mllib(settings)
-        if self.num_rows:
-            return least_squares.alternate(self._matrix, settings)
-        no_vector = F.lit(None).cast("array<float>").alias("features")
-        empty = [side.ids.select(side.key, no_vector) for side in self._sides]
-        return FactorModel(*empty, settings.rank)
+        """A model with one vector for every id that has a training row."""
+        return self.fit_all([settings])[0]
+
+    def fit_all(self, grid: Sequence[Settings]) -> list[FactorModel]:
+        """One model per entry of ``grid``, fitted side by side as far as the cluster has room."""
+        if not self.uses_mllib:
+            return alternation.train(self._matrix, grid)
+        at_once = max(1, 3 * self._spark.sparkContext.defaultParallelism // self._blocks)
+        return sizing.in_parallel(self._spark, self._fit_with_mllib, grid, at_once)
+
+    def with_row_counts(self, model: FactorModel) -> FactorModel:
+        """The model with each id's number of training rows as ``num_rows``."""
+        sides = (
+            self._rows.groupBy(key).agg(F.count("*").alias("num_rows")).join(vectors, key)
+            for key, vectors in zip(_KEYS, (model.users, model.destinations))
+        )
+        return FactorModel(*sides, model.rank)
 
     @property
     def _blocks(self) -> int:
@@ -94,11 +81,22 @@ class Trainer:
         few = min(math.ceil(self.num_rows / _SMALL_BLOCK_ROWS), _MAX_SMALL_BLOCKS)
         return max(1, few, math.ceil(self.num_rows / limits.TASK_ROWS.of(self._spark)))
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        encoded = rows
-        for side in self._sides:
-            codes = side.ids.select(side.key, F.col("code").cast("int").alias(f"{side.key}_code"))
-            encoded = joins.lookup(encoded, codes, side.key, like=rows)
+    def _codes_for_mllib(self) -> dict[str, DataFrame] | None:
+        """Each side's ids with their ``code``, or ``None`` if MLlib cannot take these ratings."""
+        most_rows = limits.MLLIB_ID_ROWS.of(self._spark)
+        if not 0 < self._matrix.most_rows_per_destination <= most_rows:
+            return None
+        users, destinations = sizing.in_parallel(self._spark, partial(_number, self._rows), _KEYS)
+        misfit = (F.col("num_rows") > most_rows) | (F.col("code") > _MAX_CODE)
+        if not users.union(destinations).where(misfit).isEmpty():
+            return None
+        return {"user_id": users, "dest_id": destinations}
+
+    def _encode(self) -> DataFrame:
+        encoded = self._rows
+        for key, ids in self._codes.items():
+            codes = ids.select(key, F.col("code").cast("int").alias(f"{key}_code"))
+            encoded = joins.lookup(encoded, codes, key, like=self._rows)
         return encoded.select("user_id_code", "dest_id_code", F.col("rating").cast("float"))
 
     def _fit_with_mllib(self, settings: Settings) -> FactorModel:
@@ -116,11 +114,11 @@ class Trainer:
         ).fit(self._encoded)
         factors = {"user_id": fitted.userFactors, "dest_id": fitted.itemFactors}
 
-        def decode(side: _Side) -> DataFrame:
-            coded = factors[side.key].withColumnRenamed("id", "code")
-            return scratch.stage(coded.join(side.ids, "code").select(side.key, "features"))
+        def decode(key: str) -> DataFrame:
+            coded = factors[key].withColumnRenamed("id", "code")
+            return scratch.stage(coded.join(self._codes[key], "code").select(key, "features"))
 
-        return FactorModel(*sizing.in_parallel(self._spark, decode, self._sides), settings.rank)
+        return FactorModel(*sizing.in_parallel(self._spark, decode, _KEYS), settings.rank)
 
 
 def train(valid: DataFrame, settings: Settings = Settings()) -> FactorModel:
@@ -131,19 +129,12 @@ def train(valid: DataFrame, settings: Settings = Settings()) -> FactorModel:
 
 def visit_counts(valid: DataFrame) -> DataFrame:
     """Training rows for an implicit model: each pair once, with its row count as ``rating``."""
-    return valid.groupBy("user_id", "dest_id").agg(F.count("*").cast("double").alias("rating"))
+    return valid.groupBy(*_KEYS).agg(F.count("*").cast("double").alias("rating"))
 
 
-def _index(rows: DataFrame, key: str) -> _Side:
+def _number(rows: DataFrame, key: str) -> DataFrame:
     """Number the ids within hash buckets, which needs no global sort and no stable row order."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("num_rows"), F.sum("rating").alias("total"))
+    counts = rows.groupBy(key).agg(F.count("*").alias("num_rows"))
     bucket = F.pmod(F.xxhash64(key), F.lit(_CODE_BUCKETS))
     place = F.row_number().over(Window.partitionBy(bucket).orderBy(key)).cast("bigint") - 1
-    ids = scratch.stage(counts.withColumn("code", place * _CODE_BUCKETS + bucket))
-    totals = ids.agg(
-        F.zeroifnull(F.sum("num_rows")).alias("num_rows"),
-        F.max("num_rows").alias("most_rows"),
-        F.max("code").alias("top_code"),
-        (F.sum("total") / F.sum("num_rows")).alias("mean_rating"),
-    )
-    return _Side(key, ids, totals.first())
+    return scratch.stage(counts.withColumn("code", place * _CODE_BUCKETS + bucket))

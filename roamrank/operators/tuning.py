@@ -86,13 +86,13 @@ def run_trials(
     if len(distinct) > 1:
         holdout = scratch.stage(holdout)
     with Trainer(train) as trainer:
+        models = dict(zip(distinct, trainer.fit_all(distinct)))
 
-        def run(settings: Settings) -> Trial:
-            model = trainer.fit(settings)
-            error = evaluation.holdout_error(model, holdout, trainer.mean_rating).first()
-            return Trial(settings, model, trainer.num_rows, trainer.mean_rating, error)
+    def score(settings: Settings) -> Trial:
+        error = evaluation.holdout_error(models[settings], holdout, trainer.mean_rating).first()
+        return Trial(settings, models[settings], trainer.num_rows, trainer.mean_rating, error)
 
-        trials = sizing.in_parallel(train.sparkSession, run, distinct, trainer.fits_at_once)
+    trials = sizing.in_parallel(train.sparkSession, score, distinct)
     return [trials[distinct.index(settings)] for settings in grid]
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.text import clean_field, matches_fully
+from roamrank.operators import sizing
 from roamrank.sources.csv_files import RATING_COLUMNS
 
 HEADER = tuple(header for header, _, _ in RATING_COLUMNS)
+_HEADER_LINE = ",".join(HEADER)
 
 SKIPPED = ("blank", "header")
 REJECTED = ("field_count", "bad_id", "bad_rating")
@@ -37,16 +39,13 @@ def parse(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
-    return (
-        _with_fields(lines)
-        .withColumn("status", status)
-        .select(
-            *lines.columns,
-            "status",
-            F.when(is_ok, user.cast("bigint")).alias("user_id"),
-            F.when(is_ok, destination.cast("bigint")).alias("dest_id"),
-            F.when(is_ok, rating.cast("double")).alias("rating"),
-        )
+    judged = _computed_once(_with_fields(lines), status=status)
+    return judged.select(
+        *lines.columns,
+        "status",
+        F.when(is_ok, user.cast("bigint")).alias("user_id"),
+        F.when(is_ok, destination.cast("bigint")).alias("dest_id"),
+        F.when(is_ok, rating.cast("double")).alias("rating"),
     )
 
 
@@ -120,14 +119,19 @@ def merge(current: DataFrame, uploaded: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``num_fields``, ``is_header`` and the first fields, cleaned, under the header's names."""
-    parts = F.col("parts")
-    fields = {name: clean_field(F.get(parts, index)) for index, name in enumerate(HEADER)}
-    split = lines.withColumn("parts", F.split("line", ","))
-    is_header = (F.col("num_fields") == len(HEADER)) & (F.array(*HEADER) == F.lit(list(HEADER)))
-    named = split.withColumns({"num_fields": F.size(parts), **fields})
+    fields = {name: clean_field(F.get("parts", index)) for index, name in enumerate(HEADER)}
+    split = sizing.spread(lines, "line_no").withColumn("parts", F.split("line", ","))
+    named = _computed_once(split, num_fields=F.size("parts"), **fields)
+    is_header = (F.col("num_fields") == len(HEADER)) & (F.concat_ws(",", *HEADER) == _HEADER_LINE)
     return named.withColumn("is_header", is_header)
 
 
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns behind a generator, so that later filters do not inline and repeat them."""
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def _type_index(value: Column) -> Column:
     number = value.try_cast("bigint")
     whole = (

@@ -147,7 +147,7 @@ class VectorSearch:
                 features = batches.to_matrix(chunk["features"])
                 at, picked, scores = selection.top_scores(matrix, features, n, banned)
                 # What falls short of an earlier chunk's full list need not be shuffled.
-                last = np.arange(len(at)) - np.searchsorted(at, at) == n - 1
+                last = batches.places_in_runs(at) == n - 1
                 np.maximum.at(floor, at[last], scores[last])
                 found = [ids[at], chunk[query_id].to_numpy()[picked], scores]
                 batch = pa.record_batch(found, [candidate_id, query_id, "score"])

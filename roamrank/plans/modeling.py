@@ -41,14 +41,7 @@ def train_factor_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     train, _ = _train_and_test(spark, data_dir)
     settings = Settings()
     with training.Trainer(train) as trainer:
-        model = trainer.fit(settings)
-    per_user, per_destination = trainer.row_counts
-    counted = FactorModel(
-        per_user.join(model.users, "user_id"),
-        per_destination.join(model.destinations, "dest_id"),
-        model.rank,
-    )
-    model_store.save_model(counted, settings, folder)
+        model_store.save_model(trainer.with_row_counts(trainer.fit(settings)), settings, folder)
     saved, _ = model_store.load_model(spark, folder)
     return stack_sides(saved.users, saved.destinations)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamrank.operators import co_rating, graph
+from roamrank.operators import co_rating, graph, neighborhood
 from roamrank.plans import sql_parts as sql
 from roamrank.sources.tables import Tables
 
@@ -56,7 +56,7 @@ def neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen destinations per traveler from the neighbors of the ones that they rated."""
     tables = Tables(spark, data_dir)
     neighbors = co_rating.jaccard_neighbors(co_rating.overlaps(tables.valid_ratings()))
-    return co_rating.recommend_neighbors(tables["ratings"], neighbors)
+    return neighborhood.recommend(tables["ratings"], neighbors)
 
 
 NEIGHBOR_RECOMMENDATIONS_SQL = f"""

@@ -85,7 +85,7 @@ def stream_daily_ratings(
     """Count and average ratings per UTC day and destination, each once, unless a week late."""
     ratings = Tables(spark, data_dir).stream("ratings")
     daily = monitoring.daily_ratings(ratings, output_root(spark, out_dir)).run(every)
-    return daily.drop("rating_sum")
+    return daily.drop("exact_sum")
 
 
 STREAM_DAILY_RATINGS_SQL = f"""

@@ -7,7 +7,7 @@ optimizer a true size to plan joins with.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,10 +46,10 @@ def new_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a shared folder and return a scan of it."""
     folder = new_folder(df.sparkSession)
-    df.write.mode("append").parquet(folder)
+    df.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -111,12 +111,12 @@ def _per_day(events: DataFrame) -> DataFrame:
 
 
 def _merge_days(parts: DataFrame) -> DataFrame:
-    return _day_totals(parts, F.sum("num_ratings"), F.sum("rating_sum"))
+    return _day_totals(parts, F.sum("num_ratings"), F.sum("exact_sum"))
 
 
 def _day_totals(rows: DataFrame, count: Column, total: Column) -> DataFrame:
     return rows.groupBy("day", "dest_id").agg(
         count.alias("num_ratings"),
         mean_from_sum(total, count).alias("avg_rating"),
-        total.alias("rating_sum"),
+        total.alias("exact_sum"),
     )

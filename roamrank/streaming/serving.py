@@ -74,7 +74,7 @@ def refreshed_lists(
     lists = OutputTable(ratings.sparkSession, files.join(out_dir, "lists"), _LISTS_SCHEMA, _newest)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        vector = least_squares.solution(settings.reg_param * F.col("rows"))
+        vector = least_squares.solution(settings.reg_param)
         touched = scratch.stage(batch.withColumn("features", vector).drop("gram", "moment"))
         if search.is_broadcast:
             rated = touched.select("user_id", F.explode("rated").alias("dest_id"))
