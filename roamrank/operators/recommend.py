@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roamrank.functions import vectors
 from roamrank.functions.ratings import is_liked
 from roamrank.model import FactorModel
-from roamrank.operators import catalog, joins, travelers
+from roamrank.operators import catalog, joins, sizing, travelers
 from roamrank.operators.vector_search import Exclusions, VectorSearch
 from roamrank.sources import scratch
 
@@ -39,11 +39,18 @@ def for_display(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted_rating", F.round("score", 2)).drop("score")
 
 
+def with_names(scored: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Scored rows for display, named. Destinations missing from the catalog leave a gap in rank."""
+    # A join with a large catalog samples its input first, which must not repeat the search.
+    rows = scored if sizing.is_small(destinations) else scratch.stage(scored)
+    return catalog.attach_names(for_display(rows), destinations)
+
+
 def named(
     model: FactorModel, destinations: DataFrame, n: int = LIST_LENGTH, seen: DataFrame | None = None
 ) -> DataFrame:
-    """Top lists with names. Destinations missing from the catalog leave a gap in ``rank``."""
-    return catalog.attach_names(for_display(top_scores(model, n, seen)), destinations)
+    """``user_id, rank, dest_id, name, predicted_rating`` for each traveler's top list."""
+    return with_names(top_scores(model, n, seen), destinations)
 
 
 def restrict(model: FactorModel, requested: DataFrame) -> FactorModel:

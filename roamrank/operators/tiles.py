@@ -7,6 +7,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roamrank import limits
@@ -38,8 +39,9 @@ def visit_tiles(
             residents.join(lanes, "tile").withColumn("_lane", every_lane),
         )
     )
+    returned = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def visit(lane: pa.Table, tile: pa.Table) -> pa.Table:
-        return compare(lane, tile) if lane.num_rows else pa.table({})
+        return compare(lane, tile).cast(returned) if lane.num_rows else returned.empty_table()
 
     return left.cogroup(right).applyInArrow(visit, schema)

@@ -68,8 +68,8 @@ def _fit_side(cells: DataFrame, key: str, fixed: DataFrame, settings: Settings)
         equations = normal_equations(settings.rank, extra, f"(1 + {extra})")
         sums = cells.groupBy(key).agg(F.count("*").alias("rows"), *equations)
         # Every pair counts once even if unvisited, and that part is the same for all ids.
-        sums = sums.withColumn("everyone", fixed.agg(normal_equations(settings.rank)[0]).scalar())
-        sums = sums.withColumn("gram", F.zip_with("gram", "everyone", lambda a, b: a + b))
+        everyone = fixed.agg(normal_equations(settings.rank)[0]).first().gram
+        sums = sums.withColumn("gram", F.zip_with("gram", F.lit(everyone), lambda a, b: a + b))
     else:
         equations = normal_equations(settings.rank, "rows", "total")
         sums = cells.groupBy(key).agg(F.sum("rows").alias("rows"), *equations)

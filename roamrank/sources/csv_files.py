@@ -22,6 +22,7 @@ CATALOG_COLUMNS = (
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roamrank.functions.ratings import is_valid
 from roamrank.model import FactorModel, Settings
-from roamrank.operators import catalog, joins, least_squares, recommend
+from roamrank.operators import joins, least_squares, recommend
 from roamrank.operators.vector_search import Exclusions, VectorSearch
 from roamrank.sources import files, scratch
 from roamrank.sources.outputs import OutputTable
@@ -44,8 +44,8 @@ def plan_requests(
         asking = joins.lookup(new, model.users, "user_id").select(*new.columns, "features")
         unseen = Exclusions(theirs, as_of="requested_at")
         found = search.top(asking, recommend.requested_length(), unseen)
-        shown = recommend.for_display(found["request_id", "rank", "user_id", "dest_id", "score"])
-        answers.append(catalog.attach_names(shown, destinations), batch_id)
+        found = found.select("request_id", "rank", "user_id", "dest_id", "score")
+        answers.append(recommend.with_names(found, destinations), batch_id)
 
     once = requests.select("request_id", "user_id", "num_recs", "requested_at")
     return StreamJob(once.dropDuplicates(["request_id"]), on_batch, answers, out_dir)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result, expected)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan of a result, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())
