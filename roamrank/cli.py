@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 
 from roamrank import report
 from roamrank.jobs import Job, find_jobs
+from roamrank.operators import splits
 from roamrank.plans.batch_run import RunOptions, run_batch
 from roamrank.session import create_session
 from roamrank.sources.outputs import output_table
 
+_SPLITS = {"hash": splits.by_hash, "random": splits.at_random}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, or else the one on the command line."""
@@ -50,6 +53,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     batch = commands.add_parser("batch", parents=[common], help="train and recommend from CSV")
     batch.add_argument("--ratings", required=True, help="CSV with userId,destId,rating")
     batch.add_argument("--catalog", required=True, help="CSV with destId,name")
+    batch.add_argument("--split", choices=_SPLITS, default="hash", help="how to hold out ratings")
     batch.add_argument("--num-recs", type=int, default=defaults.num_recs, help="list length")
     batch.add_argument("--exclude-seen", action="store_true", help="suggest only unrated places")
     batch.add_argument(
@@ -79,7 +83,10 @@ def _run(job: Job, args: argparse.Namespace) -> DataFrame:
 
 def _batch(args: argparse.Namespace) -> DataFrame:
     options = RunOptions(
-        num_recs=args.num_recs, exclude_seen=args.exclude_seen, sample_travelers=args.travelers
+        split=_SPLITS[args.split],
+        num_recs=args.num_recs,
+        exclude_seen=args.exclude_seen,
+        sample_travelers=args.travelers,
     )
     result = run_batch(create_session(args.master), args.ratings, args.catalog, args.out, options)
     return result.recommendations.orderBy("user_id", "rank")

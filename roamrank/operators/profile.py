@@ -23,6 +23,16 @@ AUDIT_CHECKS = (
 )
 
 
+def columns_of(rows: DataFrame) -> DataFrame:
+    """One row per column of ``rows``: its ``position`` from 1, name, type and nullability."""
+    described = [
+        (position, field.name, field.dataType.simpleString(), field.nullable)
+        for position, field in enumerate(rows.schema, start=1)
+    ]
+    schema = "position int, column_name string, data_type string, nullable boolean"
+    return rows.sparkSession.createDataFrame(described, schema)
+
+
 def overview(ratings: DataFrame) -> DataFrame:
     """One row: rows, distinct travelers and destinations (null is one value) and sparsity."""
     counts = ratings.agg(

@@ -12,8 +12,8 @@ from roamrank.functions.hashing import NUM_BUCKETS, SEED, bucket
 from roamrank.functions.ratings import is_valid
 from roamrank.operators import joins, sizing
 
-TRAIN_SHARE = 0.8
-TRAIN_TEST = (TRAIN_SHARE, 1 - TRAIN_SHARE)
+TRAIN_TEST = (0.8, 0.2)
+TRAIN_SHARE = TRAIN_TEST[0]
 
 
 def by_hash(
@@ -34,6 +34,13 @@ def by_hash(
     ]
 
 
+def at_random(
+    rows: DataFrame, weights: Sequence[float] = TRAIN_TEST, seed: int = SEED
+) -> list[DataFrame]:
+    """Disjoint parts from a draw for each row alone, which repeats only on the same file layout."""
+    return rows.randomSplit([float(weight) for weight in weights], seed)
+
+
 def fold_number(folds: int, seed: int = SEED) -> Column:
     """Which of ``folds`` equal hash parts a row is in, counted from 0."""
     return F.floor(_pair_bucket(seed) * folds / NUM_BUCKETS).cast("int")

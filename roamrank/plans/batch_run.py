@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,9 @@ from roamrank.sources.tables import Tables
 
 @dataclass(frozen=True)
 class RunOptions:
-    """What a batch run tries and produces."""
+    """What a batch run tries and produces. ``split`` gives the training and the test rows."""
 
+    split: Callable[[DataFrame], Sequence[DataFrame]] = splits.by_hash
     default: Settings = Settings()
     grid: Sequence[Settings] = tuning.DEFAULT_GRID
     num_recs: int = recommend.LIST_LENGTH
@@ -61,11 +62,11 @@ def run_batch(
     root = output_root(spark, out_dir)
     # The text is parsed once; every later step scans only the columns that it needs.
     ratings = scratch.stage(csv_files.read_ratings(spark, ratings_path))
-    destinations = scratch.stage(csv_files.read_catalog(spark, catalog_path))
+    destinations = scratch.stage(csv_files.read_catalog(spark, catalog_path, keep_empty=True))
     overview = spark.createDataFrame(profile.overview(ratings).toArrow())
     _report_profile(ratings, destinations, overview)
 
-    train, test = splits.by_hash(ratings.where(is_valid()))
+    train, test = options.split(ratings.where(is_valid()))
     selection = tuning.select_model(train, test, options.grid, options.default)
     _report_selection(selection, test, overview.first().num_ratings)
     model = selection.kept.model

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamrank.operators import uploads
+from roamrank.operators import profile, uploads
 from roamrank.plans import sql_parts as sql
 from roamrank.sources import csv_files, files, scratch
 from roamrank.sources.outputs import output_root, output_table
@@ -23,6 +23,35 @@ def ratings_csv_round_trip(
 RATINGS_CSV_ROUND_TRIP_SQL = "SELECT user_id, dest_id, rating FROM ratings"
 
 
+def infer_ratings_csv_schema(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export all ratings to ``ratings_csv`` and list the column types that a reader would infer.
+
+    This shows whether ids have outgrown 32 bits, which changes the types for such readers.
+    """
+    folder = files.join(output_root(spark, out_dir), "ratings_csv")
+    csv_files.write_ratings(Tables(spark, data_dir)["ratings"], folder)
+    return profile.columns_of(csv_files.read_ratings(spark, folder, infer_types=True))
+
+
+INFER_RATINGS_CSV_SCHEMA_SQL = """
+WITH spans AS (
+    SELECT 1 AS position, 'user_id' AS column_name, min(user_id) AS low, max(user_id) AS high
+    FROM ratings
+    UNION ALL SELECT 2, 'dest_id', min(dest_id), max(dest_id) FROM ratings
+    UNION ALL SELECT 3, 'rating', min(rating), max(rating) FROM ratings
+)
+SELECT position, column_name,
+       CASE WHEN low IS NULL THEN 'string'
+            WHEN column_name = 'rating' THEN 'double'
+            WHEN low >= -2147483648 AND high <= 2147483647 THEN 'int'
+            ELSE 'bigint' END AS data_type,
+       true AS nullable
+FROM spans
+"""
+
+
 def catalog_csv_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,25 +47,32 @@ def read_ratings(spark: SparkSession, path: str, infer_types: bool = False) -> D
 
     ``infer_types`` takes the column types from the values, at the cost of an extra pass.
     """
-    return _read(spark, path, RATING_COLUMNS, infer_types, multi_line=False)
+    return _read(spark, path, RATING_COLUMNS, infer_types)
+
 
+def read_catalog(
+    spark: SparkSession, path: str, infer_types: bool = False, keep_empty: bool = False
+) -> DataFrame:
+    """Read a catalog whose names may hold commas, quotes and line breaks.
 
-def read_catalog(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Read a catalog whose names may hold commas, quotes and line breaks."""
-    return _read(spark, path, CATALOG_COLUMNS, infer_types, multi_line=True)
+    An empty name is read as null, unless it stands in quotes and ``keep_empty`` is set.
+    """
+    # Spark tells the two kinds of empty field apart only if null has a spelling of its own.
+    null = uuid.uuid4().hex if keep_empty else ""
+    return _read(spark, path, CATALOG_COLUMNS, infer_types, multiLine=True, nullValue=null)
 
 
 def _write(rows: DataFrame, folder: str, columns: _Columns) -> str:
     renamed = rows.select(*[F.col(name).alias(header) for header, name, _ in columns])
-    writer = renamed.write.mode("append").options(**_DIALECT, emptyValue="", lineSep="\n")
+    writer = renamed.write.mode("append").options(**_DIALECT, lineSep="\n")
     return Output(rows.sparkSession, folder).publish(writer.csv)
 
 
 def _read(
-    spark: SparkSession, path: str, columns: _Columns, infer_types: bool, multi_line: bool
+    spark: SparkSession, path: str, columns: _Columns, infer_types: bool, **options: str | bool
 ) -> DataFrame:
     # Checking the header stops a file with swapped columns instead of loading it wrongly.
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, **options, enforceSchema=False)
     schema = None if infer_types else ", ".join(f"{header} {kind}" for header, _, kind in columns)
     rows = reader.csv(Output(spark, path).paths() or [path], schema, inferSchema=infer_types)
     return rows.select(*[F.col(header).alias(name) for header, name, _ in columns])
