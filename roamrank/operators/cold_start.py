@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamrank.operators import joins, ranking
+from roamrank.operators import joins, ranking, sizing
 from roamrank.operators.recommend import LIST_LENGTH
 from roamrank.sources import scratch
 
@@ -36,7 +36,8 @@ def from_charts(
     visited = joins.lookup(charted, interests.select("user_id"), "user_id", like=pairs).distinct()
     visits = visited.groupBy("user_id").agg(F.count("*").alias("visits"))
     places = (
-        interests.join(visits, "user_id", "left")
+        sizing.spread(interests, "user_id")
+        .join(visits, "user_id", "left")
         .withColumn("category", F.explode(F.array("primary_category", F.lit(_OVERALL))))
         .where(F.col("category").isNotNull())
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.zeroifnull("visits") + n)))

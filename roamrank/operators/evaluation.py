@@ -14,6 +14,7 @@ from roamrank.functions.errors import mae, rmse, rmse_band, squared_error
 from roamrank.functions.ratings import is_liked
 from roamrank.model import FactorModel
 from roamrank.operators import joins, recommend, sizing
+from roamrank.sources import scratch
 
 
 def predict(
@@ -63,17 +64,18 @@ def mark_best(trials: DataFrame) -> DataFrame:
 
 def against_baselines(model: FactorModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """The errors of three training averages and of the model, on the rows all four can score."""
-    per_destination = sizing.with_true_size(
-        train.groupBy("dest_id").agg(F.sum("rating").alias("total"), F.count("*").alias("rows"))
-    )
-    per_traveler = train.groupBy("user_id").agg(F.avg("rating").alias("traveler_mean"))
+    sides = train.groupingSets([["user_id"], ["dest_id"]], "user_id", "dest_id")
+    sums = scratch.stage(sides.agg(F.sum("rating").alias("total"), F.count("*").alias("rows")))
+    per_destination = sizing.with_true_size(sums.where(F.isnotnull("dest_id")))
+    test = sizing.with_true_size(test.select("user_id", "dest_id", "rating"))
     scored = predict(model, test)
-    scored = joins.lookup(scored, per_destination, "dest_id", like=test)
-    scored = joins.lookup(scored, per_traveler, "user_id", like=test)
+    for key, table in (("dest_id", per_destination), ("user_id", sums)):
+        means = table.select(key, (F.col("total") / F.col("rows")).alias(f"{key}_mean"))
+        scored = joins.lookup(scored, means, key, like=test)
     predictors = {
         "global_mean": per_destination.agg(F.sum("total") / F.sum("rows")).scalar(),
-        "destination_mean": F.col("total") / F.col("rows"),
-        "traveler_mean": F.col("traveler_mean"),
+        "destination_mean": F.col("dest_id_mean"),
+        "traveler_mean": F.col("user_id_mean"),
         "stored_model": F.col("prediction"),
     }
     trials = [
@@ -116,7 +118,7 @@ def ranking_quality(
     model: FactorModel, train: DataFrame, test: DataFrame, n: int = recommend.LIST_LENGTH
 ) -> DataFrame:
     """One row: precision, recall, hit rate and NDCG of top-``n`` lists on liked test pairs."""
-    relevant = test.where(is_liked()).select("user_id", "dest_id").distinct()
+    relevant = scratch.stage(test.where(is_liked()).select("user_id", "dest_id").distinct())
     judged = model.users.join(
         relevant.groupBy("user_id").agg(F.count("*").alias("num_relevant")), "user_id"
     )

@@ -53,9 +53,18 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, ways: Mapping[int | None, int]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    ways: Mapping[int | None, int],
+    by: str | None = None,
 ) -> DataFrame:
-    """Join with each hot id's rows split ``ways[id]`` ways and its table rows copied to match."""
+    """Join with each hot id's rows split ``ways[id]`` ways and its table rows copied to match.
+
+    Rows are split by the column ``by``, or else by their input partition. That also separates
+    identical rows and, unlike a random salt, stays the same when a task is retried.
+    """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the copied table rows")
     if not ways:
@@ -65,7 +74,7 @@ def salted_join(
         for value, count in ways.items()
     )
     split = F.expr(f"CASE {cases} ELSE 1 END")
-    # The input partition also separates identical rows, and stays the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % split)
+    source = F.xxhash64(by) if by else F.spark_partition_id()
+    salted = rows.withColumn("_salt", F.pmod(source, split).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), split - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

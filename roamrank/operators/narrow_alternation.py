@@ -24,7 +24,7 @@ from roamrank.model import Settings
 from roamrank.operators import sizing
 from roamrank.operators.matrix import RatingMatrix
 
-_TRAVELERS_SCHEMA = "trial bigint, user_id bigint, features array<double>"
+_TRAVELERS_SCHEMA = "trial bigint, user_id bigint, features array<float>"
 _DESTINATIONS_SCHEMA = (
     "trial bigint, dest_id bigint, features array<double>, explained double, penalty double"
 )
@@ -51,7 +51,8 @@ def fit_travelers(
         for chunk in batches.in_chunks(histories, chunk_cells, counting="dest_id"):
             cells, user_ids = _read_cells(chunk, ids, grid[0]), chunk["user_id"].combine_chunks()
             for trial, vectors in enumerate(_fit_chunk(cells, fixed, grid)):
-                columns = [pa.repeat(trial, len(vectors)), user_ids, batches.from_matrix(vectors)]
+                features = batches.from_matrix(vectors.astype(np.float32))
+                columns = [pa.repeat(trial, len(vectors)), user_ids, features]
                 yield pa.record_batch(columns, ["trial", "user_id", "features"])
 
     return matrix.histories.mapInArrow(fit, _TRAVELERS_SCHEMA)

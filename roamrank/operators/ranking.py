@@ -42,13 +42,15 @@ def running_totals(
 
     A plain window would sort a whole group, or the whole table, in one task. Here the rows are
     cut into ordered slices, each slice is summed alone, and the part of a group that lies in
-    earlier slices is added afterwards.
+    earlier slices is added afterwards. Rows that tie on group and order must be identical.
     """
+    # A serial number lets a run of identical rows span several slices. Sorting first makes it
+    # the same when a task is retried.
     sliced = (
-        rows.withColumn("_slice", F.spark_partition_id())
-        # Ordering by the input partition last lets a run of equal rows span several slices.
-        .repartitionByRange(*group, *order, "_slice")
-        .withColumn("_slice", F.spark_partition_id())
+        rows.sortWithinPartitions(*group, *order)
+        .withColumn("_serial", F.monotonically_increasing_id())
+        .repartitionByRange(*group, *order, "_serial")
+        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
     start = Window.unboundedPreceding
     so_far = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(start, 0)

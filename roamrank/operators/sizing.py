@@ -38,12 +38,13 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
-def with_true_size(summary: DataFrame) -> DataFrame:
-    """Stage a summary of a large table, whose size the optimizer cannot guess.
+def with_true_size(derived: DataFrame) -> DataFrame:
+    """Stage what was derived from a large table, unless the optimizer can tell that it is small.
 
-    If it turns out small, joining it back then needs no shuffle of the large table.
+    It is then computed once however often it is used. And if it turns out small, joining it back
+    needs no shuffle of the large table.
     """
-    return summary if is_small(summary) else scratch.stage(summary)
+    return derived if is_small(derived) else scratch.stage(derived)
 
 
 @contextmanager

@@ -82,9 +82,7 @@ def run_trials(
 ) -> list[Trial]:
     """Fit and score each entry of ``grid``. Equal settings are fitted once and share a trial."""
     distinct = list(dict.fromkeys(grid))
-    holdout = holdout.select("user_id", "dest_id", "rating")
-    if len(distinct) > 1:
-        holdout = scratch.stage(holdout)
+    holdout = scratch.stage(holdout.select("user_id", "dest_id", "rating"))
     with Trainer(train) as trainer:
         models = dict(zip(distinct, trainer.fit_all(distinct)))
 

@@ -27,7 +27,7 @@ _TYPES = ("int", "bigint", "double", "string")
 def parse(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and, for ``ok`` lines, ``user_id``, ``dest_id`` and ``rating``.
 
-    Each line is judged alone, so files of any size and their headers need no shuffle.
+    Each line is checked alone, so files of any size and their headers need no shuffle.
     """
     user, destination, rating = map(F.col, HEADER)
     status = (
@@ -39,8 +39,8 @@ def parse(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
-    judged = _computed_once(_with_fields(lines), status=status)
-    return judged.select(
+    checked = _computed_once(_with_fields(lines), status=status)
+    return checked.select(
         *lines.columns,
         "status",
         F.when(is_ok, user.cast("bigint")).alias("user_id"),

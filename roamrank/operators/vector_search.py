@@ -255,9 +255,11 @@ def _with_bans(
         dated = F.collect_list(F.struct(candidate_id, "since"))
         lists = earliest.groupBy(*keys).agg(dated.alias("_banned"))
         banned = F.filter("_banned", lambda ban: ban.since <= F.col(exclusions.as_of))[candidate_id]
-    if exclusions.key == queries.columns[0]:
-        return queries.join(lists, keys, "left").withColumn("_banned", banned)
-    return joins.lookup(queries, lists, keys, "left").withColumn("_banned", banned)
+    # Even a few bytes of queries are much work when they share one long list, so always salt.
+    query_id = queries.columns[0]
+    hot = {} if exclusions.key == query_id else joins.hot_keys(queries, exclusions.key)
+    joined = joins.salted_join(queries, lists, keys, "left", hot, by=query_id)
+    return joined.withColumn("_banned", banned)
 
 
 def _to_blocks(table: pa.Table, candidate_id: str, group: str | None = None) -> list[_Block]:

@@ -68,7 +68,7 @@ CATALOG_CSV_ROUND_TRIP_SQL = "SELECT dest_id, nullif(name, '') AS name FROM dest
 
 
 def load_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every uploaded line, load the good ones and quarantine the bad ones with a reason.
+    """Validate every uploaded line, load the good ones and quarantine the bad ones with a reason.
 
     Replaces the tables ``uploaded_ratings`` and ``quarantine``.
     """

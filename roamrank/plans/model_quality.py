@@ -1,4 +1,4 @@
-"""Jobs that judge the stored model's predictions and lists."""
+"""Jobs that assess the stored model's predictions and lists."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the stored model's top fives by the held-out, liked destinations that they find."""
+    """Assess the stored model's top fives by the held-out, liked destinations that they find."""
     tables = Tables(spark, data_dir)
     train, test = splits.by_hash(tables.valid_ratings())
     return evaluation.ranking_quality(tables.stored_model(), train, test)

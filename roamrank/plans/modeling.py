@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank import report
-from roamrank.model import FactorModel, Settings
+from roamrank.model import Settings
 from roamrank.operators import (
     biases,
     evaluation,
@@ -19,6 +19,7 @@ from roamrank.operators import (
     profile,
     recommend,
     refresh,
+    sizing,
     splits,
     training,
     tuning,
@@ -49,7 +50,7 @@ def train_factor_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the default model and list its prediction beside each held-out rating."""
     train, test = _train_and_test(spark, data_dir)
-    predictions = evaluation.predict(training.train(train), test)
+    predictions = evaluation.predict(training.train(train), scratch.stage(test))
     first_rows = predictions.orderBy("user_id", "dest_id", "rating")
     report.table("Predicted and actual ratings", first_rows, max_rows=15)
     return predictions
@@ -59,7 +60,8 @@ def evaluate_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure and grade the default model's held-out error, beside that of a constant guess."""
     train, test = _train_and_test(spark, data_dir)
     with training.Trainer(train) as trainer:
-        return evaluation.holdout_error(trainer.fit(), test, trainer.mean_rating)
+        model = trainer.fit()
+    return evaluation.holdout_error(model, sizing.with_true_size(test), trainer.mean_rating)
 
 
 def grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ FIELDS = """fields AS (
 )"""
 
 PARSED = rf"""{FIELDS},
-judged AS (
+checked AS (
     SELECT *,
            CASE WHEN line IS NULL OR f = [''] THEN 'blank'
                 WHEN f = ['userId', 'destId', 'rating'] THEN 'header'
@@ -56,7 +56,7 @@ parsed AS (
            if(status = 'ok', f[1]::BIGINT, NULL) AS user_id,
            if(status = 'ok', f[2]::BIGINT, NULL) AS dest_id,
            if(status = 'ok', f[3]::DOUBLE, NULL) AS rating
-    FROM judged
+    FROM checked
 )"""
 
 

@@ -49,7 +49,7 @@ QUALIFY rank <= 10
 
 
 def infer_traveler_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each traveler's best and second-best category, judged by their mean ratings."""
+    """Each traveler's best and second-best category, going by their mean ratings."""
     tables = Tables(spark, data_dir)
     tags = catalog.clean_tags(tables["destination_categories"])
     return travelers.inferred_preferences(tables.valid_ratings(), tags)

@@ -56,13 +56,21 @@ class Output:
         """The folders that hold the current content, oldest first."""
         return [files.join(self.folder, commit.name) for commit in self._current()]
 
+    def superseded_paths(self) -> list[str]:
+        """Finished folders that no longer count. Those of earlier runs are the caller's to drop."""
+        old = set(self._finished()) - {commit.name for commit in self._current()}
+        present = old.intersection(files.list_names(self.spark, self.folder))
+        return [files.join(self.folder, name) for name in sorted(present)]
+
     def last_number(self) -> int:
         """The number of the newest finished write, or -1 before the first."""
         return max((commit.last for commit in self._current()), default=-1)
 
+    def _finished(self) -> list[str]:
+        return files.list_names(self.spark, files.join(self.folder, _MARKERS))
+
     def _current(self) -> list[_Commit]:
-        names = files.list_names(self.spark, files.join(self.folder, _MARKERS))
-        commits = [_Commit(*map(int, name.split("-")[:2]), name) for name in names]
+        commits = [_Commit(*map(int, name.split("-")[:2]), name) for name in self._finished()]
         current: list[_Commit] = []
         for commit in sorted(commits, key=lambda each: (-each.last, each.first, each.name)):
             if not current or commit.last < current[0].first:

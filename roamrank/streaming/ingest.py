@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roamrank.functions.ratings import is_valid
 from roamrank.operators import uploads
@@ -23,10 +22,10 @@ def rating_files(lines: DataFrame, out_dir: str) -> StreamJob:
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = scratch.stage(batch)
-        ratings.append(uploads.accepted(judged), batch_id)
-        quarantine.append(uploads.rejected(judged), batch_id)
-        tally.append(uploads.tally(judged), batch_id)
+        checked = scratch.stage(batch)
+        ratings.append(uploads.accepted(checked), batch_id)
+        quarantine.append(uploads.rejected(checked), batch_id)
+        tally.append(uploads.tally(checked), batch_id)
 
     return StreamJob(parsed, on_batch, tally, out_dir)
 

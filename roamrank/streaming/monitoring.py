@@ -71,7 +71,7 @@ def daily_ratings(
 ) -> StreamJob:
     """Keep ``daily`` counts and means per destination, and set very late rows aside in ``late``.
 
-    Lateness is judged by each row's own two timestamps. A watermark would tie it to batch
+    Lateness follows from each row's own two timestamps. A watermark would tie it to batch
     boundaries, and one clock that runs ahead would make it discard good rows. Redeliveries are
     recognized in ``counted``, of which a batch reads only the time span that it touches.
     """

@@ -75,7 +75,8 @@ def _sort_key(value: object) -> tuple:
 
 def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, tuple) and isinstance(wanted, tuple):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

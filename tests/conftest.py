@@ -33,8 +33,7 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # Short jobs finish sooner when the JVM does not wait for its optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

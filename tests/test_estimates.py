@@ -22,8 +22,12 @@ def data_dir(request):
 
 
 def test_approx_dataset_overview(spark, data_dir):
-    counts = "count(DISTINCT user_id), count(DISTINCT dest_id), count(DISTINCT user_id||':'||dest_id)"
-    (exact,) = rows_of(run_sql(f"SELECT count(*), {counts} FROM ratings", data_dir))
+    statement = """
+        SELECT count(*), count(DISTINCT user_id), count(DISTINCT dest_id),
+               count(DISTINCT user_id || ':' || dest_id)
+        FROM ratings
+    """
+    (exact,) = rows_of(run_sql(statement, data_dir))
     row = exploration.approx_dataset_overview(spark, data_dir).first()
     assert row.num_ratings == exact[0]
     assert row[1:4] == pytest.approx(exact[1:], rel=0.03, abs=2)
@@ -113,10 +117,10 @@ def test_predicted_interests_cover_every_rater(spark, data_dir):
         WITH {sql.VALID}, {sql.INTERESTS}
         SELECT user_id, primary_category FROM interests SEMI JOIN valid USING (user_id)
     """
-    expected = [
-        (user, ("train", "test")[brute_force.bucket(user) >= 8_000] if label else "unlabeled", label)
-        for user, label in rows_of(run_sql(statement, data_dir))
-    ]
+    expected = []
+    for user, label in rows_of(run_sql(statement, data_dir)):
+        side = "train" if brute_force.bucket(user) < 8_000 else "test"
+        expected.append((user, side if label else "unlabeled", label))
     rows = rows_of(tastes.predict_primary_category(spark, data_dir))
     assert [row[:3] for row in rows] == expected
     assert {row[3] for row in rows} <= {row[2] for row in rows if row[1] == "train"}

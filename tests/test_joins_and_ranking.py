@@ -55,7 +55,7 @@ def test_numbering_equals_a_window_despite_hot_and_null_groups(skewed, as_if_lar
 def test_numbering_splits_a_run_of_identical_rows(spark, as_if_large, monkeypatch):
     staged, stage = [], scratch.stage
     monkeypatch.setattr(scratch, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
-    copies = spark.range(0, 8_000, 1, 8).select((F.col("id") * 0).alias("value"))
+    copies = spark.range(0, 8_000, 1, 1).select((F.col("id") * 0).alias("value"))
 
     places = ranking.numbered(copies, ["value"], "place")
 

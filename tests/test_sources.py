@@ -36,8 +36,8 @@ def stop_before_marking(monkeypatch, after=0):
 
 def test_any_name_survives_the_catalog_files(spark, tmp_path, as_if_large):
     # Made-up names, assembled from everything that tends to break CSV.
-    pieces = [*',"\\\n\r\t #\0;é⛵', '""', "\r\n", "null", "NaN", "destId,name", "e\N{COMBINING TILDE}"]
-    pieces += ["\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "x" * 5_000]
+    pieces = [*',"\\\n\r\t #\0;é⛵', '""', "\r\n", "null", "NaN", "destId,name"]
+    pieces += ["e\N{COMBINING TILDE}", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "x" * 5_000]
     rng = random.Random(0)
     names = [None, *("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(3_000))]
     rows = rng.sample(list(enumerate(names, start=-50)), len(names))
@@ -60,7 +60,8 @@ def test_files_from_a_spreadsheet_are_read(spark, tmp_path):
     catalog, ratings = tmp_path / "catalog.csv", tmp_path / "ratings.csv"
     catalog.write_bytes('destId,name\r\n1,"Ålby, ""North"""\r\n2,Vik\r\n'.encode("utf-8-sig"))
     ratings.write_bytes("userId,destId,rating\r\n1,2,4.5\r\n3,4,N/A\r\n".encode("utf-8-sig"))
-    assert rows_of(csv_files.read_catalog(spark, str(catalog))) == [(1, 'Ålby, "North"'), (2, "Vik")]
+    names = rows_of(csv_files.read_catalog(spark, str(catalog)))
+    assert names == [(1, 'Ålby, "North"'), (2, "Vik")]
     assert rows_of(csv_files.read_ratings(spark, str(ratings))) == [(1, 2, 4.5), (3, 4, None)]
 
 
@@ -100,17 +101,17 @@ def test_each_side_of_the_split_can_be_read_alone(spark, odd_dir, tmp_path):
 
 def test_loading_replaces_ratings_and_quarantine(spark, small_dir, odd_dir, tmp_path):
     ingestion.load_rating_files(spark, small_dir, str(tmp_path))
-    judged = ingestion.load_rating_files(spark, odd_dir, str(tmp_path))
-    judged = judged.join(Tables(spark, odd_dir)["rating_lines"], ["file_name", "line_no"])
+    checked = ingestion.load_rating_files(spark, odd_dir, str(tmp_path))
+    checked = checked.join(Tables(spark, odd_dir)["rating_lines"], ["file_name", "line_no"])
 
     loaded = output_table(spark, str(tmp_path), "uploaded_ratings").read()
-    assert_same_rows(loaded, judged.where("status = 'ok'").select(*loaded.columns))
-    bad = judged.where("status NOT IN ('ok', 'blank', 'header')")
+    assert_same_rows(loaded, checked.where("status = 'ok'").select(*loaded.columns))
+    bad = checked.where("status NOT IN ('ok', 'blank', 'header')")
     quarantine = output_table(spark, str(tmp_path), "quarantine").read()
     assert_same_rows(quarantine, bad.select("file_name", "line_no", "line", "status"))
 
 
-def test_a_stopped_merge_restarts_and_a_repeat_changes_nothing(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_merge_can_be_restarted_and_repeated(spark, odd_dir, tmp_path, monkeypatch):
     expected = rows_of(ingestion.merge_rating_uploads(spark, odd_dir))
     assert {row[3] for row in expected} == {"inserted", "updated", "unchanged"}
 
@@ -150,6 +151,7 @@ def test_only_folders_written_by_the_same_run_are_removed(spark, tmp_path):
     remaining = [Path(each).exists() for each in (earlier_run, first, second, third)]
     assert remaining == [True, False, True, True]
     assert (tmp_path / "notes.txt").exists() and output.paths() == [third]
+    assert output.superseded_paths() == [earlier_run, second]
 
 
 def test_reading_what_was_never_written_fails(spark, tmp_path):

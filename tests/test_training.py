@@ -128,7 +128,9 @@ def test_ties_go_to_the_earliest_trial(spark):
     assert [row.trial for row in marked if row.is_best] == [6]
 
 
-@pytest.mark.parametrize(("default_error", "label", "kept"), [(1.0, "tuned", 2), (0.7, "default", 9)])
+@pytest.mark.parametrize(
+    ("default_error", "label", "kept"), [(1.0, "tuned", 2), (0.7, "default", 9)]
+)
 def test_tuning_must_strictly_beat_the_default(default_error, label, kept):
     def trial(rank, error):
         return tuning.Trial(Settings(rank=rank), None, 0, None, Row(rmse=error))

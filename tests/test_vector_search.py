@@ -60,7 +60,8 @@ def test_audiences_merge_many_chunks_of_travelers(spark, model, seen, seen_table
     configure({limits.BROADCAST_ROWS.key: "8", "spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
     few = FactorModel(model.users.coalesce(1), model.destinations.where("dest_id < 8"), 4)
     swapped = {pair[::-1] for pair in seen}
-    expected = brute_force.top_lists(vectors_of(few.destinations), vectors_of(few.users), 3, swapped)
+    places, users = vectors_of(few.destinations), vectors_of(few.users)
+    expected = brute_force.top_lists(places, users, 3, swapped)
     assert_same_rows(recommend.audiences(few, 3, seen_table), expected)
 
 
