@@ -14,6 +14,11 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def flat_field(lists: pa.Array | pa.ChunkedArray, name: str) -> np.ndarray:
+    """Like :func:`flat_values`, for one field of a column of lists of structs."""
+    return pc.struct_field(pc.list_flatten(lists), name).to_numpy()
+
+
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The length of each list, 0 for a null one."""
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
@@ -48,7 +53,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def places_in_runs(sorted_values: np.ndarray) -> np.ndarray:
     """Each value's position, from 0, among the values equal to it."""
-    return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)
+    positions = np.arange(len(sorted_values))
+    starts = np.where(sorted_values != np.roll(sorted_values, 1), positions, 0)
+    return positions - np.maximum.accumulate(starts)
 
 
 def in_chunks(

@@ -16,8 +16,7 @@ WORST_BAND = "Needs improvement"
 
 def squared_error(prediction: Column) -> Column:
     """The squared difference between ``prediction`` and ``rating``."""
-    error = prediction - F.col("rating")
-    return error * error
+    return F.pow(prediction - F.col("rating"), 2)
 
 
 def rmse(prediction: Column) -> Column:

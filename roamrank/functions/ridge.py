@@ -11,6 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from roamrank.functions import batches
+
+# Cells per stack, unless one owner has more. Their vectors then stay in the processor's cache.
+_STACK_CELLS = 8_192
+
 
 class Stack(NamedTuple):
     """Owners with equally many cells, whose equations take a single batched matrix product."""
@@ -26,23 +31,29 @@ def arrange(
 ) -> list[Stack]:
     """Sort cells, given as row numbers with a positive weight and a target, into stacks."""
     lengths = np.bincount(owners)
+    by_length = np.argsort(lengths)[np.count_nonzero(lengths == 0) :]
     by_owner = np.argsort(owners.astype(np.min_scalar_type(len(lengths))), kind="stable")
     starts = np.cumsum(lengths) - lengths
-    by_length = np.argsort(lengths)[np.count_nonzero(lengths == 0) :]
-    stacks = []
+    order = by_owner.take(batches.ranges(starts[by_length], lengths[by_length]))
+    roots = np.sqrt(weights.take(order))
+    columns = partners.take(order), roots, targets.take(order) / roots
+
+    stacks, start = [], 0
     for alike in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
-        cells = by_owner[starts[alike, None] + np.arange(lengths[alike[0]])]
-        roots = np.sqrt(weights[cells, None])
-        stacks.append(Stack(alike, partners[cells], roots, targets[cells, None] / roots))
+        length = lengths[alike[0]]
+        for some in np.array_split(alike, min(len(alike), len(alike) * length // _STACK_CELLS + 1)):
+            end = start + len(some) * length
+            stacks.append(Stack(some, *(each[start:end].reshape(-1, length) for each in columns)))
+            start = end
     return stacks
 
 
 def equations(stack: Stack, fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The Gram matrices and moments of a stack's owners, given the partners' vectors."""
     design = fixed.take(stack.partners, axis=0)
-    design *= stack.root_weights
+    design *= stack.root_weights[:, :, None]
     transposed = design.swapaxes(1, 2)
-    return transposed @ design, (transposed @ stack.scaled_targets)[:, :, 0]
+    return transposed @ design, (transposed @ stack.scaled_targets[:, :, None])[:, :, 0]
 
 
 def solve(grams: np.ndarray, moments: np.ndarray, ridges: np.ndarray) -> np.ndarray:

@@ -1,23 +1,32 @@
-"""Picks the highest dot products between two blocks of vectors inside one task."""
+"""Picks the highest dot products between two blocks of vectors inside one task.
+
+A fast single-precision product rules out the candidates that cannot win even after its worst
+rounding error. Only the few that remain are scored in double precision and sorted.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import numpy as np
 
 from roamrank.functions.batches import places_in_runs
 
-# Scores computed at a time. A slab of this size stays in the processor's cache.
-_SLAB_CELLS = 1 << 17
+# Scores computed at a time: enough to be worth a call, few enough for the processor's cache.
+_SLAB_CELLS = 1 << 19
+_MIN_SLAB_QUERIES = 64
 
-# Up to this many picks per row, taking the maximum repeatedly is faster than partitioning.
-_FEW_PICKS = 12
+# Candidates that one maximum stands for while a query's cut-off is estimated.
+_STRIPE = 16
 
 
-def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``ids`` occur in ``sorted_ids``, and the positions of those that do."""
-    positions = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
-    found = sorted_ids[positions] == ids
-    return found, positions[found]
+class Picks(NamedTuple):
+    """Pairs of a query and a candidate, both as row numbers, with their scores."""
+
+    queries: np.ndarray
+    candidates: np.ndarray
+    scores: np.ndarray
 
 
 def top_scores(
@@ -26,75 +35,102 @@ def top_scores(
     wanted: np.ndarray | int,
     banned: tuple[np.ndarray, np.ndarray],
     decimals: int | None = None,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``wanted`` best candidates, as arrays of query row, candidate row and score.
+) -> Picks:
+    """Each query's ``wanted`` best candidates, in the order of :func:`keep_best`.
 
-    The result is ordered by query, then best first, with ties going to the earlier candidate.
-    ``banned`` holds the query rows and candidate rows of pairs to skip. With ``decimals``, scores
-    are compared after rounding but returned unrounded.
+    ``banned`` holds the query rows and candidate rows of pairs to skip.
     """
     wanted = np.minimum(np.broadcast_to(wanted, len(queries)), len(candidates))
     by_query = np.argsort(banned[0], kind="stable")
-    banned_rows, banned_columns = banned[0][by_query], banned[1][by_query]
-    copies, originals = _repeated_rows(candidates)
-    transposed = np.ascontiguousarray(candidates.T)
-
-    picks = []
-    for first, count in slabs(len(queries), len(candidates)):
-        slab = queries[first : first + count] @ transposed
-        # A matrix product may round equal columns differently, which would break their tie.
-        slab[:, copies] = slab[:, originals]
-        if decimals is not None:
-            np.rint(np.multiply(slab, 10.0**decimals, out=slab), out=slab)
-        skipped = slice(*np.searchsorted(banned_rows, [first, first + count]))
-        slab[banned_rows[skipped] - first, banned_columns[skipped]] = -np.inf
-        rows, columns = pick(slab, wanted[first : first + count])
-        picks.append((rows + first, columns))
-
-    rows, columns = (np.concatenate(part) for part in zip(*picks))
-    # Summing in a fixed order gives a pair the same score in every task and on every machine.
-    scores = sum(queries[rows, i] * candidates[columns, i] for i in range(queries.shape[1]))
-    keys = scores if decimals is None else np.rint(scores * 10.0**decimals)
-    order = np.lexsort((columns, -keys, rows))
-    return rows[order], columns[order], scores[order]
-
-
-def slabs(num_rows: int, width: int) -> list[tuple[int, int]]:
-    """The first row and number of rows of each slab in which to compute ``width`` scores a row."""
-    step = max(_SLAB_CELLS // width, 4)
-    return [(first, min(step, num_rows - first)) for first in range(0, num_rows, step)]
-
-
-def pick(slab: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's ``counts`` highest values, best first. Overwrites ``slab``.
-
-    Ties go to the earlier column, and minus infinity is never picked.
+    banned_queries, banned_candidates = banned[0][by_query], banned[1][by_query]
+    rough_queries, rough_candidates, margins = _single_precision(queries, candidates, decimals)
+    # Among equal vectors only the first few can win, so a crowd of copies is never sorted.
+    copy_numbers = _copy_numbers(candidates)
+    copies_needed = wanted + np.bincount(banned_queries, minlength=len(queries))
+
+    def search(part: slice) -> Picks:
+        slab = rough_candidates @ rough_queries[part].T
+        # All candidates tie for an all-zero query, so their order alone decides.
+        for column in np.flatnonzero(~queries[part].any(axis=1)):
+            slab[:, column] = np.linspace(1, -1, len(slab))
+        skipped = slice(*np.searchsorted(banned_queries, [part.start, part.stop]))
+        slab[banned_candidates[skipped], banned_queries[skipped] - part.start] = -np.inf
+        found, asking = contenders(slab, wanted[part].max(), margins[part])
+        asking += part.start
+        needed = copy_numbers[found] < copies_needed[asking]
+        found, asking = found[needed], asking[needed]
+        # Summing in a fixed order gives a pair the same score in every task and on every machine.
+        scores = sum((queries.take(asking, axis=0) * candidates.take(found, axis=0)).T)
+        return keep_best(Picks(asking, found, scores), wanted[asking], decimals)
+
+    return concatenate(map(search, slabs(len(queries), len(candidates))))
+
+
+def slabs(num_queries: int, num_candidates: int) -> list[slice]:
+    """The ranges of queries to score together."""
+    step = max(_SLAB_CELLS // num_candidates, _MIN_SLAB_QUERIES)
+    return [slice(first, min(first + step, num_queries)) for first in range(0, num_queries, step)]
+
+
+def contenders(
+    slab: np.ndarray, n: int, margin: np.ndarray | float, above: float = -np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the values that may be within ``margin`` of their column's best ``n``.
+
+    The ``n``-th highest maximum of disjoint stripes of a column is a quick lower bound for its
+    ``n``-th highest value. ``margin`` must be positive. Values up to ``above`` never count.
+    """
+    num_stripes, width = len(slab) // _STRIPE, slab.shape[1]
+    floor = np.full(width, above, slab.dtype)
+    if n <= num_stripes:
+        maxima = slab[: num_stripes * _STRIPE].reshape(_STRIPE, num_stripes, width).max(axis=0)
+        np.maximum(floor, np.partition(maxima, -n, axis=0)[-n] - margin, out=floor)
+    return np.divmod(np.flatnonzero(slab > floor), width)
+
+
+def keep_best(picks: Picks, wanted: np.ndarray | int, decimals: int | None = None) -> Picks:
+    """Each query's first ``wanted`` picks, by query, then best first, then by candidate.
+
+    With ``decimals``, scores are compared after rounding but returned unrounded.
     """
-    return (_pick_few if counts.max() <= _FEW_PICKS else _pick_many)(slab, counts)
-
-
-def _repeated_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}")
-    _, first, group = np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)
-    copies = np.flatnonzero(first[group] != np.arange(len(vectors)))
-    return copies, first[group[copies]]
-
-
-def _pick_few(slab: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    every_row = np.arange(len(slab))
-    keep = np.arange(counts.max())[:, None] < counts
-    columns = np.empty(keep.shape, np.int64)
-    for place in range(len(columns)):
-        columns[place] = best = slab.argmax(axis=1)
-        keep[place] &= slab[every_row, best] > -np.inf
-        slab[every_row, best] = -np.inf
-    return np.nonzero(keep.T)[0], columns.T[keep.T]
-
-
-def _pick_many(slab: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cut = slab.shape[1] - counts.max()
-    floor = np.partition(slab, cut, axis=1)[:, [cut]].clip(min=np.finfo(np.float64).min)
-    rows, columns = np.divmod(np.flatnonzero(slab >= floor), slab.shape[1])
-    columns = columns[np.lexsort((-slab[rows, columns], rows))]
-    keep = places_in_runs(rows) < counts[rows]
-    return rows[keep], columns[keep]
+    keys = picks.scores if decimals is None else np.rint(picks.scores * 10.0**decimals)
+    order = np.lexsort((picks.candidates, -keys, picks.queries))
+    kept = order[places_in_runs(picks.queries[order]) < np.broadcast_to(wanted, len(order))[order]]
+    return Picks(*(field[kept] for field in picks))
+
+
+def concatenate(parts: Iterable[Picks]) -> Picks:
+    """The picks of one or more slabs, one after another."""
+    return Picks(*map(np.concatenate, zip(*parts)))
+
+
+def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``ids`` occur in ``sorted_ids``, and the positions of those that do."""
+    positions = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
+    found = sorted_ids[positions] == ids
+    return found, positions[found]
+
+
+def _single_precision(
+    queries: np.ndarray, candidates: np.ndarray, decimals: int | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both sides scaled to length 1 at most, and per query the gap that may still be a tie."""
+    lengths = np.linalg.norm(queries, axis=1)
+    lengths[lengths == 0] = 1
+    longest = np.linalg.norm(candidates, axis=1).max() or 1
+    rounding_error = (queries.shape[1] + 3) * np.finfo(np.float32).eps
+    tie_width = 0.0 if decimals is None else 10.0**-decimals
+    return (
+        (queries / lengths[:, None]).astype(np.float32),
+        (candidates / longest).astype(np.float32),
+        2 * (rounding_error + np.minimum(tie_width / (lengths * longest), 1)),
+    )
+
+
+def _copy_numbers(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, how many equal ones come before it."""
+    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    order = np.argsort(as_bytes, kind="stable")
+    numbers = np.empty(len(vectors), np.int64)
+    numbers[order] = places_in_runs(as_bytes[order])
+    return numbers

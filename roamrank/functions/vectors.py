@@ -36,10 +36,9 @@ def distance(left: str, right: str, rank: int) -> Column:
     return F.sqrt(F.expr(" + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in terms)))
 
 
-def direction(vector: str, rank: int) -> Column:
-    """The vector scaled to length 1, so that dot products are cosines. Null if it is all zero."""
-    length = norm(vector, rank)
-    return F.when(length > 0, F.transform(vector, lambda value: value / length))
+def scaled_down(vector: str, rank: int, by: str) -> Column:
+    """An array column with each element divided by the column ``by``."""
+    return F.array(*[F.expr(value) / F.col(by) for value in elements(vector, rank)])
 
 
 def total(vector: str, length: int) -> Column:

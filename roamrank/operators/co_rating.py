@@ -8,8 +8,10 @@ pair of destinations.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,15 @@ from roamrank.sources import scratch
 # At most this many of the longest histories are looked up instead of multiplied out.
 _MAX_SET_ASIDE = 8
 
-_MATRIX_ROWS_PER_BATCH = 256
+_PRODUCTS_AT_A_TIME = 1 << 18
+
+
+class _Cells(NamedTuple):
+    """The filled cells of a matrix with one history per row, in reading order."""
+
+    positions: np.ndarray
+    columns: np.ndarray
+    means: np.ndarray
 
 
 def overlaps(valid: DataFrame, min_shared: int = MIN_SUPPORT) -> DataFrame:
@@ -137,8 +147,7 @@ def _multiply_out(histories: DataFrame) -> DataFrame:
 
     def multiply(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.in_chunks(rows, chunk_cells, counting="right"):
-            for part in batches.in_chunks(_product_rows(chunk), _MATRIX_ROWS_PER_BATCH):
-                yield from part.combine_chunks().to_batches()
+            yield from _product_rows(chunk)
 
     schema = "dest_a bigint, sums array<struct<dest_b:bigint,shared:bigint,dot:double>>"
     return (
@@ -152,26 +161,36 @@ def _multiply_out(histories: DataFrame) -> DataFrame:
 
 
 def _product_rows(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The upper triangle of a chunk's product, one matrix row at a time (Gustavson, 1978)."""
-    left, right = (chunk[side].combine_chunks().flatten() for side in ("left", "right"))
-    left_ids, left_means = (field.to_numpy() for field in left.flatten())
-    right_ids, right_means = (field.to_numpy() for field in right.flatten())
-    partner_ids, partners = np.unique(right_ids, return_inverse=True)
-    owners, lengths = batches.list_owners(chunk["left"]), batches.list_lengths(chunk["right"])
-    starts = np.cumsum(lengths) - lengths
-
-    by_id = np.argsort(left_ids, kind="stable")
-    for cells in np.split(by_id, np.flatnonzero(np.diff(left_ids[by_id])) + 1):
-        dest_id, raters = left_ids[cells[0]], owners[cells]
-        met = batches.ranges(starts[raters], lengths[raters])
-        products = np.repeat(left_means[cells], lengths[raters]) * right_means[met]
-        ids, slots = partner_ids, partners[met]
-        # In a wide catalog, a row with few entries is not worth a counter for every destination.
-        if 16 * len(met) < len(partner_ids):
-            ids, slots = np.unique(right_ids[met], return_inverse=True)
-        shared, dots = np.bincount(slots), np.bincount(slots, products)
-        kept = np.flatnonzero((shared > 0) & (ids[: len(shared)] > dest_id))
-        sums = pa.StructArray.from_arrays(
-            [ids[kept], shared[kept], dots[kept]], ["dest_b", "shared", "dot"]
-        )
-        yield pa.record_batch({"dest_a": [dest_id], "sums": batches.to_lists(sums, [len(kept)])})
+    """The upper triangle of a chunk's product, a few matrix rows at a time (Gustavson, 1978)."""
+    rated = [batches.flat_field(chunk[side], "dest_id") for side in ("left", "right")]
+    ids = pd.Index(np.concatenate(rated)).unique().sort_values()
+    left, right = _read_cells(chunk["left"], ids), _read_cells(chunk["right"], ids)
+    # A left cell meets the right cells of the same row that have a higher destination.
+    starts = np.searchsorted(right.positions, left.positions, "right")
+    sizes = np.searchsorted(right.positions, left.positions - left.columns + len(ids)) - starts
+
+    by_destination = np.argsort(left.columns)
+    by_destination = by_destination[sizes[by_destination] > 0]
+    steps = np.cumsum(sizes[by_destination]) // _PRODUCTS_AT_A_TIME
+    for cells in filter(len, np.split(by_destination, np.flatnonzero(np.diff(steps)) + 1)):
+        met = batches.ranges(starts[cells], sizes[cells])
+        entries = np.repeat(left.columns[cells], sizes[cells]) * len(ids) + right.columns[met]
+        products = np.repeat(left.means[cells], sizes[cells]) * right.means[met]
+        yield _sum_entries(entries, products, ids.to_numpy())
+
+
+def _read_cells(histories: pa.ChunkedArray, ids: pd.Index) -> _Cells:
+    columns = ids.get_indexer(batches.flat_field(histories, "dest_id"))
+    positions = batches.list_owners(histories) * len(ids) + columns
+    order = np.argsort(positions, kind="stable")
+    return _Cells(positions[order], columns[order], batches.flat_field(histories, "mean")[order])
+
+
+def _sum_entries(entries: np.ndarray, products: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """Count and add the products of each entry, which arrive row by row, as one list per row."""
+    slots, distinct = pd.factorize(entries)
+    rows, columns = np.divmod(distinct, len(ids))
+    fields = [ids[columns], np.bincount(slots), np.bincount(slots, products)]
+    sums = pa.StructArray.from_arrays(fields, ["dest_b", "shared", "dot"])
+    rows, lengths = np.unique(rows, return_counts=True)
+    return pa.record_batch({"dest_a": ids[rows], "sums": batches.to_lists(sums, lengths)})

@@ -36,10 +36,12 @@ def recommend(ratings: DataFrame, neighbors: DataFrame, n: int = LIST_LENGTH) ->
     cells = rows.groupBy("user_id", "dest_id").agg(mean)
 
     few = sizing.collect_if_few(lists.select("dest_id", "near.similar_dest_id", "near.similarity"))
-    if few is not None:
-        return _sum_in_tasks(cells, few.sort_by("dest_id"), n)
+    return _sum_by_join(cells, lists, n, ratings) if few is None else _sum_in_tasks(cells, few, n)
+
+
+def _sum_by_join(cells: DataFrame, lists: DataFrame, n: int, like: DataFrame) -> DataFrame:
     scores = (
-        joins.lookup(cells.where(F.col("mean") > 0), lists, "dest_id", like=ratings)
+        joins.lookup(cells.where(F.col("mean") > 0), lists, "dest_id", like=like)
         .select("user_id", "mean", F.inline("near"))
         .groupBy("user_id", F.col("similar_dest_id").alias("dest_id"))
         .agg(F.sum(F.col("mean") * F.col("similarity")).alias("score"))
@@ -52,38 +54,43 @@ def recommend(ratings: DataFrame, neighbors: DataFrame, n: int = LIST_LENGTH) ->
 
 def _sum_in_tasks(cells: DataFrame, lists: pa.Table, n: int) -> DataFrame:
     """Score whole histories against broadcast lists, whose number also bounds a history."""
-    shared = cells.sparkSession.sparkContext.broadcast(lists)
+    shared = cells.sparkSession.sparkContext.broadcast(lists.sort_by("dest_id"))
 
     def score(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = pd.Index(shared.value["dest_id"].to_numpy())
-        near = ids.get_indexer(batches.flat_values(shared.value["similar_dest_id"]))
-        similarity = batches.flat_values(shared.value["similarity"])
-        sizes = batches.list_lengths(shared.value["similarity"])
-        starts = np.cumsum(sizes) - sizes
         for batch in histories:
-            owners, means = batches.list_owners(batch["mean"]), batches.flat_values(batch["mean"])
-            rated = ids.get_indexer(batches.flat_values(batch["dest_id"]))
-            picks = []
-            for first, count in selection.slabs(len(batch), len(ids)):
-                own = slice(*np.searchsorted(owners, [first, first + count]))
-                rows, places = owners[own] - first, rated[own]
-                entries = batches.ranges(starts[places], sizes[places])
-                targets = np.repeat(rows * len(ids), sizes[places]) + near[entries]
-                amounts = np.repeat(means[own], sizes[places]) * similarity[entries]
-                sums = np.bincount(targets, amounts, count * len(ids))
-                keys = np.full((count, len(ids)), -np.inf)
-                offered = targets[amounts > 0]
-                keys.flat[offered] = np.rint(sums[offered] * 10.0**vectors.TIE_DECIMALS)
-                keys[rows, places] = -np.inf
-                rows, columns = selection.pick(keys, np.full(count, min(n, len(ids))))
-                picks.append((rows + first, columns, sums[rows * len(ids) + columns]))
-            rows, columns, scores = (np.concatenate(part) for part in zip(*picks))
-            ranks = batches.places_in_runs(rows).astype(np.int32) + 1
-            found = [batch["user_id"].take(rows), ranks, ids[columns], scores.astype(np.float64)]
-            yield pa.record_batch(found, ["user_id", "rank", "dest_id", "score"])
+            parts = selection.slabs(len(batch), len(ids))
+            yield pa.concat_batches(_best_of(batch[part], shared.value, ids, n) for part in parts)
 
     history = F.collect_list(F.struct("dest_id", "mean")).alias("cell")
     histories = cells.repartition("user_id").groupBy("user_id").agg(history)
     return histories.select("user_id", "cell.dest_id", "cell.mean").mapInArrow(
         score, "user_id bigint, rank int, dest_id bigint, score double"
     )
+
+
+def _best_of(histories: pa.RecordBatch, lists: pa.Table, ids: pd.Index, n: int) -> pa.RecordBatch:
+    """Add up a destination by traveler table of scores, and take each traveler's best ``n``."""
+    raters = batches.list_owners(histories["dest_id"])
+    rated = ids.get_indexer(batches.flat_values(histories["dest_id"]))
+    means = batches.flat_values(histories["mean"])
+
+    offers = lists.take(rated)
+    sources = batches.list_owners(offers["similarity"])
+    offered = ids.get_indexer(batches.flat_values(offers["similar_dest_id"]))
+    amounts = means[sources] * batches.flat_values(offers["similarity"])
+    sums = np.zeros((len(ids), len(histories)))
+    np.add.at(sums.ravel(), offered * len(histories) + raters[sources], amounts)
+    sums[rated, raters] = 0
+
+    found, asking = selection.contenders(sums, n, margin=2 * 10.0**-vectors.TIE_DECIMALS, above=0)
+    picks = selection.Picks(asking, found, sums[found, asking])
+    best = selection.keep_best(picks, n, vectors.TIE_DECIMALS)
+    return pa.record_batch(
+        {
+            "user_id": histories["user_id"].take(best.queries),
+            "rank": batches.places_in_runs(best.queries).astype(np.int32) + 1,
+            "dest_id": ids[best.candidates],
+            "score": best.scores,
+        }
+    )

@@ -150,8 +150,10 @@ def _exclusions(seen: DataFrame | None) -> Exclusions | None:
 
 
 def _directions(model: FactorModel, name: str) -> DataFrame:
-    nonzero = model.destinations.where(vectors.norm("features", model.rank) > 0)
-    return nonzero.select("dest_id", vectors.direction("features", model.rank).alias(name))
+    """The destinations' vectors at length 1, so that dot products are cosines. Zeros drop out."""
+    measured = model.destinations.withColumn("length", vectors.norm("features", model.rank))
+    direction = vectors.scaled_down("features", model.rank, by="length")
+    return measured.where(F.col("length") > 0).select("dest_id", direction.alias(name))
 
 
 def _section(rows: DataFrame, section: str, value: str) -> DataFrame:

@@ -97,6 +97,27 @@ def test_top_scores_equal_a_full_sort(seed, width, most):
     assert list(zip(*found)) == expected
 
 
+@given(
+    seeds,
+    st.sampled_from([1e-30, 1e-5, 1.0, 1e30]),
+    st.sampled_from([1e-12, 1e-7, 1.0]),
+    st.sampled_from([None, 9]),
+)
+def test_screening_keeps_winners_that_single_precision_cannot_tell_apart(seed, size, gap, decimals):
+    rng = np.random.default_rng(seed)
+    queries = np.vstack([np.zeros(4), rng.normal(size=(5, 4)) * size])
+    candidates = (1 + gap * rng.normal(size=(150, 4)))[rng.integers(0, 150, 403)] * size
+    banned = rng.random((6, 403)) < rng.random()
+
+    found = selection.top_scores(queries, candidates, 5, np.nonzero(banned), decimals)
+
+    scores = sum(np.outer(queries[:, at], candidates[:, at]) for at in range(4))
+    keys = scores if decimals is None else np.rint(scores * 10.0**decimals)
+    for row in range(6):
+        best = sorted(np.flatnonzero(~banned[row]), key=lambda at: -keys[row, at])[:5]
+        assert found.candidates[found.queries == row].tolist() == best
+
+
 @pytest.mark.parametrize("width", [7, 231, 2317])
 def test_equal_vectors_tie_whatever_the_matrix_product_rounds(width):
     rng = np.random.default_rng(0)
