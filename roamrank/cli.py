@@ -1,4 +1,4 @@
-"""The command line: list jobs, run one on a folder of tables, or run the batch on CSV files."""
+"""The command line: list jobs, run one, generate CSV inputs, or run the whole batch on those."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ import argparse
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
-
 from roamrank import report
-from roamrank.jobs import Job, find_jobs
-from roamrank.operators import splits
+from roamrank.functions.hashing import SEED
+from roamrank.jobs import find_jobs
+from roamrank.operators import profile, splits
 from roamrank.plans.batch_run import RunOptions, run_batch
+from roamrank.plans.generation import generate_inputs
 from roamrank.session import create_session
+from roamrank.sources import csv_files
 from roamrank.sources.outputs import output_table
 
 _SPLITS = {"hash": splits.by_hash, "random": splits.at_random}
@@ -20,41 +21,45 @@ _SPLITS = {"hash": splits.by_hash, "random": splits.at_random}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, or else the one on the command line."""
-    jobs = find_jobs()
-    parser = _parser(jobs)
+    parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        _list(jobs)
-    elif args.command == "batch":
-        print(report.render("Recommendations", _batch(args), args.show))
-    else:
-        job = jobs[args.job]
-        if args.every and not (args.out and "every" in job.options):
-            parser.error("--every needs a streaming job and --out")
-        print(report.render(args.job, _run(job, args), args.show))
-
-
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--out", help="folder for all outputs; without it, none are kept")
-    common.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
-    common.add_argument("--master", help="Spark master, when not started by spark-submit")
+    try:
+        args.command(args)
+    except argparse.ArgumentError as error:
+        parser.error(str(error))
 
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roamrank", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="Spark master, when not started by spark-submit")
+    common = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    common.add_argument("--out", help="folder for all outputs; without it, none are kept")
+    common.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
 
     run = commands.add_parser("run", parents=[common], help="run one job")
-    run.add_argument("job", choices=jobs, metavar="JOB", help="a name from the list")
+    run.add_argument("job", choices=find_jobs(), metavar="JOB", help="a name from the list")
     run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--model", help="a saved model to use instead of the factor tables")
     run.add_argument("--every", help="keep a streaming job running at this interval: '1 minute'")
+    run.set_defaults(command=_run)
+
+    generate = commands.add_parser("generate", parents=[on_spark], help="write synthetic inputs")
+    generate.add_argument("--out", required=True, help="folder for ratings_csv and catalog_csv")
+    generate.add_argument("--travelers", type=_positive, default=60, help="default: 60")
+    generate.add_argument("--destinations", type=_positive, default=35, help="default: 35")
+    generate.add_argument("--seed", type=int, default=SEED, help=f"default: {SEED}")
+    generate.set_defaults(command=_generate)
 
     defaults = RunOptions()
     batch = commands.add_parser("batch", parents=[common], help="train and recommend from CSV")
     batch.add_argument("--ratings", required=True, help="CSV with userId,destId,rating")
     batch.add_argument("--catalog", required=True, help="CSV with destId,name")
     batch.add_argument("--split", choices=_SPLITS, default="hash", help="how to hold out ratings")
-    batch.add_argument("--num-recs", type=int, default=defaults.num_recs, help="list length")
+    batch.add_argument("--num-recs", type=_positive, default=defaults.num_recs, help="list length")
     batch.add_argument("--exclude-seen", action="store_true", help="suggest only unrated places")
     batch.add_argument(
         "--travelers",
@@ -63,10 +68,18 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         default=defaults.sample_travelers,
         help="whose history and suggestions to report",
     )
+    batch.set_defaults(command=_batch)
     return parser
 
 
-def _list(jobs: dict[str, Job]) -> None:
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"not a positive whole number: {text}")
+    return int(text)
+
+
+def _list(_: argparse.Namespace) -> None:
+    jobs = find_jobs()
     width = max(map(len, jobs))
     for topic, names in groupby(jobs, key=lambda name: jobs[name].topic):
         print(topic)
@@ -74,14 +87,27 @@ def _list(jobs: dict[str, Job]) -> None:
             print(f"  {name:{width}}  {jobs[name].summary}")
 
 
-def _run(job: Job, args: argparse.Namespace) -> DataFrame:
+def _run(args: argparse.Namespace) -> None:
+    job = find_jobs()[args.job]
+    if args.every and not (args.out and "every" in job.options):
+        raise argparse.ArgumentError(None, "--every needs a streaming job and --out")
+    if args.model and "model_dir" not in job.options:
+        raise argparse.ArgumentError(None, f"{args.job} does not read a model")
     spark = create_session(args.master)
-    given = {"out_dir": args.out, "every": args.every}
+    given = {"out_dir": args.out, "every": args.every, "model_dir": args.model}
     result = job.run(spark, args.data, **{name: given[name] for name in job.options})
-    return output_table(spark, args.out, "result").replace(result) if args.out else result
+    if args.out:
+        result = output_table(spark, args.out, "result").replace(result)
+    print(report.render(args.job, result, args.show))
+
+
+def _generate(args: argparse.Namespace) -> None:
+    spark = create_session(args.master)
+    ratings_path, _ = generate_inputs(spark, args.travelers, args.destinations, args.out, args.seed)
+    print(report.render("Generated", profile.overview(csv_files.read_ratings(spark, ratings_path))))
 
 
-def _batch(args: argparse.Namespace) -> DataFrame:
+def _batch(args: argparse.Namespace) -> None:
     options = RunOptions(
         split=_SPLITS[args.split],
         num_recs=args.num_recs,
@@ -89,4 +115,5 @@ def _batch(args: argparse.Namespace) -> DataFrame:
         sample_travelers=args.travelers,
     )
     result = run_batch(create_session(args.master), args.ratings, args.catalog, args.out, options)
-    return result.recommendations.orderBy("user_id", "rank")
+    in_order = result.recommendations.orderBy("user_id", "rank")
+    print(report.render("Recommendations", in_order, args.show))

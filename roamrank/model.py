@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roamrank.functions.hashing import SEED
 
@@ -41,3 +44,23 @@ class FactorModel:
     users: DataFrame
     destinations: DataFrame
     rank: int
+
+
+def stack_trials(tables: Iterable[DataFrame]) -> DataFrame:
+    """Like tables of several trials as one, with each table's position as its ``trial``."""
+    tagged = [table.select(F.lit(trial).alias("trial"), "*") for trial, table in enumerate(tables)]
+    return reduce(lambda earlier, later: earlier.unionByName(later), tagged)
+
+
+def split_trials(
+    users: DataFrame, destinations: DataFrame, grid: Sequence[Settings]
+) -> list[FactorModel]:
+    """One model per entry of ``grid`` from vectors that carry their ``trial``."""
+    return [
+        FactorModel(
+            users.where(F.col("trial") == trial).select("user_id", "features"),
+            destinations.where(F.col("trial") == trial).select("dest_id", "features"),
+            settings.rank,
+        )
+        for trial, settings in enumerate(grid)
+    ]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.hashing import uniform
-from roamrank.model import FactorModel, Settings
+from roamrank.model import FactorModel, Settings, split_trials
 from roamrank.operators import narrow_alternation, wide_alternation
 from roamrank.operators.matrix import RatingMatrix
 from roamrank.sources import scratch
@@ -59,16 +59,8 @@ def _train_together(matrix: RatingMatrix, grid: list[Settings]) -> list[FactorMo
     for _ in range(grid[0].max_iter - 1):
         previous = iterate(matrix, previous, grid)
     previous = scratch.stage(previous)
-    users = scratch.stage(fit_travelers(matrix, previous, grid), partition_by=["trial"])
-    destinations = scratch.stage(iterate(matrix, previous, grid))
-    return [
-        FactorModel(
-            users.where(F.col("trial") == trial).select("user_id", "features"),
-            destinations.where(F.col("trial") == trial).select("dest_id", "features"),
-            settings.rank,
-        )
-        for trial, settings in enumerate(grid)
-    ]
+    sides = fit_travelers(matrix, previous, grid), iterate(matrix, previous, grid)
+    return split_trials(*(scratch.stage(side, partition_by=["trial"]) for side in sides), grid)
 
 
 def _starting_vector(settings: Settings) -> Column:

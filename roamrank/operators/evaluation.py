@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import accumulate
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from roamrank.functions import vectors
 from roamrank.functions.errors import mae, rmse, rmse_band, squared_error
 from roamrank.functions.ratings import is_liked
-from roamrank.model import FactorModel
+from roamrank.model import FactorModel, stack_trials
 from roamrank.operators import joins, recommend, sizing
 from roamrank.sources import scratch
 
@@ -38,15 +39,37 @@ def holdout_error(model: FactorModel, holdout: DataFrame, mean_rating: float | N
 
     Both cover the ``num_scored`` of the ``num_test`` rows that the model has vectors for.
     """
-    prediction = F.col("prediction")
-    constant = F.when(prediction.isNotNull(), F.lit(mean_rating).cast("double"))
-    errors = predict(model, holdout, keep_cold=True).agg(
-        F.count("*").alias("num_test"),
-        F.count(prediction).alias("num_scored"),
-        rmse(prediction).alias("rmse"),
-        rmse(constant).alias("mean_rmse"),
-    )
-    return errors.withColumn("band", rmse_band(F.col("rmse")))
+    return holdout_errors([model], holdout, mean_rating).drop("trial")
+
+
+def holdout_errors(
+    models: Sequence[FactorModel], holdout: DataFrame, mean_rating: float | None
+) -> DataFrame:
+    """The :func:`holdout_error` of each model, by its position as ``trial``, from a single join."""
+    scored = holdout
+    for keys, sides in (
+        (["user_id"], [model.users for model in models]),
+        (["dest_id", "trial"], [model.destinations for model in models]),
+    ):
+        vector = F.col("features").alias(f"{keys[0]}_vector")
+        table = stack_trials(side.select(keys[0], vector) for side in sides)
+        scored = joins.lookup(scored, table, keys, like=holdout)
+
+    errors = []
+    for trial, model in enumerate(models):
+        is_own = F.col("trial") == trial
+        prediction = vectors.dot("user_id_vector", "dest_id_vector", model.rank)
+        errors.append(
+            F.struct(
+                F.count_if(is_own).alias("num_scored"),
+                rmse(F.when(is_own, prediction)).alias("rmse"),
+                rmse(F.when(is_own, F.lit(mean_rating).cast("double"))).alias("mean_rmse"),
+            )
+        )
+    rows = scored.agg(F.array(*errors).alias("errors"))
+    rows = rows.select(F.posexplode("errors").alias("trial", "error"))
+    num_test = holdout.agg(F.count("*")).scalar().alias("num_test")
+    return rows.select("trial", num_test, "error.*").withColumn("band", rmse_band(F.col("rmse")))
 
 
 def mark_best(trials: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.hashing import SEED
@@ -52,6 +52,15 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
     return {value: count for value, count in ways.items() if count > 1}
 
 
+def pieces_of(key: str, ways: Mapping[int | None, int]) -> Column:
+    """How many ways a row's id is split, given the result of :func:`hot_keys`."""
+    cases = " ".join(
+        f"WHEN `{key}` <=> {'NULL' if value is None else int(value)} THEN {count}"
+        for value, count in ways.items()
+    )
+    return F.expr(f"CASE {cases} ELSE 1 END") if ways else F.lit(1)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -69,11 +78,7 @@ def salted_join(
         raise ValueError(f"A {how} join would repeat the copied table rows")
     if not ways:
         return rows.join(table, list(keys), how)
-    cases = " ".join(
-        f"WHEN `{keys[0]}` <=> {'NULL' if value is None else int(value)} THEN {count}"
-        for value, count in ways.items()
-    )
-    split = F.expr(f"CASE {cases} ELSE 1 END")
+    split = pieces_of(keys[0], ways)
     source = F.xxhash64(by) if by else F.spark_partition_id()
     salted = rows.withColumn("_salt", F.pmod(source, split).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), split - 1)))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from roamrank.functions import batches, ridge, vectors
 from roamrank.model import Settings
-from roamrank.operators import joins
+from roamrank.operators import joins, sizing
+from roamrank.operators.matrix import cells_of
 
 
 def normal_equations(rank: int, weight: str = "1", target: str = "rating") -> list[Column]:
@@ -37,10 +38,15 @@ def fold_in(
     valid: DataFrame, destinations: DataFrame, settings: Settings, like: DataFrame | None = None
 ) -> DataFrame:
     """``user_id, features`` for every traveler who rated any of the destination vectors."""
+    cells = cells_of(valid)
+    if sizing.is_small(destinations):
+        # Cells shuffle at a tenth of the size of equations, and a small catalog bounds their number
+        # for any one traveler.
+        cells = cells_of(valid.join(destinations, "dest_id", "semi")).repartition("user_id")
     sums = (
-        joins.lookup(valid, destinations, "dest_id", like=like)
+        joins.lookup(cells, destinations, "dest_id", like=valid if like is None else like)
         .groupBy("user_id")
-        .agg(F.count("*").alias("rows"), *normal_equations(settings.rank))
+        .agg(F.sum("rows").alias("rows"), *normal_equations(settings.rank, "rows", "total"))
     )
     return sums.select("user_id", solution(settings.reg_param).alias("features"))
 

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roamrank import limits
 from roamrank.operators import joins, sizing
 
 
+def cells_of(valid: DataFrame) -> DataFrame:
+    """Each rated ``user_id, dest_id`` once, with its number of ``rows`` and their ``total``."""
+    return valid.groupBy("user_id", "dest_id").agg(
+        F.count("*").alias("rows"), F.sum("rating").alias("total")
+    )
+
+
 class RatingMatrix:
     """Caches one cell per rated pair, and joins per-traveler and per-destination values to cells.
 
@@ -23,10 +30,13 @@ class RatingMatrix:
 
     def __init__(self, valid: DataFrame) -> None:
         spark, rating = valid.sparkSession, F.col("rating")
-        sums = F.count("*").alias("rows"), F.sum(rating).alias("total")
-        per_destination = valid.groupBy("dest_id").agg(*sums, F.sum(rating * rating).alias("sq"))
+        per_destination = valid.groupBy("dest_id").agg(
+            F.count("*").alias("rows"),
+            F.sum(rating).alias("total"),
+            F.sum(rating * rating).alias("squares"),
+        )
         totals = per_destination.agg(
-            F.count("*"), F.max("rows"), F.sum("rows"), F.sum("total"), F.sum("sq")
+            F.count("*"), F.max("rows"), F.sum("rows"), F.sum("total"), F.sum("squares")
         )
         width, most_rows, num_rows, total, squares = (value or 0 for value in totals.first())
         self.num_rows: int = num_rows
@@ -35,7 +45,7 @@ class RatingMatrix:
         self.sum_of_squares: float = squares
         self.is_narrow: bool = width <= limits.BROADCAST_ROWS.of(spark)
 
-        self._cells = valid.groupBy("user_id", "dest_id").agg(*sums)
+        self._cells = cells_of(valid)
         if self.is_narrow:
             self._cells = self._cells.repartition(sizing.task_count(spark, num_rows), "user_id")
         self._cached: list[DataFrame] = []
@@ -49,7 +59,7 @@ class RatingMatrix:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """``user_id, dest_id`` with the pair's number of ``rows`` and their ``total`` rating."""
+        """The result of :func:`cells_of`, cached."""
         cells = self._cells
         return self._cache(cells.sortWithinPartitions("user_id") if self.is_narrow else cells)
 
@@ -82,6 +92,12 @@ class RatingMatrix:
             return cells.join(values.hint("merge"), "user_id")
         return joins.salted_join(cells, values, ["user_id"], "inner", self._hot_travelers)
 
+    def group_in_pieces(self, cells: DataFrame, key: str) -> GroupedData:
+        """Shuffle cells as they are into one group per id, or several for a hot id."""
+        hot = self._hot_travelers if key == "user_id" else self._hot_destinations
+        piece = F.pmod(F.xxhash64("user_id", "dest_id"), joins.pieces_of(key, hot))
+        return cells.withColumn("piece", piece).repartition(key, "piece").groupBy(key, "piece")
+
     def _cache(self, rows: DataFrame) -> DataFrame:
         self._cached.append(rows.persist())
         # Filling the cache first lets later plans see its partitioning.

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roamrank.operators import sizing
 from roamrank.sources import scratch
 
 Order = Sequence[Column | str]
@@ -38,12 +39,21 @@ def numbered(rows: DataFrame, order: Order, name: str, group: Sequence[str] = ()
 def running_totals(
     rows: DataFrame, order: Order, amounts: Mapping[str, Column], group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the running total of each non-null amount within groups, as a parallel prefix sum.
+    """Add the running total of each non-null amount within groups.
 
-    A plain window would sort a whole group, or the whole table, in one task. Here the rows are
-    cut into ordered slices, each slice is summed alone, and the part of a group that lies in
-    earlier slices is added afterwards. Rows that tie on group and order must be identical.
+    Rows that tie on group and order must be identical. A plain window sorts a whole group, or the
+    whole table, in one task, so only a table that is known to be small gets one.
     """
+    if not sizing.is_small(rows):
+        return _prefix_sums(rows, order, amounts, group)
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+
+def _prefix_sums(
+    rows: DataFrame, order: Order, amounts: Mapping[str, Column], group: Sequence[str]
+) -> DataFrame:
+    """Sum ordered slices alone, then add the part of each group that lies in earlier slices."""
     # A serial number lets a run of identical rows span several slices. Sorting first makes it
     # the same when a task is retried.
     sliced = (

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import contextvars
 import math
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from roamrank import limits
 from roamrank.sources import scratch
 
-_Item = TypeVar("_Item")
-_Result = TypeVar("_Result")
-
 # Below these sizes a task of its own costs more than it saves.
 _MIN_TASK_ROWS = 50_000
 _MIN_COMPUTE_TASK_BYTES = 64 << 10
@@ -85,16 +79,3 @@ def task_count(spark: SparkSession, rows: int) -> int:
     """Enough partitions to use the cores and to keep each partition's rows in memory."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_TASK_ROWS))
     return max(1, busy_cores, math.ceil(rows / limits.TASK_ROWS.of(spark)))
-
-
-def in_parallel(
-    spark: SparkSession,
-    work: Callable[[_Item], _Result],
-    items: Sequence[_Item],
-    at_once: int | None = None,
-) -> list[_Result]:
-    """Run independent Spark actions side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(at_once or max(len(items), 1)) as pool:
-        jobs = [pool.submit(contextvars.copy_context().run, inherit(work), item) for item in items]
-        return [job.result() for job in jobs]

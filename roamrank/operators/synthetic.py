@@ -6,7 +6,7 @@ cluster, and a retried task repeats its output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.functions import tiers
@@ -17,6 +17,23 @@ from roamrank.sources import scratch
 # The fewest and the most destinations that a traveler is given.
 DESTINATIONS_PER_TRAVELER = (10, 22)
 
+_SECOND_TAG_SHARE = 0.15
+
+
+def numbered_catalog(
+    spark: SparkSession, size: int, num_categories: int = 5, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """Placeholder destinations 1 to ``size`` and their tags. Some have a second category."""
+    ids, dest_id = spark.range(1, size + 1).toDF("dest_id"), F.col("dest_id")
+    has_second = uniform("tagged twice", dest_id, seed=seed) < _SECOND_TAG_SHARE
+    second = F.when(has_second, draw("tag", dest_id, below=num_categories, seed=seed))
+    numbers = F.array_distinct(F.array_compact(F.array(dest_id % num_categories, second)))
+    tags = ids.withColumn("number", F.explode(numbers))
+    return (
+        ids.withColumn("name", F.format_string("Destination %d", dest_id)),
+        tags.select(dest_id, F.format_string("category %d", "number").alias("category")),
+    )
+
 
 def assign_preferences(travelers: DataFrame, tags: DataFrame, seed: int = SEED) -> DataFrame:
     """Draw a ``primary_category`` and a different ``secondary_category`` for each traveler.

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamrank import limits
-from roamrank.model import FactorModel, Settings
+from roamrank import limits, parallel
+from roamrank.model import FactorModel, Settings, split_trials, stack_trials
 from roamrank.operators import alternation, joins, sizing
 from roamrank.operators.matrix import RatingMatrix
 from roamrank.sources import scratch
@@ -39,10 +39,13 @@ class Trainer:
 
     def __init__(self, train: DataFrame) -> None:
         self._spark = train.sparkSession
+        self._rows = train.select(*_KEYS, "rating")
+        self._codes: dict[str, DataFrame] | None = None
         with ExitStack() as caches:
-            self._rows = caches.enter_context(sizing.cached(train.select(*_KEYS, "rating")))
             self._matrix = caches.enter_context(RatingMatrix(self._rows))
-            self._codes = self._codes_for_mllib()
+            if 0 < self._matrix.most_rows_per_destination <= limits.MLLIB_ID_ROWS.of(self._spark):
+                caches.enter_context(sizing.cached(self._rows))
+                self._codes = self._codes_for_mllib()
             if self._codes:
                 self._encoded = caches.enter_context(sizing.cached(self._encode()))
             self._caches = caches.pop_all()
@@ -65,7 +68,13 @@ class Trainer:
         if not self.uses_mllib:
             return alternation.train(self._matrix, grid)
         at_once = max(1, 3 * self._spark.sparkContext.defaultParallelism // self._blocks)
-        return sizing.in_parallel(self._spark, self._fit_with_mllib, grid, at_once)
+        fitted = parallel.for_each(self._spark, self._fit_with_mllib, grid, at_once)
+        users, destinations = parallel.run(
+            self._spark,
+            lambda: self._decode("user_id", [model.userFactors for model in fitted]),
+            lambda: self._decode("dest_id", [model.itemFactors for model in fitted]),
+        )
+        return split_trials(users, destinations, grid)
 
     def with_row_counts(self, model: FactorModel) -> FactorModel:
         """The model with each id's number of training rows as ``num_rows``."""
@@ -84,9 +93,7 @@ class Trainer:
     def _codes_for_mllib(self) -> dict[str, DataFrame] | None:
         """Each side's ids with their ``code``, or ``None`` if MLlib cannot take these ratings."""
         most_rows = limits.MLLIB_ID_ROWS.of(self._spark)
-        if not 0 < self._matrix.most_rows_per_destination <= most_rows:
-            return None
-        users, destinations = sizing.in_parallel(self._spark, partial(_number, self._rows), _KEYS)
+        users, destinations = parallel.for_each(self._spark, partial(_number, self._rows), _KEYS)
         misfit = (F.col("num_rows") > most_rows) | (F.col("code") > _MAX_CODE)
         if not users.union(destinations).where(misfit).isEmpty():
             return None
@@ -99,8 +106,8 @@ class Trainer:
             encoded = joins.lookup(encoded, codes, key, like=self._rows)
         return encoded.select("user_id_code", "dest_id_code", F.col("rating").cast("float"))
 
-    def _fit_with_mllib(self, settings: Settings) -> FactorModel:
-        fitted = ALS(
+    def _fit_with_mllib(self, settings: Settings) -> ALSModel:
+        return ALS(
             userCol="user_id_code",
             itemCol="dest_id_code",
             rank=settings.rank,
@@ -112,13 +119,11 @@ class Trainer:
             numUserBlocks=self._blocks,
             numItemBlocks=self._blocks,
         ).fit(self._encoded)
-        factors = {"user_id": fitted.userFactors, "dest_id": fitted.itemFactors}
-
-        def decode(key: str) -> DataFrame:
-            coded = factors[key].withColumnRenamed("id", "code")
-            return scratch.stage(coded.join(self._codes[key], "code").select(key, "features"))
 
-        return FactorModel(*sizing.in_parallel(self._spark, decode, _KEYS), settings.rank)
+    def _decode(self, key: str, factors: list[DataFrame]) -> DataFrame:
+        coded = stack_trials(factors).withColumnRenamed("id", "code")
+        vectors = coded.join(self._codes[key], "code").select("trial", key, "features")
+        return scratch.stage(vectors, partition_by=["trial"])
 
 
 def train(valid: DataFrame, settings: Settings = Settings()) -> FactorModel:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from roamrank import parallel
 from roamrank.model import FactorModel, Settings
 from roamrank.operators import evaluation, sizing, splits
 from roamrank.operators.training import Trainer
@@ -82,16 +83,18 @@ def run_trials(
 ) -> list[Trial]:
     """Fit and score each entry of ``grid``. Equal settings are fitted once and share a trial."""
     distinct = list(dict.fromkeys(grid))
-    holdout = scratch.stage(holdout.select("user_id", "dest_id", "rating"))
     with Trainer(train) as trainer:
-        models = dict(zip(distinct, trainer.fit_all(distinct)))
-
-    def score(settings: Settings) -> Trial:
-        error = evaluation.holdout_error(models[settings], holdout, trainer.mean_rating).first()
-        return Trial(settings, models[settings], trainer.num_rows, trainer.mean_rating, error)
-
-    trials = sizing.in_parallel(train.sparkSession, score, distinct)
-    return [trials[distinct.index(settings)] for settings in grid]
+        models, held_out = parallel.run(
+            train.sparkSession,
+            lambda: trainer.fit_all(distinct),
+            lambda: scratch.stage(holdout.select("user_id", "dest_id", "rating")),
+        )
+    errors = evaluation.holdout_errors(models, held_out, trainer.mean_rating).orderBy("trial")
+    trials = {
+        settings: Trial(settings, model, trainer.num_rows, trainer.mean_rating, error)
+        for settings, model, error in zip(distinct, models, errors.drop("trial").take(len(models)))
+    }
+    return [trials[settings] for settings in grid]
 
 
 def run_trial(train: DataFrame, holdout: DataFrame, settings: Settings = Settings()) -> Trial:
@@ -128,7 +131,7 @@ def cross_validate(
         return run_trial(rows.where(~is_held_out), rows.where(is_held_out), settings)
 
     fills_cluster = sizing.task_count(spark, rows.count()) > spark.sparkContext.defaultParallelism
-    return sizing.in_parallel(spark, run, range(folds), 1 if fills_cluster else folds)
+    return parallel.for_each(spark, run, range(folds), 1 if fills_cluster else folds)
 
 
 def trials_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:

@@ -7,14 +7,13 @@ other side's normal equations.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions import vectors
-from roamrank.model import Settings
+from roamrank.model import Settings, stack_trials
 from roamrank.operators.least_squares import normal_equations, solution
 from roamrank.operators.matrix import RatingMatrix
 from roamrank.sources import scratch
@@ -27,7 +26,7 @@ def fit_travelers(
 
     def fit(fixed: DataFrame, settings: Settings) -> DataFrame:
         cells = matrix.join_destinations(matrix.cells, fixed.select("dest_id", "features"))
-        return _fit_side(cells, "user_id", fixed, settings).select("user_id", "features")
+        return _fit_side(matrix, cells, "user_id", fixed, settings).select("user_id", "features")
 
     return _per_trial(fit, destinations, grid)
 
@@ -41,36 +40,47 @@ def iterate(matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settin
         trace = F.expr(" + ".join(f"gram[{at}]" for at, (row, column) in entries if row == column))
         own_penalty = reg_param * F.col("rows") * vectors.dot("features", "features", rank)
         cells = matrix.join_travelers(matrix.cells, fixed.select("user_id", "features"))
-        return _fit_side(cells, "dest_id", fixed, settings).select(
+        return _fit_side(matrix, cells, "dest_id", fixed, settings).select(
             "dest_id",
             "features",
             (vectors.dot("features", "moment", rank) + own_penalty).alias("explained"),
             (own_penalty + reg_param * trace).alias("penalty"),
         )
 
-    users = scratch.stage(fit_travelers(matrix, destinations, grid))
+    users = scratch.stage(fit_travelers(matrix, destinations, grid), partition_by=["trial"])
     return scratch.stage(_per_trial(fit, users, grid))
 
 
 def _per_trial(
     fit: Callable[[DataFrame, Settings], DataFrame], fixed: DataFrame, grid: Sequence[Settings]
 ) -> DataFrame:
-    fitted = [
-        fit(fixed.where(F.col("trial") == trial), settings).select(F.lit(trial).alias("trial"), "*")
-        for trial, settings in enumerate(grid)
-    ]
-    return reduce(lambda earlier, later: earlier.union(later), fitted)
+    return stack_trials(
+        fit(fixed.where(F.col("trial") == trial), settings) for trial, settings in enumerate(grid)
+    )
 
 
-def _fit_side(cells: DataFrame, key: str, fixed: DataFrame, settings: Settings) -> DataFrame:
+def _fit_side(
+    matrix: RatingMatrix, cells: DataFrame, key: str, fixed: DataFrame, settings: Settings
+) -> DataFrame:
+    rank = settings.rank
     if settings.implicit:
         extra = f"double({settings.alpha}) * total"
-        equations = normal_equations(settings.rank, extra, f"(1 + {extra})")
-        sums = cells.groupBy(key).agg(F.count("*").alias("rows"), *equations)
+        count, equations = F.count("*"), normal_equations(rank, extra, f"(1 + {extra})")
+    else:
+        count, equations = F.sum("rows"), normal_equations(rank, "rows", "total")
+    # Equations are several times the size of a cell, so an id's cells meet before they are summed.
+    sums = (
+        matrix.group_in_pieces(cells, key)
+        .agg(count.alias("rows"), *equations)
+        .groupBy(key)
+        .agg(
+            F.sum("rows").alias("rows"),
+            vectors.total("gram", rank * (rank + 1) // 2).alias("gram"),
+            vectors.total("moment", rank).alias("moment"),
+        )
+    )
+    if settings.implicit:
         # Every pair counts once even if unvisited, and that part is the same for all ids.
-        everyone = fixed.agg(normal_equations(settings.rank)[0]).first().gram
+        everyone = fixed.agg(normal_equations(rank)[0]).first().gram
         sums = sums.withColumn("gram", F.zip_with("gram", F.lit(everyone), lambda a, b: a + b))
-    else:
-        equations = normal_equations(settings.rank, "rows", "total")
-        sums = cells.groupBy(key).agg(F.sum("rows").alias("rows"), *equations)
     return sums.withColumn("features", solution(settings.reg_param))

@@ -1,6 +1,8 @@
 """The jobs: each wires input tables to operators and outputs.
 
 A job is a function ``(spark, data_dir) -> DataFrame``. Jobs that write also take ``out_dir``.
+Jobs that use the stored model also take ``model_dir``, to use one that a training job saved.
+
 Where a job's result can be stated in plain SQL, a constant ``<JOB>_SQL`` beside it does so in
 DuckDB's dialect, and the tests compare the two.
 """

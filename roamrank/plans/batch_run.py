@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamrank import report
+from roamrank import parallel, report
 from roamrank.functions.ratings import is_valid
 from roamrank.model import Settings
 from roamrank.operators import evaluation, popularity, profile, recommend, sizing, splits, tuning
@@ -43,8 +43,9 @@ def recommend_end_to_end(
 ) -> DataFrame:
     """Profile, split, train, tune and name five destinations per traveler, all from CSV exports."""
     tables, root = Tables(spark, data_dir), output_root(spark, out_dir)
-    ratings_path = csv_files.write_ratings(tables["ratings"], files.join(root, "ratings_csv"))
-    catalog_path = csv_files.write_catalog(tables["destinations"], files.join(root, "catalog_csv"))
+    ratings_path, catalog_path = csv_files.write_inputs(
+        tables["ratings"], tables["destinations"], root
+    )
     return run_batch(spark, ratings_path, catalog_path, root).recommendations
 
 
@@ -61,35 +62,43 @@ def run_batch(
     """
     root = output_root(spark, out_dir)
     # The text is parsed once; every later step scans only the columns that it needs.
-    ratings = scratch.stage(csv_files.read_ratings(spark, ratings_path))
-    destinations = scratch.stage(csv_files.read_catalog(spark, catalog_path, keep_empty=True))
+    inputs = (
+        csv_files.read_ratings(spark, ratings_path),
+        csv_files.read_catalog(spark, catalog_path, keep_empty=True),
+    )
+    ratings, destinations = parallel.for_each(spark, scratch.stage, inputs)
     overview = spark.createDataFrame(profile.overview(ratings).toArrow())
     _report_profile(ratings, destinations, overview)
 
     train, test = options.split(ratings.where(is_valid()))
     selection = tuning.select_model(train, test, options.grid, options.default)
-    _report_selection(selection, test, overview.first().num_ratings)
-    model = selection.kept.model
-    model_store.save_model(model, selection.kept.settings, files.join(root, "model"))
-
-    seen = ratings if options.exclude_seen else None
-    everyone = recommend.named(model, destinations, options.num_recs, seen)
-    theirs = ratings.where(F.col("user_id").isin(*options.sample_travelers))
-    plans = recommend.plans(
-        model, theirs, theirs, destinations, options.num_recs, options.exclude_seen
-    )
-    result = RunResult(
-        selection,
-        output_table(spark, root, "recommendations").replace(everyone),
-        output_table(spark, root, "sample_plans").replace(plans),
+    model, settings, n = selection.kept.model, selection.kept.settings, options.num_recs
+
+    def publish_lists() -> DataFrame:
+        lists = recommend.named(model, destinations, n, ratings if options.exclude_seen else None)
+        return output_table(spark, root, "recommendations").replace(lists)
+
+    def publish_plans() -> DataFrame:
+        theirs = ratings.where(F.col("user_id").isin(*options.sample_travelers))
+        theirs = sizing.with_true_size(theirs)
+        plans = recommend.plans(model, theirs, theirs, destinations, n, options.exclude_seen)
+        return output_table(spark, root, "sample_plans").replace(plans)
+
+    recommendations, sample_plans, *_ = parallel.run(
+        spark,
+        publish_lists,
+        publish_plans,
+        lambda: model_store.save_model(model, settings, files.join(root, "model")),
+        lambda: _report_selection(selection, test, overview.first().num_ratings),
     )
+    result = RunResult(selection, recommendations, sample_plans)
     _report_results(result, overview, options.sample_travelers)
     return result
 
 
 def _report_profile(ratings: DataFrame, destinations: DataFrame, overview: DataFrame) -> None:
     report.schema("Schema of ratings", ratings)
-    _report_tables(
+    report.tables(
         {
             "Overview": overview,
             "First ratings": profile.preview(ratings),
@@ -108,7 +117,7 @@ def _report_selection(selection: tuning.Selection, test: DataFrame, num_ratings:
     report.figures("Default model", rmse=default.error.rmse, grade=default.error.band)
     predictions = evaluation.predict(default.model, test).orderBy("user_id", "dest_id", "rating")
     trials = tuning.trials_table(test.sparkSession, selection.trials)
-    _report_tables(
+    report.tables(
         {
             "Predicted and actual ratings": predictions.limit(15),
             "Trials": trials.select(*tuning.TRIAL_SUMMARY),
@@ -129,11 +138,4 @@ def _report_results(result: RunResult, overview: DataFrame, travelers: Sequence[
             rows = result.sample_plans.where(F.col("user_id") == user_id)
             rows = rows.where(F.col("section") == section).drop("user_id", "section")
             tables[f"{title} traveler {user_id}"] = rows.orderBy("rank")
-    _report_tables({**tables, "Summary": tuning.summarize(overview, result.selection)})
-
-
-def _report_tables(tables: dict[str, DataFrame]) -> None:
-    """Compute several tables side by side and report them in order."""
-    spark = next(iter(tables.values())).sparkSession
-    for text in sizing.in_parallel(spark, lambda item: report.render(*item), list(tables.items())):
-        report.emit(text)
+    report.tables({**tables, "Summary": tuning.summarize(overview, result.selection)})

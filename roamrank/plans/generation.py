@@ -1,11 +1,12 @@
-"""Jobs that draw seeded samples and synthetic ratings for the real travelers and catalog."""
+"""Jobs that draw seeded samples and synthetic ratings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roamrank.functions.hashing import SEED
 from roamrank.operators import catalog, synthetic
-from roamrank.sources import csv_files, files
+from roamrank.sources import csv_files
 from roamrank.sources.outputs import output_root
 from roamrank.sources.tables import Tables
 
@@ -34,6 +35,15 @@ def generate_synthetic_ratings(
     tables, root = Tables(spark, data_dir), output_root(spark, out_dir)
     tags = catalog.clean_tags(tables["destination_categories"])
     ratings = synthetic.generate_ratings(tables["travelers"], tables["destinations"], tags)
-    csv_files.write_catalog(tables["destinations"], files.join(root, "catalog_csv"))
-    written = csv_files.write_ratings(ratings, files.join(root, "ratings_csv"))
-    return csv_files.read_ratings(spark, written)
+    ratings_path, _ = csv_files.write_inputs(ratings, tables["destinations"], root)
+    return csv_files.read_ratings(spark, ratings_path)
+
+
+def generate_inputs(
+    spark: SparkSession, num_travelers: int, num_destinations: int, out_dir: str, seed: int = SEED
+) -> list[str]:
+    """Write ``ratings_csv`` and ``catalog_csv`` of any size for a trial run or a load test."""
+    travelers = spark.range(1, num_travelers + 1).toDF("user_id")
+    destinations, tags = synthetic.numbered_catalog(spark, num_destinations, seed=seed)
+    ratings = synthetic.generate_ratings(travelers, destinations, tags, seed=seed)
+    return csv_files.write_inputs(ratings, destinations, out_dir)

@@ -9,11 +9,13 @@ from roamrank.plans import sql_parts as sql
 from roamrank.sources.tables import Tables
 
 
-def rmse_against_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_against_baselines(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Grade the stored model and three plain averages on the same held-out ratings."""
     tables = Tables(spark, data_dir)
     train, test = splits.by_hash(tables.valid_ratings())
-    return evaluation.against_baselines(tables.stored_model(), train, test)
+    return evaluation.against_baselines(tables.stored_model(model_dir), train, test)
 
 
 RMSE_AGAINST_BASELINES_SQL = f"""
@@ -43,10 +45,12 @@ FROM errors
 """
 
 
-def rmse_by_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_by_history_length(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The stored model's coverage and error for light, regular and heavy raters."""
     tables = Tables(spark, data_dir)
-    return evaluation.by_history_length(tables.stored_model(), tables.valid_ratings())
+    return evaluation.by_history_length(tables.stored_model(model_dir), tables.valid_ratings())
 
 
 RMSE_BY_HISTORY_LENGTH_SQL = f"""
@@ -59,18 +63,20 @@ GROUP BY history_floor
 """
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The stored model's typical and worst absolute error for each destination."""
     tables = Tables(spark, data_dir)
-    predictions = evaluation.predict(tables.stored_model(), tables.valid_ratings())
+    predictions = evaluation.predict(tables.stored_model(model_dir), tables.valid_ratings())
     return sketches.error_quantiles(predictions)
 
 
-def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Assess the stored model's top fives by the held-out, liked destinations that they find."""
     tables = Tables(spark, data_dir)
     train, test = splits.by_hash(tables.valid_ratings())
-    return evaluation.ranking_quality(tables.stored_model(), train, test)
+    return evaluation.ranking_quality(tables.stored_model(model_dir), train, test)
 
 
 RANKING_METRICS_SQL = f"""
@@ -90,10 +96,13 @@ FROM per_traveler
 """
 
 
-def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_exposure(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Which destinations the plain top fives favor, never show or offer to past visitors."""
     tables = Tables(spark, data_dir)
-    return evaluation.exposure(tables.stored_model(), tables["ratings"], tables["destinations"])
+    model = tables.stored_model(model_dir)
+    return evaluation.exposure(model, tables["ratings"], tables["destinations"])
 
 
 RECOMMENDATION_EXPOSURE_SQL = f"""

@@ -131,14 +131,14 @@ def bias_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_in_new_travelers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Fit vectors for the travelers whom the stored model lacks, without retraining it.
 
     Writes ``user_factors`` with the stored and the new vectors, and returns the new ones with one
     row per element.
     """
-    model = Tables(spark, data_dir).stored_model()
+    model = Tables(spark, data_dir).stored_model(model_dir)
     ratings = _ratings(spark, data_dir)
     theirs = joins.lookup(ratings, model.users.select("user_id"), "user_id", "anti")
     added = scratch.stage(
@@ -150,14 +150,14 @@ def fold_in_new_travelers(
 
 
 def refresh_stored_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored model up to date with all valid ratings, and return the loss per step.
 
     Saves the result as ``model``. After a stop, running it again with the same ``out_dir``
     continues from the last finished iteration.
     """
-    root, stored = output_root(spark, out_dir), Tables(spark, data_dir).stored_model()
+    root, stored = output_root(spark, out_dir), Tables(spark, data_dir).stored_model(model_dir)
     progress = refresh.refresh(
         _ratings(spark, data_dir),
         stored.destinations,

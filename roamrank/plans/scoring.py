@@ -15,11 +15,11 @@ from roamrank.sources.outputs import output_table
 from roamrank.sources.tables import Tables
 
 
-def score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_ratings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The stored model's prediction for every rating row whose two ids it has vectors for."""
     tables = Tables(spark, data_dir)
     ratings = tables["ratings"].select("user_id", "dest_id", "rating")
-    return evaluation.predict(tables.stored_model(), ratings)
+    return evaluation.predict(tables.stored_model(model_dir), ratings)
 
 
 SCORE_RATINGS_SQL = f"""
@@ -28,9 +28,11 @@ SELECT user_id, dest_id, rating, prediction FROM predicted WHERE prediction IS N
 """
 
 
-def recommend_all_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_nested(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Every traveler's five best destinations as one ordered list, rated ones included."""
-    return recommend.top_lists(Tables(spark, data_dir).stored_model())
+    return recommend.top_lists(Tables(spark, data_dir).stored_model(model_dir))
 
 
 RECOMMEND_ALL_NESTED_SQL = f"""
@@ -42,11 +44,11 @@ GROUP BY user_id
 
 
 def named_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Publish every traveler's top five, with names, in place of the last ``recommendations``."""
     tables = Tables(spark, data_dir)
-    rows = recommend.named(tables.stored_model(), tables["destinations"])
+    rows = recommend.named(tables.stored_model(model_dir), tables["destinations"])
     return output_table(spark, out_dir, "recommendations").replace(rows)
 
 
@@ -57,15 +59,20 @@ FROM top JOIN destinations USING (dest_id)
 """
 
 
-def approx_recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_recommend_all(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Nearly the five best destinations per traveler, scoring only those that tend to win."""
-    return recommend.top_scores(approximate.shortlisted(Tables(spark, data_dir).stored_model()))
+    model = Tables(spark, data_dir).stored_model(model_dir)
+    return recommend.top_scores(approximate.shortlisted(model))
 
 
-def recommend_for_requested(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_for_requested(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Top destinations for just the travelers who asked, as many as their largest request."""
     tables = Tables(spark, data_dir)
-    found = recommend.for_requests(tables.stored_model(), tables["plan_requests"])
+    found = recommend.for_requests(tables.stored_model(model_dir), tables["plan_requests"])
     return recommend.for_display(found)
 
 
@@ -79,10 +86,12 @@ QUALIFY rank <= n
 """
 
 
-def unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Every traveler's five best destinations among those that they have not seen."""
     tables = Tables(spark, data_dir)
-    found = recommend.top_scores(tables.stored_model(), seen=tables["ratings"])
+    found = recommend.top_scores(tables.stored_model(model_dir), seen=tables["ratings"])
     return recommend.for_display(found)
 
 
@@ -92,12 +101,11 @@ SELECT user_id, rank, dest_id, round(score, 2) AS predicted_rating FROM top
 """
 
 
-def traveler_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+def traveler_plans(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """For each traveler who asked: their whole rating history beside five named suggestions."""
     tables = Tables(spark, data_dir)
-    return recommend.plans(
-        tables.stored_model(), tables["plan_requests"], tables["ratings"], tables["destinations"]
-    )
+    model, requests = tables.stored_model(model_dir), tables["plan_requests"]
+    return recommend.plans(model, requests, tables["ratings"], tables["destinations"])
 
 
 TRAVELER_PLANS_SQL = f"""
@@ -111,10 +119,12 @@ SEMI JOIN ratings USING (user_id)
 """
 
 
-def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The best-rated unseen destinations, stated interest first, for travelers without a vector."""
     tables = Tables(spark, data_dir)
-    newcomers = tables["travelers"].join(tables["user_factors"], "user_id", "anti")
+    newcomers = tables["travelers"].join(tables.stored_model(model_dir).users, "user_id", "anti")
     return cold_start.from_charts(
         catalog.clean_interests(newcomers),
         popularity.well_known(tables.valid_ratings(), tables["destinations"]),
@@ -145,11 +155,14 @@ QUALIFY rank <= 5
 """
 
 
-def best_pick_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_pick_per_category(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """A varied shortlist: every traveler's best unseen destination in each category."""
     tables = Tables(spark, data_dir)
     tags = catalog.clean_tags(tables["destination_categories"])
-    picks = recommend.best_per_category(tables.stored_model(), tags, seen=tables["ratings"])
+    model = tables.stored_model(model_dir)
+    picks = recommend.best_per_category(model, tags, seen=tables["ratings"])
     return recommend.for_display(picks).drop("rank")
 
 
@@ -161,10 +174,13 @@ QUALIFY row_number() OVER (PARTITION BY user_id, category ORDER BY score DESC, d
 """
 
 
-def destination_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_audiences(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """For each destination, the 100 travelers who have not seen it and would like it most."""
     tables = Tables(spark, data_dir)
-    return recommend.for_display(recommend.audiences(tables.stored_model(), seen=tables["ratings"]))
+    found = recommend.audiences(tables.stored_model(model_dir), seen=tables["ratings"])
+    return recommend.for_display(found)
 
 
 DESTINATION_AUDIENCES_SQL = f"""
@@ -176,9 +192,11 @@ QUALIFY rank <= 100
 """
 
 
-def similar_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_destinations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each destination's five nearest alternatives, by the cosine of the stored vectors."""
-    return recommend.similar_destinations(Tables(spark, data_dir).stored_model())
+    return recommend.similar_destinations(Tables(spark, data_dir).stored_model(model_dir))
 
 
 _COSINES = """vectors AS (
@@ -202,15 +220,19 @@ QUALIFY rank <= 5
 """
 
 
-def approx_similar_travelers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_travelers(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Five like-minded travelers for every traveler, found without comparing all of them."""
-    return approximate.nearest_travelers(Tables(spark, data_dir)["user_factors"])
+    return approximate.nearest_travelers(Tables(spark, data_dir).stored_model(model_dir).users)
 
 
-def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Five unseen suggestions per traveler, each with the most similar place that they liked."""
     tables = Tables(spark, data_dir)
-    return recommend.explained(tables.stored_model(), tables["ratings"])
+    return recommend.explained(tables.stored_model(model_dir), tables["ratings"])
 
 
 EXPLAIN_RECOMMENDATIONS_SQL = f"""

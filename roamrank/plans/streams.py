@@ -103,11 +103,15 @@ GROUP BY day, dest_id
 
 
 def stream_model_error(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Track the stored model's coverage and error week by week, to know when to retrain."""
     tables, root = Tables(spark, data_dir), output_root(spark, out_dir)
-    ratings, model = tables.stream("ratings"), tables.stored_model()
+    ratings, model = tables.stream("ratings"), tables.stored_model(model_dir)
     return monitoring.model_error(ratings, model, tables["ratings"], root).run(every)
 
 
@@ -122,13 +126,17 @@ GROUP BY week_start
 
 
 def stream_plan_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer each request once, with named destinations that were new to the traveler then."""
     tables = Tables(spark, data_dir)
     job = serving.plan_requests(
         tables.stream("plan_requests"),
-        tables.stored_model(),
+        tables.stored_model(model_dir),
         tables["ratings"],
         tables["destinations"],
         output_root(spark, out_dir),
@@ -154,11 +162,15 @@ QUALIFY rank <= coalesce(num_recs, 5)
 
 
 def stream_refresh_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Refit a traveler's vector and five unseen suggestions whenever they rate something."""
     tables = Tables(spark, data_dir)
-    model = tables.stored_model()
+    model = tables.stored_model(model_dir)
     job = serving.refreshed_lists(
         tables.stream("ratings"),
         model.destinations,

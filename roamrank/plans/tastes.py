@@ -114,7 +114,9 @@ def predict_primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def traveler_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def traveler_segments(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Group the stored model's travelers into five segments of similar taste."""
-    model = Tables(spark, data_dir).stored_model()
+    model = Tables(spark, data_dir).stored_model(model_dir)
     return segments.segment_travelers(model.users, model.rank)

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from roamrank import parallel
+
 _log = logging.getLogger(__name__)
 _log.setLevel(logging.INFO)
 
@@ -40,6 +42,13 @@ def table(title: str, df: DataFrame, max_rows: int = 100) -> None:
     emit(render(title, df, max_rows))
 
 
+def tables(titled: Mapping[str, DataFrame]) -> None:
+    """Compute several tables side by side and report them in order."""
+    spark = next(iter(titled.values())).sparkSession
+    for text in parallel.for_each(spark, lambda title: render(title, titled[title]), titled):
+        emit(text)
+
+
 def render(title: str, df: DataFrame, max_rows: int = 100) -> str:
     """The first rows of ``df`` as aligned text, with a note if there are more."""
     rows = df.take(max_rows + 1)

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamrank import parallel
+from roamrank.sources import files
 from roamrank.sources.outputs import Output
 
 # The columns of each file format: header name, table name and type.
@@ -42,6 +44,15 @@ def write_catalog(catalog: DataFrame, folder: str) -> str:
     return _write(catalog.orderBy("dest_id"), folder, CATALOG_COLUMNS)
 
 
+def write_inputs(ratings: DataFrame, catalog: DataFrame, folder: str) -> list[str]:
+    """Export both inputs of the batch run, as ``ratings_csv`` and ``catalog_csv``."""
+    return parallel.run(
+        ratings.sparkSession,
+        lambda: write_ratings(ratings, files.join(folder, "ratings_csv")),
+        lambda: write_catalog(catalog, files.join(folder, "catalog_csv")),
+    )
+
+
 def read_ratings(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """Read ratings from a file, a folder of files or an export. Unreadable fields become null.
 

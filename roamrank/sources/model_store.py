@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamrank import parallel
 from roamrank.model import FactorModel, Settings
 from roamrank.sources import files
 from roamrank.sources.outputs import Output
@@ -25,8 +27,9 @@ def save_model(model: FactorModel, settings: Settings, folder: str) -> None:
     )
 
     def write(target: str) -> None:
-        for name, rows in zip(_PARTS, parts):
-            rows.write.parquet(files.join(target, name))
+        paths = [files.join(target, name) for name in _PARTS]
+        writes = [partial(rows.write.parquet, path) for rows, path in zip(parts, paths)]
+        parallel.run(spark, *writes)
 
     Output(spark, folder).publish(write)
 

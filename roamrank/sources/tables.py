@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roamrank import limits
 from roamrank.functions.ratings import is_valid
 from roamrank.model import FactorModel
-from roamrank.sources import files
+from roamrank.sources import files, model_store
 
 SCHEMAS = {
     "ratings": (
@@ -53,9 +53,13 @@ class Tables:
         """The ratings with both ids and a value on the scale. Repeated rows all stay."""
         return self["ratings"].where(is_valid())
 
-    def stored_model(self) -> FactorModel:
-        """The model in production, which the scoring jobs take as an input."""
-        return FactorModel(self["user_factors"], self["dest_factors"], STORED_RANK)
+    def stored_model(self, model_dir: str | None = None) -> FactorModel:
+        """The model to score with: the one saved in ``model_dir``, or else the factor tables."""
+        if model_dir is None:
+            return FactorModel(self["user_factors"], self["dest_factors"], STORED_RANK)
+        saved, _ = model_store.load_model(self.spark, model_dir)
+        users = saved.users.select("user_id", "features")
+        return FactorModel(users, saved.destinations.select("dest_id", "features"), saved.rank)
 
     def _path(self, name: str) -> str:
         return files.join(self.folder, f"{name}.parquet")

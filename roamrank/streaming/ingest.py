@@ -14,20 +14,18 @@ from roamrank.streaming.job import StreamJob, add_up
 def rating_files(lines: DataFrame, out_dir: str) -> StreamJob:
     """Sort uploaded lines into ``ratings`` and ``quarantine``, and keep a ``tally`` per file."""
     spark = lines.sparkSession
-    parsed = uploads.parse(lines)
     ratings = OutputTable(spark, files.join(out_dir, "ratings"))
     quarantine = OutputTable(spark, files.join(out_dir, "quarantine"))
-    tally = OutputTable(
-        spark, files.join(out_dir, "tally"), uploads.tally(parsed).schema, add_up(["file_name"])
-    )
+    counters = uploads.tally(uploads.parse(lines)).schema
+    tally = OutputTable(spark, files.join(out_dir, "tally"), counters, add_up(["file_name"]))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = scratch.stage(batch)
+        checked = scratch.stage(uploads.parse(batch))
         ratings.append(uploads.accepted(checked), batch_id)
         quarantine.append(uploads.rejected(checked), batch_id)
         tally.append(uploads.tally(checked), batch_id)
 
-    return StreamJob(parsed, on_batch, tally, out_dir)
+    return StreamJob(lines, on_batch, tally, out_dir)
 
 
 def current_ratings(ratings: DataFrame, out_dir: str) -> StreamJob:
