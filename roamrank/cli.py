@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import groupby
 
 from roamrank import report
 from roamrank.functions.hashing import SEED
 from roamrank.jobs import find_jobs
-from roamrank.operators import profile, splits
+from roamrank.model import Settings
+from roamrank.operators import profile, splits, tuning
 from roamrank.plans.batch_run import RunOptions, run_batch
 from roamrank.plans.generation import generate_inputs
 from roamrank.session import create_session
 from roamrank.sources import csv_files
 from roamrank.sources.outputs import output_table
 
-_SPLITS = {"hash": splits.by_hash, "random": splits.at_random}
+# CSV files carry no times, so they cannot be split by the latest rating.
+_CSV_SPLITS = ("hash", "random")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,7 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     batch = commands.add_parser("batch", parents=[common], help="train and recommend from CSV")
     batch.add_argument("--ratings", required=True, help="CSV with userId,destId,rating")
     batch.add_argument("--catalog", required=True, help="CSV with destId,name")
-    batch.add_argument("--split", choices=_SPLITS, default="hash", help="how to hold out ratings")
+    batch.add_argument("--split", choices=_CSV_SPLITS, default="hash", help="how to hold out rows")
+    batch.add_argument("--blocks", type=_positive, default=0, help="MLlib blocks; default: by size")
     batch.add_argument("--num-recs", type=_positive, default=defaults.num_recs, help="list length")
     batch.add_argument("--exclude-seen", action="store_true", help="suggest only unrated places")
     batch.add_argument(
@@ -109,7 +113,9 @@ def _generate(args: argparse.Namespace) -> None:
 
 def _batch(args: argparse.Namespace) -> None:
     options = RunOptions(
-        split=_SPLITS[args.split],
+        split=splits.METHODS[args.split],
+        default=Settings(blocks=args.blocks),
+        grid=[replace(settings, blocks=args.blocks) for settings in tuning.DEFAULT_GRID],
         num_recs=args.num_recs,
         exclude_seen=args.exclude_seen,
         sample_travelers=args.travelers,

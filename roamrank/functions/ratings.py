@@ -22,6 +22,11 @@ def has_ids() -> Column:
     return F.isnotnull("user_id") & F.isnotnull("dest_id")
 
 
+def is_wide(number: Column | str) -> Column:
+    """Whether an id lies outside signed 32 bits."""
+    return ~(F.col(number) if isinstance(number, str) else number).between(-(2**31), 2**31 - 1)
+
+
 def in_range() -> Column:
     """Whether the rating lies on the scale. False for NaN and null for a null rating."""
     return F.col("rating").between(MIN_RATING, MAX_RATING)

@@ -19,6 +19,9 @@ class Settings:
     ``reg_param`` is multiplied by each id's number of training rows. With ``implicit``, a row's
     ``rating`` counts visits, and the model fits 1 there with confidence ``1 + alpha * rating``
     and 0 everywhere else (Hu, Koren and Volinsky, 2008).
+
+    MLlib's random start depends on its number of ``blocks``. With 0 that follows the size of the
+    data; with 10, MLlib's own default, 32-bit ids get the same model as from MLlib alone.
     """
 
     rank: int = 10
@@ -27,6 +30,7 @@ class Settings:
     seed: int = SEED
     implicit: bool = False
     alpha: float = 1.0
+    blocks: int = 0
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.max_iter < 1 or self.reg_param <= 0 or self.alpha <= 0:

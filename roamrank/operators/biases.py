@@ -18,7 +18,7 @@ def adjusted_ratings(valid: DataFrame, iterations: int = 10, damping: float = 5.
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     with RatingMatrix(valid) as matrix:
-        mean = matrix.mean_rating or 0.0
+        mean = matrix.summary.mean_rating or 0.0
         residual = F.sum(F.col("total") - F.col("rows") * (mean + F.col("offset")))
         count = F.sum("rows")
         fitted = count.alias("num_rows"), (residual / (count + damping)).alias("offset")

@@ -38,7 +38,10 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
-    """The ids that would overfill a shuffle partition, each with how many ways to split it."""
+    """The ids that would overfill a shuffle partition, each with how many ways to split it.
+
+    The number is a power of two that brings a piece down to a quarter of an even partition.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         rows.select(key)
@@ -48,17 +51,18 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(_MAX_HOT_KEYS + 1)
     )
-    ways = {row[key]: math.ceil(4 * partitions * row.rows / counts[0].rows) for row in counts[1:]}
-    return {value: count for value, count in ways.items() if count > 1}
+    pieces = {row[key]: 4 * partitions * row.rows / counts[0].rows for row in counts[1:]}
+    return {value: 2 ** math.ceil(math.log2(count)) for value, count in pieces.items() if count > 1}
 
 
 def pieces_of(key: str, ways: Mapping[int | None, int]) -> Column:
     """How many ways a row's id is split, given the result of :func:`hot_keys`."""
-    cases = " ".join(
-        f"WHEN `{key}` <=> {'NULL' if value is None else int(value)} THEN {count}"
-        for value, count in ways.items()
-    )
-    return F.expr(f"CASE {cases} ELSE 1 END") if ways else F.lit(1)
+    # A set lookup per distinct number keeps the generated code short enough to be compiled.
+    pieces = F.when(F.isnull(key), ways.get(None, 1))
+    for count in sorted(set(ways.values())):
+        ids = [value for value in ways if value is not None and ways[value] == count]
+        pieces = pieces.when(F.col(key).isin(ids), count)
+    return pieces.otherwise(1)
 
 
 def salted_join(

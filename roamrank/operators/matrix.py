@@ -2,15 +2,50 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roamrank import limits
+from roamrank.functions.ratings import is_wide
 from roamrank.operators import joins, sizing
 
 
+@dataclass(frozen=True)
+class Summary:
+    """What decides how ratings are laid out. ``wide_keys`` are the id columns beyond 32 bits."""
+
+    num_rows: int
+    num_destinations: int
+    most_rows_per_destination: int
+    mean_rating: float | None
+    sum_of_squares: float
+    wide_keys: list[str]
+
+
+def summarize(valid: DataFrame) -> Summary:
+    """Measure ratings in one scan that shuffles only per-destination sums."""
+    per_destination = valid.groupBy("dest_id").agg(
+        F.count("*").alias("rows"),
+        F.sum("rating").alias("total"),
+        F.sum(F.col("rating") * F.col("rating")).alias("squares"),
+        F.bool_or(is_wide("user_id")).alias("has_wide_user"),
+    )
+    has_wide = {"user_id": F.col("has_wide_user"), "dest_id": is_wide("dest_id")}
+    wide_keys = [F.when(F.bool_or(found), key) for key, found in has_wide.items()]
+    totals = per_destination.agg(
+        F.zeroifnull(F.sum("rows")).alias("num_rows"),
+        F.count("*").alias("num_destinations"),
+        F.zeroifnull(F.max("rows")).alias("most_rows_per_destination"),
+        (F.sum("total") / F.sum("rows")).alias("mean_rating"),
+        F.zeroifnull(F.sum("squares")).alias("sum_of_squares"),
+        F.array_compact(F.array(*wide_keys)).alias("wide_keys"),
+    )
+    return Summary(**totals.first().asDict())
+
+
 def cells_of(valid: DataFrame) -> DataFrame:
     """Each rated ``user_id, dest_id`` once, with its number of ``rows`` and their ``total``."""
     return valid.groupBy("user_id", "dest_id").agg(
@@ -29,25 +64,13 @@ class RatingMatrix:
     """
 
     def __init__(self, valid: DataFrame) -> None:
-        spark, rating = valid.sparkSession, F.col("rating")
-        per_destination = valid.groupBy("dest_id").agg(
-            F.count("*").alias("rows"),
-            F.sum(rating).alias("total"),
-            F.sum(rating * rating).alias("squares"),
-        )
-        totals = per_destination.agg(
-            F.count("*"), F.max("rows"), F.sum("rows"), F.sum("total"), F.sum("squares")
-        )
-        width, most_rows, num_rows, total, squares = (value or 0 for value in totals.first())
-        self.num_rows: int = num_rows
-        self.most_rows_per_destination: int = most_rows
-        self.mean_rating: float | None = total / num_rows if num_rows else None
-        self.sum_of_squares: float = squares
-        self.is_narrow: bool = width <= limits.BROADCAST_ROWS.of(spark)
-
+        spark = valid.sparkSession
+        self.summary = summarize(valid)
+        self.is_narrow = self.summary.num_destinations <= limits.BROADCAST_ROWS.of(spark)
         self._cells = cells_of(valid)
         if self.is_narrow:
-            self._cells = self._cells.repartition(sizing.task_count(spark, num_rows), "user_id")
+            partitions = sizing.task_count(spark, self.summary.num_rows)
+            self._cells = self._cells.repartition(partitions, "user_id")
         self._cached: list[DataFrame] = []
 
     def __enter__(self) -> RatingMatrix:

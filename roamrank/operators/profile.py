@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamrank.functions.ratings import has_ids, in_range
+from roamrank.functions.ratings import has_ids, in_range, is_wide
 from roamrank.operators import ranking
 
 AUDIT_CHECKS = (
@@ -35,10 +35,13 @@ def columns_of(rows: DataFrame) -> DataFrame:
 
 def overview(ratings: DataFrame) -> DataFrame:
     """One row: rows, distinct travelers and destinations (null is one value) and sparsity."""
-    counts = ratings.agg(
-        F.count("*").alias("num_ratings"),
-        _count_values("user_id").alias("num_users"),
-        _count_values("dest_id").alias("num_destinations"),
+    # Two scans of one column each cost less than Spark's expansion for two distinct counts.
+    per_traveler = ratings.groupBy("user_id").agg(F.count("*").alias("rows"))
+    per_destination = ratings.select("dest_id").distinct()
+    counts = per_traveler.unionByName(per_destination, allowMissingColumns=True).agg(
+        F.zeroifnull(F.sum("rows")).alias("num_ratings"),
+        F.count("rows").alias("num_users"),
+        F.count_if(F.isnull("rows")).alias("num_destinations"),
     )
     cells = F.col("num_users").cast("double") * F.col("num_destinations")
     return counts.withColumn("sparsity_pct", (1 - F.try_divide("num_ratings", cells)) * 100)
@@ -69,7 +72,7 @@ def quality_audit(ratings: DataFrame, travelers: DataFrame, destinations: DataFr
         _rows_if(F.col("dest_id").isNull()).alias("null_destination"),
         _rows_if(missing).alias("null_rating"),
         _rows_if(~missing & ~in_range()).alias("out_of_range"),
-        _rows_if(_is_wide("user_id") | _is_wide("dest_id")).alias("wide_id"),
+        _rows_if(is_wide("user_id") | is_wide("dest_id")).alias("wide_id"),
         (F.col("rows") - 1).alias("repeated_row"),
     )
     by_pair = (
@@ -90,14 +93,6 @@ def quality_audit(ratings: DataFrame, travelers: DataFrame, destinations: DataFr
     return checks.select("check_name", "num_failed", "num_rows")
 
 
-def _count_values(name: str) -> Column:
-    return F.count_distinct(name) + F.least(F.count_if(F.col(name).isNull()), F.lit(1))
-
-
-def _is_wide(name: str) -> Column:
-    return ~F.col(name).between(-(2**31), 2**31 - 1)
-
-
 def _rows_if(condition: Column) -> Column:
     return F.when(condition, F.col("rows"))
 

@@ -47,12 +47,12 @@ def refresh(
         model = FactorModel(users.drop("trial"), destinations.drop("trial"), settings.rank)
         model_store.save_model(model, settings, model_dir)
 
-    squared_error = F.greatest(matrix.sum_of_squares - F.sum("explained"), F.lit(0.0))
+    squared_error = F.greatest(matrix.summary.sum_of_squares - F.sum("explained"), F.lit(0.0))
     finished = state.read().where(F.col("iteration") <= last)
     return finished.groupBy("iteration").agg(
-        F.lit(matrix.num_rows).cast("bigint").alias("num_rows"),
+        F.lit(matrix.summary.num_rows).cast("bigint").alias("num_rows"),
         (squared_error + F.sum("penalty")).alias("loss"),
-        F.sqrt(squared_error / matrix.num_rows).alias("rmse"),
+        F.sqrt(squared_error / matrix.summary.num_rows).alias("rmse"),
     )
 
 

@@ -11,6 +11,10 @@ from roamrank.functions import vectors
 from roamrank.functions.hashing import SEED
 from roamrank.operators import ranking, sizing
 
+# k-means stops once no center moves by more than this share of the vectors' spread.
+_SETTLED = 0.005
+_MAX_ITERATIONS = 100
+
 
 def segment_travelers(users: DataFrame, rank: int, k: int = 5, seed: int = SEED) -> DataFrame:
     """``user_id, segment, distance`` from k-means on the travelers' vectors.
@@ -19,9 +23,12 @@ def segment_travelers(users: DataFrame, rank: int, k: int = 5, seed: int = SEED)
     mean of the segment as returned.
     """
     points = users.select("user_id", "features", array_to_vector("features").alias("point"))
-    if points.isEmpty():
+    variance = sum(F.var_pop(F.expr(value)) for value in vectors.elements("features", rank))
+    (spread,) = users.agg(F.sqrt(variance)).first()
+    if spread is None:
         return points.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    kmeans = KMeans(k=k, seed=seed, tol=1e-2, featuresCol="point", predictionCol="cluster")
+    kmeans = KMeans(k=k, seed=seed, featuresCol="point", predictionCol="cluster")
+    kmeans = kmeans.setTol(_SETTLED * spread).setMaxIter(_MAX_ITERATIONS)
     clustered = kmeans.fit(sizing.spread(points, "user_id")).transform(points)
     segmented, filled = _number_and_measure(clustered, rank, k)
 

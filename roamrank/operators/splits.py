@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 from roamrank.functions.hashing import NUM_BUCKETS, SEED, bucket
 from roamrank.functions.ratings import is_valid
 from roamrank.operators import joins, sizing
+from roamrank.sources import scratch
 
 TRAIN_TEST = (0.8, 0.2)
 TRAIN_SHARE = TRAIN_TEST[0]
 
+# Divides valid ratings into their training and their test rows.
+Split = Callable[[DataFrame], Sequence[DataFrame]]
+
 
 def by_hash(
     rows: DataFrame, weights: Sequence[float] = TRAIN_TEST, seed: int = SEED
@@ -37,8 +42,24 @@ def by_hash(
 def at_random(
     rows: DataFrame, weights: Sequence[float] = TRAIN_TEST, seed: int = SEED
 ) -> list[DataFrame]:
-    """Disjoint parts from a draw for each row alone, which repeats only on the same file layout."""
-    return rows.randomSplit([float(weight) for weight in weights], seed)
+    """Disjoint parts from a draw for each row alone, which repeats only on the same file layout.
+
+    The parts are staged, so that every later use sees the same draw whatever happens to the
+    cluster in between.
+    """
+    parts = rows.randomSplit([float(weight) for weight in weights], seed)
+    numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
+    drawn = scratch.stage(reduce(lambda a, b: a.union(b), numbered), partition_by=["_part"])
+    return [drawn.where(F.col("_part") == number).drop("_part") for number in range(len(parts))]
+
+
+def by_latest(valid: DataFrame) -> list[DataFrame]:
+    """The training and the test rows of :func:`label_latest`."""
+    labeled = scratch.stage(label_latest(valid), partition_by=["split"])
+    return [labeled.where(F.col("split") == side).drop("split") for side in ("train", "test")]
+
+
+METHODS: dict[str, Split] = {"hash": by_hash, "random": at_random, "latest": by_latest}
 
 
 def fold_number(folds: int, seed: int = SEED) -> Column:

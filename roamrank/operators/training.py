@@ -2,56 +2,38 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from contextlib import ExitStack
-from functools import partial
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamrank import limits, parallel
-from roamrank.model import FactorModel, Settings, split_trials, stack_trials
-from roamrank.operators import alternation, joins, sizing
+from roamrank.model import FactorModel, Settings
+from roamrank.operators import alternation, mllib_als
 from roamrank.operators.matrix import RatingMatrix
-from roamrank.sources import scratch
 
 _KEYS = ("user_id", "dest_id")
 
-_CODE_BUCKETS = 4_096
-_MAX_CODE = 2**31 - 1
-
-# Smaller inputs are cut into blocks of this many rows, up to a handful of blocks.
-_SMALL_BLOCK_ROWS = 125_000
-_MAX_SMALL_BLOCKS = 8
-
 
 class Trainer:
     """Prepares valid ratings once and fits any number of models on them.
 
-    Fitting is left to MLlib, on 32-bit codes that stand in for the 64-bit ids. MLlib gives all
-    ratings of an id to one task. If any id is too hot for that, or the ids outnumber the codes,
-    the same objective is minimized by :mod:`roamrank.operators.alternation`.
+    Fitting is left to MLlib, which gives all ratings of an id to one task. If any id is too hot
+    for that, or the ids outnumber its 32 bits, the same objective is minimized by
+    :mod:`roamrank.operators.alternation`.
 
     Use it as a context manager. Fitted models are staged, so they outlive the block.
     """
 
     def __init__(self, train: DataFrame) -> None:
-        self._spark = train.sparkSession
-        self._rows = train.select(*_KEYS, "rating")
-        self._codes: dict[str, DataFrame] | None = None
+        rows = train.select(*_KEYS, "rating")
         with ExitStack() as caches:
-            self._matrix = caches.enter_context(RatingMatrix(self._rows))
-            if 0 < self._matrix.most_rows_per_destination <= limits.MLLIB_ID_ROWS.of(self._spark):
-                caches.enter_context(sizing.cached(self._rows))
-                self._codes = self._codes_for_mllib()
-            if self._codes:
-                self._encoded = caches.enter_context(sizing.cached(self._encode()))
+            self._matrix = caches.enter_context(RatingMatrix(rows))
+            self._coded = caches.enter_context(mllib_als.prepare(rows, self._matrix.summary))
             self._caches = caches.pop_all()
-        self.num_rows: int = self._matrix.num_rows
-        self.mean_rating: float | None = self._matrix.mean_rating
-        self.uses_mllib: bool = self._codes is not None
+        self.num_rows: int = self._matrix.summary.num_rows
+        self.mean_rating: float | None = self._matrix.summary.mean_rating
+        self.uses_mllib: bool = self._coded is not None
 
     def __enter__(self) -> Trainer:
         return self
@@ -64,66 +46,10 @@ class Trainer:
         return self.fit_all([settings])[0]
 
     def fit_all(self, grid: Sequence[Settings]) -> list[FactorModel]:
-        """One model per entry of ``grid``, fitted side by side as far as the cluster has room."""
-        if not self.uses_mllib:
+        """One model per entry of ``grid``, at less cost than fitting them one by one."""
+        if self._coded is None:
             return alternation.train(self._matrix, grid)
-        at_once = max(1, 3 * self._spark.sparkContext.defaultParallelism // self._blocks)
-        fitted = parallel.for_each(self._spark, self._fit_with_mllib, grid, at_once)
-        users, destinations = parallel.run(
-            self._spark,
-            lambda: self._decode("user_id", [model.userFactors for model in fitted]),
-            lambda: self._decode("dest_id", [model.itemFactors for model in fitted]),
-        )
-        return split_trials(users, destinations, grid)
-
-    def with_row_counts(self, model: FactorModel) -> FactorModel:
-        """The model with each id's number of training rows as ``num_rows``."""
-        sides = (
-            self._rows.groupBy(key).agg(F.count("*").alias("num_rows")).join(vectors, key)
-            for key, vectors in zip(_KEYS, (model.users, model.destinations))
-        )
-        return FactorModel(*sides, model.rank)
-
-    @property
-    def _blocks(self) -> int:
-        # The random start depends on the blocks, so they follow the data and not the cluster.
-        few = min(math.ceil(self.num_rows / _SMALL_BLOCK_ROWS), _MAX_SMALL_BLOCKS)
-        return max(1, few, math.ceil(self.num_rows / limits.TASK_ROWS.of(self._spark)))
-
-    def _codes_for_mllib(self) -> dict[str, DataFrame] | None:
-        """Each side's ids with their ``code``, or ``None`` if MLlib cannot take these ratings."""
-        most_rows = limits.MLLIB_ID_ROWS.of(self._spark)
-        users, destinations = parallel.for_each(self._spark, partial(_number, self._rows), _KEYS)
-        misfit = (F.col("num_rows") > most_rows) | (F.col("code") > _MAX_CODE)
-        if not users.union(destinations).where(misfit).isEmpty():
-            return None
-        return {"user_id": users, "dest_id": destinations}
-
-    def _encode(self) -> DataFrame:
-        encoded = self._rows
-        for key, ids in self._codes.items():
-            codes = ids.select(key, F.col("code").cast("int").alias(f"{key}_code"))
-            encoded = joins.lookup(encoded, codes, key, like=self._rows)
-        return encoded.select("user_id_code", "dest_id_code", F.col("rating").cast("float"))
-
-    def _fit_with_mllib(self, settings: Settings) -> ALSModel:
-        return ALS(
-            userCol="user_id_code",
-            itemCol="dest_id_code",
-            rank=settings.rank,
-            regParam=settings.reg_param,
-            maxIter=settings.max_iter,
-            seed=settings.seed,
-            implicitPrefs=settings.implicit,
-            alpha=settings.alpha,
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-        ).fit(self._encoded)
-
-    def _decode(self, key: str, factors: list[DataFrame]) -> DataFrame:
-        coded = stack_trials(factors).withColumnRenamed("id", "code")
-        vectors = coded.join(self._codes[key], "code").select("trial", key, "features")
-        return scratch.stage(vectors, partition_by=["trial"])
+        return self._coded.fit_all(grid)
 
 
 def train(valid: DataFrame, settings: Settings = Settings()) -> FactorModel:
@@ -132,14 +58,15 @@ def train(valid: DataFrame, settings: Settings = Settings()) -> FactorModel:
         return trainer.fit(settings)
 
 
+def with_row_counts(model: FactorModel, valid: DataFrame) -> FactorModel:
+    """The model with each id's number of rows in ``valid`` as ``num_rows``."""
+    sides = (
+        valid.groupBy(key).agg(F.count("*").alias("num_rows")).join(vectors, key)
+        for key, vectors in zip(_KEYS, (model.users, model.destinations))
+    )
+    return FactorModel(*sides, model.rank)
+
+
 def visit_counts(valid: DataFrame) -> DataFrame:
     """Training rows for an implicit model: each pair once, with its row count as ``rating``."""
     return valid.groupBy(*_KEYS).agg(F.count("*").cast("double").alias("rating"))
-
-
-def _number(rows: DataFrame, key: str) -> DataFrame:
-    """Number the ids within hash buckets, which needs no global sort and no stable row order."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("num_rows"))
-    bucket = F.pmod(F.xxhash64(key), F.lit(_CODE_BUCKETS))
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(key)).cast("bigint") - 1
-    return scratch.stage(counts.withColumn("code", place * _CODE_BUCKETS + bucket))

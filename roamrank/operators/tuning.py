@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -122,7 +122,6 @@ def cross_validate(
     valid: DataFrame, settings: Settings = Settings(), folds: int = 5
 ) -> list[Trial]:
     """One trial per hash fold, each fitted on the other folds."""
-    spark = valid.sparkSession
     fold = splits.fold_number(folds).alias("fold")
     rows = scratch.stage(valid.select("user_id", "dest_id", "rating", fold))
 
@@ -130,8 +129,22 @@ def cross_validate(
         is_held_out = F.col("fold") == held_out
         return run_trial(rows.where(~is_held_out), rows.where(is_held_out), settings)
 
-    fills_cluster = sizing.task_count(spark, rows.count()) > spark.sparkContext.defaultParallelism
-    return parallel.for_each(spark, run, range(folds), 1 if fills_cluster else folds)
+    return parallel.for_each(valid.sparkSession, run, range(folds), _fits_at_once(rows))
+
+
+def compare_splits(
+    valid: DataFrame, methods: Mapping[str, splits.Split], settings: Settings = Settings()
+) -> DataFrame:
+    """One row per ``method`` of holding out ratings, with the error that the same settings get."""
+    spark = valid.sparkSession
+
+    def run(split: splits.Split) -> Trial:
+        return run_trial(*split(valid), settings)
+
+    trials = parallel.for_each(spark, run, methods.values(), _fits_at_once(valid))
+    method = F.element_at(F.lit(list(methods)), F.col("trial")).alias("method")
+    figures = ("num_train", "num_test", "num_scored", "rmse", "mean_rmse", "band")
+    return trials_table(spark, trials).select(method, *figures)
 
 
 def trials_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
@@ -164,3 +177,10 @@ def summarize(overview: DataFrame, selection: Selection) -> DataFrame:
         F.lit(kept.error.rmse).cast("double").alias("rmse"),
         F.lit(selection.default.error.rmse).cast("double").alias("default_rmse"),
     )
+
+
+def _fits_at_once(rows: DataFrame) -> int | None:
+    """One if a single training set of this size fills the cluster, else no limit."""
+    spark = rows.sparkSession
+    fills_cluster = sizing.task_count(spark, rows.count()) > spark.sparkContext.defaultParallelism
+    return 1 if fills_cluster else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamrank.functions.ratings import is_wide
 from roamrank.functions.text import clean_field, matches_fully
 from roamrank.operators import sizing
 from roamrank.sources.csv_files import RATING_COLUMNS
@@ -135,7 +136,7 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def _type_index(value: Column) -> Column:
     number = value.try_cast("bigint")
     whole = (
-        F.when(number.between(-(2**31), 2**31 - 1), _TYPES.index("int"))
+        F.when(~is_wide(number), _TYPES.index("int"))
         .when(number.isNotNull(), _TYPES.index("bigint"))
         .otherwise(_TYPES.index("double"))
     )

@@ -47,8 +47,8 @@ def iterate(matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settin
             (own_penalty + reg_param * trace).alias("penalty"),
         )
 
-    users = scratch.stage(fit_travelers(matrix, destinations, grid), partition_by=["trial"])
-    return scratch.stage(_per_trial(fit, users, grid))
+    with scratch.staged(fit_travelers(matrix, destinations, grid), ["trial"]) as users:
+        return scratch.stage(_per_trial(fit, users, grid))
 
 
 def _per_trial(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from roamrank.sources.tables import Tables
 class RunOptions:
     """What a batch run tries and produces. ``split`` gives the training and the test rows."""
 
-    split: Callable[[DataFrame], Sequence[DataFrame]] = splits.by_hash
+    split: splits.Split = splits.by_hash
     default: Settings = Settings()
     grid: Sequence[Settings] = tuning.DEFAULT_GRID
     num_recs: int = recommend.LIST_LENGTH

@@ -19,7 +19,6 @@ from roamrank.operators import (
     profile,
     recommend,
     refresh,
-    sizing,
     splits,
     training,
     tuning,
@@ -41,8 +40,8 @@ def train_factor_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = files.join(output_root(spark, out_dir), "model")
     train, _ = _train_and_test(spark, data_dir)
     settings = Settings()
-    with training.Trainer(train) as trainer:
-        model_store.save_model(trainer.with_row_counts(trainer.fit(settings)), settings, folder)
+    model = training.with_row_counts(training.train(train, settings), train)
+    model_store.save_model(model, settings, folder)
     saved, _ = model_store.load_model(spark, folder)
     return stack_sides(saved.users, saved.destinations)
 
@@ -58,10 +57,9 @@ def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure and grade the default model's held-out error, beside that of a constant guess."""
-    train, test = _train_and_test(spark, data_dir)
-    with training.Trainer(train) as trainer:
-        model = trainer.fit()
-    return evaluation.holdout_error(model, sizing.with_true_size(test), trainer.mean_rating)
+    trial = tuning.run_trial(*_train_and_test(spark, data_dir))
+    figures = ("num_test", "num_scored", "rmse", "mean_rmse", "band")
+    return tuning.trials_table(spark, [trial]).select(*figures)
 
 
 def grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,7 +89,7 @@ def tune_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     table = tuning.trials_table(spark, trials)
     report.table("Trials on the validation set", table.select(*tuning.TRIAL_SUMMARY))
     best = tuning.best(trials)
-    return evaluation.holdout_error(best.model, test, best.mean_rating).select(
+    return evaluation.holdout_error(best.model, scratch.stage(test), best.mean_rating).select(
         F.lit(best.num_train).cast("bigint").alias("num_train"),
         F.lit(best.error.num_scored).cast("bigint").alias("num_validation"),
         F.col("num_scored").alias("num_test"),
@@ -110,6 +108,11 @@ def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.select(fold, "num_test", "num_scored", "rmse", "mean_rmse")
 
 
+def compare_split_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default model's error under a hashed, a random and a latest-rating holdout."""
+    return tuning.compare_splits(Tables(spark, data_dir).valid_ratings(), splits.METHODS)
+
+
 def train_and_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with the best known settings and give every traveler five places new to them."""
     trial = tuning.run_trial(*_train_and_test(spark, data_dir), BEST_KNOWN)

@@ -119,6 +119,29 @@ SEMI JOIN ratings USING (user_id)
 """
 
 
+def unseen_traveler_plans(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The same plans as ``traveler_plans``, with suggestions that are all new to the traveler."""
+    tables = Tables(spark, data_dir)
+    model, requests = tables.stored_model(model_dir), tables["plan_requests"]
+    return recommend.plans(
+        model, requests, tables["ratings"], tables["destinations"], exclude_seen=True
+    )
+
+
+UNSEEN_TRAVELER_PLANS_SQL = f"""
+SELECT user_id, 'history' AS section, rank, dest_id, name, rating AS value
+FROM ({TRAVELER_HISTORIES_SQL})
+UNION ALL
+SELECT user_id, 'suggestion', rank, dest_id, name, predicted_rating
+FROM ({UNSEEN_RECOMMENDATIONS_SQL})
+JOIN destinations USING (dest_id)
+SEMI JOIN plan_requests USING (user_id)
+SEMI JOIN ratings USING (user_id)
+"""
+
+
 def cold_start_recommendations(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:

@@ -14,12 +14,10 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries, or none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.isDirectory(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+def folders_holding(spark: SparkSession, pattern: str, file_name: str) -> list[str]:
+    """The names of the folders that match a path pattern and hold a file of that name."""
+    file_system, path = _locate(spark, join(pattern, file_name))
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(path) or []]
 
 
 def touch(spark: SparkSession, file: str) -> None:
@@ -32,8 +30,7 @@ class OwnFolder:
     """A new, uniquely named folder. Only folders made this way are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        self.path = join(parent, self.name)
+        self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
         self._file_system, self._hadoop_path = _locate(spark, self.path)
         self._file_system.mkdirs(self._hadoop_path)
 

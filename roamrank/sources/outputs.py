@@ -1,9 +1,10 @@
 """Job outputs that readers never see half-written.
 
-Every write goes to a new sub-folder and counts only once an empty marker file of the same name
-exists in ``_commits``. The name holds the range of write numbers that the folder stands for: an
-appended batch covers its own number, and a replacement covers all numbers so far. A stop at any
-point therefore leaves the previous state whole, and a batch that is written again is recognized.
+Spark's overwrite mode deletes a folder before it fills it, so a stop in between loses the table,
+and its append mode doubles a streaming batch that runs again. Here every write goes to a new
+sub-folder of ordinary files, which counts once it holds the marker ``_FINISHED``. Its name starts
+with the range of write numbers that it stands for: an appended batch covers its own number, and a
+replacement covers all numbers so far.
 
 One job writes to an output at a time.
 """
@@ -18,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from roamrank.sources import files, scratch
 
-_MARKERS = "_commits"
+_MARKER = "_FINISHED"
+_FOLDER_PATTERN = "[0-9]*-[0-9]*-*"
 
 # This many folders that cover equally many batches are merged into one.
 _MERGE_AT = 8
@@ -32,7 +34,7 @@ class _Commit(NamedTuple):
 
 def output_root(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: ``out_dir``, or else a shared folder that lasts for the application."""
-    return out_dir or scratch.new_folder(spark)
+    return out_dir or scratch.new_folder(spark).path
 
 
 def output_table(spark: SparkSession, out_dir: str | None, name: str) -> OutputTable:
@@ -46,7 +48,7 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._written: dict[str, files.OwnFolder] = {}
+        self._written: list[files.OwnFolder] = []
 
     def publish(self, write: Callable[[str], None]) -> str:
         """Let ``write`` fill an empty folder that then replaces all earlier content."""
@@ -59,15 +61,14 @@ class Output:
     def superseded_paths(self) -> list[str]:
         """Finished folders that no longer count. Those of earlier runs are the caller's to drop."""
         old = set(self._finished()) - {commit.name for commit in self._current()}
-        present = old.intersection(files.list_names(self.spark, self.folder))
-        return [files.join(self.folder, name) for name in sorted(present)]
+        return [files.join(self.folder, name) for name in sorted(old)]
 
     def last_number(self) -> int:
         """The number of the newest finished write, or -1 before the first."""
         return max((commit.last for commit in self._current()), default=-1)
 
     def _finished(self) -> list[str]:
-        return files.list_names(self.spark, files.join(self.folder, _MARKERS))
+        return files.folders_holding(self.spark, files.join(self.folder, _FOLDER_PATTERN), _MARKER)
 
     def _current(self) -> list[_Commit]:
         commits = [_Commit(*map(int, name.split("-")[:2]), name) for name in self._finished()]
@@ -79,14 +80,23 @@ class Output:
 
     def _commit(self, first: int, last: int, write: Callable[[str], None]) -> str:
         # Replaced folders stay until the next write, which gives running readers time to finish.
-        for name in self._written.keys() - {commit.name for commit in self._current()}:
-            self._written.pop(name).remove()
+        self._remove_own_superseded()
         target = files.OwnFolder(self.spark, self.folder, f"{first:08d}-{last:08d}")
-        write(target.path)
-        files.touch(self.spark, files.join(self.folder, _MARKERS, target.name))
-        self._written[target.name] = target
+        try:
+            write(target.path)
+        except Exception:
+            target.remove()
+            raise
+        files.touch(self.spark, files.join(target.path, _MARKER))
+        self._written.append(target)
         return target.path
 
+    def _remove_own_superseded(self) -> None:
+        superseded = self.superseded_paths() if self._written else []
+        for folder in [each for each in self._written if each.path in superseded]:
+            folder.remove()
+            self._written.remove(folder)
+
 
 class OutputTable(Output):
     """A Parquet table that is replaced as a whole or grows by numbered batches.

@@ -36,21 +36,29 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def new_folder(spark: SparkSession) -> str:
+def new_folder(spark: SparkSession) -> OwnFolder:
     """An empty shared folder that lasts until the application or the enclosing scope ends."""
     folder = OwnFolder(spark, shared_root(spark), "roamrank")
     folder.remove_at_exit()
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
-    return folder.path
+    return folder
 
 
 def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a shared folder and return a scan of it."""
+    return _write_and_scan(df, new_folder(df.sparkSession), partition_by)
+
+
+@contextmanager
+def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for a table that only the block needs."""
     folder = new_folder(df.sparkSession)
-    df.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    try:
+        yield _write_and_scan(df, folder, partition_by)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -64,3 +72,8 @@ def scope() -> Iterator[None]:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _write_and_scan(df: DataFrame, folder: OwnFolder, partition_by: Sequence[str]) -> DataFrame:
+    df.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)

@@ -105,6 +105,12 @@ def test_traveler_segments(spark, data, request):
     assert check_segments(tastes.traveler_segments(spark, folder), users) <= 0.7
 
 
+def test_segments_settle_whatever_the_scale_of_the_vectors(spark):
+    rows = list(enumerate((np.random.default_rng(0).normal(size=(1_500, 2)) * 1e-4).tolist()))
+    users = spark.createDataFrame(rows, "user_id bigint, features array<float>")
+    assert check_segments(segments.segment_travelers(users, rank=2), users) <= 0.7
+
+
 @pytest.mark.parametrize("values", [[0.1], [0.1, 0.7, 9], [0, 1e-6, 1e-3, 1, 1e3]])
 def test_every_distinct_vector_gets_a_segment_if_they_are_few(spark, values):
     rows = list(enumerate([[float(value), 0.3] for value in values + values[-1:] * 200]))

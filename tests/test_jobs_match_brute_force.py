@@ -21,6 +21,9 @@ ROWS_WITHOUT_INPUT = {
     "run_summary": [(0, 0, 0, 0, "default", 10, 0.1, None, None)],
     "tune_with_validation": [(0, 0, 0, 5, 0.01, None, None, None)],
     "cross_validate_model": [(fold, 0, 0, None, None) for fold in range(5)],
+    "compare_split_methods": [
+        (method, 0, 0, 0, None, None, None) for method in ("hash", "random", "latest")
+    ],
     "grid_search": [
         (1, 5, 0.01, 10, 0, None, True, True),
         (2, 5, 0.1, 10, 0, None, False, False),

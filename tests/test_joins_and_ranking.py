@@ -41,6 +41,17 @@ def test_hot_keys_include_null_and_nothing_rare(skewed):
     assert joins.hot_keys(skewed, "key").keys() == {7, None}
 
 
+def test_many_hot_keys_take_few_branches(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    rows = spark.range(1, 400_000).select(F.floor(F.sqrt("id")).alias("key"))
+    ways = joins.hot_keys(rows, "key")
+
+    pieces = rows.select("key", joins.pieces_of("key", ways)).distinct()
+
+    assert len(ways) >= 100 and str(joins.pieces_of("key", ways)).count("WHEN") < 10
+    assert all(count == ways.get(key, 1) for key, count in rows_of(pieces))
+
+
 def test_joins_that_would_repeat_table_rows_are_refused(skewed, table):
     with pytest.raises(ValueError, match="full"):
         joins.salted_join(skewed, table, ["key"], "full", {7: 2})

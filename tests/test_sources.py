@@ -135,6 +135,22 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
     assert rows_of(OutputTable(spark, str(tmp_path)).read()) == [("key", 1)]
 
 
+def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
+    failing = numbers(spark, 1).withColumn("value", F.raise_error("stop").cast("bigint"))
+    with pytest.raises(Exception, match="stop"):
+        OutputTable(spark, str(tmp_path)).replace(failing)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_long_run_does_not_pile_up_files(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    counts = []
+    for _ in range(20):
+        output.publish(lambda folder: None)
+        counts.append(len(list(tmp_path.rglob("*"))))
+    assert counts[-1] == counts[1]
+
+
 def test_batches_count_once_and_small_folders_are_combined(spark, tmp_path):
     table = OutputTable(spark, str(tmp_path), merge=add_up(["key"]))
     for batch_id in [0, 1, 1, 2, 3, 4, 5, 6, 7, 7, 3, 8]:
@@ -180,6 +196,12 @@ def test_staged_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not path.parent.exists()
 
 
+def test_a_table_staged_for_a_block_goes_with_it(spark):
+    with scratch.staged(spark.range(0, 5, 1, 1)) as passing:
+        (file,), lasting = passing.inputFiles(), scratch.stage(passing)
+    assert not Path(file.removeprefix("file://")).exists() and lasting.count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_OPTION):

@@ -6,17 +6,18 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from roamrank import limits
 from roamrank.model import Settings
-from roamrank.operators import alternation, evaluation, refresh, splits, training, tuning
-from roamrank.plans import modeling
-from roamrank.sources import model_store
+from roamrank.operators import alternation, evaluation, refresh, splits, synthetic, training, tuning
+from roamrank.plans import batch_run, modeling, splitting
+from roamrank.sources import csv_files, model_store
 from roamrank.sources.tables import Tables
 from tests import brute_force
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 QUICK = Settings(rank=3, max_iter=2)
 
@@ -102,9 +103,28 @@ def test_layout_and_other_trials_do_not_change_a_model(spark, odd_dir, configure
         assert_same_rows(reseeded.users, alone.users, tolerance=1e-5)
 
 
-def test_a_hot_traveler_alone_rules_out_mllib(spark, configure):
+def test_narrow_ids_get_the_results_of_plain_mllib(spark, tmp_path):
+    destinations, tags = synthetic.numbered_catalog(spark, 35)
+    ratings = synthetic.generate_ratings(spark.range(60).toDF("user_id"), destinations, tags)
+    one_file = ratings.coalesce(1)
+    ratings_path, catalog_path = csv_files.write_inputs(one_file, destinations, str(tmp_path))
+    plain = spark.read.csv(ratings_path, header=True, inferSchema=True)
+    train, test = plain.randomSplit([0.8, 0.2], 42)
+    model = ALS(rank=3, maxIter=2, seed=42, userCol="userId", itemCol="destId").fit(train)
+    expected = RegressionEvaluator(labelCol="rating").evaluate(model.transform(test).dropna())
+
+    settings = replace(QUICK, blocks=10)
+    options = batch_run.RunOptions(split=splits.at_random, default=settings, grid=[settings])
+    kept = batch_run.run_batch(spark, ratings_path, catalog_path, options=options).selection.kept
+
+    assert (kept.num_train, kept.error.num_test) == (train.count(), test.count())
+    assert kept.error.rmse == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("user_id", [1, 2**40])
+def test_a_hot_traveler_alone_rules_out_mllib(spark, configure, user_id):
     configure({limits.MLLIB_ID_ROWS.key: "5"})
-    rows = spark.range(6).selectExpr("1L AS user_id", "id AS dest_id", "4.0D AS rating")
+    rows = spark.range(6).selectExpr(f"{user_id}L AS user_id", "id AS dest_id", "4.0D AS rating")
     with training.Trainer(rows) as trainer:
         assert not trainer.uses_mllib
 
@@ -204,6 +224,34 @@ def test_cross_validate_model(spark, small_dir, ratings):
         assert row.rmse / 0.85 <= row.mean_rmse == pytest.approx(constant_error(test, train))
 
 
+def test_compare_split_methods(spark, small_dir, ratings, train, test):
+    rows = {row.method: row for row in modeling.compare_split_methods(spark, small_dir).collect()}
+    labeled = rows_of(run_sql(splitting.LATEST_RATING_HOLDOUT_SQL, small_dir))
+    by_latest = [[row[:3] for row in labeled if row[3] == side] for side in ("train", "test")]
+    at_random = map(rows_of, splits.at_random(Tables(spark, small_dir).valid_ratings()))
+    parts = {"hash": (train, test), "random": at_random, "latest": by_latest}
+
+    assert rows.keys() == parts.keys()
+    for method, (fitted_on, held_out) in parts.items():
+        row = rows[method]
+        assert row[1:4] == (len(fitted_on), len(held_out), len(scorable(held_out, fitted_on)))
+        assert row.num_train + row.num_test == len(ratings)
+        assert row.rmse < row.mean_rmse == pytest.approx(constant_error(held_out, fitted_on))
+
+
+def test_models_scored_together_get_their_own_errors(spark, odd_dir, either_route):
+    rows, stored = valid_of(spark, odd_dir), Tables(spark, odd_dir).stored_model()
+    models = [stored, training.train(rows.where("user_id > 9 AND dest_id > 5"), QUICK)]
+
+    errors = evaluation.holdout_errors(models, rows, 3.0).select("trial", "num_scored", "rmse")
+
+    held_out, expected = rows_of(rows), []
+    for trial, (users, places) in enumerate(map(sides_of, models)):
+        scored = [row for row in held_out if row[0] in users and row[1] in places]
+        expected.append((trial, len(scored), brute_force.rmse(scored, users, places)))
+    assert_same_rows(errors, expected)
+
+
 def test_the_route_for_hot_ids_is_as_accurate(spark, small_dir, configure):
     usual = modeling.evaluate_default_model(spark, small_dir).first()
     configure({limits.MLLIB_ID_ROWS.key: "5"})
