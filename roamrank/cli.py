@@ -37,14 +37,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    one_job = argparse.ArgumentParser(add_help=False)
+    one_job.add_argument("job", choices=find_jobs(), metavar="JOB", help="a name from the list")
+    describe = commands.add_parser("describe", parents=[one_job], help="explain one job")
+    describe.set_defaults(command=_describe)
+
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="Spark master, when not started by spark-submit")
     common = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     common.add_argument("--out", help="folder for all outputs; without it, none are kept")
     common.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
 
-    run = commands.add_parser("run", parents=[common], help="run one job")
-    run.add_argument("job", choices=find_jobs(), metavar="JOB", help="a name from the list")
+    run = commands.add_parser("run", parents=[one_job, common], help="run one job")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--model", help="a saved model to use instead of the factor tables")
     run.add_argument("--every", help="keep a streaming job running at this interval: '1 minute'")
@@ -91,6 +95,10 @@ def _list(_: argparse.Namespace) -> None:
             print(f"  {name:{width}}  {jobs[name].summary}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    print(find_jobs()[args.job].description)
+
+
 def _run(args: argparse.Namespace) -> None:
     job = find_jobs()[args.job]
     if args.every and not (args.out and "every" in job.options):

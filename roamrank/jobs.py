@@ -21,10 +21,15 @@ class Job:
     run: Callable[..., DataFrame]
     sql: str | None
 
+    @property
+    def description(self) -> str:
+        """What the job is for, its rules and the columns that it returns."""
+        return inspect.getdoc(self.run)
+
     @property
     def summary(self) -> str:
         """What the job does, in one line."""
-        return inspect.getdoc(self.run).splitlines()[0]
+        return self.description.splitlines()[0]
 
     @property
     def options(self) -> list[str]:

@@ -41,7 +41,14 @@ class RunResult:
 def recommend_end_to_end(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Profile, split, train, tune and name five destinations per traveler, all from CSV exports."""
+    """Profile, split, train, tune and name five destinations per traveler, all from CSV exports.
+
+    Exports the ratings and the catalog, then hands both to :func:`run_batch`. The model with the
+    lowest test error is kept as trained. Its lists may hold places that the traveler has rated, and
+    a place that the catalog lacks leaves a gap in the ranks.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, name, predicted_rating``.
+    """
     tables, root = Tables(spark, data_dir), output_root(spark, out_dir)
     ratings_path, catalog_path = csv_files.write_inputs(
         tables["ratings"], tables["destinations"], root

@@ -13,7 +13,12 @@ from roamrank.sources.tables import Tables
 
 
 def ratings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the schema of the ratings and return their first ten rows by ids and rating."""
+    """Report the schema of the ratings and return their first ten rows by ids and rating.
+
+    A first check that the columns hold what they should. Nulls sort last and nothing is filtered.
+
+    Returns one row per shown rating: ``row_no, user_id, dest_id, rating``.
+    """
     tables = Tables(spark, data_dir)
     report.schema("Schema of ratings", tables.as_written("ratings"))
     return profile.preview(tables["ratings"])
@@ -30,7 +35,12 @@ QUALIFY row_no <= 10
 
 
 def named_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating of a catalog destination, valid or not, with the destination's name."""
+    """Every rating of a catalog destination, valid or not, with the destination's name.
+
+    Ratings whose destination is null or not in the catalog drop out.
+
+    Returns one row per rating: ``user_id, dest_id, name, rating``.
+    """
     tables = Tables(spark, data_dir)
     ratings = tables["ratings"].select("user_id", "dest_id", "rating")
     return catalog.attach_names(ratings, tables["destinations"])
@@ -42,7 +52,13 @@ SELECT user_id, dest_id, name, rating FROM ratings JOIN destinations USING (dest
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the traveler by destination matrix, and how much of it is empty."""
+    """The size of the traveler by destination matrix, and how much of it is empty.
+
+    All rows count, and a null id counts as one more id. Sparsity sets rows against cells, so many
+    repeats can push it below zero. It is null for an empty table.
+
+    Returns one row: ``num_ratings, num_users, num_destinations, sparsity_pct``.
+    """
     return profile.overview(Tables(spark, data_dir)["ratings"])
 
 
@@ -56,12 +72,23 @@ FROM ratings
 
 
 def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-pass estimate of the matrix's size and density, without shuffling any ids."""
+    """A one-pass estimate of the matrix's size and density, without shuffling any ids.
+
+    The row count is exact. Distinct non-null ids and pairs are typically within 1%, which is enough
+    to watch a table grow from day to day.
+
+    Returns one row: ``num_ratings, num_users, num_destinations, num_pairs, density_pct``.
+    """
     return sketches.overview(Tables(spark, data_dir)["ratings"])
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each rating value occurs, including null and values off the scale."""
+    """How often each rating value occurs, including null and values off the scale.
+
+    Values are not binned, so stray ones such as 0 or 10 stand out.
+
+    Returns one row per value: ``rating, num_ratings``.
+    """
     return profile.distribution(Tables(spark, data_dir)["ratings"])
 
 
@@ -69,7 +96,13 @@ RATING_DISTRIBUTION_SQL = "SELECT rating, count(*) AS num_ratings FROM ratings G
 
 
 def ratings_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ratings with missing, unknown or wide ids, bad values or repeats."""
+    """Count the ratings with missing, unknown or wide ids, bad values or repeats.
+
+    Run it before training to see what will be left out or counted twice. A rating can fail several
+    checks, and a check that nothing fails still has its row. Wide means beyond 32 bits.
+
+    Returns one row per check: ``check_name, num_failed, num_rows``.
+    """
     tables = Tables(spark, data_dir)
     return profile.quality_audit(tables["ratings"], tables["travelers"], tables["destinations"])
 
@@ -97,7 +130,12 @@ FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE num_rows) INTO NAME check_name VALUE n
 
 
 def most_rated_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten catalog destinations with the most ratings."""
+    """The ten catalog destinations with the most ratings.
+
+    Every row counts, valid or not. An id that the catalog lacks takes no place.
+
+    Returns one row per destination: ``rank, dest_id, name, num_ratings``.
+    """
     tables = Tables(spark, data_dir)
     return popularity.most_rated(tables["ratings"], tables["destinations"])
 
@@ -112,7 +150,13 @@ QUALIFY rank <= 10
 
 
 def highest_rated_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten catalog destinations with the best mean, among those with five ratings or more."""
+    """The ten catalog destinations with the best mean, among those with five ratings or more.
+
+    Every row counts toward the five, and every finite value toward the mean, even one off the
+    scale. The order follows the mean as shown, to two decimals.
+
+    Returns one row per destination: ``rank, dest_id, name, avg_rating, num_ratings``.
+    """
     tables = Tables(spark, data_dir)
     return popularity.highest_rated(tables["ratings"], tables["destinations"])
 
@@ -133,7 +177,14 @@ QUALIFY rank <= 10
 
 
 def destination_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, mean, median and spread of valid ratings for every catalog destination."""
+    """Volume, mean, median and spread of valid ratings for every catalog destination.
+
+    The spread, a population standard deviation, tells divisive places from middling ones. A
+    destination that nobody rated has zero counts and null figures.
+
+    Returns one row per destination: ``dest_id, name, num_ratings, num_users, avg_rating,
+    median_rating, stddev_rating``.
+    """
     tables = Tables(spark, data_dir)
     return popularity.scorecard(tables.valid_ratings(), tables["destinations"])
 
@@ -149,7 +200,14 @@ GROUP BY dest_id, name
 
 
 def popularity_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the matrix, and how many travelers, the most popular destinations cover."""
+    """How much of the matrix, and how many travelers, the most popular destinations cover.
+
+    Destinations are ranked by their distinct travelers with a valid rating. The last two columns
+    add up over all ranks so far, which shows what cutting the catalog at that rank would keep.
+
+    Returns one row per rated destination: ``dest_id, rank, num_users, cumulative_share,
+    users_covered``.
+    """
     return popularity.long_tail(Tables(spark, data_dir).valid_ratings())
 
 
@@ -176,6 +234,9 @@ def approx_destination_reach(
 
     The sketches are written to ``reach_summaries``. Any other group's reach can be estimated from
     them later, without reading the ratings again.
+
+    Returns one row per destination and per category with a valid rating: ``level, member,
+    num_ratings, num_users``.
     """
     tables = Tables(spark, data_dir)
     stored = output_table(spark, out_dir, "reach_summaries")
@@ -191,7 +252,12 @@ def approx_destination_reach(
 
 
 def known_travelers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The travelers who requested a plan and have at least one rating."""
+    """The travelers who requested a plan and have at least one rating.
+
+    Any row counts as a rating here. The others have no history to build a plan on.
+
+    Returns one row per traveler: ``user_id``.
+    """
     tables = Tables(spark, data_dir)
     return travelers.known(tables["plan_requests"], tables["ratings"])
 
@@ -200,7 +266,12 @@ KNOWN_TRAVELERS_SQL = "SELECT DISTINCT user_id FROM plan_requests SEMI JOIN rati
 
 
 def traveler_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that the travelers who requested a plan have rated, by name and best first."""
+    """Everything that the travelers who requested a plan have rated, by name and best first.
+
+    No history is cut short. Repeats stay, and ratings without a value come last.
+
+    Returns one row per rating of a catalog destination: ``user_id, rank, dest_id, name, rating``.
+    """
     tables = Tables(spark, data_dir)
     return travelers.histories(tables["plan_requests"], tables["ratings"], tables["destinations"])
 
@@ -218,7 +289,14 @@ SEMI JOIN plan_requests USING (user_id)
 
 
 def traveler_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much and how generously each traveler rates, and their favorite destination."""
+    """How much and how generously each traveler rates, and their favorite destination.
+
+    ``expected_rating`` is what everyone gives the same destinations, so a mean above it marks a
+    generous rater rather than a lucky one. The favorite has their highest single rating.
+
+    Returns one row per traveler with a valid rating: ``user_id, num_ratings, num_destinations,
+    mean_rating, expected_rating, favorite_dest_id``.
+    """
     return travelers.rating_profiles(Tables(spark, data_dir).valid_ratings())
 
 

@@ -12,14 +12,25 @@ from roamrank.sources.tables import Tables
 
 
 def sample_destinations_per_traveler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 10 to 22 distinct destinations for every traveler, regardless of their taste."""
+    """Draw 10 to 22 distinct destinations for every traveler, regardless of their taste.
+
+    Both the number and the destinations are uniform, so no taste colors what is asked about. The
+    draw depends only on the seed and the ids. A smaller catalog is drawn whole.
+
+    Returns one row per drawn pair: ``user_id, dest_id, draw_no``.
+    """
     tables = Tables(spark, data_dir)
     travelers = tables["travelers"].select("user_id")
     return synthetic.sample_destinations(travelers, tables["destinations"])
 
 
 def assign_traveler_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the two categories per traveler that the synthetic ratings are made to follow."""
+    """Draw the two categories per traveler that the synthetic ratings are made to follow.
+
+    The two differ and are uniform over the tagged categories. Stated interests play no part.
+
+    Returns one row per traveler: ``user_id, primary_category, secondary_category``.
+    """
     tables = Tables(spark, data_dir)
     tags = catalog.clean_tags(tables["destination_categories"])
     return synthetic.assign_preferences(tables["travelers"], tags)
@@ -30,7 +41,10 @@ def generate_synthetic_ratings(
 ) -> DataFrame:
     """Generate ratings with planted tastes for every traveler, as input files for the batch run.
 
-    Writes ``ratings_csv`` and ``catalog_csv`` and returns the ratings as read back.
+    Each rates 10 to 22 random places, higher where they match two drawn categories. Writes
+    ``ratings_csv`` and ``catalog_csv``, and returns the ratings as read back.
+
+    Returns one row per drawn pair: ``user_id, dest_id, rating``.
     """
     tables, root = Tables(spark, data_dir), output_root(spark, out_dir)
     tags = catalog.clean_tags(tables["destination_categories"])

@@ -14,7 +14,13 @@ from roamrank.sources.tables import Tables
 def ratings_csv_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export all ratings to ``ratings_csv`` and return what reading those files gives."""
+    """Export all ratings to ``ratings_csv`` and return what reading those files gives.
+
+    Nothing is checked or rounded on the way, so every row comes back as it was. A new export takes
+    the place of the last.
+
+    Returns one row per rating: ``user_id, dest_id, rating``.
+    """
     folder = files.join(output_root(spark, out_dir), "ratings_csv")
     csv_files.write_ratings(Tables(spark, data_dir)["ratings"], folder)
     return csv_files.read_ratings(spark, folder)
@@ -29,6 +35,8 @@ def infer_ratings_csv_schema(
     """Export all ratings to ``ratings_csv`` and list the column types that a reader would infer.
 
     This shows whether ids have outgrown 32 bits, which changes the types for such readers.
+
+    Returns one row per column: ``position, column_name, data_type, nullable``.
     """
     folder = files.join(output_root(spark, out_dir), "ratings_csv")
     csv_files.write_ratings(Tables(spark, data_dir)["ratings"], folder)
@@ -58,6 +66,8 @@ def catalog_csv_round_trip(
     """Export the catalog to ``catalog_csv`` in id order and return what reading it back gives.
 
     Every name survives unchanged, except that an empty one comes back as null.
+
+    Returns one row per destination: ``dest_id, name``.
     """
     folder = files.join(output_root(spark, out_dir), "catalog_csv")
     csv_files.write_catalog(Tables(spark, data_dir)["destinations"], folder)
@@ -71,6 +81,12 @@ def load_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Validate every uploaded line, load the good ones and quarantine the bad ones with a reason.
 
     Replaces the tables ``uploaded_ratings`` and ``quarantine``.
+
+    A line is ``ok`` with two ids of up to 18 digits and a plain decimal from 1 to 5, once spaces,
+    quotes, carriage returns and byte order marks around its fields are gone. ``blank`` and
+    ``header`` lines are skipped; ``field_count``, ``bad_id`` and ``bad_rating`` are quarantined.
+
+    Returns one row per line: ``file_name, line_no, status, user_id, dest_id, rating``.
     """
     root = output_root(spark, out_dir)
     parsed = scratch.stage(uploads.parse(Tables(spark, data_dir)["rating_lines"]))
@@ -83,7 +99,14 @@ LOAD_RATING_FILES_SQL = f"WITH {sql.PARSED} SELECT * FROM parsed"
 
 
 def infer_rating_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each uploaded file's column types from all its values, to spot files that deviate."""
+    """Infer each uploaded file's column types from all its values, to spot files that deviate.
+
+    Only lines with three fields count, headers aside. A column gets the narrowest of ``int``,
+    ``bigint``, ``double`` and ``string`` that holds all its values, or ``string`` if it has none.
+
+    Returns one row per file and column: ``file_name, column_name, inferred_type, num_values,
+    num_empty``.
+    """
     return uploads.infer_schemas(Tables(spark, data_dir)["rating_lines"])
 
 
@@ -118,6 +141,11 @@ def merge_rating_uploads(
 
     The first run starts the table from the ratings; later runs merge into what is there. ``change``
     says what this run did to each row. A stop at any point leaves a whole table to go on from.
+
+    A pair starts with its latest valid rating. Its last good line, by file name and line number,
+    overrides that.
+
+    Returns one row per pair: ``user_id, dest_id, rating, change``.
     """
     tables = Tables(spark, data_dir)
     table = output_table(spark, out_dir, "current_ratings")

@@ -12,7 +12,15 @@ from roamrank.sources.tables import Tables
 def rmse_against_baselines(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Grade the stored model and three plain averages on the same held-out ratings."""
+    """Grade the stored model and three plain averages on the same held-out ratings.
+
+    A model is worth its cost only if it beats the overall, the destination's and the traveler's
+    mean training rating. Only test rows that all four can predict count; without any, the result is
+    empty.
+
+    Returns one row per predictor: ``trial, predictor, num_scored, rmse, mae, band, improved,
+    is_best``.
+    """
     tables = Tables(spark, data_dir)
     train, test = splits.by_hash(tables.valid_ratings())
     return evaluation.against_baselines(tables.stored_model(model_dir), train, test)
@@ -48,7 +56,13 @@ FROM errors
 def rmse_by_history_length(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The stored model's coverage and error for light, regular and heavy raters."""
+    """The stored model's coverage and error for light, regular and heavy raters.
+
+    Travelers are grouped by their number of valid ratings, rounded down to a power of two. That
+    shows how much history the model needs, which a single overall error hides.
+
+    Returns one row per group: ``history_floor, num_users, num_ratings, num_scored, rmse, band``.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.by_history_length(tables.stored_model(model_dir), tables.valid_ratings())
 
@@ -66,14 +80,27 @@ GROUP BY history_floor
 def approx_error_quantiles(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The stored model's typical and worst absolute error for each destination."""
+    """The stored model's typical and worst absolute error for each destination.
+
+    Covers the valid ratings that the model can score. Each quantile is a real error whose position
+    is off by a thousandth of the rows at most; the count and the maximum are exact.
+
+    Returns one row per destination: ``dest_id, num_scored, p50, p90, p99, max_error``.
+    """
     tables = Tables(spark, data_dir)
     predictions = evaluation.predict(tables.stored_model(model_dir), tables.valid_ratings())
     return sketches.error_quantiles(predictions)
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Assess the stored model's top fives by the held-out, liked destinations that they find."""
+    """Assess the stored model's top fives by the held-out, liked destinations that they find.
+
+    A low rating error need not mean good lists. Here the lists skip training pairs, and a hit is a
+    test rating of 3.5 or more. The figures are means over the travelers who have such a rating and
+    a vector.
+
+    Returns one row: ``num_users, precision_at_5, recall_at_5, hit_rate, ndcg_at_5``.
+    """
     tables = Tables(spark, data_dir)
     train, test = splits.by_hash(tables.valid_ratings())
     return evaluation.ranking_quality(tables.stored_model(model_dir), train, test)
@@ -99,7 +126,14 @@ FROM per_traveler
 def recommendation_exposure(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Which destinations the plain top fives favor, never show or offer to past visitors."""
+    """Which destinations the plain top fives favor, never show or offer to past visitors.
+
+    Shows whether a few places crowd out the rest, and how many entries are wasted on places that
+    are delisted or that the traveler has already seen.
+
+    Returns one row per destination with a vector: ``dest_id, in_catalog, num_lists, num_first,
+    num_already_rated``.
+    """
     tables = Tables(spark, data_dir)
     model = tables.stored_model(model_dir)
     return evaluation.exposure(model, tables["ratings"], tables["destinations"])

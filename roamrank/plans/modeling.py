@@ -36,7 +36,14 @@ IMPLICIT = Settings(rank=10, reg_param=1.5, implicit=True, alpha=10.0)
 
 
 def train_factor_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the default model, save it as ``model`` and return its vectors as loaded again."""
+    """Train the default model, save it as ``model`` and return its vectors as loaded again.
+
+    The default has rank 10, regularization 0.1 and 10 iterations. Scoring jobs take the saved
+    folder as their ``model_dir``.
+
+    Returns one row per trained traveler and per trained destination: ``side, id, num_rows,
+    features``.
+    """
     folder = files.join(output_root(spark, out_dir), "model")
     train, _ = _train_and_test(spark, data_dir)
     settings = Settings()
@@ -47,7 +54,12 @@ def train_factor_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the default model and list its prediction beside each held-out rating."""
+    """Train the default model and list its prediction beside each held-out rating.
+
+    Predictions are not clipped to the scale. The first 15 by ids are also reported.
+
+    Returns one row per test row that can be scored: ``user_id, dest_id, rating, prediction``.
+    """
     train, test = _train_and_test(spark, data_dir)
     predictions = evaluation.predict(training.train(train), scratch.stage(test))
     first_rows = predictions.orderBy("user_id", "dest_id", "rating")
@@ -56,14 +68,27 @@ def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure and grade the default model's held-out error, beside that of a constant guess."""
+    """Measure and grade the default model's held-out error, beside that of a constant guess.
+
+    The guess is the mean training rating. The grade is Excellent below 0.8, Good below 1.0,
+    Acceptable below 1.3 and otherwise Needs improvement.
+
+    Returns one row: ``num_test, num_scored, rmse, mean_rmse, band``.
+    """
     trial = tuning.run_trial(*_train_and_test(spark, data_dir))
     figures = ("num_test", "num_scored", "rmse", "mean_rmse", "band")
     return tuning.trials_table(spark, [trial]).select(*figures)
 
 
 def grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare six settings on one holdout and save the best model, as trained, as ``model``."""
+    """Compare six settings on one holdout and save the best model, as trained, as ``model``.
+
+    ``improved`` marks each trial that beat all before it, and ``is_best`` the final winner, the
+    earliest on a tie.
+
+    Returns one row per trial: ``trial, model_rank, reg_param, max_iter, num_scored, rmse, improved,
+    is_best``.
+    """
     trials = tuning.run_trials(*_train_and_test(spark, data_dir))
     best = tuning.best(trials)
     folder = files.join(output_root(spark, out_dir), "model")
@@ -72,7 +97,14 @@ def grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose between the default and the best tuned model, and sum up the run in one row."""
+    """Choose between the default and the best tuned model, and sum up the run in one row.
+
+    A tuned model has to be strictly better to replace the default. The counts cover all ratings,
+    valid or not. Every trial's error is reported.
+
+    Returns one row: ``num_ratings, num_users, num_destinations, num_scored, selected, model_rank,
+    reg_param, rmse, default_rmse``.
+    """
     selection = tuning.select_model(*_train_and_test(spark, data_dir))
     trials = tuning.trials_table(spark, selection.trials)
     report.table("Trials", trials.select(*tuning.TRIAL_SUMMARY))
@@ -83,6 +115,9 @@ def tune_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose settings on a validation set and measure the winner on an untouched test set.
 
     The split is 60 to 20 to 20. Choosing and measuring on the same rows flatters the winner.
+
+    Returns one row: ``num_train, num_validation, num_test, model_rank, reg_param, validation_rmse,
+    test_rmse, mean_rmse``.
     """
     train, validation, test = splits.by_hash(_ratings(spark, data_dir), (0.6, 0.2, 0.2))
     trials = tuning.run_trials(train, validation)
@@ -102,19 +137,37 @@ def tune_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validation of the default model, to show how much the split matters."""
+    """Five-fold cross-validation of the default model, to show how much the split matters.
+
+    Each fifth of the pairs is held out once. A difference between two settings that is smaller than
+    the one between folds is noise.
+
+    Returns one row per fold: ``fold, num_test, num_scored, rmse, mean_rmse``.
+    """
     folds = tuning.trials_table(spark, tuning.cross_validate(_ratings(spark, data_dir)))
     fold = (F.col("trial") - 1).alias("fold")
     return folds.select(fold, "num_test", "num_scored", "rmse", "mean_rmse")
 
 
 def compare_split_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default model's error under a hashed, a random and a latest-rating holdout."""
+    """The default model's error under a hashed, a random and a latest-rating holdout.
+
+    A random split puts repeats of one pair on both sides, which flatters the model. Holding out
+    each traveler's latest destination comes closest to how it is used.
+
+    Returns one row per method: ``method, num_train, num_test, num_scored, rmse, mean_rmse, band``.
+    """
     return tuning.compare_splits(Tables(spark, data_dir).valid_ratings(), splits.METHODS)
 
 
 def train_and_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train with the best known settings and give every traveler five places new to them."""
+    """Train with the best known settings and give every traveler five places new to them.
+
+    New means that no row at all names the pair, not even a held-out or invalid one. The model's
+    test error is reported.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, predicted_rating``.
+    """
     trial = tuning.run_trial(*_train_and_test(spark, data_dir), BEST_KNOWN)
     report.figures("Held-out error", **trial.error.asDict())
     seen = Tables(spark, data_dir)["ratings"]
@@ -122,14 +175,26 @@ def train_and_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implicit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn where travelers go, not how they rate, and suggest five likely next destinations."""
+    """Learn where travelers go, not how they rate, and suggest five likely next destinations.
+
+    Each training row counts as a visit, and more visits give more confidence. Places with a
+    training row of the traveler are skipped. Scores order the list but are not ratings.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, score``.
+    """
     train, _ = _train_and_test(spark, data_dir)
     visits = scratch.stage(training.visit_counts(train))
     return recommend.top_scores(training.train(visits, IMPLICIT), seen=visits)
 
 
 def bias_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each destination's appeal from each traveler's generosity, on all valid ratings."""
+    """Separate each destination's appeal from each traveler's generosity, on all valid ratings.
+
+    A plain mean favors places that generous travelers visit. ``adjusted_rating`` is the overall
+    mean plus the id's own offset, after ten alternating passes.
+
+    Returns one row per traveler and per destination: ``side, id, num_rows, adjusted_rating``.
+    """
     return biases.adjusted_ratings(_ratings(spark, data_dir))
 
 
@@ -138,8 +203,10 @@ def fold_in_new_travelers(
 ) -> DataFrame:
     """Fit vectors for the travelers whom the stored model lacks, without retraining it.
 
-    Writes ``user_factors`` with the stored and the new vectors, and returns the new ones with one
-    row per element.
+    Each is the best fit to the traveler's own valid ratings, given the destination vectors. Writes
+    ``user_factors`` with the stored vectors, unchanged, and the new ones.
+
+    Returns one row per element of a new vector: ``user_id, factor, value``.
     """
     model = Tables(spark, data_dir).stored_model(model_dir)
     ratings = _ratings(spark, data_dir)
@@ -159,6 +226,11 @@ def refresh_stored_model(
 
     Saves the result as ``model``. After a stop, running it again with the same ``out_dir``
     continues from the last finished iteration.
+
+    It starts from the stored destination vectors, so nothing is random and ratings of other
+    destinations are left out. The loss includes the regularization and never rises.
+
+    Returns one row per iteration: ``round_no, num_rows, loss, rmse``.
     """
     root, stored = output_root(spark, out_dir), Tables(spark, data_dir).stored_model(model_dir)
     progress = refresh.refresh(

@@ -24,7 +24,13 @@ related AS (
 
 
 def co_rated_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of destinations that five or more travelers both rated, and how far beyond chance."""
+    """Pairs of destinations that five or more travelers both rated, and how far beyond chance.
+
+    The basis of "people who went here also went there". A ``lift`` of 1 is what independent choices
+    would give. A traveler counts once per pair, however often they rated it.
+
+    Returns one row per pair, lower id first: ``dest_a, dest_b, num_both, num_a, num_b, lift``.
+    """
     return co_rating.overlaps(Tables(spark, data_dir).valid_ratings()).drop("cosine")
 
 
@@ -38,7 +44,13 @@ WHERE dest_a < dest_b
 
 
 def destination_rating_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each destination's ten closest neighbors, by the cosine of the ratings that they got."""
+    """Each destination's ten closest neighbors, by the cosine of the ratings that they got.
+
+    A destination is described by each traveler's mean valid rating of it. Neighbors must share at
+    least five travelers, so that a chance overlap does not lead a list.
+
+    Returns one row per neighbor: ``dest_id, rank, similar_dest_id, num_both, similarity``.
+    """
     return co_rating.cosine_neighbors(co_rating.overlaps(Tables(spark, data_dir).valid_ratings()))
 
 
@@ -53,7 +65,13 @@ QUALIFY rank <= 10
 
 
 def neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five unseen destinations per traveler from the neighbors of the ones that they rated."""
+    """Five unseen destinations per traveler from the neighbors of the ones that they rated.
+
+    A rival to the factor model that needs no training. Each rated place votes for its 20 closest
+    neighbors by shared travelers, with their similarity times the traveler's mean rating.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, score``.
+    """
     tables = Tables(spark, data_dir)
     neighbors = co_rating.jaccard_neighbors(co_rating.overlaps(tables.valid_ratings()))
     return neighborhood.recommend(tables["ratings"], neighbors)
@@ -80,10 +98,22 @@ QUALIFY rank <= 5
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rated pairs left when every traveler and every destination must have five of them."""
+    """The rated pairs left when every traveler and every destination must have five of them.
+
+    Dropping one id can push others below five, so this is repeated until nothing changes. What is
+    left has enough evidence on both sides to train on.
+
+    Returns one row per pair in the core: ``user_id, dest_id, user_degree, dest_degree``.
+    """
     return graph.dense_core(Tables(spark, data_dir).valid_ratings())
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of travelers and destinations that no rating links, so no model can compare them."""
+    """Groups of travelers and destinations that no rating links, so no model can compare them.
+
+    Each valid rating is a link. A group is named after its lowest destination id.
+
+    Returns one row per traveler and per destination: ``side, id, component_id, num_users,
+    num_destinations``.
+    """
     return graph.components(Tables(spark, data_dir).valid_ratings())

@@ -16,7 +16,12 @@ from roamrank.sources.tables import Tables
 
 
 def score_ratings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The stored model's prediction for every rating row whose two ids it has vectors for."""
+    """The stored model's prediction for every rating row whose two ids it has vectors for.
+
+    The rating itself may be null or off the scale, so this also scores any list of pairs.
+
+    Returns one row per scored rating: ``user_id, dest_id, rating, prediction``.
+    """
     tables = Tables(spark, data_dir)
     ratings = tables["ratings"].select("user_id", "dest_id", "rating")
     return evaluation.predict(tables.stored_model(model_dir), ratings)
@@ -31,7 +36,13 @@ SELECT user_id, dest_id, rating, prediction FROM predicted WHERE prediction IS N
 def recommend_all_nested(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Every traveler's five best destinations as one ordered list, rated ones included."""
+    """Every traveler's five best destinations as one ordered list, rated ones included.
+
+    The shape for a key-value store. Each entry holds a ``dest_id`` and, as ``rating``, its
+    unrounded score.
+
+    Returns one row per traveler with a vector: ``user_id, recommendations``.
+    """
     return recommend.top_lists(Tables(spark, data_dir).stored_model(model_dir))
 
 
@@ -46,7 +57,13 @@ GROUP BY user_id
 def named_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Publish every traveler's top five, with names, in place of the last ``recommendations``."""
+    """Publish every traveler's top five, with names, in place of the last ``recommendations``.
+
+    Rated places are included. One that the catalog lacks leaves a gap in the ranks. Readers see the
+    old table until the new one is complete.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, name, predicted_rating``.
+    """
     tables = Tables(spark, data_dir)
     rows = recommend.named(tables.stored_model(model_dir), tables["destinations"])
     return output_table(spark, out_dir, "recommendations").replace(rows)
@@ -62,7 +79,12 @@ FROM top JOIN destinations USING (dest_id)
 def approx_recommend_all(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Nearly the five best destinations per traveler, scoring only those that tend to win."""
+    """Nearly the five best destinations per traveler, scoring only those that tend to win.
+
+    The scores are true ones. About 97% of the entries, or more, are also on the exact lists.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, score``.
+    """
     model = Tables(spark, data_dir).stored_model(model_dir)
     return recommend.top_scores(approximate.shortlisted(model))
 
@@ -70,7 +92,13 @@ def approx_recommend_all(
 def recommend_for_requested(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Top destinations for just the travelers who asked, as many as their largest request."""
+    """Top destinations for just the travelers who asked, as many as their largest request.
+
+    A request without a number asks for five, and one below 1 for nothing. Rated places are
+    included. Travelers without a vector are left to ``cold_start_recommendations``.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, predicted_rating``.
+    """
     tables = Tables(spark, data_dir)
     found = recommend.for_requests(tables.stored_model(model_dir), tables["plan_requests"])
     return recommend.for_display(found)
@@ -89,7 +117,12 @@ QUALIFY rank <= n
 def unseen_recommendations(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Every traveler's five best destinations among those that they have not seen."""
+    """Every traveler's five best destinations among those that they have not seen.
+
+    However long the history, a list is shorter only if fewer than five places are left.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, predicted_rating``.
+    """
     tables = Tables(spark, data_dir)
     found = recommend.top_scores(tables.stored_model(model_dir), seen=tables["ratings"])
     return recommend.for_display(found)
@@ -102,7 +135,13 @@ SELECT user_id, rank, dest_id, round(score, 2) AS predicted_rating FROM top
 
 
 def traveler_plans(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """For each traveler who asked: their whole rating history beside five named suggestions."""
+    """For each traveler who asked: their whole rating history beside five named suggestions.
+
+    Only travelers with a rating get a plan. ``value`` is their rating in the section ``history``
+    and the rounded score in ``suggestion``, which may repeat places from the history.
+
+    Returns one row per line of a plan: ``user_id, section, rank, dest_id, name, value``.
+    """
     tables = Tables(spark, data_dir)
     model, requests = tables.stored_model(model_dir), tables["plan_requests"]
     return recommend.plans(model, requests, tables["ratings"], tables["destinations"])
@@ -122,7 +161,10 @@ SEMI JOIN ratings USING (user_id)
 def unseen_traveler_plans(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The same plans as ``traveler_plans``, with suggestions that are all new to the traveler."""
+    """The same plans as ``traveler_plans``, with suggestions that are all new to the traveler.
+
+    Returns one row per line of a plan: ``user_id, section, rank, dest_id, name, value``.
+    """
     tables = Tables(spark, data_dir)
     model, requests = tables.stored_model(model_dir), tables["plan_requests"]
     return recommend.plans(
@@ -145,7 +187,13 @@ SEMI JOIN ratings USING (user_id)
 def cold_start_recommendations(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The best-rated unseen destinations, stated interest first, for travelers without a vector."""
+    """The best-rated unseen destinations, stated interest first, for travelers without a vector.
+
+    The fallback until the model is next updated. It draws on the catalog destinations with at least
+    five valid ratings.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, avg_rating, matches_interest``.
+    """
     tables = Tables(spark, data_dir)
     newcomers = tables["travelers"].join(tables.stored_model(model_dir).users, "user_id", "anti")
     return cold_start.from_charts(
@@ -181,7 +229,13 @@ QUALIFY rank <= 5
 def best_pick_per_category(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """A varied shortlist: every traveler's best unseen destination in each category."""
+    """A varied shortlist: every traveler's best unseen destination in each category.
+
+    A plain top five tends to come from one category. A destination in two categories can be the
+    pick of both.
+
+    Returns one row per traveler and category: ``user_id, category, dest_id, predicted_rating``.
+    """
     tables = Tables(spark, data_dir)
     tags = catalog.clean_tags(tables["destination_categories"])
     model = tables.stored_model(model_dir)
@@ -200,7 +254,12 @@ QUALIFY row_number() OVER (PARTITION BY user_id, category ORDER BY score DESC, d
 def destination_audiences(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """For each destination, the 100 travelers who have not seen it and would like it most."""
+    """For each destination, the 100 travelers who have not seen it and would like it most.
+
+    The list to write to when one place is to be promoted. A traveler may be on any number of them.
+
+    Returns one row per member of an audience: ``dest_id, rank, user_id, predicted_rating``.
+    """
     tables = Tables(spark, data_dir)
     found = recommend.audiences(tables.stored_model(model_dir), seen=tables["ratings"])
     return recommend.for_display(found)
@@ -218,7 +277,12 @@ QUALIFY rank <= 100
 def similar_destinations(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Each destination's five nearest alternatives, by the cosine of the stored vectors."""
+    """Each destination's five nearest alternatives, by the cosine of the stored vectors.
+
+    What to offer when a place is booked out. An all-zero vector has no direction and takes no part.
+
+    Returns one row per alternative: ``dest_id, rank, similar_dest_id, similarity``.
+    """
     return recommend.similar_destinations(Tables(spark, data_dir).stored_model(model_dir))
 
 
@@ -246,14 +310,26 @@ QUALIFY rank <= 5
 def approx_similar_travelers(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Five like-minded travelers for every traveler, found without comparing all of them."""
+    """Five like-minded travelers for every traveler, found without comparing all of them.
+
+    Distances are the true Euclidean ones between stored vectors. A few percent of the entries may
+    stand in for a slightly nearer traveler.
+
+    Returns one row per neighbor: ``user_id, rank, similar_user_id, distance``.
+    """
     return approximate.nearest_travelers(Tables(spark, data_dir).stored_model(model_dir).users)
 
 
 def explain_recommendations(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Five unseen suggestions per traveler, each with the most similar place that they liked."""
+    """Five unseen suggestions per traveler, each with the most similar place that they liked.
+
+    Liked means rated from 3.5 to 5, and similar is by the cosine of the vectors. A suggestion
+    without any such place keeps its row, with nulls for the reason.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, because_dest_id, similarity``.
+    """
     tables = Tables(spark, data_dir)
     return recommend.explained(tables.stored_model(model_dir), tables["ratings"])
 

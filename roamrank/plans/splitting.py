@@ -13,7 +13,13 @@ _RATING = ("user_id", "dest_id", "rating")
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every row ``train`` or ``test`` by a seeded 80 to 20 draw of its own."""
+    """Label every row ``train`` or ``test`` by a seeded 80 to 20 draw of its own.
+
+    Nothing is filtered, and repeats of a pair may land on both sides. The same files give the same
+    split; use ``hash_split`` for one that outlasts them.
+
+    Returns one row per rating: ``user_id, dest_id, rating, split``.
+    """
     return splits.label_at_random(Tables(spark, data_dir)["ratings"].select(*_RATING))
 
 
@@ -21,6 +27,8 @@ def hash_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Store an 80 to 20 split of the valid ratings that no cluster size or new data can change.
 
     Replaces the table ``split_ratings``, which has one sub-folder per side.
+
+    Returns one row per valid rating: ``user_id, dest_id, rating, bucket, split``.
     """
     labeled = splits.label_by_hash(Tables(spark, data_dir).valid_ratings().select(*_RATING))
     return output_table(spark, out_dir, "split_ratings").replace(labeled, partition_by=["split"])
@@ -34,7 +42,14 @@ FROM valid
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the hash split, and how many test rows a model could not score."""
+    """Measure the hash split, and how many test rows a model could not score.
+
+    A test row is cold if its traveler or its destination has no training row, and may be both.
+    Error figures leave those rows out, so this shows how much they cover.
+
+    Returns one row: ``num_invalid, num_train, num_test, train_pct, num_cold_user,
+    num_cold_destination, num_scorable``.
+    """
     return splits.sizes(Tables(spark, data_dir)["ratings"])
 
 
@@ -58,7 +73,13 @@ FROM marked
 
 
 def latest_rating_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out each traveler's latest destination, so everyone tested also has training rows."""
+    """Hold out each traveler's latest destination, so everyone tested also has training rows.
+
+    All rows of that pair are held out, earlier ones too. A traveler with a single destination is
+    not tested.
+
+    Returns one row per valid rating: ``user_id, dest_id, rating, split``.
+    """
     return splits.label_latest(Tables(spark, data_dir).valid_ratings()).select(*_RATING, "split")
 
 

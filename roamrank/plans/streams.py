@@ -20,7 +20,12 @@ from roamrank.streaming import ingest, monitoring, serving
 def stream_rating_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load uploaded lines as they arrive, quarantine the bad ones and keep a tally per file."""
+    """Load uploaded lines as they arrive, quarantine the bad ones and keep a tally per file.
+
+    The rules are those of ``load_rating_files``. Appends to ``ratings`` and ``quarantine``.
+
+    Returns one row per file: ``file_name, num_good, num_skipped, num_rejected``.
+    """
     lines = Tables(spark, data_dir).stream("rating_lines")
     return ingest.rating_files(lines, output_root(spark, out_dir)).run(every)
 
@@ -38,7 +43,13 @@ GROUP BY file_name
 def stream_current_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each traveler's current rating of each destination as ratings arrive."""
+    """Keep each traveler's current rating of each destination as ratings arrive.
+
+    The valid rating that was given last wins, however late it arrives. One without a time is the
+    oldest, and a tie goes to the higher value. Upserts into ``current_ratings``.
+
+    Returns one row per pair: ``user_id, dest_id, rating, rated_at``.
+    """
     ratings = Tables(spark, data_dir).stream("ratings")
     return ingest.current_ratings(ratings, output_root(spark, out_dir)).run(every)
 
@@ -56,7 +67,13 @@ QUALIFY row_number() OVER (
 def stream_destination_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the top tens of most-rated and highest-rated destinations as ratings arrive."""
+    """Keep the top tens of most-rated and highest-rated destinations as ratings arrive.
+
+    Counts the valid ratings of catalog destinations, and asks for five of them before a mean
+    competes. Replaces ``boards`` after every batch.
+
+    Returns one row per place on a board: ``board, rank, dest_id, name, num_ratings, avg_rating``.
+    """
     tables, root = Tables(spark, data_dir), output_root(spark, out_dir)
     return monitoring.leaderboard(tables.stream("ratings"), tables["destinations"], root).run(every)
 
@@ -82,7 +99,13 @@ QUALIFY rank <= 10
 def stream_daily_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Count and average ratings per UTC day and destination, each once, unless a week late."""
+    """Count and average ratings per UTC day and destination, each once, unless a week late.
+
+    A rating belongs to the day on which it was given. One that arrives more than 168 hours later
+    goes to ``late`` instead, so a day's figures in ``daily`` stop changing after a week.
+
+    Returns one row per day and destination: ``day, dest_id, num_ratings, avg_rating``.
+    """
     ratings = Tables(spark, data_dir).stream("ratings")
     daily = monitoring.daily_ratings(ratings, output_root(spark, out_dir)).run(every)
     return daily.drop("exact_sum")
@@ -109,7 +132,13 @@ def stream_model_error(
     every: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Track the stored model's coverage and error week by week, to know when to retrain."""
+    """Track the stored model's coverage and error week by week, to know when to retrain.
+
+    A valid rating belongs to the UTC week, from Monday, in which it arrived. Replaces
+    ``weekly_error`` after every batch.
+
+    Returns one row per week: ``week_start, num_ratings, num_scored, rmse, band``.
+    """
     tables, root = Tables(spark, data_dir), output_root(spark, out_dir)
     ratings, model = tables.stream("ratings"), tables.stored_model(model_dir)
     return monitoring.model_error(ratings, model, tables["ratings"], root).run(every)
@@ -132,7 +161,13 @@ def stream_plan_requests(
     every: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Answer each request once, with named destinations that were new to the traveler then."""
+    """Answer each request once, with named destinations that were new to the traveler then.
+
+    Only ratings received by the time of the request count, so a late delivery gets the same answer
+    as a prompt one. Only catalog destinations are offered. Appends to ``answers``.
+
+    Returns one row per suggestion: ``request_id, rank, user_id, dest_id, name, predicted_rating``.
+    """
     tables = Tables(spark, data_dir)
     job = serving.plan_requests(
         tables.stream("plan_requests"),
@@ -168,7 +203,13 @@ def stream_refresh_recommendations(
     every: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Refit a traveler's vector and five unseen suggestions whenever they rate something."""
+    """Refit a traveler's vector and five unseen suggestions whenever they rate something.
+
+    The destination vectors stay fixed, so newcomers get a list from their first valid rating on,
+    without retraining. Upserts into ``lists``.
+
+    Returns one row per suggestion: ``user_id, rank, dest_id, score``.
+    """
     tables = Tables(spark, data_dir)
     model = tables.stored_model(model_dir)
     job = serving.refreshed_lists(

@@ -10,7 +10,13 @@ from roamrank.sources.tables import Tables
 
 
 def destination_category_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with each destination's cleaned, sorted list of categories."""
+    """The catalog with each destination's cleaned, sorted list of categories.
+
+    Cleaning trims spaces, lowers the case and drops empty and repeated tags. An untagged
+    destination has an empty list.
+
+    Returns one row per destination: ``dest_id, name, categories``.
+    """
     tables = Tables(spark, data_dir)
     tags = catalog.clean_tags(tables["destination_categories"])
     return catalog.with_categories(tables["destinations"], tags)
@@ -26,7 +32,13 @@ GROUP BY dest_id, name
 
 
 def top_destinations_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated destinations of each category, among those with five valid ratings."""
+    """The ten best-rated destinations of each category, among those with five valid ratings.
+
+    A catalog destination competes in each of its categories, by its mean to two decimals.
+
+    Returns one row per place in a category: ``category, rank, dest_id, name, avg_rating,
+    num_ratings``.
+    """
     tables = Tables(spark, data_dir)
     tags = catalog.clean_tags(tables["destination_categories"])
     return popularity.top_per_category(tables.valid_ratings(), tables["destinations"], tags)
@@ -49,7 +61,14 @@ QUALIFY rank <= 10
 
 
 def infer_traveler_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each traveler's best and second-best category, going by their mean ratings."""
+    """Each traveler's best and second-best category, going by their mean ratings.
+
+    Equal means go to the category with more ratings, then by name. The second is null for a
+    traveler who has rated only one category.
+
+    Returns one row per traveler who rated a tagged destination: ``user_id, primary_category,
+    primary_avg, secondary_category, secondary_avg``.
+    """
     tables = Tables(spark, data_dir)
     tags = catalog.clean_tags(tables["destination_categories"])
     return travelers.inferred_preferences(tables.valid_ratings(), tags)
@@ -74,7 +93,14 @@ FROM ordered
 
 
 def preference_tier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether travelers rate the categories that they say they like higher than others."""
+    """Check whether travelers rate the categories that they say they like higher than others.
+
+    A valid rating's tier is ``primary``, ``secondary`` or ``other``, by the first stated interest
+    that its destination matches. The expected ranges are 3.5 to 5, 2.5 to 4.5 and 1 to 4.
+
+    Returns one row per main interest and tier: ``primary_category, tier, num_ratings, avg_rating,
+    num_in_range``.
+    """
     tables = Tables(spark, data_dir)
     return travelers.tier_ratings(
         tables.valid_ratings(),
@@ -105,7 +131,13 @@ GROUP BY primary_category, tier
 
 
 def predict_primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn travelers' main interest from their ratings, to fill it in where none is stated."""
+    """Learn travelers' main interest from their ratings, to fill it in where none is stated.
+
+    Stated interests are the labels. A fifth of them are marked ``test`` and never learned from, so
+    those rows show how far the predictions for the ``unlabeled`` can be trusted.
+
+    Returns one row per traveler with a valid rating: ``user_id, split, label, predicted_category``.
+    """
     tables = Tables(spark, data_dir)
     return interests.predict_interests(
         tables.valid_ratings(),
@@ -117,6 +149,12 @@ def predict_primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def traveler_segments(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Group the stored model's travelers into five segments of similar taste."""
+    """Group the stored model's travelers into five segments of similar taste.
+
+    Segments are numbered from 0 by their lowest traveler id. A small ``distance`` to the segment's
+    mean marks its most typical members.
+
+    Returns one row per traveler with a vector: ``user_id, segment, distance``.
+    """
     model = Tables(spark, data_dir).stored_model(model_dir)
     return segments.segment_travelers(model.users, model.rank)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -50,6 +51,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result, expected)
 
 
+def documented_columns(description: str) -> list[str]:
+    """The columns that a job's description says it returns."""
+    return re.findall(r"\w+", re.search(r"Returns one row[^`]*``([^`]*)``", description).group(1))
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan of a result, as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -9,7 +9,7 @@ from roamrank.plans import modeling, relations, streams
 from roamrank.sources import model_store
 from roamrank.sources.outputs import output_table
 from tests import brute_force
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, documented_columns, rows_of
 from tests.made_up import valid_rows
 
 JOBS = find_jobs()
@@ -51,7 +51,9 @@ def as_rows(vectors):
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not job.sql])
 def test_on_empty_tables(spark, name, empty_dir):
-    assert_same_rows(JOBS[name].run(spark, empty_dir), ROWS_WITHOUT_INPUT.get(name, []))
+    result = JOBS[name].run(spark, empty_dir)
+    assert result.columns == documented_columns(JOBS[name].description)
+    assert_same_rows(result, ROWS_WITHOUT_INPUT.get(name, []))
 
 
 def test_odd_rows_hold_hot_keys(odd_tables):

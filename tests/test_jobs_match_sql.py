@@ -5,7 +5,7 @@ import re
 import pytest
 
 from roamrank.jobs import find_jobs
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, documented_columns, physical_plan
 
 JOBS = find_jobs()
 with_sql = pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.sql])
@@ -14,6 +14,7 @@ with_sql = pytest.mark.parametrize("name", [name for name, job in JOBS.items() i
 def check(spark, name, data_dir):
     result = JOBS[name].run(spark, data_dir)
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+    assert result.columns == documented_columns(JOBS[name].description)
     assert_matches_sql(result, JOBS[name].sql, data_dir)
 
 
