@@ -27,11 +27,10 @@ def predict(
     stream, ``like`` is a table with similar ids, in which the hot ones are found.
     """
     scored, how = pairs, "left" if keep_cold else "inner"
+    like = pairs if like is None else like
     for key, side in (("user_id", model.users), ("dest_id", model.destinations)):
-        table = side.select(key, F.col("features").alias(f"{key}_vector"))
-        scored = joins.lookup(scored, table, key, how, like=pairs if like is None else like)
-    prediction = vectors.dot("user_id_vector", "dest_id_vector", model.rank)
-    return scored.select(*pairs.columns, prediction.alias("prediction"))
+        scored = joins.lookup(scored, _vectors(side, key), key, how, like)
+    return scored.select(*pairs.columns, _prediction(model.rank).alias("prediction"))
 
 
 def holdout_error(model: FactorModel, holdout: DataFrame, mean_rating: float | None) -> DataFrame:
@@ -46,30 +45,24 @@ def holdout_errors(
     models: Sequence[FactorModel], holdout: DataFrame, mean_rating: float | None
 ) -> DataFrame:
     """The :func:`holdout_error` of each model, by its position as ``trial``, from a single join."""
-    scored = holdout
-    for keys, sides in (
-        (["user_id"], [model.users for model in models]),
-        (["dest_id", "trial"], [model.destinations for model in models]),
-    ):
-        vector = F.col("features").alias(f"{keys[0]}_vector")
-        table = stack_trials(side.select(keys[0], vector) for side in sides)
-        scored = joins.lookup(scored, table, keys, like=holdout)
-
-    errors = []
-    for trial, model in enumerate(models):
-        is_own = F.col("trial") == trial
-        prediction = vectors.dot("user_id_vector", "dest_id_vector", model.rank)
-        errors.append(
-            F.struct(
-                F.count_if(is_own).alias("num_scored"),
-                rmse(F.when(is_own, prediction)).alias("rmse"),
-                rmse(F.when(is_own, F.lit(mean_rating).cast("double"))).alias("mean_rmse"),
-            )
-        )
-    rows = scored.agg(F.array(*errors).alias("errors"))
-    rows = rows.select(F.posexplode("errors").alias("trial", "error"))
-    num_test = holdout.agg(F.count("*")).scalar().alias("num_test")
-    return rows.select("trial", num_test, "error.*").withColumn("band", rmse_band(F.col("rmse")))
+    users = stack_trials(_vectors(model.users, "user_id") for model in models)
+    destinations = stack_trials(_vectors(model.destinations, "dest_id") for model in models)
+    scored = joins.lookup(holdout, users, "user_id")
+    scored = joins.lookup(scored, destinations, ["dest_id", "trial"], like=holdout)
+    by_rank = [
+        F.when(F.size("user_id_vector") == rank, _prediction(rank))
+        for rank in sorted({model.rank for model in models})
+    ]
+    errors = scored.groupBy("trial").agg(
+        F.count("*").alias("num_scored"),
+        rmse(F.coalesce(*by_rank)).alias("rmse"),
+        rmse(F.lit(mean_rating).cast("double")).alias("mean_rmse"),
+    )
+    every_trial = holdout.agg(F.count("*").alias("num_test")).select(
+        F.explode(F.lit(list(range(len(models))))).alias("trial"), "num_test"
+    )
+    complete = every_trial.join(errors, "trial", "left").fillna(0, "num_scored")
+    return complete.withColumn("band", rmse_band(F.col("rmse")))
 
 
 def mark_best(trials: DataFrame) -> DataFrame:
@@ -181,6 +174,14 @@ def exposure(
     return everything.join(counts, "dest_id", "left").fillna(False).fillna(0)
 
 
+def _vectors(side: DataFrame, key: str) -> DataFrame:
+    return side.select(key, F.col("features").alias(f"{key}_vector"))
+
+
+def _prediction(rank: int) -> Column:
+    return vectors.dot("user_id_vector", "dest_id_vector", rank)
+
+
 def _ideal_gain(num_relevant: Column, n: int) -> Column:
     gains = list(accumulate(1 / math.log2(rank + 1) for rank in range(1, n + 1)))
     return F.element_at(F.lit(gains), F.least(num_relevant, F.lit(n)).cast("int"))

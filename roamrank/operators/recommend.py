@@ -11,7 +11,8 @@ from roamrank.functions import vectors
 from roamrank.functions.ratings import is_liked
 from roamrank.model import FactorModel
 from roamrank.operators import catalog, joins, sizing, travelers
-from roamrank.operators.vector_search import Exclusions, VectorSearch
+from roamrank.operators.exclusions import Exclusions
+from roamrank.operators.vector_search import VectorSearch
 from roamrank.sources import scratch
 
 LIST_LENGTH = 5

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -13,6 +14,11 @@ from pyspark.sql.types import StructType
 from roamrank import limits
 from roamrank.operators import joins, sizing
 
+# A lane's visitors as a share of the largest tile. Comparing them still dwarfs copying the tile.
+_LANE_SHARE = 1 / 8
+
+_PLACE = ("tile", "_lane")
+
 
 def visit_tiles(
     visitors: DataFrame,
@@ -26,14 +32,16 @@ def visit_tiles(
     Every visited tile must have residents, few enough for one task. Visitors may crowd on one
     tile: they are then divided into lanes, each with its own copy of the residents.
     """
-    per_lane = limits.BROADCAST_ROWS.of(visitors.sparkSession)
+    per_lane = math.ceil(_LANE_SHARE * limits.BROADCAST_ROWS.of(visitors.sparkSession))
     lanes = visitors.groupBy("tile").agg(F.ceil(F.count("*") / per_lane).alias("_lanes"))
     lanes = sizing.with_true_size(lanes)
     own_lane = F.pmod(F.xxhash64(visitor_id), F.col("_lanes"))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    # The work follows pairs and not bytes, so adaptive execution must not merge these tasks.
+    tasks = sizing.full_parallelism(visitors.sparkSession)
     left, right = (
         # Renaming keeps the columns of the two sides apart when they stem from the same table.
-        side.toDF(*side.columns).groupBy("tile", "_lane")
+        side.toDF(*side.columns).repartition(tasks, *_PLACE).groupBy(*_PLACE)
         for side in (
             joins.lookup(visitors, lanes, "tile").withColumn("_lane", own_lane),
             residents.join(lanes, "tile").withColumn("_lane", every_lane),

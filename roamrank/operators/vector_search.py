@@ -11,39 +11,24 @@ layouts, chosen by counting the candidates:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamrank import limits
-from roamrank.functions import batches, selection, vectors
+from roamrank.functions import batches, blocks, vectors
 from roamrank.operators import joins, ranking, sizing, tiles
+from roamrank.operators.exclusions import Exclusions
 from roamrank.sources import scratch
 
-# The candidates of one group within a task: the group, ascending ids and their vectors.
-_Block = tuple[str | None, np.ndarray, np.ndarray]
-
 # Room for rounding when a tile's best possible score is compared with a found one.
 _BOUND_SLACK = 1e-8
 
-
-@dataclass(frozen=True)
-class Exclusions:
-    """Pairs that must not be results.
-
-    ``pairs`` holds the candidate id and the query column named by ``key``; rows may repeat. With
-    ``as_of``, a query column, a pair counts only if its ``since`` is at or before that time.
-    """
-
-    pairs: DataFrame
-    key: str = "user_id"
-    as_of: str | None = None
+_ArrowRows = pa.RecordBatch | pa.Table
 
 
 class VectorSearch:
@@ -70,7 +55,7 @@ class VectorSearch:
             self._tiled = self._cut_into_tiles()
             head = self._tiled.where("tile = 0").toArrow()
         context = candidates.sparkSession.sparkContext
-        self._head = context.broadcast(_to_blocks(head, candidate_id, group))
+        self._head = context.broadcast(blocks.from_table(head, candidate_id, group))
 
     @property
     def is_broadcast(self) -> bool:
@@ -137,23 +122,10 @@ class VectorSearch:
         head, chunk_rows = self._head, limits.BROADCAST_ROWS.of(queries.sparkSession)
 
         def best_of_partition(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _, ids, matrix = head.value[0]
-            floor = np.full(len(ids), -np.inf)
-            for chunk in batches.in_chunks(rows, chunk_rows):
-                if not len(ids):
-                    continue
-                chunk = chunk.sort_by(query_id)
-                banned = _banned_cells(chunk["_banned"], ids)[::-1]
-                features = batches.to_matrix(chunk["features"])
-                at, picked, scores = selection.top_scores(matrix, features, n, banned)
-                # What falls short of an earlier chunk's full list need not be shuffled.
-                last = batches.places_in_runs(at) == n - 1
-                np.maximum.at(floor, at[last], scores[last])
-                found = [ids[at], chunk[query_id].to_numpy()[picked], scores]
-                batch = pa.record_batch(found, [candidate_id, query_id, "score"])
-                yield batch.filter(scores >= floor[at])
-
-        asking = self._with_head_bans(_asking(queries, n), exclusions)
+            chunks = batches.in_chunks(rows, chunk_rows)
+            return blocks.best_queries(chunks, head.value[0], n, query_id, candidate_id)
+
+        asking = self._for_head(_asking(queries, n), exclusions)
         schema = f"{candidate_id} bigint, {query_id} bigint, score double"
         found = asking.mapInArrow(best_of_partition, schema)
         best = ranking.top_per_group(found, [candidate_id], [F.desc("score"), query_id], n)
@@ -168,19 +140,19 @@ class VectorSearch:
     def _search_head(
         self, asking: DataFrame, kept: list[str], exclusions: Exclusions | None, rounded: bool
     ) -> DataFrame:
-        head, candidate_id, group = self._head, self._id, self._group
+        """The ``kept`` columns and the ``matches`` among the broadcast candidates, per group."""
+        head = self._head
+        answer, schema = self._block_search(asking, kept, rounded)
 
         def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rows:
-                for block in head.value:
-                    yield _search_block(batch, block, kept, candidate_id, group, rounded)
+            return (answer(batch, block) for batch in rows for block in head.value)
 
-        prepared = self._with_head_bans(sizing.spread(asking, kept[0]), exclusions)
-        return prepared.mapInArrow(search, self._list_schema(asking, kept))
+        return self._for_head(sizing.spread(asking, kept[0]), exclusions).mapInArrow(search, schema)
 
     def _search_tiles(
         self, asking: DataFrame, kept: list[str], exclusions: Exclusions | None, rounded: bool
     ) -> DataFrame:
+        """One row per query and each of its best matches in every tile that it has to visit."""
         candidate_id, group, tail = self._id, self._group, self._tiled.where("tile > 0")
         first = scratch.stage(self._search_head(asking, [*kept, "features"], exclusions, rounded))
         if group:
@@ -189,17 +161,14 @@ class VectorSearch:
         else:
             floored = first.withColumn("_floor", F.get("matches", F.col("_wanted") - 1).score)
         visitors = self._with_promising_tiles(floored, tail).select(*kept, "features", "tile")
-        tile_of = tail.select(candidate_id, "tile")
-        pairs = exclusions and joins.lookup(exclusions.pairs, tile_of, candidate_id)
-        visitors = _with_bans(visitors, exclusions, pairs, candidate_id, ["tile"])
+        answer, schema = self._block_search(asking, kept, rounded)
 
         def search(lane: pa.Table, tile: pa.Table) -> pa.Table:
-            return pa.concat_tables(
-                _search_block(lane, block, kept, candidate_id, group, rounded)
-                for block in _to_blocks(tile, candidate_id, *group)
-            )
+            in_tile = blocks.from_table(tile, candidate_id, *group)
+            return pa.concat_tables(answer(lane, block) for block in in_tile)
 
-        rest = tiles.visit_tiles(visitors, tail, kept[0], search, self._list_schema(asking, kept))
+        visitors = self._for_tiles(visitors, tail, exclusions)
+        rest = tiles.visit_tiles(visitors, tail, kept[0], search, schema)
         return first.drop("features").unionByName(rest).select(*kept, *group, F.inline("matches"))
 
     def _with_promising_tiles(self, floored: DataFrame, tail: DataFrame) -> DataFrame:
@@ -212,17 +181,42 @@ class VectorSearch:
         measured = floored.withColumns({"_bounds": bounds, "_reach": reach})
         return measured.withColumn("tile", F.explode(promising.tile))
 
-    def _with_head_bans(self, asking: DataFrame, exclusions: Exclusions | None) -> DataFrame:
+    def _for_head(self, asking: DataFrame, exclusions: Exclusions | None) -> DataFrame:
+        """Add each query's banned ids among the broadcast candidates."""
+        if exclusions is None:
+            return _without_bans(asking)
         head = self._candidates if self.is_broadcast else self._tiled.where("tile = 0")
         # The head was counted against the broadcast limit, which so bounds each ban list too.
-        ids = F.broadcast(head.select(self._id))
-        pairs = exclusions and exclusions.pairs.join(ids, self._id, "semi")
-        return _with_bans(asking, exclusions, pairs, self._id)
+        pairs = exclusions.pairs.join(F.broadcast(head.select(self._id)), self._id, "semi")
+        return replace(exclusions, pairs=pairs).attach(asking, self._id)
 
-    def _list_schema(self, asking: DataFrame, kept: list[str]) -> StructType:
-        added = [f"{name} string" for name in self._group]
-        added.append(f"matches array<struct<{self._id}:bigint,score:double>>")
-        return StructType([*asking.select(*kept).schema, *StructType.fromDDL(", ".join(added))])
+    def _for_tiles(
+        self, visitors: DataFrame, tail: DataFrame, exclusions: Exclusions | None
+    ) -> DataFrame:
+        """Add each query's banned ids within the tile that it visits."""
+        if exclusions is None:
+            return _without_bans(visitors)
+        pairs = joins.lookup(exclusions.pairs, tail.select(self._id, "tile"), self._id)
+        return replace(exclusions, pairs=pairs).attach(visitors, self._id, also_by=["tile"])
+
+    def _block_search(
+        self, asking: DataFrame, kept: list[str], rounded: bool
+    ) -> tuple[Callable[[_ArrowRows, blocks.Block], _ArrowRows], StructType]:
+        """The function that answers queries from one block in a task, and its result's schema."""
+        candidate_id, group = self._id, self._group
+        decimals = vectors.TIE_DECIMALS if rounded else None
+
+        def answer(queries: _ArrowRows, block: blocks.Block) -> _ArrowRows:
+            result = queries.select(kept)
+            for name in group:
+                result = result.append_column(name, pa.repeat(block.group, len(queries)))
+            matches = blocks.best_candidates(queries, block, candidate_id, decimals)
+            return result.append_column("matches", matches)
+
+        added = [f"{name} string" for name in group]
+        added.append(f"matches array<struct<{candidate_id}:bigint,score:double>>")
+        fields = [*asking.select(*kept).schema, *StructType.fromDDL(", ".join(added))]
+        return answer, StructType(fields)
 
 
 def flatten(lists: DataFrame, column: str = "matches") -> DataFrame:
@@ -236,71 +230,5 @@ def _asking(queries: DataFrame, n: int | Column) -> DataFrame:
     return queries.withColumn("_wanted", F.lit(n)).where(F.col("_wanted") > 0)
 
 
-def _with_bans(
-    queries: DataFrame,
-    exclusions: Exclusions | None,
-    pairs: DataFrame | None,
-    candidate_id: str,
-    also_by: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``_banned``, the list of ids among ``pairs`` that each query must skip."""
-    if exclusions is None:
-        return queries.withColumn("_banned", F.lit(None).cast("array<bigint>"))
-    keys = [exclusions.key, *also_by]
-    if exclusions.as_of is None:
-        lists = pairs.groupBy(*keys).agg(F.collect_set(candidate_id).alias("_banned"))
-        banned = F.col("_banned")
-    else:
-        earliest = pairs.groupBy(*keys, candidate_id).agg(F.min("since").alias("since"))
-        dated = F.collect_list(F.struct(candidate_id, "since"))
-        lists = earliest.groupBy(*keys).agg(dated.alias("_banned"))
-        banned = F.filter("_banned", lambda ban: ban.since <= F.col(exclusions.as_of))[candidate_id]
-    # Even a few bytes of queries are much work when they share one long list, so always salt.
-    query_id = queries.columns[0]
-    hot = {} if exclusions.key == query_id else joins.hot_keys(queries, exclusions.key)
-    joined = joins.salted_join(queries, lists, keys, "left", hot, by=query_id)
-    return joined.withColumn("_banned", banned)
-
-
-def _to_blocks(table: pa.Table, candidate_id: str, group: str | None = None) -> list[_Block]:
-    if not table.num_rows:
-        return [] if group else [(None, np.empty(0, np.int64), np.empty((0, 0)))]
-    table = table.sort_by([(name, "ascending") for name in (group, candidate_id) if name])
-    ids, matrix = table[candidate_id].to_numpy(), batches.to_matrix(table["features"])
-    if group is None:
-        return [(None, ids, matrix)]
-    names, sizes = pc.value_counts(table[group]).flatten()
-    cuts = np.cumsum(sizes.to_numpy())[:-1]
-    return list(zip(names.to_pylist(), np.split(ids, cuts), np.split(matrix, cuts)))
-
-
-def _banned_cells(lists: pa.Array | pa.ChunkedArray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    found, columns = selection.locate(ids, batches.flat_values(lists))
-    return batches.list_owners(lists)[found], columns
-
-
-def _search_block(
-    queries: pa.RecordBatch | pa.Table,
-    block: _Block,
-    kept: list[str],
-    candidate_id: str,
-    group: list[str],
-    rounded: bool,
-) -> pa.RecordBatch | pa.Table:
-    label, ids, matrix = block
-    if len(ids) and len(queries):
-        rows, columns, scores = selection.top_scores(
-            batches.to_matrix(queries["features"]),
-            matrix,
-            queries["_wanted"].to_numpy(),
-            _banned_cells(queries["_banned"], ids),
-            vectors.TIE_DECIMALS if rounded else None,
-        )
-    else:
-        rows, columns, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    entries = pa.StructArray.from_arrays([ids[columns], scores], [candidate_id, "score"])
-    matches = batches.to_lists(entries, np.bincount(rows, minlength=len(queries)))
-    result = queries.select(kept)
-    for name in group:
-        result = result.append_column(name, pa.repeat(label, len(queries)))
-    return result.append_column("matches", matches)
+def _without_bans(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("_banned", F.lit(None).cast("array<bigint>"))

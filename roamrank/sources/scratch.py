@@ -17,6 +17,9 @@ from roamrank.sources.files import OwnFolder
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
 
+# The elements of fitted vectors never repeat, and trying a dictionary doubles their writing time.
+_PARQUET_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
+
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -75,5 +78,5 @@ def scope() -> Iterator[None]:
 
 
 def _write_and_scan(df: DataFrame, folder: OwnFolder, partition_by: Sequence[str]) -> DataFrame:
-    df.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    df.write.options(**_PARQUET_OPTIONS).parquet(folder.path, "append", list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)

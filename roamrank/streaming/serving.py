@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from roamrank.functions.ratings import is_valid
 from roamrank.model import FactorModel, Settings
 from roamrank.operators import joins, least_squares, recommend
-from roamrank.operators.vector_search import Exclusions, VectorSearch
+from roamrank.operators.exclusions import Exclusions
+from roamrank.operators.vector_search import VectorSearch
 from roamrank.sources import files, scratch
 from roamrank.sources.outputs import OutputTable
 from roamrank.streaming.job import StreamJob

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from roamrank import limits
 from roamrank.model import FactorModel
 from roamrank.operators import approximate, recommend, tiles
-from roamrank.operators.vector_search import Exclusions, VectorSearch
+from roamrank.operators.exclusions import Exclusions
+from roamrank.operators.vector_search import VectorSearch
 from roamrank.plans import scoring
 from roamrank.sources.tables import Tables
 from tests import brute_force
