@@ -7,5 +7,6 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few NumPy helpers that run inside tasks travel with the task, so executors need NumPy and
-# Arrow but no installed copy of this package.
+# Arrow but no installed copy of this package. That does not extend to broadcast values, which must
+# not be instances of its classes.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

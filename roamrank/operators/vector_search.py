@@ -54,8 +54,7 @@ class VectorSearch:
         if head is None:
             self._tiled = self._cut_into_tiles()
             head = self._tiled.where("tile = 0").toArrow()
-        context = candidates.sparkSession.sparkContext
-        self._head = context.broadcast(blocks.from_table(head, candidate_id, group))
+        self._head = candidates.sparkSession.sparkContext.broadcast(head)
 
     @property
     def is_broadcast(self) -> bool:
@@ -123,7 +122,8 @@ class VectorSearch:
 
         def best_of_partition(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunks = batches.in_chunks(rows, chunk_rows)
-            return blocks.best_queries(chunks, head.value[0], n, query_id, candidate_id)
+            (block,) = blocks.from_table(head.value, candidate_id)
+            return blocks.best_queries(chunks, block, n, query_id, candidate_id)
 
         asking = self._for_head(_asking(queries, n), exclusions)
         schema = f"{candidate_id} bigint, {query_id} bigint, score double"
@@ -141,11 +141,12 @@ class VectorSearch:
         self, asking: DataFrame, kept: list[str], exclusions: Exclusions | None, rounded: bool
     ) -> DataFrame:
         """The ``kept`` columns and the ``matches`` among the broadcast candidates, per group."""
-        head = self._head
+        head, candidate_id, group = self._head, self._id, self._group
         answer, schema = self._block_search(asking, kept, rounded)
 
         def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (answer(batch, block) for batch in rows for block in head.value)
+            in_head = blocks.from_table(head.value, candidate_id, *group)
+            return (answer(batch, block) for batch in rows for block in in_head)
 
         return self._for_head(sizing.spread(asking, kept[0]), exclusions).mapInArrow(search, schema)
 

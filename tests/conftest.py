@@ -35,6 +35,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
             "spark.ui.showConsoleProgress": "false",
+            # Workers must not find the package in their working folder, as on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
