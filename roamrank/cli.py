@@ -1,4 +1,4 @@
-"""The command line: list jobs, run one, generate CSV inputs, or run the whole batch on those."""
+"""The command line: find and run jobs, generate CSV inputs, or run the whole batch on those."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from roamrank.plans.batch_run import RunOptions, run_batch
 from roamrank.plans.generation import generate_inputs
 from roamrank.session import create_session
 from roamrank.sources import csv_files
-from roamrank.sources.outputs import output_table
+from roamrank.sources.outputs import Output, output_table
 
 # CSV files carry no times, so they cannot be split by the latest rating.
 _CSV_SPLITS = ("hash", "random")
@@ -61,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=SEED, help=f"default: {SEED}")
     generate.set_defaults(command=_generate)
 
+    paths = commands.add_parser("paths", parents=[on_spark], help="list an output's folders")
+    paths.add_argument("output", help="one output of a job, such as out/recommendations")
+    paths.add_argument("--superseded", action="store_true", help="those that no longer count")
+    paths.set_defaults(command=_paths)
+
     defaults = RunOptions()
     batch = commands.add_parser("batch", parents=[common], help="train and recommend from CSV")
     batch.add_argument("--ratings", required=True, help="CSV with userId,destId,rating")
@@ -119,6 +124,12 @@ def _generate(args: argparse.Namespace) -> None:
     print(report.render("Generated", profile.overview(csv_files.read_ratings(spark, ratings_path))))
 
 
+def _paths(args: argparse.Namespace) -> None:
+    output = Output(create_session(args.master), args.output)
+    for path in output.superseded_paths() if args.superseded else output.paths():
+        print(path)
+
+
 def _batch(args: argparse.Namespace) -> None:
     options = RunOptions(
         split=splits.METHODS[args.split],

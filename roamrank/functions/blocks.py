@@ -36,6 +36,13 @@ def from_table(candidates: pa.Table, candidate_id: str, group: str | None = None
     return list(map(Block, names.to_pylist(), np.split(ids, cuts), np.split(vectors, cuts)))
 
 
+def in_portions(queries: pa.RecordBatch, block: Block, most_results: int) -> list[pa.RecordBatch]:
+    """Slices of ``queries`` whose results fit in memory, however long the lists they ask for."""
+    longest = min(pc.max(queries["_wanted"]).as_py() or 0, len(block.ids))
+    step = max(most_results // max(longest, 1), 1)
+    return [queries.slice(first, step) for first in range(0, len(queries), step)]
+
+
 def best_candidates(
     queries: pa.RecordBatch | pa.Table, block: Block, candidate_id: str, decimals: int | None
 ) -> pa.ListArray:

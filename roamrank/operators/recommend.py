@@ -74,15 +74,14 @@ def for_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
 
 def plans(
     model: FactorModel,
-    requested: DataFrame,
     ratings: DataFrame,
     destinations: DataFrame,
     n: int = LIST_LENGTH,
     exclude_seen: bool = False,
 ) -> DataFrame:
-    """The ``history`` and ``suggestion`` sections for each requested traveler who has ratings."""
-    history = travelers.histories(requested, ratings, destinations)
-    served = restrict(model, travelers.known(requested, ratings))
+    """The ``history`` and ``suggestion`` sections for each traveler who occurs in ``ratings``."""
+    history = travelers.histories(ratings, destinations)
+    served = restrict(model, ratings)
     suggestions = named(served, destinations, n, ratings if exclude_seen else None)
     return _section(history, "history", "rating").unionByName(
         _section(suggestions, "suggestion", "predicted_rating")

@@ -35,15 +35,20 @@ def reach_summaries(valid: DataFrame) -> DataFrame:
     )
 
 
+def own_reach(summaries: DataFrame) -> DataFrame:
+    """Each summary with its sketch turned into the estimate ``num_users``."""
+    return summaries.withColumn("num_users", F.hll_sketch_estimate("travelers")).drop("travelers")
+
+
 def reach(summaries: DataFrame, *group: Column | str) -> DataFrame:
     """Ratings and estimated distinct travelers for any grouping of reach summaries.
 
     Summaries from different days or sources can be stacked first; nobody is counted twice.
     """
-    return summaries.groupBy(*group).agg(
-        F.sum("num_ratings").alias("num_ratings"),
-        F.hll_sketch_estimate(F.hll_union_agg("travelers")).alias("num_users"),
+    merged = summaries.groupBy(*group).agg(
+        F.sum("num_ratings").alias("num_ratings"), F.hll_union_agg("travelers").alias("travelers")
     )
+    return own_reach(merged)
 
 
 def error_quantiles(predictions: DataFrame) -> DataFrame:

@@ -16,12 +16,19 @@ def known(requested: DataFrame, ratings: DataFrame) -> DataFrame:
     return requested.select("user_id").distinct().join(raters, "user_id")
 
 
-def histories(requested: DataFrame, ratings: DataFrame, destinations: DataFrame) -> DataFrame:
-    """Every rating by the requested travelers, named and ranked best first per traveler."""
+def ratings_of(requested: DataFrame, ratings: DataFrame) -> DataFrame:
+    """All rows of the requested travelers, taken from ``ratings`` once for any number of uses."""
+    rows = ratings.select("user_id", "dest_id", "rating")
+    asking = requested.select("user_id").distinct()
+    return sizing.with_true_size(joins.lookup(rows, asking, "user_id", "semi"))
+
+
+def histories(ratings: DataFrame, destinations: DataFrame) -> DataFrame:
+    """The ratings of catalog destinations, named and ranked best first per traveler."""
     rating = F.nanvl("rating", F.lit(None).cast("double")).alias("rating")
     rows = ratings.select("user_id", "dest_id", rating)
-    theirs = joins.lookup(rows, requested.select("user_id").distinct(), "user_id")
-    listed = joins.lookup(theirs, destinations.select("dest_id"), "dest_id", "semi", like=rows)
+    # Names can be long, so they are attached after the sort.
+    listed = joins.lookup(rows, destinations.select("dest_id"), "dest_id", "semi")
     order = [F.desc_nulls_last("rating"), "dest_id"]
     ranked = ranking.numbered(listed, order, "rank", ["user_id"])
     ranked = ranked.select("user_id", F.col("rank").cast("int"), "dest_id", "rating")

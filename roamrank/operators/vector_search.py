@@ -142,11 +142,15 @@ class VectorSearch:
     ) -> DataFrame:
         """The ``kept`` columns and the ``matches`` among the broadcast candidates, per group."""
         head, candidate_id, group = self._head, self._id, self._group
+        most_results = limits.TASK_ROWS.of(asking.sparkSession)
         answer, schema = self._block_search(asking, kept, rounded)
 
         def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             in_head = blocks.from_table(head.value, candidate_id, *group)
-            return (answer(batch, block) for batch in rows for block in in_head)
+            for batch in rows:
+                for block in in_head:
+                    portions = blocks.in_portions(batch, block, most_results)
+                    yield from (answer(portion, block) for portion in portions)
 
         return self._for_head(sizing.spread(asking, kept[0]), exclusions).mapInArrow(search, schema)
 

@@ -88,7 +88,7 @@ def run_batch(
     def publish_plans() -> DataFrame:
         theirs = ratings.where(F.col("user_id").isin(*options.sample_travelers))
         theirs = sizing.with_true_size(theirs)
-        plans = recommend.plans(model, theirs, theirs, destinations, n, options.exclude_seen)
+        plans = recommend.plans(model, theirs, destinations, n, options.exclude_seen)
         return output_table(spark, root, "sample_plans").replace(plans)
 
     recommendations, sample_plans, *_ = parallel.run(

@@ -243,12 +243,12 @@ def approx_destination_reach(
     summaries = stored.replace(sketches.reach_summaries(tables.valid_ratings()))
     tagged = summaries.join(catalog.clean_tags(tables["destination_categories"]), "dest_id")
 
-    def reach_by(rows: DataFrame, level: str, member: str) -> DataFrame:
+    def as_level(rows: DataFrame, level: str, member: str) -> DataFrame:
         group = F.lit(level).alias("level"), F.col(member).cast("string").alias("member")
-        return sketches.reach(rows, *group)
+        return rows.select(*group, "num_ratings", "num_users")
 
-    per_destination = reach_by(summaries, "destination", "dest_id")
-    return per_destination.union(reach_by(tagged, "category", "category"))
+    destinations = as_level(sketches.own_reach(summaries), "destination", "dest_id")
+    return destinations.union(as_level(sketches.reach(tagged, "category"), "category", "category"))
 
 
 def known_travelers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +273,8 @@ def traveler_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per rating of a catalog destination: ``user_id, rank, dest_id, name, rating``.
     """
     tables = Tables(spark, data_dir)
-    return travelers.histories(tables["plan_requests"], tables["ratings"], tables["destinations"])
+    theirs = travelers.ratings_of(tables["plan_requests"], tables["ratings"])
+    return travelers.histories(theirs, tables["destinations"])
 
 
 TRAVELER_HISTORIES_SQL = """

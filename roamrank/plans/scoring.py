@@ -8,7 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamrank.operators import approximate, catalog, cold_start, evaluation, popularity, recommend
+from roamrank.operators import (
+    approximate,
+    catalog,
+    cold_start,
+    evaluation,
+    popularity,
+    recommend,
+    travelers,
+)
 from roamrank.plans import sql_parts as sql
 from roamrank.plans.exploration import TRAVELER_HISTORIES_SQL
 from roamrank.sources.outputs import output_table
@@ -143,8 +151,8 @@ def traveler_plans(spark: SparkSession, data_dir: str, model_dir: str | None = N
     Returns one row per line of a plan: ``user_id, section, rank, dest_id, name, value``.
     """
     tables = Tables(spark, data_dir)
-    model, requests = tables.stored_model(model_dir), tables["plan_requests"]
-    return recommend.plans(model, requests, tables["ratings"], tables["destinations"])
+    theirs = travelers.ratings_of(tables["plan_requests"], tables["ratings"])
+    return recommend.plans(tables.stored_model(model_dir), theirs, tables["destinations"])
 
 
 TRAVELER_PLANS_SQL = f"""
@@ -166,10 +174,9 @@ def unseen_traveler_plans(
     Returns one row per line of a plan: ``user_id, section, rank, dest_id, name, value``.
     """
     tables = Tables(spark, data_dir)
-    model, requests = tables.stored_model(model_dir), tables["plan_requests"]
-    return recommend.plans(
-        model, requests, tables["ratings"], tables["destinations"], exclude_seen=True
-    )
+    theirs = travelers.ratings_of(tables["plan_requests"], tables["ratings"])
+    model = tables.stored_model(model_dir)
+    return recommend.plans(model, theirs, tables["destinations"], exclude_seen=True)
 
 
 UNSEEN_TRAVELER_PLANS_SQL = f"""

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Outputs have a handful of partitions, which a task can write without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming state grows with travelers and requests, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

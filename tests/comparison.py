@@ -11,9 +11,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from roamrank.sources.tables import SCHEMAS
+from roamrank.model import FactorModel
+from roamrank.sources.tables import SCHEMAS, Tables
+from tests import brute_force
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -36,6 +38,17 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(_plain, result), key=_sort_key)
 
 
+def valid_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three columns of the valid ratings that models are trained on."""
+    return Tables(spark, data_dir).valid_ratings().select("user_id", "dest_id", "rating")
+
+
+def sides_of(model: FactorModel) -> list[brute_force.Vectors]:
+    """The travelers' and the destinations' vectors by id."""
+    sides = model.users["user_id", "features"], model.destinations["dest_id", "features"]
+    return [brute_force.as_vectors(rows_of(side)) for side in sides]
+
+
 def assert_same_rows(actual: object, expected: object, tolerance: float = 1e-9) -> None:
     """Fail unless both hold the same rows, with floats equal to within ``tolerance``."""
     actual, expected = rows_of(actual), rows_of(expected)

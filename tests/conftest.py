@@ -95,6 +95,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory, odd_tables: dict[str, list
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), parts=2, **odd_tables)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("planted")
+    return made_up.write_tables(folder, parts=2, ratings=made_up.planted_ratings())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))

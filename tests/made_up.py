@@ -108,6 +108,22 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
+def planted_ratings(seed: int = 2) -> list[tuple]:
+    """Ratings by travelers who visit and like one of five kinds of place, among odd rows."""
+    rng = random.Random(seed)
+    places, rows = [*range(59), 2**40], []
+    for number, user in enumerate([*_USERS, *range(100, 250)]):
+        liked = places[number % 5 :: 5]
+        for place in [*rng.sample(liked, 9), *rng.sample(places, 14), *[_HUB] * 3]:
+            level = 4.5 if place in liked else 2.0
+            rows.append((user, place, round(level + rng.uniform(-0.5, 0.5), 1)))
+    rows += rng.sample(rows, 100)
+    rows += [(500 + rare, 500 + rare, 3.0) for rare in range(20)]
+    rows += [(1, 2, rating) for rating in (None, NAN, INFINITY, 0.0, 10.0)] * 10
+    rows += [(None, 4, 3.0), (5, None, 4.0), (None, None, None)] * 10
+    return [(*row, START, START) for row in rng.sample(rows, len(rows))]
+
+
 def _most_of(ids: list[int], rng: random.Random) -> list[int]:
     return rng.sample(ids, len(ids) * 5 // 6)
 
