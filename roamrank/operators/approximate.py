@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,40 +62,15 @@ def nearest_travelers(
     """
     users = users.select("user_id", "features")
     tree = users.sparkSession.sparkContext.broadcast(_draw_regions(users, n, region_size))
-
-    def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            points = batches.to_matrix(batch["features"])
-            _, leaves = space_tree.leaves_within(tree.value, points, np.zeros(len(points)))
-            yield batch.append_column("tile", pa.array(leaves))
-
-    def search_home(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        near, radius = _nearest(visitors, residents, n, np.full(len(visitors), np.inf))
-        points = batches.to_matrix(visitors["features"])
-        rows, leaves = space_tree.leaves_within(tree.value, points, reach * radius)
-        away = leaves != visitors["tile"][0].as_py()
-        onward = batches.to_lists(leaves[away], np.bincount(rows[away], minlength=len(points)))
-        columns = {name: visitors[name] for name in ("user_id", "features")}
-        return pa.table({**columns, "near": near, "radius": radius, "onward": onward})
-
-    def search_away(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        near, _ = _nearest(visitors, residents, n, visitors["radius"].to_numpy())
-        return pa.table({"user_id": visitors["user_id"], "near": near})
-
-    vector_columns = users.schema.toDDL()
-    placed = scratch.stage(users.mapInArrow(place, f"{vector_columns}, tile bigint"))
+    placed = scratch.stage(_place(users, tree))
     # Among equal vectors only the lowest ids can be anyone's neighbors, so a crowd of copies does
     # not swell its region. The hash only speeds up the sort.
     hashed = placed.withColumn("hash", F.xxhash64("features"))
     residents = ranking.top_per_group(hashed, ["hash", "features"], ["user_id"], n + 1)
     residents = scratch.stage(residents.select(*placed.columns))
 
-    home_schema = f"{vector_columns}, {_NEIGHBOR_LIST}, radius double, onward array<bigint>"
-    home = scratch.stage(tiles.visit_tiles(placed, residents, "user_id", search_home, home_schema))
-    moving_on = home.select("user_id", "features", "radius", F.explode("onward").alias("tile"))
-    away_schema = f"user_id bigint, {_NEIGHBOR_LIST}"
-    away = tiles.visit_tiles(moving_on, residents, "user_id", search_away, away_schema)
-
+    home = scratch.stage(_search_home(placed, residents, tree, n, reach))
+    away = _search_onward(home, residents, n)
     found = home.select("user_id", "near").union(away).select("user_id", F.inline("near"))
     nearest = ranking.top_per_group(found, ["user_id"], ["distance", "similar_user_id"], n)
     return nearest.select("user_id", "rank", "similar_user_id", "distance")
@@ -111,6 +87,49 @@ def _draw_regions(users: DataFrame, n: int, region_size: int) -> space_tree.Tree
     return space_tree.build(points, min_leaf)
 
 
+def _place(users: DataFrame, tree: Broadcast) -> DataFrame:
+    """Add each traveler's own region as ``tile``."""
+
+    def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            points = batches.to_matrix(batch["features"])
+            _, leaves = space_tree.leaves_within(tree.value, points, np.zeros(len(points)))
+            yield batch.append_column("tile", pa.array(leaves))
+
+    return users.mapInArrow(place, f"{users.schema.toDDL()}, tile bigint")
+
+
+def _search_home(
+    placed: DataFrame, residents: DataFrame, tree: Broadcast, n: int, reach: float
+) -> DataFrame:
+    """Who is ``near`` in a traveler's own region, their ``radius`` and the regions ``onward``."""
+
+    def search(visitors: pa.Table, region: pa.Table) -> pa.Table:
+        near, radius = _nearest(visitors, region, n, np.full(len(visitors), np.inf))
+        points = batches.to_matrix(visitors["features"])
+        rows, leaves = space_tree.leaves_within(tree.value, points, reach * radius)
+        away = leaves != visitors["tile"][0].as_py()
+        onward = batches.to_lists(leaves[away], np.bincount(rows[away], minlength=len(points)))
+        columns = {name: visitors[name] for name in ("user_id", "features")}
+        return pa.table({**columns, "near": near, "radius": radius, "onward": onward})
+
+    kept = placed.select("user_id", "features").schema.toDDL()
+    schema = f"{kept}, {_NEIGHBOR_LIST}, radius double, onward array<bigint>"
+    return tiles.visit_tiles(placed, residents, "user_id", search, schema)
+
+
+def _search_onward(home: DataFrame, residents: DataFrame, n: int) -> DataFrame:
+    """``user_id, near`` for each onward region: whoever there is within the traveler's radius."""
+
+    def search(visitors: pa.Table, region: pa.Table) -> pa.Table:
+        near, _ = _nearest(visitors, region, n, visitors["radius"].to_numpy())
+        return pa.table({"user_id": visitors["user_id"], "near": near})
+
+    moving_on = home.select("user_id", "features", "radius", F.explode("onward").alias("tile"))
+    schema = f"user_id bigint, {_NEIGHBOR_LIST}"
+    return tiles.visit_tiles(moving_on, residents, "user_id", search, schema)
+
+
 def _nearest(
     visitors: pa.Table, residents: pa.Table, n: int, within: np.ndarray
 ) -> tuple[pa.ListArray, np.ndarray]:

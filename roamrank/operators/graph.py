@@ -114,20 +114,25 @@ def _peel(links: DataFrame, min_degree: int) -> DataFrame:
     chunk_rows = limits.TASK_ROWS.of(links.sparkSession)
 
     def peel(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batches.in_chunks(rows, chunk_rows):
-            users, user_ids = pd.factorize(chunk["user_id"].to_numpy())
-            places, dest_ids = pd.factorize(chunk["dest_id"].to_numpy())
-            ends = np.stack([places, users + len(dest_ids)])
-            degrees = np.empty(len(dest_ids) + len(user_ids), np.int64)
-            degrees[ends] = chunk["dest_degree"].to_numpy(), chunk["user_degree"].to_numpy()
-            while (broken := (degrees[ends] < min_degree).any(axis=0)).any():
-                np.subtract.at(degrees, ends[:, broken].ravel(), 1)
-                ends = ends[:, ~broken]
-            yield pa.record_batch({"dest_id": dest_ids[degrees[: len(dest_ids)] < min_degree]})
+        return (_peel_chunk(chunk, min_degree) for chunk in batches.in_chunks(rows, chunk_rows))
 
     return links.mapInArrow(peel, "dest_id bigint")
 
 
+def _peel_chunk(links: pa.Table, min_degree: int) -> pa.RecordBatch:
+    """Drop links with an end below ``min_degree``, lowering both ends, until none is left."""
+    users, user_ids = pd.factorize(links["user_id"].to_numpy())
+    places, dest_ids = pd.factorize(links["dest_id"].to_numpy())
+    # One numbering serves both sides: destinations first, then travelers.
+    ends = np.stack([places, users + len(dest_ids)])
+    degrees = np.empty(len(dest_ids) + len(user_ids), np.int64)
+    degrees[ends] = links["dest_degree"].to_numpy(), links["user_degree"].to_numpy()
+    while (broken := (degrees[ends] < min_degree).any(axis=0)).any():
+        np.subtract.at(degrees, ends[:, broken].ravel(), 1)
+        ends = ends[:, ~broken]
+    return pa.record_batch({"dest_id": dest_ids[degrees[: len(dest_ids)] < min_degree]})
+
+
 def _to_stars(links: DataFrame, seed: int) -> DataFrame:
     """Link each node straight to the first, by priority, of those that a task can connect it to."""
     chunk_rows = limits.TASK_ROWS.of(links.sparkSession)
@@ -137,17 +142,23 @@ def _to_stars(links: DataFrame, seed: int) -> DataFrame:
             ends, nodes = pd.factorize(np.concatenate([chunk["a"], chunk["b"]]))
             priority = pd.util.hash_array(nodes + seed).view(np.int64)
             order = np.argsort(priority)
-            ends = np.argsort(order)[ends].reshape(2, -1)
-            parents = np.arange(len(nodes))
-            while ends.size:
-                np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(grandparents := parents[parents], parents):
-                    parents = grandparents
-                ends = parents[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            centers = order[parents]
+            ends_by_priority = np.argsort(order)[ends].reshape(2, -1)
+            centers = order[_lowest_connected(ends_by_priority, len(nodes))]
             yield pa.record_batch(
                 {"node": nodes[order], "center": nodes[centers], "priority": priority[centers]}
             )
 
     return links.mapInArrow(to_stars, "node bigint, center bigint, priority bigint")
+
+
+def _lowest_connected(ends: np.ndarray, num_nodes: int) -> np.ndarray:
+    """For each node number, the lowest that links lead to. ``ends`` has a column per link."""
+    parents = np.arange(num_nodes)
+    while ends.size:
+        # Hang each link's higher end below its lower one, then point every node at its root.
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return parents

@@ -44,7 +44,7 @@ def fit_travelers(
     matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settings]
 ) -> DataFrame:
     """``trial, user_id, features`` for the given ``trial, dest_id, features``."""
-    shared, chunk_cells = _share(destinations, grid)
+    shared, chunk_cells = _share(destinations, grid), limits.TASK_ROWS.of(destinations.sparkSession)
 
     def fit(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, fixed = shared.value
@@ -60,10 +60,11 @@ def fit_travelers(
 
 def iterate(matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settings]) -> DataFrame:
     """The next ``trial, dest_id, features``, with each one's ``explained`` and ``penalty``."""
-    shared, chunk_cells = _share(destinations, grid)
+    shared, chunk_cells = _share(destinations, grid), limits.TASK_ROWS.of(destinations.sparkSession)
     tasks = sizing.full_parallelism(destinations.sparkSession)
 
     def sum_shares(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's sums over its travelers, if it has any, as a row per block of destinations."""
         ids, fixed = shared.value
         chunks = batches.in_chunks(histories, chunk_cells, counting="dest_id")
         sums = sum(_sum_chunk(_read_cells(chunk, ids, grid[0]), fixed, grid) for chunk in chunks)
@@ -73,6 +74,7 @@ def iterate(matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settin
             yield pa.record_batch(blocks, ["block", "sums"])
 
     def solve_block(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up one block's rows from all tasks, a batch at a time, and fit its destinations."""
         ids, sums = shared.value[0], 0
         for batch in shares:
             block = batch["block"][0].as_py()
@@ -88,15 +90,14 @@ def iterate(matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settin
     )
 
 
-def _share(destinations: DataFrame, grid: Sequence[Settings]) -> tuple[Broadcast, int]:
-    """Broadcast the ids and each trial's vectors, and choose how many cells to fit at a time."""
-    spark = destinations.sparkSession
+def _share(destinations: DataFrame, grid: Sequence[Settings]) -> Broadcast:
+    """Broadcast the ids in ascending order, and each trial's vectors in that order."""
     # The matrix is narrow, so its destinations were counted against the broadcast limit.
     table = destinations.select("trial", "dest_id", "features").toArrow().sort_by("dest_id")
     trials = [table.filter(pc.field("trial") == trial) for trial in range(len(grid))]
     fixed = [batches.to_matrix(trial["features"]) for trial in trials if trial.num_rows]
-    shared = spark.sparkContext.broadcast((trials[0]["dest_id"].to_numpy(), fixed))
-    return shared, 4 * limits.TASK_ROWS.of(spark) // max(4, *(each.rank for each in grid)) + 1
+    ids = trials[0]["dest_id"].to_numpy()
+    return destinations.sparkSession.sparkContext.broadcast((ids, fixed))
 
 
 def _read_cells(chunk: pa.Table, ids: np.ndarray, settings: Settings) -> _Cells:
@@ -145,11 +146,13 @@ def _sum_chunk(cells: _Cells, fixed: list[np.ndarray], grid: Sequence[Settings])
 def _solve_destinations(
     ids: np.ndarray, sums: np.ndarray, grid: Sequence[Settings]
 ) -> Iterator[pa.RecordBatch]:
+    """Each trial's vectors from the complete rows of :func:`_sum_chunk`."""
     rows, rest = sums[:, 0], sums[:, 1:]
     for trial, settings in enumerate(grid):
         rank, ridges = settings.rank, settings.reg_param * rows
         triangles, moments, rest = np.hsplit(rest, np.cumsum([rank * (rank + 1) // 2, rank]))
         grams = ridge.from_triangles(triangles, rank)
+        # A Gram matrix's trace sums the squared lengths of the raters' vectors.
         travelers_penalty = settings.reg_param * np.einsum("nii->n", grams)
         vectors = ridge.solve(grams, moments, ridges)
         own_penalty = ridges * (vectors * vectors).sum(axis=1)

@@ -83,7 +83,7 @@ def approx_error_quantiles(
     """The stored model's typical and worst absolute error for each destination.
 
     Covers the valid ratings that the model can score. Each quantile is a real error whose position
-    is off by a thousandth of the rows at most; the count and the maximum are exact.
+    is within about a thousandth of the rows; the count and the maximum are exact.
 
     Returns one row per destination: ``dest_id, num_scored, p50, p90, p99, max_error``.
     """

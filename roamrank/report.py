@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from roamrank import parallel
 
+_SHOWN_DIGITS = 7
+
 _log = logging.getLogger(__name__)
 _log.setLevel(logging.INFO)
 
@@ -28,7 +30,7 @@ def emit(text: str) -> None:
 
 def figures(title: str, **values: object) -> None:
     """Report named values on one line."""
-    emit(f"{title}: " + ", ".join(f"{name}={value}" for name, value in values.items()))
+    emit(f"{title}: " + ", ".join(f"{name}={_text(value)}" for name, value in values.items()))
 
 
 def schema(title: str, df: DataFrame) -> None:
@@ -57,7 +59,13 @@ def render(title: str, df: DataFrame, max_rows: int = 100) -> str:
 
 
 def _grid(title: str, header: Sequence[str], rows: Sequence[Sequence[object]]) -> str:
-    cells = [header, *[["null" if value is None else str(value) for value in row] for row in rows]]
+    cells = [header, *[list(map(_text, row)) for row in rows]]
     widths = [min(max(map(len, column)), 60) for column in zip(*cells)]
     lines = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in cells]
     return "\n  ".join([f"{title}:", *lines])
+
+
+def _text(value: object) -> str:
+    if isinstance(value, float):
+        return str(float(f"{value:.{_SHOWN_DIGITS}g}"))
+    return "null" if value is None else str(value)
