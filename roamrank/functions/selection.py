@@ -17,8 +17,8 @@ from roamrank.functions.batches import places_in_runs
 _SLAB_CELLS = 1 << 19
 _MIN_SLAB_QUERIES = 64
 
-# Candidates that one maximum stands for while a query's cut-off is estimated.
-_STRIPE = 16
+# Candidates that one maximum may stand for while a query's cut-off is estimated.
+_MAX_STRIPE = 16
 
 
 class Picks(NamedTuple):
@@ -55,7 +55,7 @@ def top_scores(
             slab[:, column] = np.linspace(1, -1, len(slab))
         skipped = slice(*np.searchsorted(banned_queries, [part.start, part.stop]))
         slab[banned_candidates[skipped], banned_queries[skipped] - part.start] = -np.inf
-        found, asking = contenders(slab, wanted[part].max(), margins[part])
+        found, asking = contenders(slab, wanted[part], margins[part])
         asking += part.start
         needed = copy_numbers[found] < copies_needed[asking]
         found, asking = found[needed], asking[needed]
@@ -73,19 +73,19 @@ def slabs(num_queries: int, num_candidates: int) -> list[slice]:
 
 
 def contenders(
-    slab: np.ndarray, n: int, margin: np.ndarray | float, above: float = -np.inf
+    slab: np.ndarray, n: np.ndarray | int, margin: np.ndarray | float, above: float = -np.inf
 ) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the values that may be within ``margin`` of their column's best ``n``.
 
     The ``n``-th highest maximum of disjoint stripes of a column is a quick lower bound for its
     ``n``-th highest value. ``margin`` must be positive. Values up to ``above`` never count.
     """
-    num_stripes, width = len(slab) // _STRIPE, slab.shape[1]
-    floor = np.full(width, above, slab.dtype)
-    if n <= num_stripes:
-        maxima = slab[: num_stripes * _STRIPE].reshape(_STRIPE, num_stripes, width).max(axis=0)
-        np.maximum(floor, np.partition(maxima, -n, axis=0)[-n] - margin, out=floor)
-    return np.divmod(np.flatnonzero(slab > floor), width)
+    width, n = slab.shape[1], np.minimum(n, len(slab))
+    stripe = np.clip(len(slab) // (4 * np.max(n)), 1, _MAX_STRIPE)
+    num_stripes = len(slab) // stripe
+    maxima = slab[: num_stripes * stripe].reshape(stripe, num_stripes, width).max(axis=0)
+    floor = np.maximum(np.sort(maxima, axis=0)[-n, np.arange(width)] - margin, above)
+    return np.divmod(np.flatnonzero(slab > floor.astype(slab.dtype)), width)
 
 
 def keep_best(picks: Picks, wanted: np.ndarray | int, decimals: int | None = None) -> Picks:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -71,14 +72,13 @@ class RatingMatrix:
         if self.is_narrow:
             partitions = sizing.task_count(spark, self.summary.num_rows)
             self._cells = self._cells.repartition(partitions, "user_id")
-        self._cached: list[DataFrame] = []
+        self._caches = ExitStack()
 
     def __enter__(self) -> RatingMatrix:
         return self
 
     def __exit__(self, *_: object) -> None:
-        for cached in self._cached:
-            cached.unpersist()
+        self._caches.close()
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -122,10 +122,7 @@ class RatingMatrix:
         return cells.withColumn("piece", piece).repartition(key, "piece").groupBy(key, "piece")
 
     def _cache(self, rows: DataFrame) -> DataFrame:
-        self._cached.append(rows.persist())
-        # Filling the cache first lets later plans see its partitioning.
-        rows.count()
-        return rows
+        return self._caches.enter_context(sizing.cached(rows))
 
     @cached_property
     def _hot_destinations(self) -> dict[int | None, int]:

@@ -48,7 +48,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
         return
     try:
-        yield df.persist()
+        # Filled now, it is computed once and later plans see its partitioning.
+        df.persist().count()
+        yield df
     finally:
         df.unpersist()
 

@@ -66,15 +66,27 @@ def sample_destinations(
         raise ValueError(f"Not a range of sample sizes: {per_traveler}")
     indexed, size = _indexed(destinations, "dest_id")
     wanted = fewest + draw("count", "user_id", below=most - fewest + 1, seed=seed)
-
-    def add_draw(chosen: Column, top: Column) -> Column:
-        drawn = draw("destination", "user_id", top, below=top + 1, seed=seed)
-        return F.array_append(chosen, F.when(F.array_contains(chosen, drawn), top).otherwise(drawn))
-
-    tops = F.sequence(F.greatest(size - wanted, F.lit(0)), F.lit(max(size - 1, 0)))
-    chosen = F.aggregate(tops, F.array().cast("array<bigint>"), add_draw)
-    drawing = sizing.spread(travelers, "user_id")
-    draws = drawing.select("*", F.posexplode(chosen).alias("place", "index"))
+    count = F.least(wanted, F.lit(size)).cast("int")
+
+    # Each draw may go one index higher than the last. If it repeats one, it takes that new index.
+    first_top = size - F.col("_count")
+    tops = [first_top + step for step in range(most)]
+    tries = [draw("destination", "user_id", top, below=top + 1, seed=seed) for top in tops]
+
+    def add(chosen: Column, tried: Column) -> Column:
+        top = first_top + F.size(chosen)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, tried), top).otherwise(tried))
+
+    # Spark interprets the fold, so only the few travelers with a repeat go through it.
+    all_differ = F.size(F.array_distinct("_tries")) == F.col("_count")
+    mended = F.aggregate("_tries", F.array().cast("array<bigint>"), add)
+    chosen = F.when(all_differ, F.col("_tries")).otherwise(mended)
+    draws = (
+        sizing.spread(travelers, "user_id")
+        .withColumn("_count", count)
+        .withColumn("_tries", F.slice(F.array(*tries), 1, F.col("_count")))
+        .select(*travelers.columns, F.posexplode(chosen).alias("place", "index"))
+    )
     return draws.join(indexed, "index").select(
         *travelers.columns, "dest_id", (F.col("place") + 1).alias("draw_no")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.model import FactorModel, Settings
-from roamrank.operators import alternation, mllib_als
+from roamrank.operators import alternation, mllib_als, sizing
 from roamrank.operators.matrix import RatingMatrix
 
 _KEYS = ("user_id", "dest_id")
@@ -28,6 +28,9 @@ class Trainer:
     def __init__(self, train: DataFrame) -> None:
         rows = train.select(*_KEYS, "rating")
         with ExitStack() as caches:
+            # A large input is measured first, since the route for hot ids never needs it cached.
+            if sizing.is_small(rows):
+                caches.enter_context(sizing.cached(rows))
             self._matrix = caches.enter_context(RatingMatrix(rows))
             self._coded = caches.enter_context(mllib_als.prepare(rows, self._matrix.summary))
             self._caches = caches.pop_all()

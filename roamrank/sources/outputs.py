@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from roamrank.sources import files, scratch
 
 _MARKER = "_FINISHED"
-_FOLDER_PATTERN = "[0-9]*-[0-9]*-*"
+_NUMBER_PATTERN = "[0-9]" * 8
+_FOLDER_PATTERN = f"{_NUMBER_PATTERN}-{_NUMBER_PATTERN}-*"
 
 # This many folders that cover equally many batches are merged into one.
 _MERGE_AT = 8

@@ -78,7 +78,7 @@ def test_days_and_weeks_are_utc(spark, instant, day, monday):
     assert tuple(found) == (day, monday)
 
 
-@given(seeds, st.integers(1, 40), st.sampled_from([1, 5, 30, 100]))
+@given(seeds, st.integers(1, 400), st.sampled_from([1, 5, 30, 100, 2**31 - 1]))
 def test_top_scores_equal_a_full_sort(seed, width, most):
     rng = np.random.default_rng(seed)
     queries, candidates = (rng.integers(-2, 3, (size, 3)).astype(float) for size in (9, width))
