@@ -27,7 +27,8 @@ def segment_travelers(users: DataFrame, rank: int, k: int = 5, seed: int = SEED)
     (spread,) = users.agg(F.sqrt(variance)).first()
     if spread is None:
         return points.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    kmeans = KMeans(k=k, seed=seed, featuresCol="point", predictionCol="cluster")
+    # MLlib's block solver can fail when it starts with fewer than k centers.
+    kmeans = KMeans(k=k, seed=seed, solver="row", featuresCol="point", predictionCol="cluster")
     kmeans = kmeans.setTol(_SETTLED * spread).setMaxIter(_MAX_ITERATIONS)
     clustered = kmeans.fit(sizing.spread(points, "user_id")).transform(points)
     segmented, filled = _number_and_measure(clustered, rank, k)

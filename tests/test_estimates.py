@@ -111,6 +111,11 @@ def test_segments_settle_whatever_the_scale_of_the_vectors(spark):
     assert check_segments(segments.segment_travelers(users, rank=2), users) <= 0.7
 
 
+def test_a_single_traveler_is_a_segment(spark):
+    users = spark.createDataFrame([(7, [1.0, 2.0])], "user_id bigint, features array<float>")
+    assert rows_of(segments.segment_travelers(users, rank=2)) == [(7, 0, 0.0)]
+
+
 @pytest.mark.parametrize("values", [[0.1], [0.1, 0.7, 9], [0, 1e-6, 1e-3, 1, 1e3]])
 def test_every_distinct_vector_gets_a_segment_if_they_are_few(spark, values):
     rows = list(enumerate([[float(value), 0.3] for value in values + values[-1:] * 200]))
