@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from roamrank.operators import catalog, interests, segments, sketches
+from roamrank.operators import catalog, interests, segments, sketches, synthetic
 from roamrank.plans import exploration, model_quality, splitting, tastes
 from roamrank.plans import sql_parts as sql
 from roamrank.sources.outputs import output_table
@@ -143,6 +143,21 @@ def test_predicted_interests_match_held_out_labels(spark, data, accuracy, reques
     assert np.mean([row[2] == row[3] for row in rows if row[1] == "test"]) >= accuracy
 
 
+def test_typos_keep_their_rows_but_do_not_become_classes(spark):
+    users = spark.range(3_000).toDF("user_id")
+    destinations, tags = synthetic.numbered_catalog(spark, 40)
+    ratings = synthetic.generate_ratings(users, destinations, tags)
+    planted = synthetic.assign_preferences(users, tags)
+    # Made-up typos: every third traveler spells their interest in a way of their own.
+    typo = "if(user_id % 3 = 0, primary_category || user_id, primary_category) AS primary_category"
+
+    rows = rows_of(interests.predict_interests(ratings, planted.selectExpr("user_id", typo), tags))
+
+    truth = [row[1] for row in rows_of(planted)]
+    assert {row[3] for row in rows} == set(truth)
+    assert np.mean([row[3] == true for row, true in zip(rows, truth, strict=True)]) > 0.8
+
+
 @pytest.mark.parametrize("label", [None, "alpine"])
 def test_fewer_than_two_known_interests_need_no_learning(spark, odd_dir, label):
     tables = Tables(spark, odd_dir)
