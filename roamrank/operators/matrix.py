@@ -47,13 +47,6 @@ def summarize(valid: DataFrame) -> Summary:
     return Summary(**totals.first().asDict())
 
 
-def cells_of(valid: DataFrame) -> DataFrame:
-    """Each rated ``user_id, dest_id`` once, with its number of ``rows`` and their ``total``."""
-    return valid.groupBy("user_id", "dest_id").agg(
-        F.count("*").alias("rows"), F.sum("rating").alias("total")
-    )
-
-
 class RatingMatrix:
     """Caches one cell per rated pair, and joins per-traveler and per-destination values to cells.
 
@@ -68,7 +61,9 @@ class RatingMatrix:
         spark = valid.sparkSession
         self.summary = summarize(valid)
         self.is_narrow = self.summary.num_destinations <= limits.BROADCAST_ROWS.of(spark)
-        self._cells = cells_of(valid)
+        self._cells = valid.groupBy("user_id", "dest_id").agg(
+            F.count("*").alias("rows"), F.sum("rating").alias("total")
+        )
         if self.is_narrow:
             partitions = sizing.task_count(spark, self.summary.num_rows)
             self._cells = self._cells.repartition(partitions, "user_id")
@@ -82,7 +77,7 @@ class RatingMatrix:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """The result of :func:`cells_of`, cached."""
+        """``user_id, dest_id`` with the pair's number of ``rows`` and their ``total`` rating."""
         cells = self._cells
         return self._cache(cells.sortWithinPartitions("user_id") if self.is_narrow else cells)
 

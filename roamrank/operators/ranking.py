@@ -39,29 +39,13 @@ def numbered(rows: DataFrame, order: Order, name: str, group: Sequence[str] = ()
 def running_totals(
     rows: DataFrame, order: Order, amounts: Mapping[str, Column], group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the running total of each non-null amount within groups.
+    """Add the running total of each non-null amount within groups, as a parallel prefix sum.
 
-    Rows that tie on group and order must be identical. A plain window sorts a whole group, or the
-    whole table, in one task, so only a table that is known to be small gets one.
+    A plain window would sort a whole group, or the whole table, in one task. Here the rows are
+    cut into ordered slices, each slice is summed alone, and the part of a group that lies in
+    earlier slices is added afterwards. Rows that tie on group and order must be identical.
     """
-    if not sizing.is_small(rows):
-        return _prefix_sums(rows, order, amounts, group)
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-
-
-def _prefix_sums(
-    rows: DataFrame, order: Order, amounts: Mapping[str, Column], group: Sequence[str]
-) -> DataFrame:
-    """Sum ordered slices alone, then add the part of each group that lies in earlier slices."""
-    # A serial number lets a run of identical rows span several slices. Sorting first makes it
-    # the same when a task is retried.
-    sliced = (
-        rows.sortWithinPartitions(*group, *order)
-        .withColumn("_serial", F.monotonically_increasing_id())
-        .repartitionByRange(*group, *order, "_serial")
-        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
-    )
+    sliced = _in_slices(rows, [*group, *order])
     start = Window.unboundedPreceding
     so_far = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(start, 0)
     # Slice bounds come from a sample, so they must be fixed before they are used twice.
@@ -82,3 +66,18 @@ def _prefix_sums(
     joined = local.select("*", part).join(F.broadcast(carried), "_part", "left")
     totals = {name: F.col(name) + F.zeroifnull(F.col("_carry")[name]) for name in amounts}
     return joined.withColumns(totals).drop("_part", "_slice", "_carry")
+
+
+def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``_slice``, which rises with ``order``, and give each slice a task of its own."""
+    # A fixed number keeps adaptive execution from merging slices whose rows compress well.
+    count = sizing.slice_count(rows)
+    # A serial number lets a run of identical rows span several slices. Sorting first makes it
+    # the same when a task is retried.
+    return (
+        rows.sortWithinPartitions(*order)
+        .withColumn("_serial", F.monotonically_increasing_id())
+        .repartitionByRange(count, *order, "_serial")
+        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
+        .repartitionById(count, "_slice")
+    )

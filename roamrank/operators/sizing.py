@@ -77,6 +77,13 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def slice_count(df: DataFrame) -> int:
+    """A number of tasks to sort ``df`` with: the cores at least, and more as its size warrants."""
+    spark = df.sparkSession
+    by_size = min(estimated_bytes(df) // _MIN_SPLIT_BYTES, full_parallelism(spark))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough partitions to use the cores and to keep each partition's rows in memory."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_TASK_ROWS))

@@ -63,7 +63,7 @@ def test_numbering_equals_a_window_despite_hot_and_null_groups(skewed, as_if_lar
     assert_same_rows(ranking.numbered(skewed, [F.desc("value")], "place", ["key"]), expected)
 
 
-def test_numbering_splits_a_run_of_identical_rows(spark, as_if_large, monkeypatch):
+def test_numbering_splits_a_run_of_identical_rows(spark, either_route, monkeypatch):
     staged, stage = [], scratch.stage
     monkeypatch.setattr(scratch, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
     copies = spark.range(0, 8_000, 1, 1).select((F.col("id") * 0).alias("value"))
@@ -71,7 +71,8 @@ def test_numbering_splits_a_run_of_identical_rows(spark, as_if_large, monkeypatc
     places = ranking.numbered(copies, ["value"], "place")
 
     assert rows_of(places) == [(0, place) for place in range(1, 8_001)]
-    assert staged[0].select("_slice").distinct().count() >= 3
+    slices = staged[0].select("_slice", F.input_file_name()).distinct().collect()
+    assert len(slices) == len({file for _, file in slices}) >= 3
 
 
 def test_running_totals_cross_slices(table, as_if_large):

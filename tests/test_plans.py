@@ -40,6 +40,13 @@ def test_large_lookups_are_not_broadcast(spark, small_dir, as_if_large):
     assert "Broadcast" not in plan and "_salt" in plan
 
 
+def test_no_window_holds_a_whole_history(spark, odd_dir):
+    # Few bytes prove nothing here: millions of one traveler's rows compress to almost none.
+    plan = physical_plan(exploration.traveler_histories(spark, odd_dir))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    assert windows and all("_slice" in window for window in windows)
+
+
 def test_groups_are_cut_to_their_top_before_the_shuffle(spark, small_dir):
     plan = physical_plan(scoring.destination_audiences(spark, small_dir))
     assert re.search(r"row_number\(\), 100, Partial", plan)
