@@ -13,8 +13,8 @@ from roamrank.operators import sizing
 
 _SAMPLE_FRACTION = 0.01
 
-# A key after this many holds under 0.5% of the rows, which adaptive execution can absorb.
-_MAX_HOT_KEYS = 200
+# A key is hot if it would fill more than one of this many parts of an even partition.
+_PARTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -40,18 +40,19 @@ def lookup(
 def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
     """The ids that would overfill a shuffle partition, each with how many ways to split it.
 
-    The number is a power of two that brings a piece down to a quarter of an even partition.
+    The number is a power of two that brings a piece down to a quarter of an even partition. All
+    such ids are returned; there cannot be more than four per partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         rows.select(key)
         .sample(_SAMPLE_FRACTION, SEED)
         .rollup(key)
         .agg(F.grouping(key).alias("is_total"), F.count("*").alias("rows"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(_MAX_HOT_KEYS + 1)
+        .take(parts + 1)
     )
-    pieces = {row[key]: 4 * partitions * row.rows / counts[0].rows for row in counts[1:]}
+    pieces = {row[key]: parts * row.rows / counts[0].rows for row in counts[1:]}
     return {value: 2 ** math.ceil(math.log2(count)) for value, count in pieces.items() if count > 1}
 
 
