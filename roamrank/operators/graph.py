@@ -71,26 +71,26 @@ def components(valid: DataFrame) -> DataFrame:
     return stack_sides(users, nodes.withColumnRenamed("node", "dest_id"))
 
 
-def connected_labels(links: DataFrame) -> DataFrame:
+def connected_labels(links: DataFrame, seed: int = 0) -> DataFrame:
     """``node, label`` for the nodes of undirected links ``a, b``; connected nodes share a label.
 
     Every task reduces its own links to stars. Each node then joins the star center that comes
     first in a fresh random order, and the links that still run between groups go into the next
     pass. A constant share of nodes disappears each time, so even long chains take only
-    logarithmically many passes (Bögeholz, Brand and Todor, 2020).
+    logarithmically many passes (Bögeholz, Brand and Todor, 2020). The last pass merges the stars
+    in one task, once they are few enough for that. A label is one of the nodes that carry it.
     """
-    labels, links = _contract(links, seed=0)
-    passes = 1
-    while num_links := links.count():
-        groups, links = _contract(_in_few_tasks(links, num_links, "a", "b"), seed=passes)
-        labels = scratch.stage(_relabel(labels, "label", groups))
-        passes += 1
-    return labels
+    stars = scratch.stage(_to_stars(links, seed))
+    if stars.count() <= limits.TASK_ROWS.of(links.sparkSession):
+        merged = _to_stars(stars.select("node", "center").toDF("a", "b").coalesce(1), seed)
+        return scratch.stage(merged.select("node", F.col("center").alias("label")))
+    groups, between = _contract(stars)
+    merged = connected_labels(_in_few_tasks(between, between.count(), "a", "b"), seed + 1)
+    return scratch.stage(_relabel(groups, "label", merged))
 
 
-def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(stars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each node's group as ``node, label``, and the links between different groups."""
-    stars = scratch.stage(_to_stars(links, seed))
     groups = stars.groupBy("node").agg(F.min_by("center", "priority").alias("label"))
     groups = sizing.with_true_size(groups)
     between = _relabel(_relabel(stars, "center", groups), "node", groups)
@@ -120,16 +120,22 @@ def _peel(links: DataFrame, min_degree: int) -> DataFrame:
 
 
 def _peel_chunk(links: pa.Table, min_degree: int) -> pa.RecordBatch:
-    """Drop links with an end below ``min_degree``, lowering both ends, until none is left."""
+    """Drop each node that falls below ``min_degree`` once, lowering its neighbors' degrees."""
     users, user_ids = pd.factorize(links["user_id"].to_numpy())
     places, dest_ids = pd.factorize(links["dest_id"].to_numpy())
     # One numbering serves both sides: destinations first, then travelers.
     ends = np.stack([places, users + len(dest_ids)])
     degrees = np.empty(len(dest_ids) + len(user_ids), np.int64)
     degrees[ends] = links["dest_degree"].to_numpy(), links["user_degree"].to_numpy()
-    while (broken := (degrees[ends] < min_degree).any(axis=0)).any():
-        np.subtract.at(degrees, ends[:, broken].ravel(), 1)
-        ends = ends[:, ~broken]
+    neighbors = ends[::-1].ravel()[np.argsort(ends.ravel())]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(ends.ravel()))])
+    to_drop = np.flatnonzero(degrees < min_degree).tolist()
+    while to_drop:
+        node = to_drop.pop()
+        for neighbor in neighbors[bounds[node] : bounds[node + 1]].tolist():
+            degrees[neighbor] -= 1
+            if degrees[neighbor] == min_degree - 1:
+                to_drop.append(neighbor)
     return pa.record_batch({"dest_id": dest_ids[degrees[: len(dest_ids)] < min_degree]})
 
 
