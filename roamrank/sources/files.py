@@ -14,6 +14,18 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def folders_holding(spark: SparkSession, pattern: str, file_name: str) -> list[str]:
     """The names of the folders that match a path pattern and hold a file of that name."""
     file_system, path = _locate(spark, join(pattern, file_name))

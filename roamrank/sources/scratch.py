@@ -7,7 +7,7 @@ optimizer a true size to plan joins with.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,6 +54,13 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _write_and_scan(df, new_folder(df.sparkSession), partition_by)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
+    folder = new_folder(spark)
+    with scope():
+        return _write_and_scan(compute(), folder, ())
+
+
 @contextmanager
 def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like :func:`stage`, for a table that only the block needs."""
