@@ -63,20 +63,25 @@ class Isolation:
 
 
 def _isolate(tree: Forest, rows: np.ndarray, random: np.random.Generator) -> None:
-    """Fill one tree with random splits. A leaf holds its depth plus the splits still to expect."""
+    """Fill one tree with random splits. A leaf holds its depth plus the splits still to expect.
+
+    Splits also fall beside the rows, up to their own spread away. Otherwise a value far beyond all
+    training rows would look no stranger than the outermost of them.
+    """
     pending = [(0, rows, 0)]
     while pending:
         node, own, splits = pending.pop()
         if node >= len(tree.feature):
             tree.leaf[node - len(tree.feature)] = splits + _typical_path(len(own))
             continue
-        low, high = own.min(axis=0), own.max(axis=0)
+        low, high = own.min(axis=0, initial=np.inf), own.max(axis=0, initial=-np.inf)
         varying = np.flatnonzero(low < high)
         if not len(varying):
             pending.append((2 * node + 1, own, splits))
             continue
         feature = tree.feature[node] = varying[random.integers(len(varying))]
-        tree.threshold[node] = random.uniform(low[feature], high[feature])
+        spread = high[feature] - low[feature]
+        tree.threshold[node] = random.uniform(low[feature] - spread, high[feature] + spread)
         right = own[:, feature] > tree.threshold[node]
         pending += [(2 * node + 1, own[~right], splits + 1), (2 * node + 2, own[right], splits + 1)]
 
