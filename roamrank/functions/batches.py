@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,12 @@ def places_in_runs(sorted_values: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(starts)
 
 
+def portions(weights: np.ndarray, size: int) -> list[slice]:
+    """Consecutive runs of whole rows that each weigh about ``size``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // size)) + 1
+    return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(weights)])]
+
+
 def in_chunks(
     batches: Iterable[pa.RecordBatch], size: int, counting: str | None = None
 ) -> Iterator[pa.Table]:
