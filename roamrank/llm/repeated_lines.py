@@ -44,9 +44,11 @@ def keep_bitmaps(
         dropped = counted.where((F.col("n_documents") >= min_documents) & ~spared)
         word = F.floor(F.col("position") / _WORD_BITS).cast("int").alias("word")
         bits = F.bitwise_not(F.bit_or(F.expr(f"shiftleft(1L, position % {_WORD_BITS})")))
-        words = dropped.groupBy("document", word).agg(bits.alias("bits"), F.count("*").alias("n"))
-        keep = F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("keep")
-        return words.groupBy("document").agg(F.sum("n").alias("n_dropped"), keep)
+        words = dropped.groupBy("document", word).agg(bits.alias("bits"))
+        return words.groupBy("document").agg(
+            F.sum(_WORD_BITS - F.bit_count("bits")).alias("n_dropped"),
+            F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("keep"),
+        )
 
     return scratch.stage_result(docs.sparkSession, compress)
 
@@ -103,20 +105,21 @@ def _count_documents(occurrences: DataFrame) -> DataFrame:
     """
     ways = joins.pieces_of(_HASH[0], joins.hot_keys(occurrences, _HASH[0]))
     run, order = [*_HASH, "piece"], ["document", "position"]
-    in_order = Window.partitionBy(*run).orderBy(*order)
+    same_run = Window.partitionBy(*run)
     counted = (
         occurrences.withColumn("piece", F.pmod(F.xxhash64("document"), ways))
         .repartitionByRange(*run)
         .sortWithinPartitions(*run, *order)
-        .withColumn("is_first", F.row_number().over(in_order) == 1)
-        .withColumn("n_documents", F.dense_rank().over(in_order))
-        .withColumn("n_documents", F.max("n_documents").over(Window.partitionBy(*run)))
+        .withColumn("is_first", F.rank().over(same_run.orderBy(*order)) == 1)
+        .withColumn("n_documents", F.dense_rank().over(same_run.orderBy("document")))
+        .withColumn("n_documents", F.max("n_documents").over(same_run))
     )
 
     place = F.struct(*order)
     # One row per hot line, of which there are at most four per shuffle partition.
     across_pieces = (
         counted.where((ways > 1) & F.col("is_first"))
+        .distinct()
         .groupBy(*_HASH)
         .agg(F.sum("n_documents").alias("all_documents"), F.min(place).alias("first"))
     )
