@@ -100,7 +100,9 @@ class TokenCounter:
 
     def _unknown_tokens(self, character: str, follows_unknown: bool) -> int:
         """One token per byte, or else one for a whole run of unknown characters."""
-        return len(character.encode()) if self._byte_fallback else int(not follows_unknown)
+        if self._byte_fallback:
+            return len(character.replace(" ", SPACE_MARK).encode())
+        return int(not follows_unknown)
 
     def _safe_cuts(self, pieces: Iterable[str]) -> np.ndarray:
         """For each pair of bytes, whether every path has a token boundary between the two."""
