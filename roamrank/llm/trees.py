@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -93,7 +94,11 @@ def _typical_path(size: int) -> float:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of gradient boosting on histograms, for the logistic loss."""
+    """Settings of gradient boosting on histograms, for the logistic loss.
+
+    Each tree sees a random ``feature_share`` of the features, so the model does not rest on one
+    that separates the sample by luck. A split stays if it, or one below it, gains ``min_gain``.
+    """
 
     num_trees: int = 100
     depth: int = 4
@@ -102,6 +107,8 @@ class Boosting:
     min_leaf_rows: int = 3
     l2: float = 1.0
     min_gain: float = 6.0
+    feature_share: float = 0.5
+    seed: int = 42
 
     def fit(self, rows: np.ndarray, labels: np.ndarray) -> Forest:
         """A forest whose total is the log-odds of label 1. Its first tree holds the prior."""
@@ -111,21 +118,34 @@ class Boosting:
             return forest
         edges = np.stack([self._bin_edges(column) for column in rows.T])
         bins = np.stack([own.searchsorted(column) for own, column in zip(edges, rows.T)])
-        log_odds, everyone = np.full(len(rows), forest.leaf[0, 0]), np.arange(len(rows))
+        log_odds, random = np.full(len(rows), forest.leaf[0, 0]), np.random.default_rng(self.seed)
         for feature, threshold, leaf in list(zip(*forest))[1:]:
             chance = 1 / (1 + np.exp(-log_odds))
-            gradient, hessian = labels - chance, chance * (1 - chance)
-            nodes = np.zeros(len(rows), int)
-            for width in 2 ** np.arange(self.depth):
-                chosen, last_left = self._best_splits(bins, nodes, width, gradient, hessian)
-                feature[width - 1 : 2 * width - 1] = chosen
-                threshold[width - 1 : 2 * width - 1] = edges[chosen, last_left]
-                nodes = 2 * nodes + (bins[chosen[nodes], everyone] > last_left[nodes])
-            pull, weight = (np.bincount(nodes, each, len(leaf)) for each in (gradient, hessian))
+            derivatives = labels - chance, chance * (1 - chance)
+            seen = random.permutation(len(bins))[: math.ceil(self.feature_share * len(bins))]
+            chosen, last_left, leaves = self._grow(bins[seen], derivatives)
+            feature[:], threshold[:] = seen[chosen], edges[seen[chosen], last_left]
+            pull, weight = (np.bincount(leaves, each, len(leaf)) for each in derivatives)
             leaf[:] = self.learning_rate * pull / (weight + self.l2)
-            log_odds += leaf[nodes]
+            log_odds += leaf[leaves]
         return forest
 
+    def _grow(self, bins: np.ndarray, derivatives: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """One tree: each node's feature and last bin that goes left, and each row's leaf."""
+        everyone = np.arange(bins.shape[1])
+        nodes, levels = np.zeros(len(everyone), int), []
+        for width in 2 ** np.arange(self.depth):
+            chosen, last_left, gain = self._best_splits(bins, nodes, width, derivatives)
+            levels.append((chosen, last_left, gain))
+            nodes = 2 * nodes + (bins[chosen[nodes], everyone] > last_left[nodes])
+        stays = np.zeros(2**self.depth, bool)
+        for height, (_, last_left, gain) in enumerate(reversed(levels), start=1):
+            stays = (gain > self.min_gain) | stays.reshape(-1, 2).any(axis=1)
+            last_left[~stays] = self.num_bins - 1
+            nodes = np.where(stays[nodes >> height], nodes, nodes >> height << height)
+        chosen, last_left, _ = map(np.concatenate, zip(*levels))
+        return [chosen, last_left, nodes]
+
     def _bin_edges(self, column: np.ndarray) -> np.ndarray:
         """Upper bounds of bins. Half are quantiles; half are evenly spaced, to resolve tails."""
         shares = np.linspace(0, 1, self.num_bins // 2 + 1)[:-1]
@@ -133,9 +153,9 @@ class Boosting:
         return np.sort(np.concatenate([np.quantile(column, shares), spaced, [np.inf]]))
 
     def _best_splits(
-        self, bins: np.ndarray, nodes: np.ndarray, width: int, *derivatives: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each node of a level, the feature and the last bin that goes left."""
+        self, bins: np.ndarray, nodes: np.ndarray, width: int, derivatives: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each node of a level: the feature, the last bin that goes left and the gain."""
         cells = nodes * self.num_bins + bins
         histograms = [
             [np.bincount(own, amounts, width * self.num_bins) for own in cells]
@@ -154,4 +174,4 @@ class Boosting:
         # Empty bins make equally good splits. The middle one leaves the widest margin.
         ties = own_gains == own_gains.max(axis=1, keepdims=True)
         middle = (2 * ties.cumsum(axis=1) > ties.sum(axis=1, keepdims=True)).argmax(axis=1)
-        return chosen, np.where(own_gains.max(axis=1) > self.min_gain, middle, self.num_bins - 1)
+        return chosen, middle, own_gains.max(axis=1)
