@@ -1,8 +1,12 @@
-"""Each corpus operator as a job over the whole ``documents`` table of a folder."""
+"""Each corpus operator as a job over the whole ``documents`` table of a folder.
+
+Where plain SQL can state a job's result, a constant ``<JOB>_SQL`` does so in DuckDB's dialect.
+"""
 
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,8 @@ ID_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 COUNT_VOCABULARY = "piece_bpe_32k.model"
 
+_LOWERED_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A vocabulary file in ``tokenizer_dir``, which defaults to the variable ``TOKENIZER_DIR``."""
@@ -161,6 +167,35 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_components(read_table(spark, data_dir, "documents"))
 
 
+DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents
+),
+sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, sign(len(w)) + 1))
+    ]) AS shingles
+    FROM worded
+),
+entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS a, b.doc_id AS b
+    FROM entries a JOIN entries b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
+       doc_id = min(other) AS kept
+FROM sets JOIN reached USING (doc_id)
+GROUP BY doc_id
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that never saw the labels of the held-out fifth.
 
@@ -181,3 +216,42 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+BOILERPLATE_REMOVAL_SQL = rf"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (
+    SELECT doc_id, generate_subscripts(lines, 1) AS position, unnest(lines) AS text FROM split
+),
+keyed AS (
+    SELECT *,
+           regexp_replace({_LOWERED_TEXT}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM lines
+),
+judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(text, chr(10) ORDER BY position) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        rule_verdicts,
+        quality_scores,
+        secret_findings,
+        document_licenses,
+        boilerplate_removal,
+        duplicate_components,
+        benchmark_leaks,
+        unigram_token_counts,
+        source_mix,
+        token_ids,
+    )
+}

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 from typing import Generic, TypeVar
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from roamrank.functions import batches
+
 _Value = TypeVar("_Value")
 
 _PIECE_BYTES = 2 << 20
@@ -25,11 +25,9 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def pieces(texts: pa.Array) -> Iterator[slice]:
+def pieces(texts: pa.Array) -> list[slice]:
     """Consecutive runs of whole texts, about two megabytes each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
-    cuts = np.flatnonzero(np.diff(ends // _PIECE_BYTES)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    return batches.portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, _PIECE_BYTES)
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
