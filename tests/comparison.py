@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -14,18 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from roamrank.model import FactorModel
-from roamrank.sources.tables import SCHEMAS, Tables
+from roamrank.sources.tables import Tables
 from tests import brute_force
 
+# Jobs write from several threads, and there is only one standard output to redirect.
+_PRINTING = threading.Lock()
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 source = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM '{source}'")
+                connection.sql(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -71,7 +74,7 @@ def documented_columns(description: str) -> list[str]:
 
 def physical_plan(result: DataFrame) -> str:
     """The plan of a result, as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 

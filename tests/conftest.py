@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from roamrank import limits
 from roamrank.session import create_session
 from tests import made_up
+from tests.comparison import physical_plan
 
 # With these, even a few rows take the routes that are meant for very large inputs.
 AS_IF_LARGE = {
@@ -20,7 +21,7 @@ AS_IF_LARGE = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
     limits.BROADCAST_ROWS.key: "7",
     limits.TASK_ROWS.key: "150",
-    limits.MLLIB_ID_ROWS.key: "20",
+    limits.BUCKET_BYTES.key: "1000",
     limits.HISTORY_PIECE.key: "8",
     limits.BATCH_FILES.key: "1",
 }
@@ -75,14 +76,34 @@ def either_route(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all tables that a test stages or writes, which the final plan does not show."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+@pytest.fixture(scope="session")
+def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def small_dir(sample_data: Path) -> str:
+    return str(sample_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def medium_dir(sample_data: Path) -> str:
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -71,8 +73,8 @@ def write_tables(folder: Path, parts: int = 1, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path, name: str, rows: list[tuple]) -> None:
-    """Add one more file to a table."""
+def add_file(folder: Path, name: str, rows: list[tuple], days_old: int = 0) -> None:
+    """Add one more file to a table, dated so many days back."""
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -81,6 +83,7 @@ def add_file(folder: Path, name: str, rows: list[tuple]) -> None:
     file = target / f"part-{len(list(target.iterdir())):03d}.parquet"
     # Spark ignores hidden files, so a running stream never sees a half-written one.
     pq.write_table(table, target / ".unfinished")
+    os.utime(target / ".unfinished", (time.time() - 86_400 * days_old,) * 2)
     (target / ".unfinished").rename(file)
 
 

@@ -11,23 +11,28 @@ JOBS = find_jobs()
 with_sql = pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.sql])
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name].run(spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
-    assert result.columns == documented_columns(JOBS[name].description)
-    assert_matches_sql(result, JOBS[name].sql, data_dir)
+@pytest.fixture
+def check(spark, name, written_plans):
+    def on(data_dir):
+        result = JOBS[name].run(spark, data_dir)
+        for plan in [*written_plans, physical_plan(result)]:
+            assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+        assert result.columns == documented_columns(JOBS[name].description)
+        assert_matches_sql(result, JOBS[name].sql, data_dir)
+
+    return on
 
 
 @with_sql
-def test_on_sample_data(spark, name, small_dir):
-    check(spark, name, small_dir)
+def test_on_sample_data(check, small_dir):
+    check(small_dir)
 
 
 @with_sql
-def test_on_odd_rows(spark, name, odd_dir, either_route):
-    check(spark, name, odd_dir)
+def test_on_odd_rows(check, odd_dir, either_route):
+    check(odd_dir)
 
 
 @with_sql
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(check, empty_dir):
+    check(empty_dir)
