@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED = 42
@@ -27,3 +29,10 @@ def uniform(purpose: str, *ids: Column | str, seed: int = SEED) -> Column:
     """A uniform number in ``[0, 1)``."""
     steps = 2**53
     return draw(purpose, *ids, below=steps, seed=seed) / steps
+
+
+def checksum(*tables: DataFrame, seed: float = SEED) -> str:
+    """A digest of all rows that neither their order nor their partitioning changes."""
+    hashes = [table.select(F.xxhash64(F.lit(seed), "*").alias("hash")) for table in tables]
+    (total,) = reduce(DataFrame.union, hashes).agg(F.sum(F.expr("hash::decimal(28,0)"))).first()
+    return f"{int(total or 0) % 2**64:016x}"

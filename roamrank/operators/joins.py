@@ -37,13 +37,17 @@ def lookup(
     return salted_join(rows, table, keys, how, hot_keys(sampled, keys[0]))
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
-    """The ids that would overfill a shuffle partition, each with how many ways to split it.
-
-    The number is a power of two that brings a piece down to a quarter of an even partition. All
-    such ids are returned; there cannot be more than four per partition.
+def hot_keys(
+    rows: DataFrame, key: str, parts: int | None = None, min_rows: int = 0
+) -> dict[int | None, int]:
+    """The ids that would overfill one of so many even ``parts``, each with the ways to split it.
+
+    By default a part is a quarter of a shuffle partition. The number of ways is a power of two that
+    brings a piece down to a part. All such ids with about ``min_rows`` rows or more are returned;
+    there cannot be more of them than parts.
     """
-    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or _PARTS_PER_PARTITION * partitions
     counts = (
         rows.select(key)
         .sample(_SAMPLE_FRACTION, SEED)
@@ -52,7 +56,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(parts + 1)
     )
-    pieces = {row[key]: parts * row.rows / counts[0].rows for row in counts[1:]}
+    large = [row for row in counts[1:] if row.rows >= _SAMPLE_FRACTION * min_rows]
+    pieces = {row[key]: parts * row.rows / counts[0].rows for row in large}
     return {value: 2 ** math.ceil(math.log2(count)) for value, count in pieces.items() if count > 1}
 
 

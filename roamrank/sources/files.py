@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +18,16 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def name_of(path: str) -> str:
+    """The last part of a path."""
+    return posixpath.basename(path)
+
+
+def as_pattern(uri: str) -> str:
+    """The path pattern by which Spark's readers find just the file at this encoded URI."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it means the same on every machine."""
     file_system, hadoop_path = _locate(spark, path)
@@ -26,6 +40,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def listing(spark: SparkSession, folder: str, name_regex: str) -> list[str]:
+    """The paths in ``folder`` whose whole name matches, in name order."""
+    file_system, path = _locate(spark, folder)
+    names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    return [join(folder, name) for name in names if re.fullmatch(name_regex, name)]
+
+
 def folders_holding(spark: SparkSession, pattern: str, file_name: str) -> list[str]:
     """The names of the folders that match a path pattern and hold a file of that name."""
     file_system, path = _locate(spark, join(pattern, file_name))
@@ -38,6 +59,31 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Make a finished file the new content of ``target``, on the same file system."""
+    file_system, source_path = _locate(spark, source)
+    context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), _settings(spark))
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(source_path, _locate(spark, target)[1], options)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Write the content of a small file to ``target``."""
+    ends = *_locate(spark, source), *_locate(spark, target)
+    _hadoop(spark, "FileUtil").copy(*ends, False, _settings(spark))
+
+
+@contextmanager
+def flagged(spark: SparkSession, file: str) -> Iterator[None]:
+    """Create an empty file for the block. It stays if the block does not finish."""
+    file_system, path = _locate(spark, file)
+    file_system.create(path, True).close()
+    yield
+    file_system.delete(path, False)
+
+
 class OwnFolder:
     """A new, uniquely named folder. Only folders made this way are ever removed."""
 
@@ -57,5 +103,13 @@ class OwnFolder:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    hadoop_path = _hadoop(spark, "Path")(path)
+    return hadoop_path.getFileSystem(_settings(spark)), hadoop_path
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _settings(spark: SparkSession) -> JavaObject:
+    return spark._jsc.hadoopConfiguration()

@@ -17,9 +17,6 @@ from roamrank.sources.files import OwnFolder
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
 
-# The elements of fitted vectors never repeat, and trying a dictionary doubles their writing time.
-_PARQUET_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
-
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -51,14 +48,23 @@ def new_folder(spark: SparkSession) -> OwnFolder:
 
 def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a shared folder and return a scan of it."""
-    return _write_and_scan(df, new_folder(df.sparkSession), partition_by)
+    return stage_in(new_folder(df.sparkSession), df, partition_by)
+
+
+def stage_in(folder: OwnFolder, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`stage`, into a folder that was made earlier and so outlasts the current scope."""
+    # The elements of vectors hardly repeat, and trying a dictionary doubles their writing time.
+    lists = [name for name, kind in df.dtypes if kind.startswith("array")]
+    options = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in lists}
+    df.write.options(**options).parquet(folder.path, "append", list(partition_by))
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
     folder = new_folder(spark)
     with scope():
-        return _write_and_scan(compute(), folder, ())
+        return stage_in(folder, compute())
 
 
 @contextmanager
@@ -66,7 +72,7 @@ def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFram
     """Like :func:`stage`, for a table that only the block needs."""
     folder = new_folder(df.sparkSession)
     try:
-        yield _write_and_scan(df, folder, partition_by)
+        yield stage_in(folder, df, partition_by)
     finally:
         folder.remove()
 
@@ -82,8 +88,3 @@ def scope() -> Iterator[None]:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
-
-
-def _write_and_scan(df: DataFrame, folder: OwnFolder, partition_by: Sequence[str]) -> DataFrame:
-    df.write.options(**_PARQUET_OPTIONS).parquet(folder.path, "append", list(partition_by))
-    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
