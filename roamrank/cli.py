@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--ratings", required=True, help="CSV with userId,destId,rating")
     batch.add_argument("--catalog", required=True, help="CSV with destId,name")
     batch.add_argument("--split", choices=_CSV_SPLITS, default="hash", help="how to hold out rows")
-    batch.add_argument("--blocks", type=_positive, default=0, help="MLlib blocks; default: by size")
+    batch.add_argument("--mllib-blocks", type=_positive, default=0, help="train with MLlib instead")
     batch.add_argument("--num-recs", type=_positive, default=defaults.num_recs, help="list length")
     batch.add_argument("--exclude-seen", action="store_true", help="suggest only unrated places")
     batch.add_argument(
@@ -133,8 +133,8 @@ def _paths(args: argparse.Namespace) -> None:
 def _batch(args: argparse.Namespace) -> None:
     options = RunOptions(
         split=splits.METHODS[args.split],
-        default=Settings(blocks=args.blocks),
-        grid=[replace(settings, blocks=args.blocks) for settings in tuning.DEFAULT_GRID],
+        default=Settings(mllib_blocks=args.mllib_blocks),
+        grid=[replace(each, mllib_blocks=args.mllib_blocks) for each in tuning.DEFAULT_GRID],
         num_recs=args.num_recs,
         exclude_seen=args.exclude_seen,
         sample_travelers=args.travelers,

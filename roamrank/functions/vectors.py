@@ -41,11 +41,6 @@ def scaled_down(vector: str, rank: int, by: str) -> Column:
     return F.array(*[F.expr(value) / F.col(by) for value in elements(vector, rank)])
 
 
-def total(vector: str, length: int) -> Column:
-    """Aggregate: the element-wise sum of an array column."""
-    return F.expr(f"array({', '.join(f'sum({value})' for value in elements(vector, length))})")
-
-
 def comparable(value: Column | str) -> Column:
     """A sort key under which values that agree to ``TIE_DECIMALS`` decimals are equal."""
     return F.rint((F.col(value) if isinstance(value, str) else value) * 10.0**TIE_DECIMALS)

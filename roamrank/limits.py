@@ -1,6 +1,7 @@
 """Size limits that choose between execution strategies.
 
-A limit never changes which rows a job returns: data beyond it takes a partitioned route instead.
+Data beyond a limit takes a partitioned route and is never dropped. Results stay the same up to the
+rounding of sums; only the approximate searches may miss other entries, within their stated error.
 Each can be set like any other Spark option, with ``--conf`` or ``spark.conf.set``.
 """
 
@@ -32,11 +33,11 @@ BROADCAST_ROWS = Limit("spark.roamrank.broadcastRows", 100_000)
 # Narrow rows (ratings, links) that one task may hold in memory at once.
 TASK_ROWS = Limit("spark.roamrank.taskRows", 2_000_000)
 
-# Ratings of a single id up to which MLlib, which gives them all to one task, does the training.
-MLLIB_ID_ROWS = Limit("spark.roamrank.mllibIdRows", 200_000)
-
 # Destinations in one piece of a traveler's history when histories are multiplied out.
 HISTORY_PIECE = Limit("spark.roamrank.historyPiece", 4_096)
 
+# Bytes in one bucket of a static table that a stream looks travelers up in.
+BUCKET_BYTES = Limit("spark.roamrank.bucketBytes", 32 << 20)
+
 # Input files that one streaming batch takes on.
 BATCH_FILES = Limit("spark.roamrank.batchFiles", 1_000)

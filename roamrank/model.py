@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,8 +20,8 @@ class Settings:
     ``rating`` counts visits, and the model fits 1 there with confidence ``1 + alpha * rating``
     and 0 everywhere else (Hu, Koren and Volinsky, 2008).
 
-    MLlib's random start depends on its number of ``blocks``. With 0 that follows the size of the
-    data; with 10, MLlib's own default, 32-bit ids get the same model as from MLlib alone.
+    A positive ``mllib_blocks`` hands the fit to MLlib with that many blocks. With 10, its default,
+    the model is the one that a plain MLlib script gets. It needs 32-bit ids and no hot ones.
     """
 
     rank: int = 10
@@ -30,7 +30,7 @@ class Settings:
     seed: int = SEED
     implicit: bool = False
     alpha: float = 1.0
-    blocks: int = 0
+    mllib_blocks: int = 0
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.max_iter < 1 or self.reg_param <= 0 or self.alpha <= 0:
@@ -54,17 +54,3 @@ def stack_trials(tables: Iterable[DataFrame]) -> DataFrame:
     """Like tables of several trials as one, with each table's position as its ``trial``."""
     tagged = [table.select(F.lit(trial).alias("trial"), "*") for trial, table in enumerate(tables)]
     return reduce(lambda earlier, later: earlier.unionByName(later), tagged)
-
-
-def split_trials(
-    users: DataFrame, destinations: DataFrame, grid: Sequence[Settings]
-) -> list[FactorModel]:
-    """One model per entry of ``grid`` from vectors that carry their ``trial``."""
-    return [
-        FactorModel(
-            users.where(F.col("trial") == trial).select("user_id", "features"),
-            destinations.where(F.col("trial") == trial).select("dest_id", "features"),
-            settings.rank,
-        )
-        for trial, settings in enumerate(grid)
-    ]

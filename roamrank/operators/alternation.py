@@ -1,66 +1,82 @@
-"""Alternating least squares as Spark aggregations, for the two things that MLlib cannot do.
+"""Alternating least squares as Spark aggregations (Zhou, Wilkinson, Schreiber and Pan, 2008).
 
-MLlib cannot continue from stored vectors, and it gives all ratings of an id to one task. Here a
-destination's normal equations are summed in every partition first, so a hub costs no more than
-any other destination. The objective is MLlib's (Zhou, Wilkinson, Schreiber and Pan, 2008).
+An id's normal equations are summed wherever its ratings lie, so a hub costs no more than any other
+destination, and training can continue from stored vectors. The start depends only on ids and seed,
+and both layouts do the same arithmetic. One seed thus gives one model, whatever the size of the
+data or of the cluster, up to the rounding of sums.
 
-Vectors carry a ``trial`` column, their position in a ``grid`` of settings that run together. Such
-settings may differ in rank, regularization and seed.
+Settings that differ only in rank, regularization and seed run together as a ``grid``. ``features``
+then holds an id's vectors for all of them, one after another.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamrank import parallel
 from roamrank.functions.hashing import uniform
-from roamrank.model import FactorModel, Settings, split_trials
-from roamrank.operators import narrow_alternation, wide_alternation
+from roamrank.model import FactorModel, Settings
+from roamrank.operators.equations import Grid
 from roamrank.operators.matrix import RatingMatrix
+from roamrank.operators.narrow_alternation import NarrowLayout
+from roamrank.operators.wide_alternation import WideLayout
 from roamrank.sources import scratch
 
 
-def train(matrix: RatingMatrix, grid: Sequence[Settings]) -> list[FactorModel]:
-    """One model for each of any settings, from starting vectors that depend on id and seed only."""
+def train(matrix: RatingMatrix, grid: Grid) -> dict[Settings, FactorModel]:
+    """One model for each of any settings."""
     together = defaultdict(list)
     for settings in grid:
         together[settings.max_iter, settings.implicit, settings.alpha].append(settings)
     models = {}
     for alike in together.values():
         models.update(zip(alike, _train_together(matrix, alike)))
-    return [models[settings] for settings in grid]
+    return models
 
 
-def fit_travelers(
-    matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settings]
-) -> DataFrame:
-    """The best traveler vectors, given exactly the matrix's destinations for every trial."""
-    layout = narrow_alternation if matrix.is_narrow else wide_alternation
-    return layout.fit_travelers(matrix, destinations, grid)
+def fit_travelers(matrix: RatingMatrix, destinations: DataFrame, grid: Grid) -> DataFrame:
+    """The best traveler vectors, given those of exactly the matrix's destinations."""
+    return _layout(matrix, grid).fit_travelers(destinations)
 
 
-def iterate(matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settings]) -> DataFrame:
-    """One iteration: fit the travelers to ``destinations``, then new destination vectors to them.
+def iterate(matrix: RatingMatrix, destinations: DataFrame, grid: Grid, times: int = 1) -> DataFrame:
+    """Fit the travelers to ``destinations``, then new destination vectors to them, so many times.
 
     The result does not depend on the lineage of ``destinations``. For explicit ratings, the loss
     follows from it without another pass: it is the sum of the squared ratings, minus all
     destinations' ``explained``, plus their ``penalty``.
     """
-    layout = narrow_alternation if matrix.is_narrow else wide_alternation
-    return layout.iterate(matrix, destinations, grid)
-
-
-def _train_together(matrix: RatingMatrix, grid: list[Settings]) -> list[FactorModel]:
-    starts = F.posexplode(F.array(*map(_starting_vector, grid))).alias("trial", "features")
-    previous = matrix.destination_ids().select("dest_id", starts)
-    for _ in range(grid[0].max_iter - 1):
-        previous = iterate(matrix, previous, grid)
-    previous = scratch.stage(previous)
-    sides = fit_travelers(matrix, previous, grid), iterate(matrix, previous, grid)
-    return split_trials(*(scratch.stage(side, partition_by=["trial"]) for side in sides), grid)
+    return _layout(matrix, grid).iterate(destinations, times) if times else destinations
+
+
+def _layout(matrix: RatingMatrix, grid: Grid) -> NarrowLayout | WideLayout:
+    return (NarrowLayout if matrix.is_narrow else WideLayout)(matrix, grid)
+
+
+def _train_together(matrix: RatingMatrix, grid: Grid) -> list[FactorModel]:
+    start = matrix.destination_ids().withColumn("features", F.concat(*map(_starting_vector, grid)))
+    previous = iterate(matrix, start, grid, grid[0].max_iter - 1 if matrix.summary.num_rows else 0)
+    users, destinations = parallel.run(
+        start.sparkSession,
+        lambda: _stage_per_setting(fit_travelers(matrix, previous, grid), "user_id", grid),
+        lambda: _stage_per_setting(iterate(matrix, previous, grid), "dest_id", grid),
+    )
+    return list(map(FactorModel, users, destinations, [settings.rank for settings in grid]))
+
+
+def _stage_per_setting(side: DataFrame, key: str, grid: Grid) -> list[DataFrame]:
+    """Each setting's own vectors, as columns of one staged table so that each is read alone."""
+    ranks = [settings.rank for settings in grid]
+    vectors = {
+        f"from_{first}": F.slice("features", first, rank).cast("array<float>")
+        for first, rank in zip(accumulate(ranks, initial=1), ranks)
+    }
+    staged = scratch.stage(side.withColumns(vectors).select(key, *vectors))
+    return [staged.select(key, F.col(name).alias("features")) for name in vectors]
 
 
 def _starting_vector(settings: Settings) -> Column:

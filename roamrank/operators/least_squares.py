@@ -17,11 +17,11 @@ from roamrank.model import Settings
 from roamrank.operators import joins
 
 
-def normal_equations(rank: int, weight: str = "1", target: str = "rating") -> list[Column]:
+def normal_equations(rank: int) -> list[Column]:
     """Aggregates over rows with ``features``: ``gram`` (its upper triangle) and ``moment``."""
     values = vectors.elements("features", rank)
-    gram = (f"sum({weight} * {a} * {b})" for a, b in combinations_with_replacement(values, 2))
-    moment = (f"sum({target} * {value})" for value in values)
+    gram = (f"sum({a} * {b})" for a, b in combinations_with_replacement(values, 2))
+    moment = (f"sum(rating * {value})" for value in values)
     return [
         F.expr(f"array({', '.join(gram)}) AS gram"),
         F.expr(f"array({', '.join(moment)}) AS moment"),

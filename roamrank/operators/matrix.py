@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank import limits
-from roamrank.functions.ratings import is_wide
 from roamrank.operators import joins, sizing
 
+# A block holds this share of a task's rows, since each of its cells may need a vector of its own.
+_BLOCK_SHARE = 1 / 8
+
 
 @dataclass(frozen=True)
 class Summary:
-    """What decides how ratings are laid out. ``wide_keys`` are the id columns beyond 32 bits."""
+    """What decides how ratings are laid out, and the sums that errors are measured against."""
 
     num_rows: int
     num_destinations: int
-    most_rows_per_destination: int
     mean_rating: float | None
     sum_of_squares: float
-    wide_keys: list[str]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The cells in bounded blocks that each hold all cells of their owners, but for hot ones.
+
+    ``cells`` has ``block, owner, partner, rows, total`` and is partitioned by block. ``routes``
+    lists for each partner's ``id`` the ``blocks`` that refer to it.
+    """
+
+    cells: DataFrame
+    routes: DataFrame
+    hot_owners: list[int]
 
 
 def summarize(valid: DataFrame) -> Summary:
@@ -32,17 +46,12 @@ def summarize(valid: DataFrame) -> Summary:
         F.count("*").alias("rows"),
         F.sum("rating").alias("total"),
         F.sum(F.col("rating") * F.col("rating")).alias("squares"),
-        F.bool_or(is_wide("user_id")).alias("has_wide_user"),
     )
-    has_wide = {"user_id": F.col("has_wide_user"), "dest_id": is_wide("dest_id")}
-    wide_keys = [F.when(F.bool_or(found), key) for key, found in has_wide.items()]
     totals = per_destination.agg(
         F.zeroifnull(F.sum("rows")).alias("num_rows"),
         F.count("*").alias("num_destinations"),
-        F.zeroifnull(F.max("rows")).alias("most_rows_per_destination"),
         (F.sum("total") / F.sum("rows")).alias("mean_rating"),
         F.zeroifnull(F.sum("squares")).alias("sum_of_squares"),
-        F.array_compact(F.array(*wide_keys)).alias("wide_keys"),
     )
     return Summary(**totals.first().asDict())
 
@@ -73,6 +82,10 @@ class RatingMatrix:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Release all caches."""
         self._caches.close()
 
     @cached_property
@@ -90,6 +103,16 @@ class RatingMatrix:
         lists = self._cells.groupBy("user_id").agg(F.collect_list(F.struct(*fields)).alias("cell"))
         return self._cache(lists.select("user_id", *[f"cell.{name}" for name in fields]))
 
+    @cached_property
+    def traveler_blocks(self) -> Blocks:
+        """The cells with the travelers as their owners."""
+        return self._in_blocks("user_id", "dest_id")
+
+    @cached_property
+    def destination_blocks(self) -> Blocks:
+        """The cells with the destinations as their owners."""
+        return self._in_blocks("dest_id", "user_id")
+
     def destination_ids(self) -> DataFrame:
         """Each rated ``dest_id`` once."""
         if self.is_narrow:
@@ -110,11 +133,20 @@ class RatingMatrix:
             return cells.join(values.hint("merge"), "user_id")
         return joins.salted_join(cells, values, ["user_id"], "inner", self._hot_travelers)
 
-    def group_in_pieces(self, cells: DataFrame, key: str) -> GroupedData:
-        """Shuffle cells as they are into one group per id, or several for a hot id."""
-        hot = self._hot_travelers if key == "user_id" else self._hot_destinations
-        piece = F.pmod(F.xxhash64("user_id", "dest_id"), joins.pieces_of(key, hot))
-        return cells.withColumn("piece", piece).repartition(key, "piece").groupBy(key, "piece")
+    def _in_blocks(self, owner: str, partner: str) -> Blocks:
+        cells = self.cells.withColumnsRenamed({owner: "owner", partner: "partner"})
+        spark = cells.sparkSession
+        by_size = math.ceil(self.summary.num_rows / (_BLOCK_SHARE * limits.TASK_ROWS.of(spark)))
+        tasks = sizing.full_parallelism(spark)
+        # Blocks fall into partitions by hash, and several per partition even that out.
+        num_blocks = max(by_size, 4 * tasks)
+        hot = joins.hot_keys(cells, "owner", parts=num_blocks)
+        piece = F.pmod(F.xxhash64("partner"), joins.pieces_of("owner", hot))
+        block = F.pmod(F.xxhash64("owner", piece), F.lit(num_blocks))
+        placed = cells.withColumn("block", block).repartition(tasks, "block")
+        placed = self._cache(placed.sortWithinPartitions("block"))
+        routes = placed.groupBy(F.col("partner").alias("id")).agg(F.collect_set("block"))
+        return Blocks(placed, self._cache(routes.toDF("id", "blocks")), list(hot))
 
     def _cache(self, rows: DataFrame) -> DataFrame:
         return self._caches.enter_context(sizing.cached(rows))

@@ -1,123 +1,39 @@
-"""Fits factor models with MLlib, which takes only 32-bit ids and gives each id to one task."""
+"""Fits a factor model with MLlib, for callers who need the very models of an MLlib script.
 
-from __future__ import annotations
+MLlib gives all ratings of an id to one task and takes only 32-bit ids, so it is never the default.
+"""
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from functools import partial
+from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamrank import limits, parallel
 from roamrank.functions.ratings import is_wide
-from roamrank.model import FactorModel, Settings, split_trials, stack_trials
-from roamrank.operators import joins, sizing
-from roamrank.operators.matrix import Summary
+from roamrank.model import FactorModel, Settings
 from roamrank.sources import scratch
 
-_CODE_BUCKETS = 4_096
-
-# Smaller inputs are cut into blocks of this many rows, up to a handful of blocks.
-_SMALL_BLOCK_ROWS = 125_000
-_MAX_SMALL_BLOCKS = 8
-
-
-@dataclass(frozen=True)
-class _Codes:
-    """The 32-bit ``code`` of each id in the column ``key``. Ids that all fit need no ``table``."""
-
-    key: str
-    table: DataFrame | None
-
-    def encode(self, rows: DataFrame, like: DataFrame) -> DataFrame:
-        if self.table is None:
-            return rows.withColumn(self.key, F.col(self.key).cast("int"))
-        coded = joins.lookup(rows, self.table, self.key, like=like)
-        return coded.withColumn(self.key, F.col("code").cast("int")).drop("code")
-
-    def decode(self, factors: Sequence[DataFrame]) -> DataFrame:
-        coded = stack_trials(factors).withColumnRenamed("id", "code")
-        if self.table is None:
-            vectors = coded.withColumn(self.key, F.col("code").cast("bigint"))
-        else:
-            vectors = coded.join(self.table, "code")
-        return scratch.stage(vectors.select("trial", self.key, "features"), partition_by=["trial"])
-
-
-@dataclass(frozen=True)
-class CodedRatings:
-    """Cached ratings in the form that MLlib takes."""
-
-    rows: DataFrame
-    users: _Codes
-    destinations: _Codes
-    blocks: int
-
-    def fit_all(self, grid: Sequence[Settings]) -> list[FactorModel]:
-        """One model per entry of ``grid``, fitted side by side as far as the cluster has room."""
-        spark = self.rows.sparkSession
-        # MLlib cuts its own lineage only once the session has a checkpoint folder.
-        scratch.shared_root(spark)
-        at_once = max(1, 3 * spark.sparkContext.defaultParallelism // self.blocks)
-        fitted = parallel.for_each(spark, self._fit, grid, at_once)
-        users, destinations = parallel.run(
-            spark,
-            lambda: self.users.decode([model.userFactors for model in fitted]),
-            lambda: self.destinations.decode([model.itemFactors for model in fitted]),
-        )
-        return split_trials(users, destinations, grid)
-
-    def _fit(self, settings: Settings) -> ALSModel:
-        return ALS(
-            userCol="user_id",
-            itemCol="dest_id",
-            rank=settings.rank,
-            regParam=settings.reg_param,
-            maxIter=settings.max_iter,
-            seed=settings.seed,
-            implicitPrefs=settings.implicit,
-            alpha=settings.alpha,
-            numUserBlocks=settings.blocks or self.blocks,
-            numItemBlocks=settings.blocks or self.blocks,
-        ).fit(self.rows)
-
-
-@contextmanager
-def prepare(valid: DataFrame, summary: Summary) -> Iterator[CodedRatings | None]:
-    """The coded ratings for the block, or ``None`` if an id is too hot or the ids too many."""
-    spark = valid.sparkSession
-    with ExitStack() as caches:
-        users = destinations = None
-        if 0 < summary.most_rows_per_destination <= limits.MLLIB_ID_ROWS.of(spark):
-            caches.enter_context(sizing.cached(valid))
-            find_codes = partial(_codes, valid, summary)
-            users, destinations = parallel.for_each(spark, find_codes, ["user_id", "dest_id"])
-        if users is None or destinations is None:
-            yield None
-        else:
-            coded = destinations.encode(users.encode(valid, like=valid), like=valid)
-            rows = caches.enter_context(sizing.cached(coded))
-            yield CodedRatings(rows, users, destinations, _blocks(rows, summary.num_rows))
-
-
-def _codes(valid: DataFrame, summary: Summary, key: str) -> _Codes | None:
-    counts = valid.groupBy(key).agg(F.count("*").alias("rows"))
-    too_hot = F.col("rows") > limits.MLLIB_ID_ROWS.of(valid.sparkSession)
-    if key not in summary.wide_keys:
-        return _Codes(key, None) if counts.where(too_hot).isEmpty() else None
-    # Numbering within hash buckets needs no global sort and no stable row order.
-    bucket = F.pmod(F.xxhash64(key), F.lit(_CODE_BUCKETS))
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(key)).cast("bigint") - 1
-    table = scratch.stage(counts.withColumn("code", place * _CODE_BUCKETS + bucket))
-    fits = table.where(too_hot | is_wide("code")).isEmpty()
-    return _Codes(key, table.select(key, "code")) if fits else None
-
 
-def _blocks(rows: DataFrame, num_rows: int) -> int:
-    # The random start depends on the blocks, so they follow the data and not the cluster.
-    few = min(math.ceil(num_rows / _SMALL_BLOCK_ROWS), _MAX_SMALL_BLOCKS)
-    return max(few, math.ceil(num_rows / limits.TASK_ROWS.of(rows.sparkSession)))
+def train(valid: DataFrame, settings: Settings) -> FactorModel:
+    """MLlib's model with ``settings.mllib_blocks`` blocks on either side."""
+    if not valid.where(is_wide("user_id") | is_wide("dest_id")).isEmpty():
+        raise ValueError("MLlib takes only 32-bit ids; leave mllib_blocks at 0 for these ratings")
+    # MLlib cuts its own lineage only once the session has a checkpoint folder.
+    scratch.shared_root(valid.sparkSession)
+    fitted = ALS(
+        userCol="user_id",
+        itemCol="dest_id",
+        rank=settings.rank,
+        regParam=settings.reg_param,
+        maxIter=settings.max_iter,
+        seed=settings.seed,
+        implicitPrefs=settings.implicit,
+        alpha=settings.alpha,
+        numUserBlocks=settings.mllib_blocks,
+        numItemBlocks=settings.mllib_blocks,
+    ).fit(valid)
+    sides = [
+        scratch.stage(factors.select(F.col("id").cast("bigint").alias(key), "features"))
+        for key, factors in (("user_id", fitted.userFactors), ("dest_id", fitted.itemFactors))
+    ]
+    return FactorModel(*sides, settings.rank)

@@ -1,167 +1,113 @@
 """An iteration of alternating least squares in one pass over a narrow matrix.
 
 The destination vectors are broadcast. A task fits its travelers to them and at once adds those
-travelers to its share of the destinations' normal equations. Only these shares are shuffled, so
-the traffic depends on the number of tasks and not on the number of ratings or travelers. Several
-trials use the same pass.
+travelers to its share of the normal equations of the destinations that they rated. Only these
+shares are shuffled, so the traffic depends on the number of tasks and not on the number of ratings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from roamrank import limits
-from roamrank.functions import batches, ridge
-from roamrank.model import Settings
-from roamrank.operators import sizing
+from roamrank.functions import batches
+from roamrank.operators import equations, sizing
+from roamrank.operators.equations import Cells, Grid
 from roamrank.operators.matrix import RatingMatrix
 
-_TRAVELERS_SCHEMA = "trial bigint, user_id bigint, features array<float>"
-_DESTINATIONS_SCHEMA = (
-    "trial bigint, dest_id bigint, features array<double>, explained double, penalty double"
-)
-
-
-class _Cells(NamedTuple):
-    """The cells of a chunk of histories, with both ends as row numbers."""
-
-    travelers: np.ndarray
-    destinations: np.ndarray
-    weights: np.ndarray
-    targets: np.ndarray
-    rows: np.ndarray
-
-
-def fit_travelers(
-    matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settings]
-) -> DataFrame:
-    """``trial, user_id, features`` for the given ``trial, dest_id, features``."""
-    shared, chunk_cells = _share(destinations, grid), limits.TASK_ROWS.of(destinations.sparkSession)
-
-    def fit(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, fixed = shared.value
-        for chunk in batches.in_chunks(histories, chunk_cells, counting="dest_id"):
-            cells, user_ids = _read_cells(chunk, ids, grid[0]), chunk["user_id"].combine_chunks()
-            for trial, vectors in enumerate(_fit_chunk(cells, fixed, grid)):
-                features = batches.from_matrix(vectors.astype(np.float32))
-                columns = [pa.repeat(trial, len(vectors)), user_ids, features]
-                yield pa.record_batch(columns, ["trial", "user_id", "features"])
-
-    return matrix.histories.mapInArrow(fit, _TRAVELERS_SCHEMA)
-
-
-def iterate(matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settings]) -> DataFrame:
-    """The next ``trial, dest_id, features``, with each one's ``explained`` and ``penalty``."""
-    shared, chunk_cells = _share(destinations, grid), limits.TASK_ROWS.of(destinations.sparkSession)
-    tasks = sizing.full_parallelism(destinations.sparkSession)
-
-    def sum_shares(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's sums over its travelers, if it has any, as a row per block of destinations."""
-        ids, fixed = shared.value
-        chunks = batches.in_chunks(histories, chunk_cells, counting="dest_id")
-        sums = sum(_sum_chunk(_read_cells(chunk, ids, grid[0]), fixed, grid) for chunk in chunks)
-        if np.ndim(sums):
-            sizes = [block.size for block in np.array_split(sums, min(tasks, len(ids)))]
-            blocks = [np.arange(len(sizes)), batches.to_lists(sums.ravel(), sizes)]
-            yield pa.record_batch(blocks, ["block", "sums"])
-
-    def solve_block(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up one block's rows from all tasks, a batch at a time, and fit its destinations."""
-        ids, sums = shared.value[0], 0
-        for batch in shares:
-            block = batch["block"][0].as_py()
-            sums += batches.to_matrix(batch["sums"]).sum(axis=0)
-        own_ids = np.array_split(ids, min(tasks, len(ids)))[block]
-        yield from _solve_destinations(own_ids, sums.reshape(len(own_ids), -1), grid)
-
-    return (
-        matrix.histories.coalesce(tasks)
-        .mapInArrow(sum_shares, "block bigint, sums array<double>")
-        .groupBy("block")
-        .applyInArrow(solve_block, _DESTINATIONS_SCHEMA)
-    )
-
-
-def _share(destinations: DataFrame, grid: Sequence[Settings]) -> Broadcast:
-    """Broadcast the ids in ascending order, and each trial's vectors in that order."""
-    # The matrix is narrow, so its destinations were counted against the broadcast limit.
-    table = destinations.select("trial", "dest_id", "features").toArrow().sort_by("dest_id")
-    trials = [table.filter(pc.field("trial") == trial) for trial in range(len(grid))]
-    fixed = [batches.to_matrix(trial["features"]) for trial in trials if trial.num_rows]
-    ids = trials[0]["dest_id"].to_numpy()
-    return destinations.sparkSession.sparkContext.broadcast((ids, fixed))
-
-
-def _read_cells(chunk: pa.Table, ids: np.ndarray, settings: Settings) -> _Cells:
-    dest_ids = batches.flat_values(chunk["dest_id"])
-    rows, totals = batches.flat_values(chunk["rows"]), batches.flat_values(chunk["total"])
-    ends = batches.list_owners(chunk["dest_id"]), pd.Index(ids).get_indexer(dest_ids)
-    if settings.implicit:
-        extra = settings.alpha * totals
-        return _Cells(*ends, weights=extra, targets=1 + extra, rows=np.ones_like(rows))
-    return _Cells(*ends, weights=rows, targets=totals, rows=rows)
-
-
-def _fit_chunk(
-    cells: _Cells, fixed: list[np.ndarray], grid: Sequence[Settings]
-) -> Iterator[np.ndarray]:
-    """Each trial's vectors for the travelers of a chunk."""
-    stacks = ridge.arrange(cells.travelers, cells.destinations, cells.weights, cells.targets)
-    rows = np.bincount(cells.travelers, cells.rows)
-    for vectors, settings in zip(fixed, grid):
-        fitted, everyone = np.empty((len(rows), settings.rank)), vectors.T @ vectors
-        for stack in stacks:
-            grams, moments = ridge.equations(stack, vectors)
-            if settings.implicit:
-                grams += everyone
-            ridges = settings.reg_param * rows[stack.owners]
-            fitted[stack.owners] = ridge.solve(grams, moments, ridges)
-        yield fitted
-
-
-def _sum_chunk(cells: _Cells, fixed: list[np.ndarray], grid: Sequence[Settings]) -> np.ndarray:
-    """One row per destination: its number of rows, then each trial's Gram triangle and moment."""
-    width = len(fixed[0])
-    stacks = ridge.arrange(cells.destinations, cells.travelers, cells.weights, cells.targets)
-    sums = [np.bincount(cells.destinations, cells.rows, width)]
-    for vectors, settings in zip(_fit_chunk(cells, fixed, grid), grid):
-        rank = settings.rank
-        grams, moments = np.zeros((width, rank, rank)), np.zeros((width, rank))
-        for stack in stacks:
-            grams[stack.owners], moments[stack.owners] = ridge.equations(stack, vectors)
-        if settings.implicit:
-            grams += vectors.T @ vectors
-        sums += [ridge.to_triangles(grams), moments]
-    return np.column_stack(sums)
-
-
-def _solve_destinations(
-    ids: np.ndarray, sums: np.ndarray, grid: Sequence[Settings]
-) -> Iterator[pa.RecordBatch]:
-    """Each trial's vectors from the complete rows of :func:`_sum_chunk`."""
-    rows, rest = sums[:, 0], sums[:, 1:]
-    for trial, settings in enumerate(grid):
-        rank, ridges = settings.rank, settings.reg_param * rows
-        triangles, moments, rest = np.hsplit(rest, np.cumsum([rank * (rank + 1) // 2, rank]))
-        grams = ridge.from_triangles(triangles, rank)
-        # A Gram matrix's trace sums the squared lengths of the raters' vectors.
-        travelers_penalty = settings.reg_param * np.einsum("nii->n", grams)
-        vectors = ridge.solve(grams, moments, ridges)
-        own_penalty = ridges * (vectors * vectors).sum(axis=1)
-        yield pa.record_batch(
-            {
-                "trial": pa.repeat(trial, len(ids)),
-                "dest_id": ids,
-                "features": batches.from_matrix(vectors),
-                "explained": (vectors * moments).sum(axis=1) + own_penalty,
-                "penalty": own_penalty + travelers_penalty,
-            }
+
+class NarrowLayout:
+    """Fits a grid to a matrix whose destinations were counted against the broadcast limit."""
+
+    def __init__(self, matrix: RatingMatrix, grid: Grid) -> None:
+        self._matrix, self._grid = matrix, grid
+
+    def fit_travelers(self, destinations: DataFrame) -> DataFrame:
+        """``user_id, features`` for the given ``dest_id, features``."""
+        shared, grid = self._share(destinations), self._grid
+        chunk_cells = limits.TASK_ROWS.of(destinations.sparkSession)
+
+        def fit(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in batches.in_chunks(histories, chunk_cells, counting="dest_id"):
+                _, fitted = _fit_chunk(chunk, shared, grid)
+                features = batches.from_matrix(np.hstack(fitted, dtype=np.float32))
+                user_ids = chunk["user_id"].combine_chunks()
+                yield pa.record_batch({"user_id": user_ids, "features": features})
+
+        return self._matrix.histories.mapInArrow(fit, "user_id bigint, features array<float>")
+
+    def iterate(self, destinations: DataFrame, times: int) -> DataFrame:
+        """``dest_id, features, explained, penalty`` after at least one more iteration."""
+        shared = self._share(destinations)
+        for _ in range(times - 1):
+            used, shared = shared, self._share(self._next_destinations(shared))
+            used.destroy()
+        fitted = self._next_destinations(shared).toArrow()
+        shared.destroy()
+        return destinations.sparkSession.createDataFrame(fitted)
+
+    def _share(self, destinations: DataFrame) -> Broadcast:
+        """Broadcast the ids in ascending order, and each setting's vectors in that order."""
+        table = destinations.select("dest_id", "features").toArrow().sort_by("dest_id")
+        features = batches.to_matrix(table["features"]) if table else np.empty((0, 0))
+        ids, fixed = table["dest_id"].to_numpy(), equations.per_setting(features, self._grid)
+        return destinations.sparkSession.sparkContext.broadcast((ids, fixed))
+
+    def _next_destinations(self, shared: Broadcast) -> DataFrame:
+        histories, grid = self._matrix.histories, self._grid
+        chunk_cells = limits.TASK_ROWS.of(histories.sparkSession)
+        tasks = sizing.full_parallelism(histories.sparkSession)
+        num_ids = len(shared.value[0])
+        block_size = num_ids // tasks + 1
+
+        def sum_shares(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """A task's sums for the destinations that it saw, as one row per block of them."""
+            common = equations.background([each[:0] for each in shared.value[1]], grid)
+            sums = np.zeros((num_ids, len(common)))
+            for chunk in batches.in_chunks(rows, chunk_cells, counting="dest_id"):
+                cells, fitted = _fit_chunk(chunk, shared, grid)
+                common += equations.background(fitted, grid)
+                for owners, own_sums in equations.sum_up(cells.swapped(), fitted):
+                    sums[owners] += own_sums
+            for first in range(0, num_ids, block_size):
+                block = sums[first : first + block_size]
+                seen = np.flatnonzero(block[:, 0])
+                lists = [batches.from_matrix(each.reshape(1, -1)) for each in (block[seen], common)]
+                columns = [[first], batches.to_lists(seen, [len(seen)]), *lists]
+                yield pa.record_batch(columns, ["first", "seen", "sums", "common"])
+
+        def solve_block(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Add up one block's rows from all tasks, a batch at a time, and solve them."""
+            common = equations.background([each[:0] for each in shared.value[1]], grid)
+            sums = np.zeros((block_size, len(common)))
+            for batch in shares:
+                first = batch["first"][0].as_py()
+                common += batches.to_matrix(batch["common"]).sum(axis=0)
+                for seen, share in zip(batch["seen"], batch["sums"]):
+                    sums[seen.values.to_numpy()] += np.reshape(share.values, (-1, len(common)))
+            ids = shared.value[0][first : first + block_size]
+            solved = equations.solve(sums[: len(ids)] + common, grid)
+            yield pa.record_batch({"dest_id": ids, **solved})
+
+        schema = "first bigint, seen array<bigint>, sums array<double>, common array<double>"
+        return (
+            histories.coalesce(tasks)
+            .mapInArrow(sum_shares, schema)
+            .groupBy("first")
+            .applyInArrow(solve_block, f"dest_id bigint, {equations.SOLUTION_SCHEMA}")
         )
+
+
+def _fit_chunk(chunk: pa.Table, shared: Broadcast, grid: Grid) -> tuple[Cells, list[np.ndarray]]:
+    """The cells of a chunk of histories, and each setting's vectors for its travelers."""
+    ids, fixed = shared.value
+    rated = pd.Index(ids).get_indexer(batches.flat_values(chunk["dest_id"]))
+    rows, totals = batches.flat_values(chunk["rows"]), batches.flat_values(chunk["total"])
+    cells = Cells.of((batches.list_owners(chunk["dest_id"]), rated), rows, totals, grid[0])
+    return cells, equations.fit(cells, fixed, grid)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamrank.functions import hashing
 from roamrank.model import FactorModel, Settings
 from roamrank.operators import alternation, joins
 from roamrank.operators.matrix import RatingMatrix
@@ -26,7 +27,8 @@ def refresh(
     the last. State is filed under a checksum of the inputs: changed ratings start afresh.
     """
     kept = joins.lookup(valid, start.select("dest_id"), "dest_id", "semi")
-    folder = files.join(state_dir, _checksum(kept, start, settings))
+    inputs = kept["user_id", "dest_id", "rating"], start["dest_id", "features"]
+    folder = files.join(state_dir, hashing.checksum(*inputs, seed=settings.reg_param))
     state = OutputTable(valid.sparkSession, folder, _STATE_SCHEMA)
     last = settings.max_iter
     with RatingMatrix(kept) as matrix:
@@ -36,15 +38,14 @@ def refresh(
                 vectors = start.join(matrix.destination_ids(), "dest_id")
             else:
                 vectors = state.read().where(F.col("iteration") == iteration)
-            return vectors.select(F.lit(0).alias("trial"), "dest_id", "features")
+            return vectors.select("dest_id", "features")
 
         for iteration in range(max(state.last_number(), 0) + 1, last + 1):
             fitted = alternation.iterate(matrix, destinations_after(iteration - 1), [settings])
-            state.append(fitted.drop("trial").withColumn("iteration", F.lit(iteration)), iteration)
+            state.append(fitted.withColumn("iteration", F.lit(iteration)), iteration)
 
         users = alternation.fit_travelers(matrix, destinations_after(last - 1), [settings])
-        destinations = destinations_after(last)
-        model = FactorModel(users.drop("trial"), destinations.drop("trial"), settings.rank)
+        model = FactorModel(users, destinations_after(last), settings.rank)
         model_store.save_model(model, settings, model_dir)
 
     squared_error = F.greatest(matrix.summary.sum_of_squares - F.sum("explained"), F.lit(0.0))
@@ -54,12 +55,3 @@ def refresh(
         (squared_error + F.sum("penalty")).alias("loss"),
         F.sqrt(squared_error / matrix.summary.num_rows).alias("rmse"),
     )
-
-
-def _checksum(ratings: DataFrame, start: DataFrame, settings: Settings) -> str:
-    """A digest of the inputs that neither their order nor their partitioning changes."""
-    seed = F.lit(settings.reg_param)
-    hashes = ratings.select(F.xxhash64(seed, "user_id", "dest_id", "rating").alias("hash"))
-    hashes = hashes.union(start.select(F.xxhash64(seed, "dest_id", "features")))
-    total = hashes.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()[0]
-    return f"{int(total or 0) % 2**64:016x}"

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.model import FactorModel, Settings
-from roamrank.operators import alternation, mllib_als, sizing
+from roamrank.operators import alternation, mllib_als
 from roamrank.operators.matrix import RatingMatrix
 
 _KEYS = ("user_id", "dest_id")
@@ -18,31 +17,20 @@ _KEYS = ("user_id", "dest_id")
 class Trainer:
     """Prepares valid ratings once and fits any number of models on them.
 
-    Fitting is left to MLlib, which gives all ratings of an id to one task. If any id is too hot
-    for that, or the ids outnumber its 32 bits, the same objective is minimized by
-    :mod:`roamrank.operators.alternation`.
-
     Use it as a context manager. Fitted models are staged, so they outlive the block.
     """
 
     def __init__(self, train: DataFrame) -> None:
-        rows = train.select(*_KEYS, "rating")
-        with ExitStack() as caches:
-            # A large input is measured first, since the route for hot ids never needs it cached.
-            if sizing.is_small(rows):
-                caches.enter_context(sizing.cached(rows))
-            self._matrix = caches.enter_context(RatingMatrix(rows))
-            self._coded = caches.enter_context(mllib_als.prepare(rows, self._matrix.summary))
-            self._caches = caches.pop_all()
+        self._rows = train.select(*_KEYS, "rating")
+        self._matrix = RatingMatrix(self._rows)
         self.num_rows: int = self._matrix.summary.num_rows
         self.mean_rating: float | None = self._matrix.summary.mean_rating
-        self.uses_mllib: bool = self._coded is not None
 
     def __enter__(self) -> Trainer:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._caches.close()
+        self._matrix.close()
 
     def fit(self, settings: Settings = Settings()) -> FactorModel:
         """A model with one vector for every id that has a training row."""
@@ -50,9 +38,8 @@ class Trainer:
 
     def fit_all(self, grid: Sequence[Settings]) -> list[FactorModel]:
         """One model per entry of ``grid``, at less cost than fitting them one by one."""
-        if self._coded is None:
-            return alternation.train(self._matrix, grid)
-        return self._coded.fit_all(grid)
+        models = alternation.train(self._matrix, [each for each in grid if not each.mllib_blocks])
+        return [models.get(each) or mllib_als.train(self._rows, each) for each in grid]
 
 
 def train(valid: DataFrame, settings: Settings = Settings()) -> FactorModel:

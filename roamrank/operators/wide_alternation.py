@@ -1,86 +1,109 @@
-"""An iteration of alternating least squares for a matrix too wide to broadcast either side.
+"""Alternating least squares for a matrix too wide to broadcast either side.
 
-Each half joins the fixed side's vectors to the cells, with hot ids salted, and aggregates the
-other side's normal equations.
+The cells are cut into blocks once per side and stay where they are. In each half of an iteration, a
+block receives just the vectors that its cells refer to, each once and for the whole grid, and fits
+its ids. Only hot ids span several blocks; their sums are added up before they are solved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from roamrank.functions import vectors
-from roamrank.model import Settings, stack_trials
-from roamrank.operators.least_squares import normal_equations, solution
-from roamrank.operators.matrix import RatingMatrix
+from roamrank.functions import batches
+from roamrank.operators import equations
+from roamrank.operators.equations import Cells, Grid
+from roamrank.operators.matrix import Blocks, RatingMatrix
 from roamrank.sources import scratch
 
-
-def fit_travelers(
-    matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settings]
-) -> DataFrame:
-    """``trial, user_id, features`` for the given ``trial, dest_id, features``."""
-
-    def fit(fixed: DataFrame, settings: Settings) -> DataFrame:
-        cells = matrix.join_destinations(matrix.cells, fixed.select("dest_id", "features"))
-        return _fit_side(matrix, cells, "user_id", fixed, settings).select("user_id", "features")
-
-    return _per_trial(fit, destinations, grid)
-
-
-def iterate(matrix: RatingMatrix, destinations: DataFrame, grid: Sequence[Settings]) -> DataFrame:
-    """The next ``trial, dest_id, features``, with each one's ``explained`` and ``penalty``."""
-
-    def fit(fixed: DataFrame, settings: Settings) -> DataFrame:
-        rank, reg_param = settings.rank, settings.reg_param
-        entries = enumerate(combinations_with_replacement(range(rank), 2))
-        trace = F.expr(" + ".join(f"gram[{at}]" for at, (row, column) in entries if row == column))
-        own_penalty = reg_param * F.col("rows") * vectors.dot("features", "features", rank)
-        cells = matrix.join_travelers(matrix.cells, fixed.select("user_id", "features"))
-        return _fit_side(matrix, cells, "dest_id", fixed, settings).select(
-            "dest_id",
-            "features",
-            (vectors.dot("features", "moment", rank) + own_penalty).alias("explained"),
-            (own_penalty + reg_param * trace).alias("penalty"),
-        )
-
-    with scratch.staged(fit_travelers(matrix, destinations, grid), ["trial"]) as users:
-        return scratch.stage(_per_trial(fit, users, grid))
-
-
-def _per_trial(
-    fit: Callable[[DataFrame, Settings], DataFrame], fixed: DataFrame, grid: Sequence[Settings]
-) -> DataFrame:
-    return stack_trials(
-        fit(fixed.where(F.col("trial") == trial), settings) for trial, settings in enumerate(grid)
-    )
-
-
-def _fit_side(
-    matrix: RatingMatrix, cells: DataFrame, key: str, fixed: DataFrame, settings: Settings
-) -> DataFrame:
-    rank = settings.rank
-    if settings.implicit:
-        extra = f"double({settings.alpha}) * total"
-        count, equations = F.count("*"), normal_equations(rank, extra, f"(1 + {extra})")
-    else:
-        count, equations = F.sum("rows"), normal_equations(rank, "rows", "total")
-    # Equations are several times the size of a cell, so an id's cells meet before they are summed.
-    sums = (
-        matrix.group_in_pieces(cells, key)
-        .agg(count.alias("rows"), *equations)
-        .groupBy(key)
-        .agg(
-            F.sum("rows").alias("rows"),
-            vectors.total("gram", rank * (rank + 1) // 2).alias("gram"),
-            vectors.total("moment", rank).alias("moment"),
-        )
-    )
-    if settings.implicit:
-        # Every pair counts once even if unvisited, and that part is the same for all ids.
-        everyone = fixed.agg(normal_equations(rank)[0]).first().gram
-        sums = sums.withColumn("gram", F.zip_with("gram", F.lit(everyone), lambda a, b: a + b))
-    return sums.withColumn("features", solution(settings.reg_param))
+_SOLVED = f"owner bigint, {equations.SOLUTION_SCHEMA}"
+
+
+class WideLayout:
+    """Fits a grid to a matrix with any number of destinations."""
+
+    def __init__(self, matrix: RatingMatrix, grid: Grid) -> None:
+        self._matrix, self._grid = matrix, grid
+
+    def fit_travelers(self, destinations: DataFrame) -> DataFrame:
+        """``user_id, features`` for the given ``dest_id, features``."""
+        fitted = self._fit_side(self._matrix.traveler_blocks, destinations["dest_id", "features"])
+        return fitted.selectExpr("owner AS user_id", "features::array<float> AS features")
+
+    def iterate(self, destinations: DataFrame, times: int) -> DataFrame:
+        """``dest_id, features, explained, penalty`` after at least one more iteration."""
+
+        def both_halves() -> DataFrame:
+            fixed = destinations["dest_id", "features"]
+            users = self._fit_side(self._matrix.traveler_blocks, fixed)
+            fitted = self._fit_side(self._matrix.destination_blocks, users["owner", "features"])
+            return fitted.withColumnRenamed("owner", "dest_id")
+
+        for _ in range(times):
+            destinations = scratch.stage_result(destinations.sparkSession, both_halves)
+        return destinations
+
+    def _fit_side(self, blocks: Blocks, fixed: DataFrame) -> DataFrame:
+        """Each ``owner`` with its solution, given the other side as an id and ``features``."""
+        grid, hot, common = self._grid, blocks.hot_owners, self._background(fixed)
+        schema = StructType.fromDDL(f"{_SOLVED}, sums array<double>")
+        empty = to_arrow_schema(schema).empty_table()
+
+        def fit_block(block: pa.Table, partners: pa.Table) -> pa.Table:
+            parts = map(pa.table, _fit_block(block, partners, grid, hot, common))
+            return pa.concat_tables([empty, *parts], promote_options="default").combine_chunks()
+
+        def solve_hot(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = common
+            for batch in shares:
+                owner = batch["owner"][:1]
+                sums = sums + batches.to_matrix(batch["sums"]).sum(axis=0, keepdims=True)
+            yield pa.record_batch({"owner": owner, **equations.solve(sums, grid)})
+
+        routed = blocks.routes.join(fixed.toDF("id", "features"), "id")
+        shipped = routed.select(F.explode("blocks").alias("block"), "id", "features")
+        together = blocks.cells.groupBy("block").cogroup(shipped.groupBy("block"))
+        fitted = scratch.stage(together.applyInArrow(fit_block, schema))
+        solved = fitted.where(F.isnull("sums")).drop("sums")
+        if not hot:
+            return solved
+        shares = fitted.where(F.isnotnull("sums")).select("owner", "sums")
+        return solved.union(shares.groupBy("owner").applyInArrow(solve_hot, _SOLVED))
+
+    def _background(self, fixed: DataFrame) -> np.ndarray | float:
+        """The sums that all owners have in common, which only an implicit model has."""
+        grid = self._grid
+        if not grid[0].implicit:
+            return 0.0
+
+        def sum_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in rows:
+                vectors = equations.per_setting(batches.to_matrix(batch["features"]), grid)
+                amounts = equations.background(vectors, grid)
+                yield pa.record_batch({"place": np.arange(len(amounts)), "amount": amounts})
+
+        parts = fixed.select("features").mapInArrow(sum_batches, "place bigint, amount double")
+        return parts.groupBy("place").sum("amount").toArrow().sort_by("place")[1].to_numpy()
+
+
+def _fit_block(
+    block: pa.Table, partners: pa.Table, grid: Grid, hot: list[int], common: np.ndarray | float
+) -> Iterator[dict]:
+    """Columns with the solutions of a block's ordinary owners and the sums of its hot ones."""
+    owners, ids = pd.factorize(block["owner"].to_numpy())
+    ends = owners, pd.Index(partners["id"].to_numpy()).get_indexer(block["partner"].to_numpy())
+    cells = Cells.of(ends, block["rows"].to_numpy(), block["total"].to_numpy(), grid[0])
+    fixed = equations.per_setting(batches.to_matrix(partners["features"]), grid)
+    is_hot = np.isin(ids, hot)
+    for some, sums in equations.sum_up(cells, fixed):
+        shared = is_hot[some]
+        yield {"owner": ids[some[~shared]], **equations.solve(sums[~shared] + common, grid)}
+        if shared.any():
+            yield {"owner": ids[some[shared]], "sums": batches.from_matrix(sums[shared])}

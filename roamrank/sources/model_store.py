@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,8 @@ def load_model(spark: SparkSession, folder: str) -> tuple[FactorModel, Settings]
     if not paths:
         raise FileNotFoundError(f"No saved model in {folder}")
     users, destinations, saved = (spark.read.parquet(files.join(paths[0], name)) for name in _PARTS)
-    settings = Settings(**saved.first().asDict())
+    known = [field.name for field in fields(Settings) if field.name in saved.columns]
+    settings = Settings(**saved.select(*known).first().asDict())
     return FactorModel(users, destinations, settings.rank), settings
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from roamrank import limits
+from roamrank.functions.ratings import is_wide
 from roamrank.model import Settings
 from roamrank.operators import splits, tuning
 from roamrank.plans import modeling, splitting
@@ -128,10 +128,10 @@ def test_compare_split_methods(spark, data_dir, ratings, train, test):
         assert row.rmse < row.mean_rmse == pytest.approx(constant_error(held_out, fitted_on))
 
 
-def test_the_route_for_hot_ids_is_as_accurate(spark, data_dir, configure):
-    usual = modeling.evaluate_default_model(spark, data_dir).first()
-    configure({limits.MLLIB_ID_ROWS.key: "5"})
-    assert modeling.evaluate_default_model(spark, data_dir).first().rmse <= 1.02 * usual.rmse
+def test_the_model_is_as_accurate_as_that_of_mllib(spark, data_dir):
+    rows = valid_of(spark, data_dir).where(~is_wide("user_id") & ~is_wide("dest_id"))
+    own, mllib = tuning.run_trials(*splits.by_hash(rows), [Settings(), Settings(mllib_blocks=1)])
+    assert own.error.rmse <= 1.02 * mllib.error.rmse
 
 
 def test_implicit_suggestions_beat_popularity(spark, data_dir, train, test):

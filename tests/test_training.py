@@ -10,6 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from roamrank import limits
+from roamrank.functions.ratings import is_wide
 from roamrank.model import Settings
 from roamrank.operators import alternation, evaluation, refresh, splits, synthetic, training, tuning
 from roamrank.plans import batch_run, modeling
@@ -17,13 +18,14 @@ from roamrank.sources import csv_files
 from roamrank.sources.tables import Tables
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of, sides_of, valid_of
+from tests.conftest import AS_IF_LARGE
 
 QUICK = Settings(rank=3, max_iter=2)
 
 ROUTES = {
     "mllib": {},
-    "narrow": {limits.MLLIB_ID_ROWS.key: "5", limits.TASK_ROWS.key: "100"},
-    "wide": {limits.MLLIB_ID_ROWS.key: "5", limits.BROADCAST_ROWS.key: "5"},
+    "narrow": {limits.TASK_ROWS.key: "100"},
+    "wide": {limits.BROADCAST_ROWS.key: "5"},
 }
 
 
@@ -32,14 +34,16 @@ ROUTES = {
 def test_every_route_minimizes_the_same_objective(spark, odd_dir, configure, route, implicit):
     configure(ROUTES[route])
     rows = valid_of(spark, odd_dir)
+    settings = replace(QUICK, implicit=implicit, alpha=2.0)
+    if route == "mllib":
+        rows = rows.where(~is_wide("user_id") & ~is_wide("dest_id"))
+        settings = replace(settings, mllib_blocks=2)
     rows = training.visit_counts(rows) if implicit else rows
-    with training.Trainer(rows) as trainer:
-        users, places = sides_of(trainer.fit(replace(QUICK, implicit=implicit, alpha=2.0)))
-    assert trainer.uses_mllib == (route == "mllib")
+    users, places = sides_of(training.train(rows, settings))
 
     cells = rows_of(rows)
     assert (set(users), set(places)) == ({row[0] for row in cells}, {row[1] for row in cells})
-    if trainer.uses_mllib:
+    if route == "mllib":
         fitted_last, fixed = users, places
     else:
         fitted_last, fixed, cells = places, users, brute_force.swap_sides(cells)
@@ -50,7 +54,30 @@ def test_every_route_minimizes_the_same_objective(spark, odd_dir, configure, rou
     assert all(np.allclose(fitted_last[key], best[key], atol=1e-4) for key in best)
 
 
-@pytest.mark.parametrize("route", ["mllib", "narrow"])
+@pytest.mark.parametrize("implicit", [False, True])
+def test_the_size_of_the_data_does_not_change_a_model(spark, planted_dir, configure, implicit):
+    rows, settings = valid_of(spark, planted_dir), replace(QUICK, implicit=implicit)
+    usual = training.train(rows, settings)
+    configure(AS_IF_LARGE)
+    large = training.train(rows, settings)
+    assert_same_rows(large.users, usual.users, tolerance=1e-6)
+    assert_same_rows(large.destinations, usual.destinations, tolerance=1e-6)
+
+
+def test_a_wide_grid_shares_each_pass_and_leaves_the_cells_in_place(
+    spark, odd_dir, configure, written_plans
+):
+    configure(ROUTES["wide"])
+    with training.Trainer(valid_of(spark, odd_dir)) as trainer:
+        trainer.fit_all([replace(QUICK, rank=rank) for rank in (2, 3, 4)])
+    passes = [plan for plan in written_plans if "FlatMapCoGroupsInArrow" in plan]
+    assert len(passes) == 2 * QUICK.max_iter + 1
+    for plan in passes:
+        above_the_cells = plan[plan.index("FlatMapCoGroups") : plan.index("InMemoryTableScan")]
+        assert "Exchange" not in above_the_cells
+
+
+@pytest.mark.parametrize("route", ["narrow", "wide"])
 def test_layout_and_other_trials_do_not_change_a_model(spark, odd_dir, configure, route):
     configure(ROUTES[route])
     rows = valid_of(spark, odd_dir)
@@ -74,7 +101,7 @@ def test_narrow_ids_get_the_results_of_plain_mllib(spark, tmp_path):
     model = ALS(rank=3, maxIter=2, seed=42, userCol="userId", itemCol="destId").fit(train)
     expected = RegressionEvaluator(labelCol="rating").evaluate(model.transform(test).dropna())
 
-    settings = replace(QUICK, blocks=10)
+    settings = replace(QUICK, mllib_blocks=10)
     options = batch_run.RunOptions(split=splits.at_random, default=settings, grid=[settings])
     kept = batch_run.run_batch(spark, ratings_path, catalog_path, options=options).selection.kept
 
@@ -82,12 +109,9 @@ def test_narrow_ids_get_the_results_of_plain_mllib(spark, tmp_path):
     assert kept.error.rmse == pytest.approx(expected, rel=1e-5)
 
 
-@pytest.mark.parametrize("user_id", [1, 2**40])
-def test_a_hot_traveler_alone_rules_out_mllib(spark, configure, user_id):
-    configure({limits.MLLIB_ID_ROWS.key: "5"})
-    rows = spark.range(6).selectExpr(f"{user_id}L AS user_id", "id AS dest_id", "4.0D AS rating")
-    with training.Trainer(rows) as trainer:
-        assert not trainer.uses_mllib
+def test_mllib_refuses_ids_beyond_32_bits(spark, odd_dir):
+    with pytest.raises(ValueError, match="32-bit"):
+        training.train(valid_of(spark, odd_dir), replace(QUICK, mllib_blocks=10))
 
 
 def test_settings_are_validated():
