@@ -23,14 +23,26 @@ AUDIT_CHECKS = (
 )
 
 
-def columns_of(rows: DataFrame) -> DataFrame:
-    """One row per column of ``rows``: its ``position`` from 1, name, type and nullability."""
+def inferred_types(ratings: DataFrame) -> DataFrame:
+    """One row per rating column: its ``position`` from 1, name, narrowest type and nullability.
+
+    A column without any value is a string, as it is to a reader of text files.
+    """
+    types = {
+        "user_id": F.when(F.bool_or(is_wide("user_id")), "bigint").otherwise("int"),
+        "dest_id": F.when(F.bool_or(is_wide("dest_id")), "bigint").otherwise("int"),
+        "rating": F.lit("double"),
+    }
     described = [
-        (position, field.name, field.dataType.simpleString(), field.nullable)
-        for position, field in enumerate(rows.schema, start=1)
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            F.when(F.count(name) > 0, kind).otherwise("string").alias("data_type"),
+            F.lit(True).alias("nullable"),
+        )
+        for position, (name, kind) in enumerate(types.items(), start=1)
     ]
-    schema = "position int, column_name string, data_type string, nullable boolean"
-    return rows.sparkSession.createDataFrame(described, schema)
+    return ratings.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
 
 def overview(ratings: DataFrame) -> DataFrame:
@@ -44,9 +56,9 @@ def overview(ratings: DataFrame) -> DataFrame:
     return counts.withColumn("sparsity_pct", (1 - F.try_divide("num_ratings", cells)) * 100)
 
 
-def distribution(ratings: DataFrame) -> DataFrame:
-    """The number of rows per rating value, without binning."""
-    return ratings.groupBy("rating").agg(F.count("*").alias("num_ratings"))
+def distribution(ratings: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The number of ratings per value, without binning. A row stands for ``weight`` of them."""
+    return ratings.groupBy("rating").agg(F.sum(F.lit(weight)).alias("num_ratings"))
 
 
 def preview(ratings: DataFrame, n: int = 10) -> DataFrame:

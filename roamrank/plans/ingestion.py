@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roamrank.functions import hashing
 from roamrank.operators import profile, uploads
 from roamrank.plans import sql_parts as sql
 from roamrank.sources import csv_files, files, scratch
@@ -29,18 +31,15 @@ def ratings_csv_round_trip(
 RATINGS_CSV_ROUND_TRIP_SQL = "SELECT user_id, dest_id, rating FROM ratings"
 
 
-def infer_ratings_csv_schema(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Export all ratings to ``ratings_csv`` and list the column types that a reader would infer.
+def infer_ratings_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the column types that a reader would infer from an export of the ratings.
 
-    This shows whether ids have outgrown 32 bits, which changes the types for such readers.
+    This shows whether ids have outgrown 32 bits, which changes the types for such readers. The
+    types follow from each column's extremes, so nothing is exported.
 
     Returns one row per column: ``position, column_name, data_type, nullable``.
     """
-    folder = files.join(output_root(spark, out_dir), "ratings_csv")
-    csv_files.write_ratings(Tables(spark, data_dir)["ratings"], folder)
-    return profile.columns_of(csv_files.read_ratings(spark, folder, infer_types=True))
+    return profile.inferred_types(Tables(spark, data_dir)["ratings"])
 
 
 INFER_RATINGS_CSV_SCHEMA_SQL = """
@@ -139,18 +138,23 @@ def merge_rating_uploads(
 ) -> DataFrame:
     """Upsert the uploads into ``current_ratings``, one rating per traveler and destination.
 
-    The first run starts the table from the ratings; later runs merge into what is there. ``change``
-    says what this run did to each row. A stop at any point leaves a whole table to go on from.
+    The first run starts the table from the ratings, as does any run that finds them changed. Other
+    runs merge into what is there. ``change`` says what this run did to each row. A stop at any
+    point leaves a whole table to go on from.
 
     A pair starts with its latest valid rating. Its last good line, by file name and line number,
     overrides that.
 
     Returns one row per pair: ``user_id, dest_id, rating, change``.
     """
-    tables = Tables(spark, data_dir)
-    table = output_table(spark, out_dir, "current_ratings")
-    if not table.paths():
-        table.replace(uploads.current_ratings(tables.valid_ratings()).drop("rated_at"))
+    tables, root = Tables(spark, data_dir), output_root(spark, out_dir)
+    table = output_table(spark, root, "current_ratings")
+    origin = output_table(spark, root, "started_from")
+    valid = tables.valid_ratings().drop("received_at")
+    checksum = hashing.checksum(valid)
+    if not (origin.paths() and origin.read().first().checksum == checksum):
+        table.replace(uploads.current_ratings(valid).drop("rated_at"))
+        origin.replace(spark.range(1, numPartitions=1).select(F.lit(checksum).alias("checksum")))
     uploaded = uploads.accepted(uploads.parse(tables["rating_lines"]))
     return table.replace(uploads.merge(table.read(), uploaded))
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank import parallel
-from roamrank.sources import files
-from roamrank.sources.outputs import Output
+from roamrank.sources import exports, files
 
 # The columns of each file format: header name, table name and type.
 RATING_COLUMNS = (
@@ -31,17 +33,25 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FILE = "_metadata.file_path"
+
 _Columns = tuple[tuple[str, str, str], ...]
 
 
+def write_files(parts: Sequence[DataFrame], folder: str) -> str:
+    """Export tables, each under its own header, in place of any earlier export in ``folder``."""
+    exports.export(parts, folder, "csv", **_DIALECT, lineSep="\n")
+    return folder
+
+
 def write_ratings(ratings: DataFrame, folder: str) -> str:
-    """Export ratings in place of any earlier export. Returns the folder of the new files."""
-    return _write(ratings, folder, RATING_COLUMNS)
+    """Export ratings in place of any earlier export. Returns the folder."""
+    return write_files([_with_headers(ratings, RATING_COLUMNS)], folder)
 
 
 def write_catalog(catalog: DataFrame, folder: str) -> str:
     """Export the catalog, with ids ascending when the files are taken in name order."""
-    return _write(catalog.orderBy("dest_id"), folder, CATALOG_COLUMNS)
+    return write_files([_with_headers(catalog.orderBy("dest_id"), CATALOG_COLUMNS)], folder)
 
 
 def write_inputs(ratings: DataFrame, catalog: DataFrame, folder: str) -> list[str]:
@@ -53,37 +63,64 @@ def write_inputs(ratings: DataFrame, catalog: DataFrame, folder: str) -> list[st
     )
 
 
-def read_ratings(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Read ratings from a file, a folder of files or an export. Unreadable fields become null.
+def read_ratings(
+    spark: SparkSession, path: str, infer_types: bool = False, with_header: bool = False
+) -> DataFrame:
+    """Read ratings from a file or a folder of files. Unreadable fields become null.
 
+    Each file's own header says where its columns are. Their order and case do not matter, others
+    are ignored, and a file that lacks one is refused. ``with_header`` adds that line as ``header``.
     ``infer_types`` takes the column types from the values, at the cost of an extra pass.
     """
-    return _read(spark, path, RATING_COLUMNS, infer_types)
+    rows = _read(spark, path, RATING_COLUMNS, infer_types)
+    return rows if with_header else rows.drop("header")
 
 
 def read_catalog(
     spark: SparkSession, path: str, infer_types: bool = False, keep_empty: bool = False
 ) -> DataFrame:
-    """Read a catalog whose names may hold commas, quotes and line breaks.
+    """Like :func:`read_ratings`, for a catalog whose names may hold commas, quotes and line breaks.
 
     An empty name is read as null, unless it stands in quotes and ``keep_empty`` is set.
     """
     # Spark tells the two kinds of empty field apart only if null has a spelling of its own.
     null = uuid.uuid4().hex if keep_empty else ""
-    return _read(spark, path, CATALOG_COLUMNS, infer_types, multiLine=True, nullValue=null)
+    rows = _read(spark, path, CATALOG_COLUMNS, infer_types, multiLine=True, nullValue=null)
+    return rows.drop("header")
 
 
-def _write(rows: DataFrame, folder: str, columns: _Columns) -> str:
-    renamed = rows.select(*[F.col(name).alias(header) for header, name, _ in columns])
-    writer = renamed.write.mode("append").options(**_DIALECT, lineSep="\n")
-    return Output(rows.sparkSession, folder).publish(writer.csv)
+def _with_headers(rows: DataFrame, columns: _Columns) -> DataFrame:
+    return rows.select(*[F.col(name).alias(header) for header, name, _ in columns])
 
 
 def _read(
     spark: SparkSession, path: str, columns: _Columns, infer_types: bool, **options: str | bool
 ) -> DataFrame:
-    # Checking the header stops a file with swapped columns instead of loading it wrongly.
-    reader = spark.read.options(**_DIALECT, **options, enforceSchema=False)
-    schema = None if infer_types else ", ".join(f"{header} {kind}" for header, _, kind in columns)
-    rows = reader.csv(Output(spark, path).paths() or [path], schema, inferSchema=infer_types)
-    return rows.select(*[F.col(header).alias(name) for header, name, _ in columns])
+    exports.require_complete(spark, path)
+    layouts = _files_by_header(spark, path) or {",".join(header for header, *_ in columns): []}
+    parts = []
+    for header, own_files in layouts.items():
+        fields = [field.strip().casefold() for field in next(csv.reader([header]))]
+        schema = [f"unused_{position} string" for position in range(len(fields))]
+        for wanted, name, kind in columns:
+            if fields.count(wanted.casefold()) != 1:
+                raise ValueError(f"{own_files[0]} needs one column {wanted}, but has {header!r}")
+            schema[fields.index(wanted.casefold())] = f"{name} {kind}"
+        reader = spark.read.options(**_DIALECT, **options, inferSchema=infer_types)
+        paths = [path] if len(layouts) == 1 else list(map(files.as_pattern, own_files))
+        rows = reader.csv(paths, None if infer_types else ", ".join(schema))
+        named = rows.toDF(*[column.split()[0] for column in schema])
+        parts.append(named.select(*[name for _, name, _ in columns], F.lit(header).alias("header")))
+    return reduce(DataFrame.union, parts)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files that are not blank, by their first line. Tasks find these lines side by side."""
+    starts_file = F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(path).where(starts_file & (F.trim("value") != ""))
+    numbered = lines.select(_FILE, "value", F.monotonically_increasing_id().alias("number"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "number").alias("header"))
+    by_header = {}
+    for file, header in sorted(headers.collect()):
+        by_header.setdefault(header, []).append(file)
+    return by_header

@@ -11,7 +11,8 @@ One job writes to an output at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,7 +105,8 @@ class OutputTable(Output):
 
     With ``merge``, appending is an upsert: ``merge`` reduces the rows of several batches to one
     row per key. It is applied on reading and when small folders are combined, so a batch costs
-    in proportion to its own size rather than the table's.
+    in proportion to its own size rather than the table's. With ``partition_by``, a column of whole
+    numbers, batches are filed by its values and can be read for some of them alone.
     """
 
     def __init__(
@@ -113,15 +115,24 @@ class OutputTable(Output):
         folder: str,
         schema: StructType | str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self._schema = schema
         self._merge = merge
+        self._partition_by = partition_by
 
     def read(self) -> DataFrame:
         """The table as of its last finished write."""
         return self._scan(self.paths())
 
+    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+        """The rows with these values of ``partition_by``. No other file is opened or listed."""
+        wanted = f"{self._partition_by}=({'|'.join(map(str, values))})"
+        found = [each for path in self.paths() for each in files.listing(self.spark, path, wanted)]
+        rows = self.spark.read.load(found, "parquet", self._schema) if found else self._scan([])
+        return rows.drop(self._partition_by)
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return a scan of what was written."""
         self._schema = rows.schema
@@ -132,18 +143,27 @@ class OutputTable(Output):
         """Add a batch, unless it was added before. Batch numbers must rise."""
         if batch_id <= self.last_number():
             return
-        self._commit(batch_id, batch_id, rows.write.mode("append").parquet)
+        self._commit(batch_id, batch_id, self._writer(rows))
         while True:
             newest = self._current()[-_MERGE_AT:]
             if len(newest) < _MERGE_AT or len({each.last - each.first for each in newest}) > 1:
                 return
             combined = self._scan(self.paths()[-_MERGE_AT:])
-            self._commit(newest[0].first, batch_id, combined.write.mode("append").parquet)
+            self._commit(newest[0].first, batch_id, self._writer(combined))
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        if self._partition_by is None:
+            return rows.write.mode("append").parquet
+        gathered = rows.hint("rebalance", self._partition_by)
+        return gathered.write.mode("append").partitionBy(self._partition_by).parquet
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             if self._schema is None:
                 raise FileNotFoundError(f"No finished table in {self.folder}")
             return self.spark.createDataFrame([], self._schema).limit(0)
-        rows = self.spark.read.load(paths, "parquet", self._schema)
+        # Spark finds partition values only below a single folder.
+        groups = [[path] for path in paths] if self._partition_by else [paths]
+        scans = [self.spark.read.load(group, "parquet", self._schema) for group in groups]
+        rows = reduce(DataFrame.unionByName, scans)
         return self._merge(rows) if self._merge and len(paths) > 1 else rows

@@ -4,6 +4,7 @@ import csv
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from roamrank.sources import csv_files, files, model_store, scratch
 from roamrank.sources.outputs import Output, OutputTable, output_table
 from roamrank.sources.tables import Tables
 from roamrank.streaming.job import add_up
+from tests import made_up
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -71,10 +73,52 @@ def test_types_can_be_inferred(spark, tmp_path):
     assert inferred.dtypes == [("user_id", "bigint"), ("dest_id", "int"), ("rating", "double")]
 
 
-def test_swapped_columns_are_refused(spark, tmp_path):
-    (tmp_path / "ratings.csv").write_text("destId,userId,rating\n1,2,4.5\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        csv_files.read_ratings(spark, str(tmp_path)).collect()
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    contents = {
+        "plain.csv": "userId,destId,rating,timestamp\n" + "1,2,4.5,99\n" * 40,
+        "swapped [2] 100%.csv": '\n"destId", USERID ,rating\n3,4,1.5\n',
+        "wide{a,b}.csv": 'note,rating,note,destId,userId\n"a,b",2.5,,5,6\n',
+        "empty.csv": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    expected = [(1, 2, 4.5)] * 40 + [(4, 3, 1.5), (6, 5, 2.5)]
+    assert rows_of(csv_files.read_ratings(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize("header", ["userId,rating", "1,2,3", "userId,destId,destId,rating"])
+def test_a_file_without_exactly_one_of_each_column_is_refused(spark, tmp_path, header):
+    (tmp_path / "good.csv").write_text("userId,destId,rating\n1,2,4.5\n")
+    (tmp_path / "bad.csv").write_text(f"{header}\n")
+    with pytest.raises(ValueError, match=r"bad\.csv needs one column"):
+        csv_files.read_ratings(spark, str(tmp_path))
+
+
+def ratings_in(spark, num_files):
+    return spark.range(0, 12, 1, num_files).selectExpr("id user_id", "id dest_id", "4.5D rating")
+
+
+def test_an_export_is_a_plain_folder_that_reruns_replace(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not ours")
+    sizes = []
+    for num_files in (2, 5, 1, 3, 3):
+        csv_files.write_ratings(ratings_in(spark, num_files), str(tmp_path))
+        plain = spark.read.csv(str(tmp_path), header=True, inferSchema=True)
+        assert rows_of(plain) == [(key, key, 4.5) for key in range(12)]
+        sizes.append(len(list(tmp_path.rglob("*"))))
+    assert len(set(sizes[1:])) == 1 and (tmp_path / "_notes.txt").read_text() == "not ours"
+
+
+def test_an_export_that_stopped_halfway_is_refused_until_it_is_redone(spark, tmp_path, monkeypatch):
+    csv_files.write_ratings(ratings_in(spark, 4), str(tmp_path))
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(files, "copy", Mock(side_effect=InterruptedError))
+        csv_files.write_ratings(ratings_in(spark, 1), str(tmp_path))
+    with pytest.raises(OSError, match="incomplete"):
+        csv_files.read_ratings(spark, str(tmp_path))
+    csv_files.write_ratings(ratings_in(spark, 1), str(tmp_path))
+    assert csv_files.read_ratings(spark, str(tmp_path)).count() == 12
 
 
 @pytest.mark.parametrize(
@@ -126,6 +170,16 @@ def test_a_merge_can_be_restarted_and_repeated(spark, odd_dir, tmp_path, monkeyp
     assert_same_rows(again, [(*row[:3], "unchanged") for row in expected])
 
 
+def test_a_merge_starts_afresh_when_the_ratings_have_changed(spark, tmp_path):
+    times = made_up.START, made_up.START
+    tables = {"ratings": [(1, 1, 2.0, *times)], "rating_lines": [("a.csv", 1, "1,1,5")]}
+    folders = made_up.write_tables(tmp_path / "data", **tables), str(tmp_path / "out")
+    ingestion.merge_rating_uploads(spark, *folders)
+    made_up.add_file(tmp_path / "data", "ratings", [(2, 2, 3.0, *times)])
+    merged = rows_of(ingestion.merge_rating_uploads(spark, *folders))
+    assert merged == [(1, 1, 5.0, "updated"), (2, 2, 3.0, "unchanged")]
+
+
 def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
     table = OutputTable(spark, str(tmp_path))
     table.replace(numbers(spark, 1))
@@ -159,6 +213,14 @@ def test_batches_count_once_and_small_folders_are_combined(spark, tmp_path):
     assert len(table.paths()) == len(list(tmp_path.glob("0*"))) == 2
 
 
+def test_partitions_survive_the_combining_of_folders(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path), "key string, value bigint", partition_by="value")
+    for batch_id in range(9):
+        table.append(numbers(spark, -1, batch_id), batch_id)
+    assert (len(table.paths()), table.read().count()) == (2, 18)
+    assert [table.read_partitions(values).count() for values in ([-1, 8], [1], [])] == [10, 1, 0]
+
+
 def test_only_folders_written_by_the_same_run_are_removed(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     earlier_run = Output(spark, str(tmp_path)).publish(lambda folder: None)
