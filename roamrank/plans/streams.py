@@ -141,7 +141,7 @@ def stream_model_error(
     """
     tables, root = Tables(spark, data_dir), output_root(spark, out_dir)
     ratings, model = tables.stream("ratings"), tables.stored_model(model_dir)
-    return monitoring.model_error(ratings, model, tables["ratings"], root).run(every)
+    return monitoring.model_error(ratings, model, root).run(every)
 
 
 STREAM_MODEL_ERROR_SQL = f"""
@@ -216,7 +216,7 @@ def stream_refresh_recommendations(
         tables.stream("ratings"),
         model.destinations,
         Settings(rank=model.rank),
-        landed=lambda: tables["ratings"],
+        landed=tables["ratings"],
         out_dir=output_root(spark, out_dir),
     )
     return flatten(job.run(every).drop("batch"))

@@ -43,9 +43,11 @@ class Tables:
         return self.spark.read.parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream that takes up each of its files once."""
+        """A table as a stream that takes up each of its files once, however old."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         reader = reader.option("maxFilesPerTrigger", limits.BATCH_FILES.of(self.spark))
+        # By default Spark ignores files dated a week before the newest, as a backfill may be.
+        reader = reader.option("maxFileAge", "365000d")
         # A file stream accepts a single file only if it is named by a pattern.
         return reader.parquet(self._path("{" + name + "}"))
 

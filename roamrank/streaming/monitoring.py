@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions import dates
-from roamrank.functions.errors import rmse, rmse_band
+from roamrank.functions.errors import rmse_band, squared_error
 from roamrank.functions.ratings import exact_sum, is_valid, mean_from_sum
 from roamrank.model import FactorModel
 from roamrank.operators import evaluation, popularity
 from roamrank.sources import files, scratch
 from roamrank.sources.outputs import OutputTable
-from roamrank.streaming.job import StreamJob
+from roamrank.streaming.job import StreamJob, add_up
+from roamrank.streaming.lookup import TravelerLookup
 
 MAX_DELAY_DAYS = 7
 
 # A redelivery repeats these columns and differs only in when it was received.
 _RATING_EVENT = ["user_id", "dest_id", "rating", "rated_at"]
 
+_WEEKLY_SUMS_SCHEMA = "week_start date, num_ratings bigint, num_scored bigint, squared_error double"
+
 
 def leaderboard(
     ratings: DataFrame, destinations: DataFrame, out_dir: str, n: int = 10
@@ -44,26 +49,29 @@ def leaderboard(
     return StreamJob(totals, on_batch, table, out_dir, "complete")
 
 
-def model_error(
-    ratings: DataFrame, model: FactorModel, landed: DataFrame, out_dir: str
-) -> StreamJob:
+def model_error(ratings: DataFrame, model: FactorModel, out_dir: str) -> StreamJob:
     """Publish the model's coverage and RMSE per week of arrival as ``weekly_error``.
 
-    ``landed`` is the same input read as a table; it only shows which ids are hot.
+    The state is the table ``weekly_sums``, to which each batch adds its own counts and errors.
     """
-    scored = evaluation.predict(model, ratings.where(is_valid()), keep_cold=True, like=landed)
-    weeks = scored.groupBy(dates.utc_week_start("received_at").alias("week_start")).agg(
-        F.count("*").alias("num_ratings"),
-        F.count("prediction").alias("num_scored"),
-        rmse(F.col("prediction")).alias("rmse"),
-    )
-    graded = weeks.withColumn("band", rmse_band(F.col("rmse")))
-    table = OutputTable(ratings.sparkSession, files.join(out_dir, "weekly_error"), graded.schema)
+    spark, valid = ratings.sparkSession, ratings.where(is_valid()).drop("rated_at")
+    users = TravelerLookup(model.users)
+    sums_folder = files.join(out_dir, "weekly_sums")
+    sums = OutputTable(spark, sums_folder, _WEEKLY_SUMS_SCHEMA, add_up(["week_start"]))
+    table = OutputTable(spark, files.join(out_dir, "weekly_error"), _graded(sums.read()).schema)
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        table.replace(batch)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        narrowed = replace(model, users=users.around(batch))
+        scored = evaluation.predict(narrowed, batch, keep_cold=True)
+        weeks = scored.groupBy(dates.utc_week_start("received_at").alias("week_start")).agg(
+            F.count("*").alias("num_ratings"),
+            F.count("prediction").alias("num_scored"),
+            F.sum(squared_error(F.col("prediction"))).alias("squared_error"),
+        )
+        sums.append(weeks, batch_id)
+        table.replace(_graded(sums.read()))
 
-    return StreamJob(graded, on_batch, table, out_dir, "complete")
+    return StreamJob(valid, on_batch, table, out_dir)
 
 
 def daily_ratings(
@@ -73,36 +81,39 @@ def daily_ratings(
 
     Lateness follows from each row's own two timestamps. A watermark would tie it to batch
     boundaries, and one clock that runs ahead would make it discard good rows. Redeliveries are
-    recognized in ``counted``, of which a batch reads only the time span that it touches.
+    recognized in ``counted``, of which a batch reads only the weeks that it touches.
     """
     spark = ratings.sparkSession
     dated = ratings.where(is_valid() & F.col("rated_at").isNotNull())
     is_late = dates.is_later_by("received_at", "rated_at", max_delay_days)
     late = OutputTable(spark, files.join(out_dir, "late"), dated.schema)
-    counted = OutputTable(spark, files.join(out_dir, "counted"), dated[_RATING_EVENT].schema)
+    events = dated.select(*_RATING_EVENT, _week()).schema
+    counted = OutputTable(spark, files.join(out_dir, "counted"), events, partition_by="week")
     daily = OutputTable(spark, files.join(out_dir, "daily"), _per_day(dated).schema, _merge_days)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= counted.last_number():
             return
-        fresh = batch.where(~is_late).select(*_RATING_EVENT).distinct()
+        fresh = scratch.stage(batch.where(~is_late).select(*_RATING_EVENT, _week()).distinct())
         if counted.paths():
-            fresh = fresh.join(counted.read().where(_same_span(fresh)), _RATING_EVENT, "anti")
-        fresh = scratch.stage(fresh)
+            weeks = [week for week, in fresh.select("week").distinct().collect()]
+            fresh = scratch.stage(fresh.join(counted.read_partitions(weeks), _RATING_EVENT, "anti"))
         late.append(batch.where(is_late), batch_id)
         daily.append(_per_day(fresh), batch_id)
         # Written last, so that a repeated batch finds the same rows fresh as the first time.
-        counted.append(fresh.sortWithinPartitions("rated_at"), batch_id)
+        counted.append(fresh, batch_id)
 
     return StreamJob(dated, on_batch, daily, out_dir)
 
 
-def _same_span(events: DataFrame) -> Column:
-    """A filter on ``rated_at`` that Parquet statistics can answer for whole files."""
-    micros = F.unix_micros("rated_at")
-    span = events.agg(F.min(micros), F.max(micros)).first()
-    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
-    return F.col("rated_at").between(first, last)
+def _graded(sums: DataFrame) -> DataFrame:
+    error = F.sqrt(F.try_divide("squared_error", "num_scored"))
+    return sums.withColumns({"rmse": error, "band": rmse_band(error)}).drop("squared_error")
+
+
+def _week() -> Column:
+    """The UTC week in which a rating was given, as the day number of its Monday."""
+    return F.unix_date(dates.utc_week_start("rated_at")).alias("week")
 
 
 def _per_day(events: DataFrame) -> DataFrame:

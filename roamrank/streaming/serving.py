@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from roamrank.operators.vector_search import VectorSearch
 from roamrank.sources import files, scratch
 from roamrank.sources.outputs import OutputTable
 from roamrank.streaming.job import StreamJob
+from roamrank.streaming.lookup import TravelerLookup
 
 _ANSWERS_SCHEMA = (
     "request_id bigint, rank int, user_id bigint, dest_id bigint, name string, "
@@ -36,13 +35,15 @@ def plan_requests(
     """
     listed = model.destinations.join(destinations, "dest_id", "semi")
     search = VectorSearch(listed, model.rank)
-    history = ratings.select("user_id", "dest_id", F.col("received_at").alias("since"))
+    since = F.col("received_at").alias("since")
+    history = TravelerLookup(ratings.select("user_id", "dest_id", since))
+    users = TravelerLookup(model.users)
     answers = OutputTable(requests.sparkSession, files.join(out_dir, "answers"), _ANSWERS_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new = scratch.stage(batch)
-        theirs = joins.lookup(history, new.select("user_id").distinct(), "user_id")
-        asking = joins.lookup(new, model.users, "user_id").select(*new.columns, "features")
+        theirs = joins.lookup(history.around(new), new.select("user_id").distinct(), "user_id")
+        asking = joins.lookup(new, users.around(new), "user_id").select(*new.columns, "features")
         unseen = Exclusions(theirs, as_of="requested_at")
         found = search.top(asking, recommend.requested_length(), unseen)
         found = found.select("request_id", "rank", "user_id", "dest_id", "score")
@@ -56,7 +57,7 @@ def refreshed_lists(
     ratings: DataFrame,
     destinations: DataFrame,
     settings: Settings,
-    landed: Callable[[], DataFrame],
+    landed: DataFrame,
     out_dir: str,
     n: int = recommend.LIST_LENGTH,
 ) -> StreamJob:
@@ -64,24 +65,22 @@ def refreshed_lists(
 
     ``destinations`` holds the fixed destination vectors. A traveler's state is their normal
     equations, whose size is constant, and the set of destinations they rated, so a batch never
-    reads old ratings. Beyond the broadcast limit that set could outgrow a row; what was rated is
-    then read from ``landed()``, the input so far as a table.
+    reads old ratings. That set takes eight bytes per destination vector at most. ``landed`` is the
+    same input read as a table; it only shows which ids are hot.
     """
     search = VectorSearch(destinations, settings.rank)
-    kept = joins.lookup(ratings.where(is_valid()), destinations, "dest_id", like=landed())
-    state = [F.count("*").alias("rows"), *least_squares.normal_equations(settings.rank)]
-    if search.is_broadcast:
-        state.append(F.collect_set("dest_id").alias("rated"))
+    kept = joins.lookup(ratings.where(is_valid()), destinations, "dest_id", like=landed)
+    state = [
+        F.count("*").alias("rows"),
+        *least_squares.normal_equations(settings.rank),
+        F.collect_set("dest_id").alias("rated"),
+    ]
     lists = OutputTable(ratings.sparkSession, files.join(out_dir, "lists"), _LISTS_SCHEMA, _newest)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         vector = least_squares.solution(settings.reg_param)
         touched = scratch.stage(batch.withColumn("features", vector).drop("gram", "moment"))
-        if search.is_broadcast:
-            rated = touched.select("user_id", F.explode("rated").alias("dest_id"))
-        else:
-            rated = joins.lookup(landed().where(is_valid()), touched.select("user_id"), "user_id")
-        unseen = Exclusions(rated.select("user_id", "dest_id"))
+        unseen = Exclusions(touched.select("user_id", F.explode("rated").alias("dest_id")))
         found = search.top_lists(touched["user_id", "features"], n, unseen, rounded_ties=True)
         lists.append(found.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 

@@ -1,10 +1,12 @@
 """Streams give the same tables however their input is batched, and wherever they are stopped."""
 
+import re
 import time
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from roamrank import limits
 from roamrank.jobs import find_jobs
@@ -14,8 +16,9 @@ from roamrank.sources import files
 from roamrank.sources.outputs import output_table
 from roamrank.sources.tables import Tables
 from roamrank.streaming import ingest
+from roamrank.streaming.lookup import TravelerLookup
 from tests import made_up
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, physical_plan, rows_of, run_sql
 
 JOBS = find_jobs()
 
@@ -25,7 +28,7 @@ STREAMS = {
     "stream_current_ratings": ("ratings", 1),
     "stream_destination_leaderboard": ("ratings", 1),
     "stream_daily_ratings": ("ratings", 3),
-    "stream_model_error": ("ratings", 1),
+    "stream_model_error": ("ratings", 2),
     "stream_plan_requests": ("plan_requests", 1),
     "stream_refresh_recommendations": ("ratings", 1),
 }
@@ -46,7 +49,7 @@ def stop_after_write(monkeypatch, number):
 
 
 @pytest.mark.parametrize(("name", "stop_at"), STOPS)
-def test_resuming_loses_and_doubles_nothing(
+def test_resuming_with_backdated_files_loses_and_doubles_nothing(
     spark, name, stop_at, odd_tables, tmp_path, configure, monkeypatch
 ):
     job, source = JOBS[name], STREAMS[name][0]
@@ -54,10 +57,10 @@ def test_resuming_loses_and_doubles_nothing(
     data_dir = made_up.write_tables(tmp_path / "data", **{**odd_tables, source: arriving[0::3]})
     job.run(spark, data_dir, out_dir)
     for part in (1, 2):
-        made_up.add_file(tmp_path / "data", source, arriving[part::3])
+        made_up.add_file(tmp_path / "data", source, arriving[part::3], days_old=30 * part)
     expected = rows_of(run_sql(job.sql, data_dir) if job.sql else job.run(spark, data_dir))
 
-    configure({limits.BATCH_FILES.key: "1"})
+    configure({limits.BATCH_FILES.key: "1", limits.BUCKET_BYTES.key: "1000"})
     stop_after_write(monkeypatch, stop_at)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         job.run(spark, data_dir, out_dir)
@@ -105,6 +108,47 @@ def test_a_list_empties_once_everything_is_rated(spark, tmp_path):
     assert rows_of(result.drop("score")) == [(11, 1, 2)]
 
 
+def test_refreshing_resumes_after_the_catalog_outgrows_the_broadcast(
+    spark, odd_dir, odd_tables, tmp_path, configure
+):
+    expected = rows_of(streams.stream_refresh_recommendations(spark, odd_dir))
+    first_half = {**odd_tables, "ratings": odd_tables["ratings"][0::2]}
+    folders = made_up.write_tables(tmp_path / "data", **first_half), str(tmp_path / "out")
+    streams.stream_refresh_recommendations(spark, *folders)
+
+    made_up.add_file(tmp_path / "data", "ratings", odd_tables["ratings"][1::2])
+    configure({limits.BROADCAST_ROWS.key: "7"})
+    assert_same_rows(streams.stream_refresh_recommendations(spark, *folders), expected)
+
+
+def test_a_batch_of_daily_ratings_opens_no_file_of_other_weeks(spark, tmp_path):
+    def rating(day):
+        return 1, 2, 4.0, *[made_up.START + timedelta(days=day)] * 2
+
+    data_dir = made_up.write_tables(tmp_path / "data", ratings=[rating(0), rating(50), rating(100)])
+    streams.stream_daily_ratings(spark, data_dir, str(tmp_path / "out"))
+    *older_weeks, _ = sorted((tmp_path / "out" / "counted").glob("*/week=*/*.parquet"))
+    for file in older_weeks:
+        file.write_text("Damaged on purpose, so that reading it fails.")
+
+    made_up.add_file(tmp_path / "data", "ratings", [rating(100), rating(101)])
+    result = streams.stream_daily_ratings(spark, data_dir, str(tmp_path / "out"))
+
+    assert len(older_weeks) == 2 and [row.num_ratings for row in result.collect()] == [1] * 4
+
+
+def test_later_batches_read_only_the_buckets_of_their_travelers(spark, small_dir, configure):
+    configure({limits.BUCKET_BYTES.key: "2000"})
+    ratings = Tables(spark, small_dir)["ratings"].select("user_id", "dest_id")
+    lookup, batch = TravelerLookup(ratings), ratings.select(F.max("user_id").alias("user_id"))
+
+    first, second = lookup.around(batch), lookup.around(batch)
+
+    assert first is ratings and second.count() < ratings.count() / 4
+    assert re.search(r"PartitionFilters: \[[^\]]*_bucket", physical_plan(second))
+    assert_same_rows(second.join(batch, "user_id"), ratings.join(batch, "user_id"))
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_tables, tmp_path):
     data_dir = made_up.write_tables(tmp_path / "data", ratings=odd_tables["ratings"][:50])
     job = ingest.current_ratings(Tables(spark, data_dir).stream("ratings"), str(tmp_path / "out"))
