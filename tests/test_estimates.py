@@ -143,7 +143,21 @@ def test_predicted_interests_match_held_out_labels(spark, data, accuracy, reques
     assert np.mean([row[2] == row[3] for row in rows if row[1] == "test"]) >= accuracy
 
 
-def test_typos_keep_their_rows_but_do_not_become_classes(spark):
+def test_a_very_rare_interest_among_forty_is_predicted(spark):
+    # Ten of 20,000 travelers go to the places of the last category, and nobody else does.
+    liked = "if(id < 10, 39, id % 39)"
+    users = spark.range(20_000).selectExpr("id AS user_id", f"{liked} AS liked")
+    places = "explode(array(liked, liked + 40, pmod(xxhash64(user_id), 39))) AS dest_id"
+    ratings = users.selectExpr("user_id", places, "4.0D AS rating")
+    stated = users.selectExpr("user_id", "string(liked) AS primary_category")
+    tags = spark.range(80).selectExpr("id AS dest_id", "string(id % 40) AS category")
+
+    rows = rows_of(interests.predict_interests(ratings, stated, tags))
+
+    assert [row[3] for row in rows] == [row[2] for row in rows]
+
+
+def test_typos_keep_their_rows_but_do_not_win(spark):
     users = spark.range(3_000).toDF("user_id")
     destinations, tags = synthetic.numbered_catalog(spark, 40)
     ratings = synthetic.generate_ratings(users, destinations, tags)
