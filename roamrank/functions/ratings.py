@@ -47,16 +47,16 @@ def finite_rating() -> Column:
     return F.when(F.abs("rating") < float("inf"), F.col("rating"))
 
 
-def exact_sum() -> Column:
+def exact_sum(weight: Column | int = 1) -> Column:
     """Aggregate: the sum of ``rating`` as written in decimal, in ten-thousandths.
 
     Only whole numbers are added, which doubles do without error in any order, and several times
-    faster than Spark's decimals.
+    faster than Spark's decimals. A row stands for ``weight`` equal ratings.
     """
     rating = F.col("rating")
     units = F.rint(rating * _UNITS)
     subunits = F.rint((rating - units / _UNITS) * (_UNITS * _SUBUNITS))
-    return F.sum(units) + F.sum(subunits) / _SUBUNITS
+    return F.sum(units * weight) + F.sum(subunits * weight) / _SUBUNITS
 
 
 def mean_from_sum(total: Column, count: Column) -> Column:
@@ -68,7 +68,8 @@ def mean_from_sum(total: Column, count: Column) -> Column:
     return F.round(F.try_divide(total, count * (_UNITS / 100))) / 100
 
 
-def rounded_mean() -> Column:
+def rounded_mean(weight: Column | int = 1) -> Column:
     """Aggregate: the exact mean of the finite, non-null ``rating`` values, to two decimals."""
+    count = F.sum(F.when(F.isnotnull("rating"), weight))
     # The exact sum overflows to NaN only for values so large that they have no decimals.
-    return F.nanvl(mean_from_sum(exact_sum(), F.count("rating")), F.avg("rating"))
+    return F.nanvl(mean_from_sum(exact_sum(weight), count), F.sum(F.col("rating") * weight) / count)

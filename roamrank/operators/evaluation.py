@@ -83,7 +83,6 @@ def against_baselines(model: FactorModel, train: DataFrame, test: DataFrame) ->
     sides = train.groupingSets([["user_id"], ["dest_id"]], "user_id", "dest_id")
     sums = scratch.stage(sides.agg(F.sum("rating").alias("total"), F.count("*").alias("rows")))
     per_destination = sizing.with_true_size(sums.where(F.isnotnull("dest_id")))
-    test = sizing.with_true_size(test.select("user_id", "dest_id", "rating"))
     scored = predict(model, test)
     for key, table in (("dest_id", per_destination), ("user_id", sums)):
         means = table.select(key, (F.col("total") / F.col("rows")).alias(f"{key}_mean"))

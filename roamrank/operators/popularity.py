@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.ratings import MIN_SUPPORT, finite_rating, rounded_mean
@@ -10,17 +10,23 @@ from roamrank.operators import joins, ranking
 from roamrank.sources import scratch
 
 
-def most_rated(ratings: DataFrame, destinations: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` catalog destinations with the most rows."""
-    counts = ratings.groupBy("dest_id").agg(F.count("*").alias("num_ratings"))
+def most_rated(
+    ratings: DataFrame, destinations: DataFrame, n: int = 10, weight: Column | int = 1
+) -> DataFrame:
+    """The ``n`` catalog destinations with the most ratings. A row stands for ``weight`` of them."""
+    counts = ratings.groupBy("dest_id").agg(F.sum(F.lit(weight)).alias("num_ratings"))
     return top_by_count(in_catalog(counts, destinations), n)
 
 
 def highest_rated(
-    ratings: DataFrame, destinations: DataFrame, n: int = 10, min_ratings: int = MIN_SUPPORT
+    ratings: DataFrame,
+    destinations: DataFrame,
+    n: int = 10,
+    min_ratings: int = MIN_SUPPORT,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """The ``n`` catalog destinations with the best mean, over rows that need not be valid."""
-    means = mean_ratings(ratings.withColumn("rating", finite_rating()))
+    means = mean_ratings(ratings.withColumn("rating", finite_rating()), weight)
     return top_by_mean(in_catalog(means, destinations), n, min_ratings)
 
 
@@ -40,10 +46,10 @@ def top_by_mean(totals: DataFrame, n: int = 10, min_ratings: int = MIN_SUPPORT)
     return ranking.top_overall(supported, [F.desc_nulls_last("avg_rating"), "dest_id"], n)
 
 
-def mean_ratings(valid: DataFrame) -> DataFrame:
+def mean_ratings(valid: DataFrame, weight: Column | int = 1) -> DataFrame:
     """``avg_rating`` and ``num_ratings`` per destination. Works on streams too."""
     return valid.groupBy("dest_id").agg(
-        rounded_mean().alias("avg_rating"), F.count("*").alias("num_ratings")
+        rounded_mean(weight).alias("avg_rating"), F.sum(F.lit(weight)).alias("num_ratings")
     )
 
 

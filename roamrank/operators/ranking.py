@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamrank.operators import sizing
+from roamrank import limits
+from roamrank.operators import joins, sizing
 from roamrank.sources import scratch
 
 Order = Sequence[Column | str]
@@ -36,6 +37,21 @@ def numbered(rows: DataFrame, order: Order, name: str, group: Sequence[str] = ()
     return running_totals(rows, order, {name: F.lit(1)}, group)
 
 
+def numbered_per_id(rows: DataFrame, order: Order, name: str, key: str) -> DataFrame:
+    """Like :func:`numbered`, for many groups of which hardly any is large.
+
+    Ordinary ids take one shuffle and a plain window. Only an id that would overfill both a
+    partition and a task is cut into slices.
+    """
+    hot = joins.hot_keys(rows, key, min_rows=limits.TASK_ROWS.of(rows.sparkSession))
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
+    if not hot:
+        return rows.withColumn(name, position)
+    is_hot = joins.pieces_of(key, hot) > 1
+    sliced = numbered(rows.where(is_hot), order, name, [key])
+    return rows.where(~is_hot).withColumn(name, position).unionByName(sliced)
+
+
 def running_totals(
     rows: DataFrame, order: Order, amounts: Mapping[str, Column], group: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +27,15 @@ def by_hash(
     """Disjoint parts of ``rows`` in proportion to ``weights``.
 
     A row's part follows from its two ids alone. It is the same on any cluster and as data grows,
-    and repeats of a pair cannot leak from one part into another.
+    and repeats of a pair cannot leak from one part into another. The parts are staged, so each
+    row is hashed once however often they are used.
     """
     if min(weights) < 0 or sum(weights) <= 0:
         raise ValueError(f"Weights must not be negative or all zero: {weights}")
     ends = [round(NUM_BUCKETS * total / sum(weights)) for total in accumulate(weights)]
-    # Written as one comparison, a range of buckets hashes each row once instead of twice.
-    return [
-        rows.where(F.pmod(_pair_bucket(seed) - start, F.lit(NUM_BUCKETS)) < end - start)
-        for start, end in pairwise([0, *ends])
-    ]
+    part = sum((F.col("_bucket") >= end).cast("int") for end in ends)
+    numbered = rows.withColumn("_bucket", _pair_bucket(seed)).withColumn("_part", part)
+    return _stage_parts(numbered.drop("_bucket"), len(weights))
 
 
 def at_random(
@@ -49,8 +48,7 @@ def at_random(
     """
     parts = rows.randomSplit([float(weight) for weight in weights], seed)
     numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
-    drawn = scratch.stage(reduce(lambda a, b: a.union(b), numbered), partition_by=["_part"])
-    return [drawn.where(F.col("_part") == number).drop("_part") for number in range(len(parts))]
+    return _stage_parts(reduce(DataFrame.union, numbered), len(parts))
 
 
 def by_latest(valid: DataFrame) -> list[DataFrame]:
@@ -121,6 +119,11 @@ def sizes(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
     return totals.select(ratings.agg(F.count_if(~is_valid())).scalar().alias("num_invalid"), "*")
 
 
+def _stage_parts(numbered: DataFrame, count: int) -> list[DataFrame]:
+    staged = scratch.stage(numbered, partition_by=["_part"])
+    return [staged.where(F.col("_part") == number).drop("_part") for number in range(count)]
+
+
 def _pair_bucket(seed: int) -> Column:
     return bucket("user_id", "dest_id", seed=seed)
 

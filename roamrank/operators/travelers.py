@@ -30,7 +30,7 @@ def histories(ratings: DataFrame, destinations: DataFrame) -> DataFrame:
     # Names can be long, so they are attached after the sort.
     listed = joins.lookup(rows, destinations.select("dest_id"), "dest_id", "semi")
     order = [F.desc_nulls_last("rating"), "dest_id"]
-    ranked = ranking.numbered(listed, order, "rank", ["user_id"])
+    ranked = ranking.numbered_per_id(listed, order, "rank", "user_id")
     ranked = ranked.select("user_id", F.col("rank").cast("int"), "dest_id", "rating")
     return catalog.attach_names(ranked, destinations)
 

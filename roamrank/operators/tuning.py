@@ -84,12 +84,8 @@ def run_trials(
     """Fit and score each entry of ``grid``. Equal settings are fitted once and share a trial."""
     distinct = list(dict.fromkeys(grid))
     with Trainer(train) as trainer:
-        models, held_out = parallel.run(
-            train.sparkSession,
-            lambda: trainer.fit_all(distinct),
-            lambda: scratch.stage(holdout.select("user_id", "dest_id", "rating")),
-        )
-    errors = evaluation.holdout_errors(models, held_out, trainer.mean_rating).orderBy("trial")
+        models = trainer.fit_all(distinct)
+    errors = evaluation.holdout_errors(models, holdout, trainer.mean_rating).orderBy("trial")
     trials = {
         settings: Trial(settings, model, trainer.num_rows, trainer.mean_rating, error)
         for settings, model, error in zip(distinct, models, errors.drop("trial").take(len(models)))

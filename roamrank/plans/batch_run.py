@@ -65,7 +65,9 @@ def run_batch(
 ) -> RunResult:
     """Run every step on a ratings CSV and a catalog CSV, reporting each as it finishes.
 
-    Replaces ``model``, ``recommendations`` and ``sample_plans`` in ``out_dir``.
+    Columns are found by their header names. Replaces ``model``, ``recommendations``,
+    ``rating_distribution`` and ``sample_plans`` in ``out_dir``. The last two hold in full the only
+    reports that can grow too long to print.
     """
     root = output_root(spark, out_dir)
     # The text is parsed once; every later step scans only the columns that it needs.
@@ -74,10 +76,11 @@ def run_batch(
         csv_files.read_catalog(spark, catalog_path, keep_empty=True),
     )
     ratings, destinations = parallel.for_each(spark, scratch.stage, inputs)
-    overview = spark.createDataFrame(profile.overview(ratings).toArrow())
-    _report_profile(ratings, destinations, overview)
-
-    train, test = options.split(ratings.where(is_valid()))
+    overview, (train, test) = parallel.run(
+        spark,
+        lambda: _report_profile(ratings, destinations, root),
+        lambda: options.split(ratings.where(is_valid())),
+    )
     selection = tuning.select_model(train, test, options.grid, options.default)
     model, settings, n = selection.kept.model, selection.kept.settings, options.num_recs
 
@@ -103,17 +106,29 @@ def run_batch(
     return result
 
 
-def _report_profile(ratings: DataFrame, destinations: DataFrame, overview: DataFrame) -> None:
+def _report_profile(ratings: DataFrame, destinations: DataFrame, out_dir: str) -> DataFrame:
+    """Report what the ratings hold, and return the one row of their overview."""
+    spark, weight = ratings.sparkSession, F.col("count")
+    overview, histogram = parallel.run(
+        spark,
+        lambda: spark.createDataFrame(profile.overview(ratings).toArrow()),
+        lambda: scratch.stage(ratings.groupBy("dest_id", "rating").count()),
+    )
+    distribution = profile.distribution(histogram, weight)
+    stored = output_table(spark, out_dir, "rating_distribution").replace(distribution)
+    most = popularity.most_rated(histogram, destinations, weight=weight)
+    highest = popularity.highest_rated(histogram, destinations, weight=weight)
     report.schema("Schema of ratings", ratings)
     report.tables(
         {
             "Overview": overview,
             "First ratings": profile.preview(ratings),
-            "Rating distribution": profile.distribution(ratings).orderBy("rating"),
-            "Most-rated destinations": popularity.most_rated(ratings, destinations),
-            "Highest-rated destinations": popularity.highest_rated(ratings, destinations),
+            "Rating distribution": stored.orderBy("rating"),
+            "Most-rated destinations": most,
+            "Highest-rated destinations": highest,
         }
     )
+    return overview
 
 
 def _report_selection(selection: tuning.Selection, test: DataFrame, num_ratings: int) -> None:

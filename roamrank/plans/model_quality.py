@@ -22,7 +22,7 @@ def rmse_against_baselines(
     is_best``.
     """
     tables = Tables(spark, data_dir)
-    train, test = splits.by_hash(tables.valid_ratings())
+    train, test = splits.by_hash(tables.valid_ratings()["user_id", "dest_id", "rating"])
     return evaluation.against_baselines(tables.stored_model(model_dir), train, test)
 
 
@@ -102,7 +102,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str, model_dir: str | None =
     Returns one row: ``num_users, precision_at_5, recall_at_5, hit_rate, ndcg_at_5``.
     """
     tables = Tables(spark, data_dir)
-    train, test = splits.by_hash(tables.valid_ratings())
+    train, test = splits.by_hash(tables.valid_ratings()["user_id", "dest_id", "rating"])
     return evaluation.ranking_quality(tables.stored_model(model_dir), train, test)
 
 

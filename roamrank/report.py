@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from roamrank import parallel
 
 _SHOWN_DIGITS = 7
+_SHOWN_ROWS = 1_000
 
 _log = logging.getLogger(__name__)
 _log.setLevel(logging.INFO)
@@ -39,7 +40,7 @@ def schema(title: str, df: DataFrame) -> None:
     emit(_grid(title, ("column", "type", "nullable"), rows))
 
 
-def table(title: str, df: DataFrame, max_rows: int = 100) -> None:
+def table(title: str, df: DataFrame, max_rows: int = _SHOWN_ROWS) -> None:
     """Report the first rows of ``df``."""
     emit(render(title, df, max_rows))
 
@@ -51,7 +52,7 @@ def tables(titled: Mapping[str, DataFrame]) -> None:
         emit(text)
 
 
-def render(title: str, df: DataFrame, max_rows: int = 100) -> str:
+def render(title: str, df: DataFrame, max_rows: int = _SHOWN_ROWS) -> str:
     """The first rows of ``df`` as aligned text, with a note if there are more."""
     rows = df.take(max_rows + 1)
     text = _grid(title, df.columns, rows[:max_rows])

@@ -41,14 +41,14 @@ def test_hot_keys_include_null_and_nothing_rare(skewed):
     assert joins.hot_keys(skewed, "key").keys() == {7, None}
 
 
-def test_many_hot_keys_take_few_branches(spark, configure):
+def test_hundreds_of_hot_keys_are_all_split_in_few_branches(spark, configure):
     configure({"spark.sql.shuffle.partitions": "2000"})
     rows = spark.range(1, 400_000).select(F.floor(F.sqrt("id")).alias("key"))
     ways = joins.hot_keys(rows, "key")
 
     pieces = rows.select("key", joins.pieces_of("key", ways)).distinct()
 
-    assert len(ways) >= 100 and str(joins.pieces_of("key", ways)).count("WHEN") < 10
+    assert len(ways) >= 500 and str(joins.pieces_of("key", ways)).count("WHEN") < 10
     assert all(count == ways.get(key, 1) for key, count in rows_of(pieces))
 
 
@@ -75,6 +75,17 @@ def test_numbering_splits_a_run_of_identical_rows(spark, either_route, monkeypat
     assert len(slices) == len({file for _, file in slices}) >= 3
 
 
+def test_only_hot_ids_are_numbered_in_slices(skewed, as_if_large, monkeypatch):
+    staged, stage = [], scratch.stage
+    monkeypatch.setattr(scratch, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    position = F.row_number().over(Window.partitionBy("key").orderBy("value"))
+
+    places = ranking.numbered_per_id(skewed, ["value"], "place", "key")
+
+    assert_same_rows(places, skewed.withColumn("place", position))
+    assert rows_of(staged[0].select("key").distinct()) == [(None,), (7,)]
+
+
 def test_running_totals_cross_slices(table, as_if_large):
     totals = ranking.running_totals(table, ["key"], {"sum": F.col("double"), "place": F.lit(1)})
     assert rows_of(totals) == [(key, 2 * key, key * (key + 1), key + 1) for key in range(900)]
