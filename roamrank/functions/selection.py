@@ -73,18 +73,18 @@ def slabs(num_queries: int, num_candidates: int) -> list[slice]:
 
 
 def contenders(
-    slab: np.ndarray, n: np.ndarray | int, margin: np.ndarray | float, above: float = -np.inf
+    slab: np.ndarray, n: np.ndarray, margin: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the values that may be within ``margin`` of their column's best ``n``.
 
     The ``n``-th highest maximum of disjoint stripes of a column is a quick lower bound for its
-    ``n``-th highest value. ``margin`` must be positive. Values up to ``above`` never count.
+    ``n``-th highest value. ``margin`` must be positive.
     """
     width, n = slab.shape[1], np.minimum(n, len(slab))
     stripe = np.clip(len(slab) // (4 * np.max(n)), 1, _MAX_STRIPE)
     num_stripes = len(slab) // stripe
     maxima = slab[: num_stripes * stripe].reshape(stripe, num_stripes, width).max(axis=0)
-    floor = np.maximum(np.sort(maxima, axis=0)[-n, np.arange(width)] - margin, above)
+    floor = np.sort(maxima, axis=0)[-n, np.arange(width)] - margin
     return np.divmod(np.flatnonzero(slab > floor.astype(slab.dtype)), width)
 
 

@@ -149,12 +149,9 @@ def _multiply_out(histories: DataFrame) -> DataFrame:
         for chunk in batches.in_chunks(rows, chunk_cells, counting="right"):
             yield from _product_rows(chunk)
 
-    schema = "dest_a bigint, sums array<struct<dest_b:bigint,shared:bigint,dot:double>>"
+    # Spark adds up a task's chunks before the shuffle, and then shuffles by both ends.
     return (
-        histories.mapInArrow(multiply, schema)
-        # Whole matrix rows shuffle far more cheaply than their cells would.
-        .repartition("dest_a")
-        .select("dest_a", F.inline("sums"))
+        histories.mapInArrow(multiply, "dest_a bigint, dest_b bigint, shared bigint, dot double")
         .groupBy("dest_a", "dest_b")
         .agg(F.sum("shared").alias("shared"), F.sum("dot").alias("dot"))
     )
@@ -187,10 +184,8 @@ def _read_cells(histories: pa.ChunkedArray, ids: pd.Index) -> _Cells:
 
 
 def _sum_entries(entries: np.ndarray, products: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """Count and add the products of each entry, which arrive row by row, as one list per row."""
+    """Count and add the products of each entry."""
     slots, distinct = pd.factorize(entries)
     rows, columns = np.divmod(distinct, len(ids))
-    fields = [ids[columns], np.bincount(slots), np.bincount(slots, products)]
-    sums = pa.StructArray.from_arrays(fields, ["dest_b", "shared", "dot"])
-    rows, lengths = np.unique(rows, return_counts=True)
-    return pa.record_batch({"dest_a": ids[rows], "sums": batches.to_lists(sums, lengths)})
+    sums = [ids[rows], ids[columns], np.bincount(slots), np.bincount(slots, products)]
+    return pa.record_batch(sums, ["dest_a", "dest_b", "shared", "dot"])

@@ -16,6 +16,8 @@ from roamrank.operators import joins, ranking, sizing
 from roamrank.operators.recommend import LIST_LENGTH
 from roamrank.sources import scratch
 
+_CELLS_AT_A_TIME = 1 << 13
+
 
 def recommend(ratings: DataFrame, neighbors: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """``user_id, rank, dest_id, score``: each traveler's best unseen neighbors of what they rated.
@@ -59,8 +61,8 @@ def _sum_in_tasks(cells: DataFrame, lists: pa.Table, n: int) -> DataFrame:
     def score(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = pd.Index(shared.value["dest_id"].to_numpy())
         for batch in histories:
-            parts = selection.slabs(len(batch), len(ids))
-            yield pa.concat_batches(_best_of(batch[part], shared.value, ids, n) for part in parts)
+            for part in batches.portions(batches.list_lengths(batch["dest_id"]), _CELLS_AT_A_TIME):
+                yield _best_of(batch[part], shared.value, ids, n)
 
     history = F.collect_list(F.struct("dest_id", "mean")).alias("cell")
     histories = cells.repartition("user_id").groupBy("user_id").agg(history)
@@ -70,7 +72,7 @@ def _sum_in_tasks(cells: DataFrame, lists: pa.Table, n: int) -> DataFrame:
 
 
 def _best_of(histories: pa.RecordBatch, lists: pa.Table, ids: pd.Index, n: int) -> pa.RecordBatch:
-    """Add up a destination by traveler table of scores, and take each traveler's best ``n``."""
+    """Add up the scores of just the offered pairs, and take each traveler's best ``n``."""
     raters = batches.list_owners(histories["dest_id"])
     rated = ids.get_indexer(batches.flat_values(histories["dest_id"]))
     means = batches.flat_values(histories["mean"])
@@ -79,12 +81,11 @@ def _best_of(histories: pa.RecordBatch, lists: pa.Table, ids: pd.Index, n: int)
     sources = batches.list_owners(offers["similarity"])
     offered = ids.get_indexer(batches.flat_values(offers["similar_dest_id"]))
     amounts = means[sources] * batches.flat_values(offers["similarity"])
-    sums = np.zeros((len(ids), len(histories)))
-    np.add.at(sums.ravel(), offered * len(histories) + raters[sources], amounts)
-    sums[rated, raters] = 0
+    slots, pairs = pd.factorize(raters[sources] * len(ids) + offered)
+    sums = np.bincount(slots, amounts)
+    counts = (sums > 0) & ~pd.Index(pairs).isin(raters * len(ids) + rated)
 
-    found, asking = selection.contenders(sums, n, margin=2 * 10.0**-vectors.TIE_DECIMALS, above=0)
-    picks = selection.Picks(asking, found, sums[found, asking])
+    picks = selection.Picks(*np.divmod(pairs[counts], len(ids)), sums[counts].astype(np.float64))
     best = selection.keep_best(picks, n, vectors.TIE_DECIMALS)
     return pa.record_batch(
         {

@@ -1,9 +1,12 @@
 """Cores, components and overlaps on shapes that defeat simple methods."""
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from roamrank import limits
@@ -39,6 +42,16 @@ def test_a_deep_cascade_takes_one_peeling_pass(spark, monkeypatch):
     assert (len(expected), len(passes)) == (36, 1)
 
 
+def test_a_cascade_of_200_000_links_peels_in_seconds():
+    users = np.repeat(np.arange(100_000), 2)
+    degrees = np.r_[4, np.full(199_999, 5)]
+    chain = {"user_id": users, "dest_id": users + np.tile([0, 1], 100_000)}
+    links = pa.table({**chain, "dest_degree": degrees, "user_degree": np.full(200_000, 5)})
+    started = time.process_time()
+    assert len(graph._peel_chunk(links, 5)) == 100_001
+    assert time.process_time() - started < 10
+
+
 def test_a_cascade_that_spans_tasks(spark, as_if_large):
     ratings = unravelling_band(70)
     assert_same_rows(graph.dense_core(table_of(spark, ratings)), brute_force.dense_core(ratings))

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from roamrank.plans import exploration, scoring
+from roamrank import limits
+from roamrank.operators import splits, travelers
+from roamrank.plans import exploration, ingestion, relations, scoring
+from roamrank.sources.tables import Tables
 from tests.comparison import physical_plan
 
 
@@ -19,7 +22,7 @@ def shuffles(plan):
 def test_counting_reads_one_column_and_keeps_only_the_top(spark, small_dir):
     plan = physical_plan(exploration.most_rated_destinations(spark, small_dir))
     assert "dest_id:bigint" in scanned_columns(plan)
-    assert "partial_count" in plan and "TakeOrderedAndProject" in plan
+    assert "partial_sum(1)" in plan and "TakeOrderedAndProject" in plan
 
 
 def test_validity_is_pushed_into_the_scan(spark, small_dir):
@@ -40,11 +43,29 @@ def test_large_lookups_are_not_broadcast(spark, small_dir, as_if_large):
     assert "Broadcast" not in plan and "_salt" in plan
 
 
-def test_no_window_holds_a_whole_history(spark, odd_dir):
-    # Few bytes prove nothing here: millions of one traveler's rows compress to almost none.
-    plan = physical_plan(exploration.traveler_histories(spark, odd_dir))
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
-    assert windows and all("_slice" in window for window in windows)
+def test_ordinary_histories_take_one_shuffle(spark, small_dir, written_plans):
+    tables = Tables(spark, small_dir)
+    plan = physical_plan(travelers.histories(tables["ratings"], tables["destinations"]))
+    assert shuffles(plan) == 1 and not written_plans
+
+
+def test_the_split_hashes_each_row_once(spark, small_dir, written_plans):
+    parts = splits.by_hash(Tables(spark, small_dir).valid_ratings())
+    assert "".join([*written_plans, *map(physical_plan, parts)]).count("md5(") == 1
+
+
+def test_overlaps_are_summed_in_tasks_and_shuffled_by_both_ends(
+    spark, small_dir, configure, written_plans
+):
+    configure({limits.TASK_ROWS.key: "2000"})
+    relations.co_rated_destinations(spark, small_dir)
+    assert "partial_sum(shared" in written_plans[-1]
+    assert re.search(r"hashpartitioning\(dest_a#\w+, dest_b", written_plans[-1])
+    assert not re.search(r"hashpartitioning\(dest_a#\w+, \d", written_plans[-1])
+
+
+def test_types_are_inferred_without_an_export(spark, small_dir, written_plans):
+    assert ingestion.infer_ratings_csv_schema(spark, small_dir).count() == 3 and not written_plans
 
 
 def test_groups_are_cut_to_their_top_before_the_shuffle(spark, small_dir):
