@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank import limits
-from roamrank.functions import batches, selection, space_tree
+from roamrank.functions import batches, selection
 from roamrank.functions.hashing import uniform
 from roamrank.model import FactorModel
 from roamrank.operators import ranking, recommend, tiles
+from roamrank.operators.regions import Regions
 from roamrank.sources import scratch
 
 # Sampled travelers per region, at least, from which the regions' borders are drawn.
@@ -55,79 +54,51 @@ def nearest_travelers(
 ) -> DataFrame:
     """``user_id, rank, similar_user_id, distance`` for about the ``n`` nearest other travelers.
 
-    A k-d tree drawn from a bounded sample divides the travelers into regions. Everyone searches
+    A k-d tree divides the travelers into regions of about ``region_size``. Everyone searches
     their own region, and then those that begin within ``reach`` times their ``n``-th distance.
     No distance exceeds the true one divided by ``reach`` (Arya and Mount, 1993), so 1 is exact;
     at the default, nearly all results are.
     """
     users = users.select("user_id", "features")
-    tree = users.sparkSession.sparkContext.broadcast(_draw_regions(users, n, region_size))
-    placed = scratch.stage(_place(users, tree))
+    regions = Regions(users, region_size, max(_SAMPLE_PER_REGION, n + 1))
+    placed = regions.placed
     # Among equal vectors only the lowest ids can be anyone's neighbors, so a crowd of copies does
     # not swell its region. The hash only speeds up the sort.
     hashed = placed.withColumn("hash", F.xxhash64("features"))
     residents = ranking.top_per_group(hashed, ["hash", "features"], ["user_id"], n + 1)
     residents = scratch.stage(residents.select(*placed.columns))
 
-    home = scratch.stage(_search_home(placed, residents, tree, n, reach))
-    away = _search_onward(home, residents, n)
+    home = scratch.stage(_search_home(placed, residents, n))
+    reaching = home.drop("near").withColumn("reach", reach * F.col("radius"))
+    onward = regions.within_reach(reaching).where(F.col("tile") != F.col("home"))
+    away = _search_onward(scratch.stage(onward), residents, n)
     found = home.select("user_id", "near").union(away).select("user_id", F.inline("near"))
     nearest = ranking.top_per_group(found, ["user_id"], ["distance", "similar_user_id"], n)
     return nearest.select("user_id", "rank", "similar_user_id", "distance")
 
 
-def _draw_regions(users: DataFrame, n: int, region_size: int) -> space_tree.Tree:
-    """A tree whose every region holds more than ``n`` travelers, unless there are fewer."""
-    min_leaf = max(_SAMPLE_PER_REGION, n + 1)
-    most = limits.TASK_ROWS.of(users.sparkSession)
-    share = min(1.5 * min_leaf / region_size, most / max(users.count(), 1))
-    sample = users.where(uniform("regions", "user_id") < share).select("features").limit(most)
-    vectors = sample.toArrow()["features"]
-    points = batches.to_matrix(vectors) if len(vectors) else np.zeros((1, 1))
-    return space_tree.build(points, min_leaf)
-
-
-def _place(users: DataFrame, tree: Broadcast) -> DataFrame:
-    """Add each traveler's own region as ``tile``."""
-
-    def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            points = batches.to_matrix(batch["features"])
-            _, leaves = space_tree.leaves_within(tree.value, points, np.zeros(len(points)))
-            yield batch.append_column("tile", pa.array(leaves))
-
-    return users.mapInArrow(place, f"{users.schema.toDDL()}, tile bigint")
-
-
-def _search_home(
-    placed: DataFrame, residents: DataFrame, tree: Broadcast, n: int, reach: float
-) -> DataFrame:
-    """Who is ``near`` in a traveler's own region, their ``radius`` and the regions ``onward``."""
+def _search_home(placed: DataFrame, residents: DataFrame, n: int) -> DataFrame:
+    """Who is ``near`` in a traveler's ``home`` region, and the ``radius`` that holds them."""
 
     def search(visitors: pa.Table, region: pa.Table) -> pa.Table:
         near, radius = _nearest(visitors, region, n, np.full(len(visitors), np.inf))
-        points = batches.to_matrix(visitors["features"])
-        rows, leaves = space_tree.leaves_within(tree.value, points, reach * radius)
-        away = leaves != visitors["tile"][0].as_py()
-        onward = batches.to_lists(leaves[away], np.bincount(rows[away], minlength=len(points)))
         columns = {name: visitors[name] for name in ("user_id", "features")}
-        return pa.table({**columns, "near": near, "radius": radius, "onward": onward})
+        return pa.table({**columns, "near": near, "radius": radius, "home": visitors["tile"]})
 
     kept = placed.select("user_id", "features").schema.toDDL()
-    schema = f"{kept}, {_NEIGHBOR_LIST}, radius double, onward array<bigint>"
+    schema = f"{kept}, {_NEIGHBOR_LIST}, radius double, home bigint"
     return tiles.visit_tiles(placed, residents, "user_id", search, schema)
 
 
-def _search_onward(home: DataFrame, residents: DataFrame, n: int) -> DataFrame:
+def _search_onward(onward: DataFrame, residents: DataFrame, n: int) -> DataFrame:
     """``user_id, near`` for each onward region: whoever there is within the traveler's radius."""
 
     def search(visitors: pa.Table, region: pa.Table) -> pa.Table:
         near, _ = _nearest(visitors, region, n, visitors["radius"].to_numpy())
         return pa.table({"user_id": visitors["user_id"], "near": near})
 
-    moving_on = home.select("user_id", "features", "radius", F.explode("onward").alias("tile"))
     schema = f"user_id bigint, {_NEIGHBOR_LIST}"
-    return tiles.visit_tiles(moving_on, residents, "user_id", search, schema)
+    return tiles.visit_tiles(onward, residents, "user_id", search, schema)
 
 
 def _nearest(

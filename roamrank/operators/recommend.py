@@ -106,7 +106,7 @@ def similar_destinations(model: FactorModel, n: int = LIST_LENGTH) -> DataFrame:
     directions = _directions(model, "features")
     others = directions.withColumnRenamed("dest_id", "similar_dest_id")
     itself = directions.select("dest_id", F.col("dest_id").alias("similar_dest_id"))
-    nearest = VectorSearch(others, model.rank, "similar_dest_id").top(
+    nearest = VectorSearch(others, model.rank, "similar_dest_id", equally_long=True).top(
         directions, n, Exclusions(itself, "dest_id"), rounded_ties=True
     )
     return nearest.withColumnRenamed("score", "similarity")

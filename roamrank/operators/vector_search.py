@@ -4,15 +4,16 @@ Spark never sees a row per scored pair. Scores are matrix products inside tasks,
 layouts, chosen by counting the candidates:
 
 * Candidates within the broadcast limit are sent to every task, and the queries stream past them.
-* More candidates are sorted by length and cut into tiles of that limit. The longest are searched
-  as above. A query then visits only the tiles that could still beat its last result, since a dot
-  product is at most the product of the lengths (Teflioudi, Gemulla and Mykytiuk, 2015).
+* More candidates are cut into tiles of that limit, by length or by direction. The first tile is
+  searched as above. A query then visits only the tiles that could still beat its last result
+  (Teflioudi, Gemulla and Mykytiuk, 2015).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,13 +22,10 @@ from pyspark.sql.types import StructType
 
 from roamrank import limits
 from roamrank.functions import batches, blocks, vectors
-from roamrank.operators import joins, ranking, sizing, tiles
+from roamrank.operators import joins, ranking, search_tiles, sizing, tiles
 from roamrank.operators.exclusions import Exclusions
 from roamrank.sources import scratch
 
-# Room for rounding when a tile's best possible score is compared with a found one.
-_BOUND_SLACK = 1e-8
-
 _ArrowRows = pa.RecordBatch | pa.Table
 
 
@@ -35,7 +33,8 @@ class VectorSearch:
     """Searches ``candidates``, a table of a 64-bit id and ``features``.
 
     With ``group``, a string column, each query gets separate results for every group. One search
-    can answer any number of query tables, such as the batches of a stream.
+    can answer any number of query tables, such as the batches of a stream. ``equally_long`` says
+    that lengths cannot tell the candidates apart, so that tiles go by direction.
     """
 
     def __init__(
@@ -44,6 +43,7 @@ class VectorSearch:
         rank: int,
         candidate_id: str = "dest_id",
         group: str | None = None,
+        equally_long: bool = False,
     ) -> None:
         self._rank = rank
         self._id = candidate_id
@@ -52,7 +52,10 @@ class VectorSearch:
         self._tiled: DataFrame | None = None
         head = sizing.collect_if_few(self._candidates)
         if head is None:
-            self._tiled = self._cut_into_tiles()
+            if equally_long and not group:
+                self._tiled = search_tiles.by_direction(self._candidates)
+            else:
+                self._tiled = search_tiles.by_length(self._candidates, rank, self._group)
             head = self._tiled.where("tile = 0").toArrow()
         self._head = candidates.sparkSession.sparkContext.broadcast(head)
 
@@ -109,14 +112,22 @@ class VectorSearch:
     def top_queries(
         self, queries: DataFrame, n: int, exclusions: Exclusions | None = None
     ) -> DataFrame:
-        """The reverse question: one row for each candidate and each of its ``n`` best queries."""
+        """The reverse question: one row for each candidate and each of its ``n`` best queries.
+
+        The queries stream past each tile of candidates in turn, however many queries there are.
+        """
         if self._group:
             raise ValueError("The reverse question is not available for a grouped search")
         query_id, candidate_id = queries.columns[0], self._id
         queries = queries.select(query_id, "features")
         if not self.is_broadcast:
-            swapped = exclusions and Exclusions(exclusions.pairs, candidate_id)
-            return VectorSearch(queries, self._rank, query_id).top(self._candidates, n, swapped)
+            found = []
+            for (tile,) in self._tiled.select("tile").distinct().collect():
+                own = self._tiled.where(F.col("tile") == tile)
+                search = VectorSearch(own, self._rank, candidate_id)
+                found.append(scratch.stage(search.top_queries(queries, n, exclusions)))
+                search._head.destroy()
+            return reduce(DataFrame.union, found)
 
         head, chunk_rows = self._head, limits.BROADCAST_ROWS.of(queries.sparkSession)
 
@@ -131,12 +142,6 @@ class VectorSearch:
         best = ranking.top_per_group(found, [candidate_id], [F.desc("score"), query_id], n)
         return best.select(candidate_id, "rank", query_id, "score")
 
-    def _cut_into_tiles(self) -> DataFrame:
-        size = limits.BROADCAST_ROWS.of(self._candidates.sparkSession)
-        measured = self._candidates.withColumn("_length", vectors.norm("features", self._rank))
-        ordered = ranking.numbered(measured, [F.desc("_length"), self._id, *self._group], "tile")
-        return scratch.stage(ordered.withColumn("tile", F.floor((F.col("tile") - 1) / size)))
-
     def _search_head(
         self, asking: DataFrame, kept: list[str], exclusions: Exclusions | None, rounded: bool
     ) -> DataFrame:
@@ -158,14 +163,14 @@ class VectorSearch:
         self, asking: DataFrame, kept: list[str], exclusions: Exclusions | None, rounded: bool
     ) -> DataFrame:
         """One row per query and each of its best matches in every tile that it has to visit."""
-        candidate_id, group, tail = self._id, self._group, self._tiled.where("tile > 0")
+        candidate_id, group, tail = self._id, self._group, self._tiled.where("tile != 0")
         first = scratch.stage(self._search_head(asking, [*kept, "features"], exclusions, rounded))
+        floored = first.withColumn("_floor", F.get("matches", F.col("_wanted") - 1).score)
         if group:
-            # A group may occur in any tile and nowhere else, so none can be skipped.
-            floored = asking.withColumn("_floor", F.lit(None).cast("double"))
-        else:
-            floored = first.withColumn("_floor", F.get("matches", F.col("_wanted") - 1).score)
-        visitors = self._with_promising_tiles(floored, tail).select(*kept, "features", "tile")
+            floors = F.map_from_entries(F.collect_list(F.struct(*group, "_floor"))).alias("_floor")
+            floored = floored.groupBy(*kept).agg(F.first("features").alias("features"), floors)
+        visitors = search_tiles.promising(floored, tail, self._rank, group)
+        visitors = visitors.select(*kept, "features", "tile")
         answer, schema = self._block_search(asking, kept, rounded)
 
         def search(lane: pa.Table, tile: pa.Table) -> pa.Table:
@@ -176,16 +181,6 @@ class VectorSearch:
         rest = tiles.visit_tiles(visitors, tail, kept[0], search, schema)
         return first.drop("features").unionByName(rest).select(*kept, *group, F.inline("matches"))
 
-    def _with_promising_tiles(self, floored: DataFrame, tail: DataFrame) -> DataFrame:
-        """One row per query and each tile whose longest vector could reach its ``_floor``."""
-        longest = tail.groupBy("tile").agg(F.max("_length").alias("length"))
-        bounds = longest.agg(F.collect_list(F.struct("tile", "length"))).scalar()
-        reach = vectors.norm("features", self._rank) * (1 + _BOUND_SLACK)
-        floor = F.coalesce("_floor", F.lit(float("-inf"))) - _BOUND_SLACK
-        promising = F.filter("_bounds", lambda bound: bound.length * F.col("_reach") >= floor)
-        measured = floored.withColumns({"_bounds": bounds, "_reach": reach})
-        return measured.withColumn("tile", F.explode(promising.tile))
-
     def _for_head(self, asking: DataFrame, exclusions: Exclusions | None) -> DataFrame:
         """Add each query's banned ids among the broadcast candidates."""
         if exclusions is None:

@@ -8,6 +8,7 @@ from roamrank import limits
 from roamrank.model import FactorModel
 from roamrank.operators import approximate, recommend, tiles
 from roamrank.operators.exclusions import Exclusions
+from roamrank.operators.regions import OVERSIZE, Regions
 from roamrank.operators.vector_search import VectorSearch
 from roamrank.plans import scoring
 from roamrank.sources.tables import Tables
@@ -66,16 +67,56 @@ def test_audiences_merge_many_chunks_of_travelers(spark, model, seen, seen_table
     assert_same_rows(recommend.audiences(few, 3, seen_table), expected)
 
 
-def test_tiles_of_short_vectors_are_not_visited(model, as_if_large, monkeypatch):
-    visits, visit_tiles = [], tiles.visit_tiles
+@pytest.fixture
+def visited_share(monkeypatch):
+    """Tells the share of all possible visits to tiles that the last search of queries made."""
+    searches, visit_tiles = [], tiles.visit_tiles
+
+    def recording(visitors, residents, *arguments):
+        searches.append(visitors.count() / residents.select("tile").distinct().count())
+        return visit_tiles(visitors, residents, *arguments)
+
+    monkeypatch.setattr(tiles, "visit_tiles", recording)
+    return lambda num_queries: searches[-1] / num_queries
 
-    def counting(visitors, *arguments):
-        visits.append(visitors.count())
-        return visit_tiles(visitors, *arguments)
 
-    monkeypatch.setattr(tiles, "visit_tiles", counting)
+def test_tiles_of_short_vectors_are_not_visited(model, as_if_large, visited_share):
     recommend.top_scores(model, 1)
-    assert 0 < visits[0] < 0.5 * 50 * 7
+    assert 0 < visited_share(50) < 0.5
+
+
+def test_each_category_skips_its_own_short_vectors(spark, model, as_if_large, visited_share):
+    tags = spark.range(50).selectExpr("id AS dest_id", "string(id % 2) AS category")
+    users, places, expected = vectors_of(model.users), vectors_of(model.destinations), []
+    for category in (0, 1):
+        own = {place: vector for place, vector in places.items() if place % 2 == category}
+        lists = brute_force.top_lists(users, own, 1)
+        expected += [(user, str(category), *entry) for user, *entry in lists]
+    assert_same_rows(recommend.best_per_category(model, tags), expected)
+    assert 0 < visited_share(50) < 0.6
+
+
+def test_tiles_in_other_directions_are_not_visited(spark, configure, visited_share):
+    configure({limits.BROADCAST_ROWS.key: "50"})
+    places = table_of(spark, "dest_id", np.random.default_rng(7).normal(size=(600, 3)))
+    unit = {place: vector / np.linalg.norm(vector) for place, vector in vectors_of(places).items()}
+    expected = brute_force.top_lists(unit, unit, 5, {(place, place) for place in unit})
+    assert_same_rows(recommend.similar_destinations(FactorModel(places, places, 3)), expected)
+    assert 0 < visited_share(600) < 0.5
+
+
+def test_regions_stay_small_however_small_the_first_sample(spark, configure):
+    configure({limits.TASK_ROWS.key: "40"})
+    users = table_of(spark, "user_id", np.random.default_rng(8).normal(size=(4_000, 3)))
+    regions = Regions(users, size=25, min_points=6)
+    sizes = [size for _, size in rows_of(regions.placed.groupBy("tile").count())]
+    assert sum(sizes) == 4_000 and 6 <= min(sizes) <= max(sizes) <= OVERSIZE * 25
+
+
+def test_full_reach_is_exact_through_several_levels_of_regions(spark, configure):
+    configure({limits.TASK_ROWS.key: "40"})
+    users = table_of(spark, "user_id", np.random.default_rng(9).normal(size=(700, 3)))
+    check_neighbors(approximate.nearest_travelers(users, region_size=25, reach=1.0), users, 1.0)
 
 
 def check_neighbors(result, users, min_recall):
