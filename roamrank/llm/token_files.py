@@ -17,7 +17,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import compress, groupby, islice
+from operator import not_
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from roamrank.functions import batches
 from roamrank.llm.tasks import PerWorker, pieces, whole_text
@@ -65,7 +67,9 @@ class Encoder:
         self._dtype = np.dtype(dtype)
         self._cache = WordCache(self._encode_words) if by_word else None
         if by_word:
-            (expected,) = self._encode([_PROBE])
+            expected = _encode(self._tokenizer, _PROBE)
+            self._model_alone = Tokenizer(self._tokenizer.model)
+            self._model_alone.pre_tokenizer = WhitespaceSplit()
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
             if self(pa.array([_PROBE]))[0].tolist() != expected:
                 raise ValueError("This tokenizer heeds case or spacing, so it cannot go by word")
@@ -73,7 +77,7 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and their number per text."""
         if not self._cache:
-            ids = [np.array(self._encode([text])[0], self._dtype) for text in as_list(texts)]
+            ids = [np.array(_encode(self._tokenizer, text), self._dtype) for text in as_list(texts)]
             return np.concatenate(ids), np.array([len(own) for own in ids])
         words = Words.of(texts)
         rest = pc.utf8_ltrim(words.distinct, _LETTERS)
@@ -88,20 +92,28 @@ class Encoder:
         coded = words.dictionary_encode()
         return pa.array(self._cache(coded.dictionary), pa.binary()).take(coded.indices)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Each word's packed ids. Many words share a call, ended by the added line feed token."""
-        line_feed = self._tokenizer.token_to_id("\n")
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            lines = "\n".join(words[first : first + _WORDS_PER_CALL]) + "\n"
-            ids = np.array(self._encode([lines])[0])
+        """Each word's packed ids. A word of the letters a to z goes straight to the model."""
+        is_bare = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        bare = self._encode_joined(self._model_alone, " . ", compress(words, is_bare))
+        others = self._encode_joined(self._tokenizer, "\n", compress(words, map(not_, is_bare)))
+        return (next(bare if goes_bare else others) for goes_bare in is_bare)
+
+    def _encode_joined(
+        self, tokenizer: Tokenizer, separator: str, words: Iterator[str]
+    ) -> Iterator[bytes]:
+        """Encode many words per call, each ended by a separator whose token none of them has."""
+        (mark,), width = _encode(tokenizer, separator), self._dtype.itemsize
+        while some := list(islice(words, _WORDS_PER_CALL)):
+            ids = np.array(_encode(tokenizer, separator.join(some) + separator))
             data, start = ids.astype(self._dtype).tobytes(), 0
-            for end in (np.flatnonzero(ids == line_feed) * self._dtype.itemsize).tolist():
+            for end in (np.flatnonzero(ids == mark) * width).tolist():
                 yield data[start:end]
-                start = end + self._dtype.itemsize
+                start = end + width
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class _Encoded(NamedTuple):
