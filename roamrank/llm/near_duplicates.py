@@ -91,15 +91,16 @@ def _with_labels(table: DataFrame, labels: DataFrame) -> DataFrame:
     return table.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def _join_summary(table: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def _join_summary(table: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join rows to their own aggregate. It is staged, since only then Spark splits hot keys."""
-    return table.join(scratch.stage(summary), key, how)
+    return table.join(scratch.stage(summary), key)
 
 
-def _spanning_groups(table: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs under more than one label."""
-    spans = table.groupBy(key).agg((F.min("label") < F.max("label")).alias("spans"))
-    return _join_summary(table, spans.where("spans").select(key), key, "semi")
+def _spanning_groups(table: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The rows whose ``key`` occurs under more than one label, with aggregates over that key."""
+    spans = (F.min("label") < F.max("label")).alias("spans")
+    summary = table.groupBy(key).agg(spans, *aggregates).where("spans").drop("spans")
+    return _join_summary(table, summary, key)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -152,14 +153,17 @@ def _contested(
     """``bucket, node, size, label`` for the members that could still link two groups.
 
     A node shares with a node of another group at most those of its shingles that occur in other
-    groups at all. If even these are too few, it is dropped without any comparison.
+    groups at all. If these are too few even for a bucket's smallest member, it leaves that bucket
+    without any comparison.
     """
-    still_open = scratch.stage(_spanning_groups(_with_labels(members, labels), "bucket"))
+    smallest = F.min("size").alias("smallest")
+    still_open = scratch.stage(_spanning_groups(_with_labels(members, labels), "bucket", smallest))
     open_sets = scratch.stage(sets.join(still_open.select("node", "label").distinct(), "node"))
     shingles = open_sets.select("node", "label", F.explode("shingles").alias("shingle"))
     foreign = _spanning_groups(shingles, "shingle").groupBy("node").count()
-    hopeful = still_open.join(foreign, "node")
-    hopeful = hopeful.where(similarity.could_reach(F.col("count"), F.col("size")))
+    least_union = F.col("size") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
+    enough = similarity.could_reach(F.col("count"), least_union)
+    hopeful = still_open.join(foreign, "node").where(enough)
     return scratch.stage(hopeful.select("bucket", "node", "size", "label"))
 
 
