@@ -50,6 +50,12 @@ def parse(lines: DataFrame) -> DataFrame:
     )
 
 
+def named_traveler() -> Column:
+    """The id in a line's first field, whatever the rest of the line is. Null if there is none."""
+    first = clean_field(F.substring_index("line", ",", 1))
+    return F.when(matches_fully(first, _ID), first.try_cast("bigint"))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The good lines as typed ratings, with where each came from."""
     columns = ("user_id", "dest_id", "rating", "file_name", "line_no")

@@ -13,11 +13,11 @@ from roamrank.model import FactorModel, Settings
 from roamrank.sources import files
 from roamrank.sources.outputs import Output
 
-_PARTS = ("user_factors.parquet", "dest_factors.parquet", "settings.parquet")
+_PARTS = ("user_factors", "dest_factors", "settings")
 
 
-def save_model(model: FactorModel, settings: Settings, folder: str) -> None:
-    """Replace the model in ``folder``. Vectors and settings become visible together."""
+def save_model(model: FactorModel, settings: Settings, folder: str, **attached: DataFrame) -> None:
+    """Replace the model in ``folder``. Vectors, settings and attached tables appear together."""
     spark = model.users.sparkSession
     values = [F.lit(value).alias(name) for name, value in asdict(settings).items()]
     parts = (
@@ -25,25 +25,35 @@ def save_model(model: FactorModel, settings: Settings, folder: str) -> None:
         _single_precision(model.destinations),
         spark.range(1, numPartitions=1).select(*values),
     )
+    tables = attached | dict(zip(_PARTS, parts))
 
     def write(target: str) -> None:
-        paths = [files.join(target, name) for name in _PARTS]
-        writes = [partial(rows.write.parquet, path) for rows, path in zip(parts, paths)]
+        paths = [files.join(target, f"{name}.parquet") for name in tables]
+        writes = [partial(rows.write.parquet, path) for rows, path in zip(tables.values(), paths)]
         parallel.run(spark, *writes)
 
     Output(spark, folder).publish(write)
 
 
+def load_attached(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that was saved together with the last model in ``folder``."""
+    return _read_parts(spark, folder, name)[0]
+
+
 def load_model(spark: SparkSession, folder: str) -> tuple[FactorModel, Settings]:
     """The model last saved in ``folder`` and the settings it was trained with."""
-    paths = Output(spark, folder).paths()
-    if not paths:
-        raise FileNotFoundError(f"No saved model in {folder}")
-    users, destinations, saved = (spark.read.parquet(files.join(paths[0], name)) for name in _PARTS)
+    users, destinations, saved = _read_parts(spark, folder, *_PARTS)
     known = [field.name for field in fields(Settings) if field.name in saved.columns]
     settings = Settings(**saved.select(*known).first().asDict())
     return FactorModel(users, destinations, settings.rank), settings
 
 
+def _read_parts(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    paths = Output(spark, folder).paths()
+    if not paths:
+        raise FileNotFoundError(f"No saved model in {folder}")
+    return [spark.read.parquet(files.join(paths[0], f"{name}.parquet")) for name in names]
+
+
 def _single_precision(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("features", F.col("features").cast("array<float>"))

@@ -36,11 +36,11 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def as_written(self, name: str) -> DataFrame:
         """A table with the schema that its files declare instead of the expected one."""
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that takes up each of its files once, however old."""
@@ -49,7 +49,7 @@ class Tables:
         # By default Spark ignores files dated a week before the newest, as a backfill may be.
         reader = reader.option("maxFileAge", "365000d")
         # A file stream accepts a single file only if it is named by a pattern.
-        return reader.parquet(self._path("{" + name + "}"))
+        return reader.parquet(self.path("{" + name + "}"))
 
     def valid_ratings(self) -> DataFrame:
         """The ratings with both ids and a value on the scale. Repeated rows all stay."""
@@ -63,5 +63,6 @@ class Tables:
         users = saved.users.select("user_id", "features")
         return FactorModel(users, saved.destinations.select("dest_id", "features"), saved.rank)
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table lies."""
         return files.join(self.folder, f"{name}.parquet")
