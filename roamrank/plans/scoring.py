@@ -6,9 +6,13 @@ scores go to the lower id. A traveler has seen a destination if any rating row n
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roamrank.operators import (
+    allocation,
     approximate,
     catalog,
     cold_start,
@@ -258,6 +262,24 @@ QUALIFY row_number() OVER (PARTITION BY user_id, category ORDER BY score DESC, d
 """
 
 
+def allocate_limited_offers(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Offer each traveler one unseen destination, with no more than a hundredth sent to any one.
+
+    Pairs are served from the highest score down, so a traveler misses a better catalog destination
+    only if keener travelers filled it. ``choice_rank`` tells which of their choices they got.
+
+    Returns one row per traveler with an offer: ``user_id, dest_id, score, choice_rank``.
+    """
+    tables = Tables(spark, data_dir)
+    model = tables.stored_model(model_dir)
+    listed = model.destinations.join(tables["destinations"], "dest_id", "semi")
+    room = max(math.ceil(model.users.count() / 100), 1)
+    offers = allocation.allocate(replace(model, destinations=listed), tables["ratings"], room)
+    return offers.select("user_id", "dest_id", "score", offers["rank"].alias("choice_rank"))
+
+
 def destination_audiences(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:

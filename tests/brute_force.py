@@ -64,6 +64,17 @@ def top_lists(
     return rows
 
 
+def allocate(users: Vectors, places: Vectors, seen: set, room: int) -> list[tuple]:
+    """``user, place, score, rank`` by walking down the scores of all pairs."""
+    choices = top_lists(users, places, len(places), seen)
+    offers, taken = {}, Counter()
+    for user, rank, place, score in sorted(choices, key=lambda row: (-row[3], row[0], row[2])):
+        if user not in offers and taken[place] < room:
+            offers[user] = user, place, score, rank
+            taken[place] += 1
+    return list(offers.values())
+
+
 def rmse(ratings: Ratings, users: Vectors, places: Vectors) -> float:
     errors = [r - users[u] @ places[d] for u, d, r in ratings if u in users and d in places]
     return float(np.sqrt(np.mean(np.square(errors))))

@@ -1,15 +1,17 @@
 """Jobs whose exact result SQL cannot state must match a slow, obvious computation of it."""
 
+import math
 from collections import Counter
 
 import pytest
 
 from roamrank.jobs import find_jobs
-from roamrank.plans import modeling, relations, streams
+from roamrank.plans import modeling, relations, scoring, streams
 from roamrank.sources import model_store
 from roamrank.sources.outputs import output_table
+from roamrank.sources.tables import Tables
 from tests import brute_force
-from tests.comparison import assert_same_rows, documented_columns, rows_of
+from tests.comparison import assert_same_rows, documented_columns, rows_of, sides_of
 from tests.made_up import valid_rows
 
 JOBS = find_jobs()
@@ -18,6 +20,7 @@ JOBS = find_jobs()
 ROWS_WITHOUT_INPUT = {
     "approx_dataset_overview": [(0, 0, 0, 0, None)],
     "evaluate_default_model": [(0, 0, None, None, None)],
+    "retrain_and_promote": [(0, 0, None, None, "stored")],
     "run_summary": [(0, 0, 0, 0, "default", 10, 0.1, None, None)],
     "tune_with_validation": [(0, 0, 0, 5, 0.01, None, None, None)],
     "cross_validate_model": [(fold, 0, 0, None, None) for fold in range(5)],
@@ -76,6 +79,16 @@ def test_rating_graph_components(spark, odd_dir, ratings, either_route):
     assert_same_rows(relations.rating_graph_components(spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize("data", ["odd_dir", "small_dir"])
+def test_allocate_limited_offers(spark, data, request):
+    tables = Tables(spark, request.getfixturevalue(data))
+    users, places = sides_of(tables.stored_model())
+    listed = {row[0]: places[row[0]] for row in rows_of(tables["destinations"]) if row[0] in places}
+    seen = set(rows_of(tables["ratings"].select("user_id", "dest_id")))
+    expected = brute_force.allocate(users, listed, seen, room=math.ceil(len(users) / 100))
+    assert_same_rows(scoring.allocate_limited_offers(spark, tables.folder), expected)
+
+
 def test_fold_in_new_travelers(spark, odd_dir, odd_tables, ratings, places, tmp_path, either_route):
     stored = brute_force.as_vectors(odd_tables["user_factors"])
     added = brute_force.fit_side([row for row in ratings if row[0] not in stored], places)
