@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.functions import hashing
-from roamrank.operators import profile, uploads
+from roamrank.operators import joins, profile, uploads
 from roamrank.plans import sql_parts as sql
 from roamrank.sources import csv_files, files, scratch
 from roamrank.sources.outputs import output_root, output_table
@@ -76,6 +76,16 @@ def catalog_csv_round_trip(
 CATALOG_CSV_ROUND_TRIP_SQL = "SELECT dest_id, nullif(name, '') AS name FROM destinations"
 
 
+def load_named_ratings(spark: SparkSession, ratings_path: str, catalog_path: str) -> DataFrame:
+    """``user_id, dest_id, rating, name, header`` for every row of CSV files in any layout.
+
+    ``header`` is the first line of the row's own file. ``name`` is null where the catalog has none.
+    """
+    ratings = scratch.stage(csv_files.read_ratings(spark, ratings_path, with_header=True))
+    named = joins.lookup(ratings, csv_files.read_catalog(spark, catalog_path), "dest_id", "left")
+    return named.select("user_id", "dest_id", "rating", "name", "header")
+
+
 def load_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every uploaded line, load the good ones and quarantine the bad ones with a reason.
 
