@@ -40,15 +40,12 @@ class WideLayout:
     def iterate(self, destinations: DataFrame, times: int) -> DataFrame:
         """``dest_id, features, explained, penalty`` after at least one more iteration."""
 
-        def both_halves() -> DataFrame:
-            fixed = destinations["dest_id", "features"]
-            users = self._fit_side(self._matrix.traveler_blocks, fixed)
+        def both_halves(fixed: DataFrame) -> DataFrame:
+            users = self._fit_side(self._matrix.traveler_blocks, fixed["dest_id", "features"])
             fitted = self._fit_side(self._matrix.destination_blocks, users["owner", "features"])
             return fitted.withColumnRenamed("owner", "dest_id")
 
-        for _ in range(times):
-            destinations = scratch.stage_result(destinations.sparkSession, both_halves)
-        return destinations
+        return scratch.stage_chain(destinations, [both_halves] * times)
 
     def _fit_side(self, blocks: Blocks, fixed: DataFrame) -> DataFrame:
         """Each ``owner`` with its solution, given the other side as an id and ``features``."""

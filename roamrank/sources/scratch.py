@@ -7,7 +7,7 @@ optimizer a true size to plan joins with.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -67,6 +67,19 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return stage_in(folder, compute())
 
 
+def stage_chain(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the staged result of the one before. Only the last table is kept."""
+    previous = None
+    for step in steps:
+        folder = new_folder(df.sparkSession)
+        with scope():
+            df = stage_in(folder, step(df))
+        if previous:
+            previous.remove()
+        previous = folder
+    return df
+
+
 @contextmanager
 def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like :func:`stage`, for a table that only the block needs."""

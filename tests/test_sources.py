@@ -264,6 +264,18 @@ def test_a_table_staged_for_a_block_goes_with_it(spark):
     assert not Path(file.removeprefix("file://")).exists() and lasting.count() == 5
 
 
+def test_a_chain_keeps_only_its_last_table(spark):
+    used = []
+
+    def add_one(rows):
+        helper = scratch.stage(rows)
+        used.extend(rows.inputFiles() + helper.inputFiles())
+        return helper.selectExpr("id + 1 AS id")
+
+    assert rows_of(scratch.stage_chain(spark.range(0, 1, 1, 1), [add_one] * 3)) == [(3,)]
+    assert len(used) == 5 and not any(Path(file.removeprefix("file://")).exists() for file in used)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_OPTION):
