@@ -59,8 +59,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     The token files go to ``tokens`` in ``out_dir``. Without it they last for the application.
     """
-    docs = read_table(spark, sf_dir, "documents")
     *filters, (_, export) = STAGES
-    for _, stage in filters:
-        docs = scratch.stage_result(spark, partial(stage, spark, docs, sf_dir))
-    return export(spark, docs, sf_dir, out_dir)
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in filters]
+    mixed = scratch.stage_chain(read_table(spark, sf_dir, "documents"), steps)
+    return export(spark, mixed, sf_dir, out_dir)
