@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 
@@ -21,6 +22,9 @@ _NEW, _GAP, _SILENT, _ALONE, _LETTER = range(5)
 # How the names of characters start in the scripts that put no spaces between words.
 _UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "THAI")
 
+# Texts are read in stretches that end in white space, which bounds the memory for a long one.
+_STRETCH = re.compile(r"(?s).{0,65536}\S*\s")
+
 
 def is_heavy(terms: np.ndarray) -> np.ndarray:
     """Whether each term is long enough to carry content, which its hash's lowest bit tells."""
@@ -38,21 +42,25 @@ class TermReader:
         """The hashes of all terms, one text after another, and their number per text."""
         folded = [text.casefold() + " " for text in as_list(texts)]
         text_ends = np.cumsum([len(text) for text in folded])
-        characters = np.frombuffer("".join(folded).encode("utf-32-le"), "<u4")
-        roles = self._roles_of(characters)
-        if len(silent := np.flatnonzero(roles == _SILENT)):
-            characters, roles = np.delete(characters, silent), np.delete(roles, silent)
-            text_ends -= silent.searchsorted(text_ends)
+        found = [self._read(part[0], part.start()) for part in _STRETCH.finditer("".join(folded))]
+        hashes, starts = map(np.concatenate, zip(*found))
+        return hashes, np.diff(starts.searchsorted(text_ends), prepend=0)
 
+    def _read(self, stretch: str, offset: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each term in a stretch of text, and where it starts."""
+        characters = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
+        roles = self._roles_of(characters)
+        in_terms = np.flatnonzero(roles >= _ALONE)
+        roles = roles[roles != _SILENT]
         continues = (roles == _LETTER) & (np.roll(roles, 1) == _LETTER)
-        starts = np.flatnonzero((roles != _GAP) & ~continues)
-        lengths = np.flatnonzero((roles != _GAP) & ~np.roll(continues, -1)) + 1 - starts
-        letters = self._values.take(characters[roles != _GAP])
-        firsts = np.cumsum(lengths) - lengths
+        firsts = np.flatnonzero(~continues[roles != _GAP])
+        lengths = np.diff(firsts, append=len(in_terms))
+
+        letters = self._values.take(characters.take(in_terms))
         factors = mix(np.arange(lengths.max(initial=0), dtype=np.uint64) + STEP) | np.uint64(1)
         letters *= factors.take(np.arange(len(letters)) - np.repeat(firsts, lengths))
         hashes = mix(np.add.reduceat(letters, firsts)) << np.uint64(1) | (lengths > _LIGHT_TERM)
-        return hashes, np.diff(starts.searchsorted(text_ends), prepend=0)
+        return hashes, offset + in_terms[firsts]
 
     def _roles_of(self, characters: np.ndarray) -> np.ndarray:
         roles = self._roles.take(characters)
