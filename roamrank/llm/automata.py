@@ -28,21 +28,21 @@ def infer(examples: Iterable[Sequence[str]], significance: float = 0.05) -> Auto
     that is seen too rarely for any test to fail is never merged, since nothing speaks for a merge.
     """
     margin = math.sqrt(math.log(2 / significance) / 2)
-    settled = {_prefix_tree(examples): 0}
-    while open_edges := [
-        (state, symbol)
-        for state in settled
-        for symbol, child in state.following.items()
-        if child not in settled and child.counts.total() > (2 * margin) ** 2
-    ]:
-        parent, symbol = max(open_edges, key=lambda edge: edge[0].counts[edge[1]])
+    root, fewest = _prefix_tree(examples), (2 * margin) ** 2
+    settled = {root: 0}
+    open_edges = dict.fromkeys((root, symbol) for symbol in root.following)
+    while testable := [edge for edge in open_edges if edge[0].counts[edge[1]] > fewest]:
+        parent, symbol = max(testable, key=lambda edge: edge[0].counts[edge[1]])
+        del open_edges[parent, symbol]
         child = parent.following[symbol]
         twin = next((state for state in settled if _compatible(state, child, margin)), None)
         if twin is None:
             settled[child] = len(settled)
+            added = [(child, symbol) for symbol in child.following]
         else:
             parent.following[symbol] = twin
-            _fold(twin, child)
+            added = [edge for edge in _fold(twin, child) if edge[0] in settled]
+        open_edges |= dict.fromkeys(added)
     return _tabulate(settled)
 
 
@@ -83,15 +83,18 @@ def _compatible(settled: _State, candidate: _State, margin: float) -> bool:
     return True
 
 
-def _fold(settled: _State, merged: _State) -> None:
-    """Add the counts of a subtree to the states that the same symbols lead to."""
-    pending = [(settled, merged)]
+def _fold(settled: _State, merged: _State) -> list[tuple[_State, str]]:
+    """Add a subtree's counts to the states that the same symbols lead to. Returns the new edges."""
+    pending, added = [(settled, merged)], []
     while pending:
         target, source = pending.pop()
         target.counts.update(source.counts)
         for symbol, child in source.following.items():
-            if target.following.setdefault(symbol, child) is not child:
+            if target.following.setdefault(symbol, child) is child:
+                added.append((target, symbol))
+            else:
                 pending.append((target.following[symbol], child))
+    return added
 
 
 def _tabulate(settled: dict[_State, int]) -> Automaton:

@@ -28,7 +28,8 @@ from roamrank.llm.tasks import per_text
 from roamrank.llm.words import as_list
 from roamrank.sources import scratch
 
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 10_000
+MAX_EXAMPLE_LENGTH = 256
 MIN_ODDS = 20.0
 LEARNED_KIND = "format"
 
@@ -62,7 +63,7 @@ _ALPHABETS = {
     "digit": "[0-9]+",
     "lower_hex": "[0-9a-f]+",
     "upper_hex": "[0-9A-F]+",
-    "word": "[A-Z]?[a-z]+",
+    "words": "[A-Z]?[a-z]+(?:[A-Z][a-z]+)*",
     "lower": "[0-9a-z]+",
     "upper": "[0-9A-Z]+",
     "mixed": "[0-9A-Za-z]+",
@@ -75,8 +76,8 @@ _RUN = re.compile(
 _PREFIX_LENGTH = 3
 _PREFIX_SUPPORT = 5
 
-# Longer runs have the same shape as one of this length.
-_LONGEST_RUN = 256
+# No character is taken to be likelier at a given place than a random digit is.
+_LETTER_CHANCE = 0.1
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -85,7 +86,8 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 class Formats:
     """What credentials and harmless tokens look like.
 
-    ``unseen`` is the log-likelihood that is granted to any shape of being harmless.
+    ``unseen`` is the log-likelihood that is granted to any shape of being harmless. A harmless
+    token would also have to hit on each letter of a credential's prefix.
     """
 
     prefixes: dict[str, str]
@@ -109,7 +111,8 @@ class Formats:
         as_credential = automata.log_likelihood(self.credentials, shape)
         if as_credential == -math.inf:
             return as_credential
-        return as_credential - max(automata.log_likelihood(self.harmless, shape), self.unseen)
+        floor = self.unseen + len(_prefix_of(token, self.prefixes)) * math.log(_LETTER_CHANCE)
+        return as_credential - max(automata.log_likelihood(self.harmless, shape), floor)
 
 
 def label_by_patterns(docs: DataFrame) -> DataFrame:
@@ -118,9 +121,7 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
     A token is a secret if a fixed pattern reveals it in any document.
     """
     revealed = [F.regexp_extract_all("text", F.lit(each.regex), each.group) for each in PATTERNS]
-    sources = F.create_map(
-        F.lit(True), F.concat_ws(" ", *revealed), F.lit(False), F.col("text")
-    )
+    sources = F.create_map(F.lit(True), F.concat_ws(" ", *revealed), F.lit(False), F.col("text"))
     tokens = F.array_distinct(F.regexp_extract_all("source", F.lit(_CANDIDATE), 0))
     return (
         docs.select(F.explode(sources).alias("is_secret", "source"))
@@ -130,12 +131,16 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
     )
 
 
-def learn_formats(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Formats:
-    """Infer formats from at most ``max_examples`` rows ``token, is_secret`` of each label.
+def learn_formats(
+    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_length: int = MAX_EXAMPLE_LENGTH
+) -> Formats:
+    """Infer formats from a sample of rows ``token, is_secret``.
 
+    The sample has at most ``max_examples`` tokens per label, of up to ``max_length`` characters.
     Rows with a null are ignored. Without credentials among the rows, no token is ever flagged.
     """
-    with scratch.staged(labelled.select("token", "is_secret").dropna()) as rows:
+    usable = labelled.select("token", "is_secret").dropna().where(F.length("token") <= max_length)
+    with scratch.staged(usable) as rows:
         samples = [
             bounded_sample(rows.where(F.col("is_secret") == label), max_examples, "token")
             for label in (True, False)
@@ -189,8 +194,7 @@ def _shared_prefixes(credentials: Sequence[str]) -> dict[str, str]:
     groups = defaultdict(set)
     for credential in credentials:
         groups[credential[:_PREFIX_LENGTH]].add(credential)
-    # Even three random digits agree only once in a thousand.
-    support = _PREFIX_SUPPORT * (1 + len(credentials) // 1_000)
+    support = _PREFIX_SUPPORT * math.ceil(len(credentials) * _LETTER_CHANCE**_PREFIX_LENGTH)
     return {
         head: os.path.commonprefix(list(group))
         for head, group in groups.items()
@@ -198,9 +202,15 @@ def _shared_prefixes(credentials: Sequence[str]) -> dict[str, str]:
     }
 
 
-def _shape(token: str, prefixes: dict[str, str]) -> list[str]:
+def _prefix_of(token: str, prefixes: dict[str, str]) -> str:
     prefix = prefixes.get(token[:_PREFIX_LENGTH], "")
-    shape = list(prefix) if token.startswith(prefix) else []
-    for run in _RUN.finditer(token, len(shape)):
-        shape += [run.lastgroup or run[0]] * min(len(run[0]), _LONGEST_RUN)
+    return prefix if token.startswith(prefix) else ""
+
+
+def _shape(token: str, prefixes: dict[str, str]) -> list[str]:
+    shape = list(_prefix_of(token, prefixes))
+    for part in re.split("([.=])", token[len(shape) :]):
+        symbols = [run.lastgroup or run[0] for run in _RUN.finditer(part) for _ in run[0]]
+        # In Base64 and its kin, signs fall at random and say nothing about the format.
+        shape += ["mixed"] * len(part) if 2 * symbols.count("mixed") > len(part) else symbols
     return shape

@@ -16,6 +16,7 @@ FORMATS = {
     "": (HEX, 40),
     "AKIA": (string.ascii_uppercase + string.digits, 16),
     "demo_": (string.ascii_letters + string.digits, 36),
+    "b64.": (string.ascii_letters + string.digits + "+/", 64),
 }
 
 EDGE_CASES = [
@@ -73,6 +74,18 @@ def test_formats_separate_held_out_tokens(per_format):
     assert not any(example[-12:] in repr(formats) for example in examples)
 
 
+def test_a_format_of_varying_length_is_recognized_at_lengths_never_seen():
+    rng = random.Random(4)
+
+    def signed(length):
+        parts = ["".join(rng.choices(FORMATS["demo_"][0], k=each)) for each in (30, length, 43)]
+        return "sig" + ".".join(parts)
+
+    examples = [signed(2 * rng.randint(20, 70)) for _ in range(60)]
+    formats = Formats.infer(examples, [harmless_token(rng) for _ in range(2_000)])
+    assert all(formats.log_odds(signed(length)) >= math.log(20) for length in (41, 99, 161))
+
+
 def test_fixed_patterns_on_edge_cases_and_odd_rows(spark, odd_rows):
     rows = [*enumerate(EDGE_CASES), *odd_rows]
     docs = made_up.with_clashes(made_up.table_of(spark, rows))
