@@ -25,6 +25,7 @@ from roamrank.llm import (
 )
 from roamrank.llm.labels import is_held_out
 from roamrank.llm.tables import read_table
+from roamrank.operators import sizing
 from roamrank.sources import files
 from roamrank.sources.outputs import output_root
 
@@ -76,7 +77,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per document: ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, anomaly``.
     """
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels")
     return quality_rules.apply_quality_rules(docs, labels)
 
 
@@ -88,7 +89,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per document: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``.
     """
-    scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
+    scanned = secret_scan.scan_secrets(_documents(spark, data_dir))
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
 
     def of_kind(*wanted: str) -> Column:
@@ -115,7 +116,7 @@ def unigram_token_counts(
     Returns one row per document: ``doc_id, n_tokens``.
     """
     vocabulary = token_counts.Vocabulary.load(tokenizer_path(COUNT_VOCABULARY, tokenizer_dir))
-    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    counted = token_counts.count_tokens(_documents(spark, data_dir), vocabulary)
     return counted.select("doc_id", "n_tokens")
 
 
@@ -126,7 +127,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per document: ``doc_id, size, source_size, target, taken, source, copies``.
     """
-    sized = mixing.measure(read_table(spark, data_dir, "documents"))
+    sized = mixing.measure(_documents(spark, data_dir))
     drawn = mixing.draw_copies(sized, mixing.source_targets(sized, mixing.cycling_weights(sized)))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     sizes = "size", "source_size", "target", taken
@@ -138,7 +139,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per document: ``doc_id, contaminated, n_items, similarity``.
     """
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     leaks = (
         decontamination.find_leaks(docs, items)
         .groupBy("doc_id")
@@ -154,7 +155,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per document: ``doc_id, n_licenses, licenses``.
     """
-    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    scanned = licenses.scan_licenses(_documents(spark, data_dir))
     count = F.size("licenses").cast("bigint").alias("n_licenses")
     return scanned.select("doc_id", count, F.array_join("licenses", ",").alias("licenses"))
 
@@ -164,7 +165,7 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per document: ``doc_id, n_shingles, component_id, kept``.
     """
-    return near_duplicates.find_components(read_table(spark, data_dir, "documents"))
+    return near_duplicates.find_components(_documents(spark, data_dir))
 
 
 DUPLICATE_COMPONENTS_SQL = rf"""
@@ -201,7 +202,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per document: ``doc_id, held_out, score, predicted``.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     classifier = quality_classifier.fit_classifier(docs, training_labels(spark, data_dir))
     scored = docs.withColumns({"held_out": is_held_out(), "score": classifier.score()})
     passes = F.col("score") >= quality_classifier.MIN_SCORE
@@ -213,7 +214,7 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per document: ``doc_id, n_lines, n_dropped, kept_sha256``.
     """
-    cleaned = repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    cleaned = repeated_lines.drop_repeated_lines(_documents(spark, data_dir))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
@@ -240,6 +241,10 @@ GROUP BY doc_id
 """
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sizing.spread(read_table(spark, data_dir, "documents"), "doc_id")
+
+
 JOBS = {
     job.__name__: job
     for job in (

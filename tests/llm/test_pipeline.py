@@ -21,10 +21,10 @@ def stage_inputs(monkeypatch):
     given = {}
 
     def recording(name, stage):
-        def run(spark, docs, *arguments):
+        def run(spark, docs, sf_dir, *options):
             assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
             given[name] = rows_of(docs)
-            return stage(spark, docs, *arguments)
+            return stage(spark, docs, sf_dir, *options)
 
         return name, run
 
