@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from roamrank import report
 from roamrank.operators import catalog, popularity, profile, sketches, travelers
 from roamrank.plans import sql_parts as sql
-from roamrank.sources.outputs import output_table
+from roamrank.sources.exports import export_table
+from roamrank.sources.outputs import output_path
 from roamrank.sources.tables import Tables
 
 
@@ -239,8 +240,8 @@ def approx_destination_reach(
     num_ratings, num_users``.
     """
     tables = Tables(spark, data_dir)
-    stored = output_table(spark, out_dir, "reach_summaries")
-    summaries = stored.replace(sketches.reach_summaries(tables.valid_ratings()))
+    folder = output_path(spark, out_dir, "reach_summaries")
+    summaries = export_table(sketches.reach_summaries(tables.valid_ratings()), folder)
     tagged = summaries.join(catalog.clean_tags(tables["destination_categories"]), "dest_id")
 
     def as_level(rows: DataFrame, level: str, member: str) -> DataFrame:

@@ -9,7 +9,8 @@ from roamrank.functions import hashing
 from roamrank.operators import joins, profile, uploads
 from roamrank.plans import sql_parts as sql
 from roamrank.sources import csv_files, files, scratch
-from roamrank.sources.outputs import output_root, output_table
+from roamrank.sources.exports import export_table
+from roamrank.sources.outputs import output_path, output_root, output_table
 from roamrank.sources.tables import Tables
 
 
@@ -23,7 +24,7 @@ def ratings_csv_round_trip(
 
     Returns one row per rating: ``user_id, dest_id, rating``.
     """
-    folder = files.join(output_root(spark, out_dir), "ratings_csv")
+    folder = output_path(spark, out_dir, "ratings_csv")
     csv_files.write_ratings(Tables(spark, data_dir)["ratings"], folder)
     return csv_files.read_ratings(spark, folder)
 
@@ -68,7 +69,7 @@ def catalog_csv_round_trip(
 
     Returns one row per destination: ``dest_id, name``.
     """
-    folder = files.join(output_root(spark, out_dir), "catalog_csv")
+    folder = output_path(spark, out_dir, "catalog_csv")
     csv_files.write_catalog(Tables(spark, data_dir)["destinations"], folder)
     return csv_files.read_catalog(spark, folder)
 
@@ -89,7 +90,7 @@ def load_named_ratings(spark: SparkSession, ratings_path: str, catalog_path: str
 def load_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every uploaded line, load the good ones and quarantine the bad ones with a reason.
 
-    Replaces the tables ``uploaded_ratings`` and ``quarantine``.
+    Replaces the exports ``uploaded_ratings`` and ``quarantine``.
 
     A line is ``ok`` with two ids of up to 18 digits and a plain decimal from 1 to 5, once spaces,
     quotes, carriage returns and byte order marks around its fields are gone. ``blank`` and
@@ -99,8 +100,8 @@ def load_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = output_root(spark, out_dir)
     parsed = scratch.stage(uploads.parse(Tables(spark, data_dir)["rating_lines"]))
-    output_table(spark, root, "uploaded_ratings").replace(uploads.accepted(parsed))
-    output_table(spark, root, "quarantine").replace(uploads.rejected(parsed))
+    export_table(uploads.accepted(parsed), files.join(root, "uploaded_ratings"))
+    export_table(uploads.rejected(parsed), files.join(root, "quarantine"))
     return parsed.drop("line")
 
 

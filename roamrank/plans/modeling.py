@@ -25,7 +25,8 @@ from roamrank.operators import (
 )
 from roamrank.operators.matrix import stack_sides
 from roamrank.sources import files, model_store, scratch
-from roamrank.sources.outputs import output_root, output_table
+from roamrank.sources.exports import export_table
+from roamrank.sources.outputs import output_path, output_root
 from roamrank.sources.tables import Tables
 
 # The settings to use when there is no time to tune.
@@ -44,7 +45,7 @@ def train_factor_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns one row per trained traveler and per trained destination: ``side, id, num_rows,
     features``.
     """
-    folder = files.join(output_root(spark, out_dir), "model")
+    folder = output_path(spark, out_dir, "model")
     train, _ = _train_and_test(spark, data_dir)
     settings = Settings()
     model = training.with_row_counts(training.train(train, settings), train)
@@ -91,7 +92,7 @@ def grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     trials = tuning.run_trials(*_train_and_test(spark, data_dir))
     best = tuning.best(trials)
-    folder = files.join(output_root(spark, out_dir), "model")
+    folder = output_path(spark, out_dir, "model")
     model_store.save_model(best.model, best.settings, folder)
     return tuning.trials_table(spark, trials).select(*tuning.TRIAL_SUMMARY)
 
@@ -215,7 +216,7 @@ def fold_in_new_travelers(
         least_squares.fold_in(theirs, model.destinations, Settings(rank=model.rank), like=ratings)
     )
     everyone = model.users.union(added.select("user_id", F.col("features").cast("array<float>")))
-    output_table(spark, out_dir, "user_factors").replace(everyone)
+    export_table(everyone, output_path(spark, out_dir, "user_factors"))
     return added.select("user_id", F.posexplode("features").alias("factor", "value"))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamrank.operators import splits
 from roamrank.plans import sql_parts as sql
-from roamrank.sources.outputs import output_table
+from roamrank.sources.exports import export_table
+from roamrank.sources.outputs import output_path
 from roamrank.sources.tables import Tables
 
 _RATING = ("user_id", "dest_id", "rating")
@@ -26,12 +27,12 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store an 80 to 20 split of the valid ratings that no cluster size or new data can change.
 
-    Replaces the table ``split_ratings``, which has one sub-folder per side.
+    Replaces the export ``split_ratings``, which has one sub-folder per side.
 
     Returns one row per valid rating: ``user_id, dest_id, rating, bucket, split``.
     """
     labeled = splits.label_by_hash(Tables(spark, data_dir).valid_ratings().select(*_RATING))
-    return output_table(spark, out_dir, "split_ratings").replace(labeled, partition_by=["split"])
+    return export_table(labeled, output_path(spark, out_dir, "split_ratings"), partition_by="split")
 
 
 HASH_SPLIT_SQL = f"""

@@ -13,8 +13,9 @@ from roamrank.model import Settings
 from roamrank.operators import erasure, evaluation, recommend, training, uploads
 from roamrank.plans import sql_parts as sql
 from roamrank.plans.modeling import BEST_KNOWN
-from roamrank.sources import exports, files, model_store, scratch
-from roamrank.sources.outputs import output_root
+from roamrank.sources import files, model_store, scratch
+from roamrank.sources.exports import export_table
+from roamrank.sources.outputs import output_path, output_root
 from roamrank.sources.tables import Tables
 
 # The tables that hold personal data.
@@ -40,10 +41,10 @@ def erase_closed_accounts(
         rows = tables.as_written(name)
         traveler = uploads.named_traveler() if name == "rating_lines" else F.col("user_id")
         closed = scratch.stage(erasure.closed_accounts(rows, traveler, tables["travelers"]))
-        exports.export([erasure.without(rows, traveler, closed)], cleaned.path(name), "parquet")
+        kept = export_table(erasure.without(rows, traveler, closed), cleaned.path(name))
         return closed.agg(
             F.lit(name).alias("table_name"),
-            F.lit(cleaned[name].count()).cast("bigint").alias("num_kept"),
+            F.lit(kept.count()).cast("bigint").alias("num_kept"),
             F.zeroifnull(F.sum("num_rows")).alias("num_erased"),
             F.count("*").alias("num_users_erased"),
         )
@@ -107,7 +108,7 @@ def retrain_and_promote(
     else:
         model, settings = stored, Settings(rank=stored.rank)
     seen = tables["ratings"].select(*newer.columns).union(newer)
-    folder = files.join(output_root(spark, out_dir), "release")
+    folder = output_path(spark, out_dir, "release")
     lists = recommend.top_scores(model, seen=seen)
     model_store.save_model(model, settings, folder, recommendations=lists)
     return outcome

@@ -11,6 +11,7 @@ until the export is run again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,30 +19,35 @@ from roamrank import parallel
 from roamrank.sources import files
 
 _INCOMPLETE = "_INCOMPLETE"
-_DIGITS = 6
+_SPARK_NAME = "part-.*"
 _MOVES_AT_ONCE = 32
 
 
-def export(parts: Sequence[DataFrame], folder: str, file_format: str, **options: object) -> None:
-    """Make the rows of ``parts`` the content of ``folder``. Name order is the order of the rows."""
+def export(
+    parts: Sequence[DataFrame],
+    folder: str,
+    file_format: str,
+    partition_by: str | None = None,
+    **options: object,
+) -> None:
+    """Make the rows of ``parts`` the content of ``folder``. Name order is the order of the rows.
+
+    With ``partition_by``, each value of that column has a sub-folder, as Spark names them.
+    """
     spark = parts[0].sparkSession
     aside = files.OwnFolder(spark, folder, "_new")
 
-    def write(name: str, rows: DataFrame) -> list[str]:
-        rows.write.save(files.join(aside.path, name), file_format, **options)
-        return files.listing(spark, files.join(aside.path, name), "part-.*")
-
-    def place(number: int) -> str:
-        return files.join(folder, f"export-{number:0{_DIGITS}d}.{file_format}")
+    def write(name: str, rows: DataFrame, by: str | None) -> str:
+        rows.write.save(files.join(aside.path, name), file_format, partitionBy=by, **options)
+        return files.join(aside.path, name)
 
     try:
-        new = [file for number, rows in enumerate(parts) for file in write(str(number), rows)]
-        earlier = files.listing(spark, folder, rf"export-\d{{{_DIGITS}}}\.{file_format}")
-        needed = {files.name_of(place(number)) for number in range(len(new))}
-        unneeded = [file for file in earlier if files.name_of(file) not in needed]
-        blank = write("blank", parts[0].limit(0))[0] if unneeded else None
+        written = [write(str(number), rows, partition_by) for number, rows in enumerate(parts)]
+        moves, unneeded = _assign_names(spark, written, folder, file_format, partition_by)
+        if unneeded:
+            no_rows = write("blank", parts[0].drop(*filter(None, [partition_by])).limit(0), None)
+            (blank,) = files.listing(spark, no_rows, _SPARK_NAME)
         with files.flagged(spark, files.join(folder, _INCOMPLETE)):
-            moves = [(file, place(number)) for number, file in enumerate(new)]
             parallel.for_each(spark, lambda move: files.move(spark, *move), moves, _MOVES_AT_ONCE)
             for file in unneeded:
                 files.copy(spark, blank, file)
@@ -49,7 +55,34 @@ def export(parts: Sequence[DataFrame], folder: str, file_format: str, **options:
         aside.remove()
 
 
+def export_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Export ``rows`` as Parquet and return a scan of what was written."""
+    export([rows], folder, "parquet", partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def require_complete(spark: SparkSession, folder: str) -> None:
     """Refuse a folder in which an export was stopped halfway."""
     if files.exists(spark, files.join(folder, _INCOMPLETE)):
         raise OSError(f"The export in {folder} is incomplete; run it again")
+
+
+def _assign_names(
+    spark: SparkSession, written: list[str], folder: str, suffix: str, partition_by: str | None
+) -> tuple[list[tuple[str, str]], list[str]]:
+    """Each new file with its place in ``folder``, and the earlier files that none takes over."""
+    subfolders = {""}
+    if partition_by:
+        found = [files.listing(spark, each, f"{partition_by}=.*") for each in [*written, folder]]
+        subfolders = set(map(files.name_of, chain(*found)))
+    moves, unneeded = [], []
+    for name in subfolders:
+        new = [files.listing(spark, files.join(each, name), _SPARK_NAME) for each in written]
+        places = {
+            files.join(folder, name, f"export-{number:06d}.{suffix}"): file
+            for number, file in enumerate(chain(*new))
+        }
+        earlier = files.listing(spark, files.join(folder, name), rf"export-\d{{6,}}\.{suffix}")
+        moves += [(file, place) for place, file in places.items()]
+        unneeded += [file for file in earlier if file not in places]
+    return moves, unneeded

@@ -41,8 +41,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def listing(spark: SparkSession, folder: str, name_regex: str) -> list[str]:
-    """The paths in ``folder`` whose whole name matches, in name order."""
+    """The paths in ``folder`` whose whole name matches, in name order; none if it is missing."""
     file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
     names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
     return [join(folder, name) for name in names if re.fullmatch(name_regex, name)]
 
@@ -66,7 +68,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    context.rename(source_path, _locate(spark, target)[1], options)
+    _, target_path = _locate(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    context.rename(source_path, target_path, options)
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:

@@ -39,9 +39,14 @@ def output_root(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch.new_folder(spark).path
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The folder ``name`` among a job's outputs."""
+    return files.join(output_root(spark, out_dir), name)
+
+
 def output_table(spark: SparkSession, out_dir: str | None, name: str) -> OutputTable:
     """The table ``name`` among a job's outputs."""
-    return OutputTable(spark, files.join(output_root(spark, out_dir), name))
+    return OutputTable(spark, output_path(spark, out_dir, name))
 
 
 class Output:

@@ -6,6 +6,8 @@ optimizer a true size to plan joins with.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,7 +25,7 @@ _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, which Spark also checkpoints to from then on.
 
-    Only a single-machine session may leave it unset, and gets a temporary folder.
+    Only a single-machine session may leave it unset, and gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_OPTION, None) or context.getCheckpointDir()
@@ -31,6 +33,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_OPTION} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="roamrank-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

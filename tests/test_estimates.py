@@ -10,7 +10,6 @@ import pytest
 from roamrank.operators import catalog, interests, segments, sketches, synthetic
 from roamrank.plans import exploration, model_quality, splitting, tastes
 from roamrank.plans import sql_parts as sql
-from roamrank.sources.outputs import output_table
 from roamrank.sources.tables import Tables
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -48,7 +47,7 @@ def test_approx_destination_reach(spark, data_dir, tmp_path):
     assert [row[:3] for row in rows] == [row[:3] for row in exact]
     assert [row[3] for row in rows] == pytest.approx([row[3] for row in exact], rel=0.03, abs=2)
 
-    everyone = sketches.reach(output_table(spark, str(tmp_path), "reach_summaries").read()).first()
+    everyone = sketches.reach(spark.read.parquet(str(tmp_path / "reach_summaries"))).first()
     raters = Tables(spark, data_dir).valid_ratings().select("user_id").distinct().count()
     assert everyone.num_users == pytest.approx(raters, rel=0.03)
 

@@ -8,7 +8,6 @@ import pytest
 from roamrank.jobs import find_jobs
 from roamrank.plans import modeling, relations, scoring, streams
 from roamrank.sources import model_store
-from roamrank.sources.outputs import output_table
 from roamrank.sources.tables import Tables
 from tests import brute_force
 from tests.comparison import assert_same_rows, documented_columns, rows_of, sides_of
@@ -98,7 +97,7 @@ def test_fold_in_new_travelers(spark, odd_dir, odd_tables, ratings, places, tmp_
     elements = [(user, *each) for user, vector in as_rows(added) for each in enumerate(vector)]
     assert elements
     assert_same_rows(result, elements)
-    written = output_table(spark, str(tmp_path), "user_factors").read()
+    written = spark.read.parquet(str(tmp_path / "user_factors"))
     assert_same_rows(written, as_rows(stored | added), tolerance=1e-6)
     assert set(rows_of(odd_tables["user_factors"])) <= set(rows_of(written))
 

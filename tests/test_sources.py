@@ -137,21 +137,27 @@ def test_running_twice_gives_the_rows_of_running_once(spark, odd_dir, tmp_path,
 
 def test_each_side_of_the_split_can_be_read_alone(spark, odd_dir, tmp_path):
     result = splitting.hash_split(spark, odd_dir, str(tmp_path))
-    (folder,) = output_table(spark, str(tmp_path), "split_ratings").paths()
+    folder = tmp_path / "split_ratings"
     for side in ("train", "test"):
         expected = result.where(F.col("split") == side).drop("split")
         assert_same_rows(spark.read.parquet(f"{folder}/split={side}"), expected)
 
 
+def test_a_rerun_empties_the_sides_that_no_longer_have_rows(spark, odd_dir, empty_dir, tmp_path):
+    splitting.hash_split(spark, odd_dir, str(tmp_path))
+    assert splitting.hash_split(spark, empty_dir, str(tmp_path)).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "split_ratings")).isEmpty()
+
+
 def test_loading_replaces_ratings_and_quarantine(spark, small_dir, odd_dir, tmp_path):
     ingestion.load_rating_files(spark, small_dir, str(tmp_path))
     checked = ingestion.load_rating_files(spark, odd_dir, str(tmp_path))
     checked = checked.join(Tables(spark, odd_dir)["rating_lines"], ["file_name", "line_no"])
 
-    loaded = output_table(spark, str(tmp_path), "uploaded_ratings").read()
+    loaded = spark.read.parquet(str(tmp_path / "uploaded_ratings"))
     assert_same_rows(loaded, checked.where("status = 'ok'").select(*loaded.columns))
     bad = checked.where("status NOT IN ('ok', 'blank', 'header')")
-    quarantine = output_table(spark, str(tmp_path), "quarantine").read()
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert_same_rows(quarantine, bad.select("file_name", "line_no", "line", "status"))
 
 
