@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from roamrank.llm import known_licenses, rows
 
 # What a line may start with that is no part of the wording: a copyright statement, which needs a
-# sign or a year and runs to the line's end or to a reservation of rights, or a list marker.
+# sign or a year and runs up to any notice on the same line, or a list marker.
 _COPYRIGHT = (
     r"(?:copyright[\h:]*+(?:\(c\)|©|\d{4}|[\[<](?:year|yyyy))|©|\(c\)\h*+\d{4})"
-    r"[^\n]*?(?=all rights reserved|$)"
+    r"[^\n]*?(?=all rights reserved|(?:licen[cs]ed|released|distributed) under|$)"
 )
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-h])[.)]\h"
 _LINE_OPENING = rf"(?md)^[^\p{{L}}\p{{N}}\n©(]*+(?:{_COPYRIGHT}|{_LIST_MARKER})"

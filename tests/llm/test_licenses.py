@@ -37,6 +37,7 @@ CASES = {
     ],
     "# SPDX-License-Identifier: GPL-2.0-or-later\nimport this": ["GPL-2.0"],
     "Text.\nCopyright © 2031 Example, Inc. All Rights Reserved.": [RESERVED],
+    "/*! (c) 2031 Example | Released under the ISC licence */": ["ISC"],
     "This is not released under the MIT License.": [],
     "They talked about the Apache License, Version 2.0.": [],
     "Licensed under CC BY-NC 4.1.": [],
