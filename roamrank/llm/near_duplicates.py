@@ -13,13 +13,14 @@ bucket, but pairs are never listed:
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank import limits
 from roamrank.llm import rows
 from roamrank.llm.similarity import Similarity
-from roamrank.operators import graph, joins, ranking
+from roamrank.operators import graph, joins, ranking, sizing
 from roamrank.sources import scratch
 
 # Shingles and registers in one block of a bucket. A task holds two blocks at a time.
@@ -27,6 +28,7 @@ BLOCK_SIZE = limits.Limit("spark.roamrank.llm.blockShingles", 250_000)
 
 _DIGEST = ["high", "low"]
 _LEADERS = 2
+_FINEST_SHARE = 1 / 16
 
 
 def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -171,18 +173,22 @@ def _bucket_tiles(contested: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles of two blocks each, in which all members of a bucket meet those of other groups.
 
     The blocks of a bucket's largest group need not meet each other, so a large group with a few
-    stragglers costs no more than its size.
+    stragglers costs no more than its size. While the stragglers are cheap to copy, that group is
+    cut finer than memory requires, to share it among more tasks.
     """
-    block_size = BLOCK_SIZE.of(contested.sparkSession)
+    spark = contested.sparkSession
+    block_size, tasks = BLOCK_SIZE.of(spark), sizing.full_parallelism(spark)
     weight = F.sum(F.col("size") + similarity.num_registers).alias("weight")
+    main_weight, other_weight = F.max("weight"), F.sum("weight") - F.max("weight")
+    finer = F.least(main_weight / (other_weight + _FINEST_SHARE * block_size), F.lit(tasks))
     layouts = (
         contested.groupBy("bucket", "label")
         .agg(weight)
         .groupBy("bucket")
         .agg(
             F.max_by("label", "weight").alias("main_label"),
-            F.ceil(F.max("weight") / block_size).alias("main_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_size).alias("other_blocks"),
+            F.ceil(F.greatest(main_weight / block_size, finer)).alias("main_blocks"),
+            F.ceil(other_weight / block_size).alias("other_blocks"),
         )
         .where(F.col("other_blocks") > 0)
     )
@@ -203,7 +209,7 @@ def _bucket_tiles(contested: DataFrame, similarity: Similarity) -> DataFrame:
 def _compare(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The verified links ``a, b`` between labels, from rows ``tile, node, label, probe``."""
 
-    def link(tile):
+    def link(tile: pa.Table) -> pa.Table:
         return similarity.spanning_links(tile)
 
     filled = tiles.join(sets, "node").groupBy("tile")
