@@ -47,7 +47,7 @@ def holdout_errors(
     """The :func:`holdout_error` of each model, by its position as ``trial``, from a single join."""
     users = stack_trials(_vectors(model.users, "user_id") for model in models)
     destinations = stack_trials(_vectors(model.destinations, "dest_id") for model in models)
-    scored = joins.lookup(holdout, users, "user_id")
+    scored = joins.lookup(sizing.spread(holdout, "user_id"), users, "user_id")
     scored = joins.lookup(scored, destinations, ["dest_id", "trial"], like=holdout)
     by_rank = [
         F.when(F.size("user_id_vector") == rank, _prediction(rank))

@@ -97,14 +97,15 @@ def _read(
     spark: SparkSession, path: str, columns: _Columns, infer_types: bool, **options: str | bool
 ) -> DataFrame:
     exports.require_complete(spark, path)
-    layouts = _files_by_header(spark, path) or {",".join(header for header, *_ in columns): []}
+    needed = [header for header, _, _ in columns]
+    layouts = _files_by_header(spark, path, needed[0]) or {",".join(needed): []}
     parts = []
     for header, own_files in layouts.items():
         fields = [field.strip().casefold() for field in next(csv.reader([header]))]
         schema = [f"unused_{position} string" for position in range(len(fields))]
         for wanted, name, kind in columns:
             if fields.count(wanted.casefold()) != 1:
-                raise ValueError(f"{own_files[0]} needs one column {wanted}, but has {header!r}")
+                raise ValueError(f"{own_files[0]} needs one column named {wanted} in its header")
             schema[fields.index(wanted.casefold())] = f"{name} {kind}"
         reader = spark.read.options(**_DIALECT, **options, inferSchema=infer_types)
         paths = [path] if len(layouts) == 1 else list(map(files.as_pattern, own_files))
@@ -114,13 +115,17 @@ def _read(
     return reduce(DataFrame.union, parts)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files that are not blank, by their first line. Tasks find these lines side by side."""
+def _files_by_header(spark: SparkSession, path: str, needed: str) -> dict[str, list[str]]:
+    """The files that are not blank, by their first line, or by "" if it does not name ``needed``.
+
+    Tasks find these lines side by side. Counting all other lines as one spares them a sort.
+    """
     starts_file = F.col("_metadata.file_block_start") == 0
     lines = spark.read.text(path).where(starts_file & (F.trim("value") != ""))
-    numbered = lines.select(_FILE, "value", F.monotonically_increasing_id().alias("number"))
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "number").alias("header"))
+    header = F.when(F.col("value").rlike(f"(?i){needed}"), F.col("value")).otherwise("")
+    numbered = lines.select(_FILE, header.alias("header"), F.monotonically_increasing_id())
+    firsts = numbered.groupBy("file_path", "header").min().toDF("file", "header", "number")
     by_header = {}
-    for file, header in sorted(headers.collect()):
-        by_header.setdefault(header, []).append(file)
+    for file, line in sorted(firsts.groupBy("file").agg(F.min_by("header", "number")).collect()):
+        by_header.setdefault(line, []).append(file)
     return by_header

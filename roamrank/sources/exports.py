@@ -5,7 +5,7 @@ aside and then takes over these names. Names that it does not need stay as files
 the folder holds each row once and nothing of an earlier export, and other files are left alone.
 
 The hand-over is not atomic. ``_INCOMPLETE`` stands in the folder while it lasts, and after a stop
-until the export is run again.
+until the export is run again. A process that is killed may leave its hidden ``_new`` folder behind.
 """
 
 from __future__ import annotations
