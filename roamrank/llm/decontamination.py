@@ -23,7 +23,7 @@ from roamrank.llm import rows
 from roamrank.llm.leak_search import SHINGLE_TERMS, LeakSearch, term_shingles
 from roamrank.llm.tasks import PerWorker, per_text
 from roamrank.llm.terms import TermReader
-from roamrank.operators import joins
+from roamrank.operators import joins, ranking
 from roamrank.sources import scratch
 
 # Terms of the items that are sent to every task at once. More items take more passes.
@@ -84,12 +84,13 @@ def _searches(items: DataFrame, matching: Matching) -> list[Column]:
     with scratch.scope():
         parsed = scratch.stage(_parse(items, max(matching.min_terms, SHINGLE_TERMS)))
         num_items, num_terms = parsed.agg(F.count("*"), F.sum(F.size("terms"))).first()
-        weighted = scratch.stage(_weigh(parsed, num_items))
-        num_blocks = math.ceil((num_terms or 1) / BLOCK_TERMS.of(spark))
-        for block in range(num_blocks):
-            own = weighted.where(F.pmod(F.xxhash64("item_id", "terms"), F.lit(num_blocks)) == block)
-            settings = math.log1p(num_items), matching.radius, matching.min_similarity
-            searches.append(_as_column(PerWorker(spark, LeakSearch, own.toArrow(), *settings)))
+        # A block ends where the running number of terms passes a multiple of the limit.
+        lengths, limit = {"through": F.size("terms")}, BLOCK_TERMS.of(spark)
+        weighted = ranking.running_totals(_weigh(parsed, num_items), ["item"], lengths)
+        settings = math.log1p(num_items), matching.radius, matching.min_similarity
+        for before in range(0, num_terms or 1, limit):
+            block = weighted.where(F.col("through").between(before + 1, before + limit)).toArrow()
+            searches.append(_as_column(PerWorker(spark, LeakSearch, block, *settings)))
     return searches
 
 
@@ -119,6 +120,7 @@ def _weigh(parsed: DataFrame, num_items: int) -> DataFrame:
     weighted = joins.lookup(uses, uses.groupBy("shingle").agg(weight), "shingle")
     pairs = F.collect_list(F.struct("shingle", "weight")).alias("pairs")
     return parsed.join(weighted.groupBy("item").agg(pairs), "item").select(
+        "item",
         "item_id",
         "terms",
         F.col("pairs.shingle").alias("shingles"),
