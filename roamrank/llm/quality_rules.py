@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions import batches
+from roamrank.llm import rows
 from roamrank.llm.labels import bounded_sample, quality_labels
 from roamrank.llm.text_statistics import COUNTS, statistics
 from roamrank.llm.trees import Forest, Isolation
@@ -36,10 +37,18 @@ class QualityRules:
         ``anomaly`` runs from 0 to 1 and is higher for texts that few random splits isolate.
         """
         scored = measured.withColumn("anomaly", _anomaly(self.forest))
-        kept = ~fails_base_rules() & (F.col("anomaly") <= self.threshold)
-        verdict = fails_base_rules().alias("base_failed"), kept.alias("kept")
+        verdict = fails_base_rules().alias("base_failed"), self._passes().alias("kept")
         return scored.select("doc_id", *COUNTS, *verdict, "anomaly")
 
+    def keep_good(self, docs: DataFrame) -> DataFrame:
+        """The rows that :meth:`judge` would keep, with all their columns and without a shuffle."""
+        measured = rows.packed(docs, found=statistics("text")).select("row", "found.*")
+        scored = measured.withColumn("anomaly", _anomaly(self.forest))
+        return scored.where(self._passes()).select("row.*")
+
+    def _passes(self) -> Column:
+        return ~fails_base_rules() & (F.col("anomaly") <= self.threshold)
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id`` with the counts and ``features`` of its text, for every row."""

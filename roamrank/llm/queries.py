@@ -172,13 +172,16 @@ DUPLICATE_COMPONENTS_SQL = rf"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents
 ),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, sign(len(w)) + 1))
-    ]) AS shingles
-    FROM worded
+words AS (
+    SELECT doc_id, len(w) AS n, generate_subscripts(w, 1) AS place, unnest(w) AS word FROM worded
 ),
-entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM words
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 4, 1)
+),
+entries AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS MATERIALIZED (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM entries a JOIN entries b USING (shingle)
@@ -190,9 +193,9 @@ reached(doc_id, other) AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON other = a
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(other) AS component_id,
        doc_id = min(other) AS kept
-FROM sets JOIN reached USING (doc_id)
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM entries) USING (doc_id)
 GROUP BY doc_id
 """
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from roamrank.llm import labels, text_statistics
 from roamrank.llm.quality_classifier import fit_classifier
-from roamrank.llm.quality_rules import apply_quality_rules
+from roamrank.llm.quality_rules import apply_quality_rules, fit_rules, measure
 from roamrank.llm.trees import Boosting, Isolation
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.llm import brute_force, made_up
@@ -98,6 +98,13 @@ def test_rules_judge_every_row_and_generalize(docs, known_labels, odd_rows):
     assert held_out_accuracy({row.doc_id: not row.base_failed for row in result}) < 0.9
 
 
+def test_fitted_rules_filter_rows_where_they_lie(docs, known_labels):
+    rules = fit_rules(measure(docs), known_labels)
+    kept = rules.keep_good(docs)
+    assert kept.columns == docs.columns and "Exchange" not in physical_plan(kept)
+    assert_same_rows(kept[["doc_id"]], rules.judge(measure(docs)).where("kept")[["doc_id"]])
+
+
 @pytest.mark.parametrize("quality", [None, 0, 1])
 def test_labels_of_one_kind_leave_only_the_base_rules(spark, docs, quality):
     alike = made_up.table_of(spark, [(doc_id, quality) for doc_id in range(50)], LABELS)
