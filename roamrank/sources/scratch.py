@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roamrank.sources.files import OwnFolder
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -64,10 +65,17 @@ def stage_in(folder: OwnFolder, df: DataFrame, partition_by: Sequence[str] = ())
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
-    folder = new_folder(spark)
-    with scope():
-        return stage_in(folder, compute())
+    """Stage what ``compute`` returns, and remove the tables that it staged on the way.
+
+    Spark drops each step's shuffle files as that step ends, not at some later garbage collection.
+    """
+    folder, usual = new_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP_OPTION)
+    spark.conf.set(_SHUFFLE_CLEANUP_OPTION, "true")
+    try:
+        with scope():
+            return stage_in(folder, compute())
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_OPTION, usual)
 
 
 def stage_chain(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
