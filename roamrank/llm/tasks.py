@@ -35,7 +35,11 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column
 
     @F.arrow_udf(returns)
     def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[piece]) for piece in pieces(texts)])
+        values = pa.concat_arrays([compute(texts[piece]) for piece in pieces(texts)])
+        # A worker outlives its task, and would otherwise keep the most memory that it ever used.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return values
 
     return in_pieces(whole_text(text))
 
