@@ -45,17 +45,16 @@ def holdout_errors(
     models: Sequence[FactorModel], holdout: DataFrame, mean_rating: float | None
 ) -> DataFrame:
     """The :func:`holdout_error` of each model, by its position as ``trial``, from a single join."""
-    users = stack_trials(_vectors(model.users, "user_id") for model in models)
-    destinations = stack_trials(_vectors(model.destinations, "dest_id") for model in models)
+    # One dot product per rank would make the generated method too long for the JVM to compile.
+    rank = max(model.rank for model in models)
+    padded = [_with_rank(model, rank) for model in models]
+    users = stack_trials(_vectors(model.users, "user_id") for model in padded)
+    destinations = stack_trials(_vectors(model.destinations, "dest_id") for model in padded)
     scored = joins.lookup(sizing.spread(holdout, "user_id"), users, "user_id")
     scored = joins.lookup(scored, destinations, ["dest_id", "trial"], like=holdout)
-    by_rank = [
-        F.when(F.size("user_id_vector") == rank, _prediction(rank))
-        for rank in sorted({model.rank for model in models})
-    ]
     errors = scored.groupBy("trial").agg(
         F.count("*").alias("num_scored"),
-        rmse(F.coalesce(*by_rank)).alias("rmse"),
+        rmse(_prediction(rank)).alias("rmse"),
         rmse(F.lit(mean_rating).cast("double")).alias("mean_rmse"),
     )
     every_trial = holdout.agg(F.count("*").alias("num_test")).select(
@@ -173,6 +172,15 @@ def exposure(
     return everything.join(counts, "dest_id", "left").fillna(False).fillna(0)
 
 
+def _with_rank(model: FactorModel, rank: int) -> FactorModel:
+    """The model with zeros appended to its vectors, which changes no prediction."""
+    if rank == model.rank:
+        return model
+    features = F.concat("features", F.array_repeat(F.lit(0).cast("float"), rank - model.rank))
+    sides = [side.withColumn("features", features) for side in (model.users, model.destinations)]
+    return FactorModel(*sides, rank)
+
+
 def _vectors(side: DataFrame, key: str) -> DataFrame:
     return side.select(key, F.col("features").alias(f"{key}_vector"))
 

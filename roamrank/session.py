@@ -18,6 +18,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM only interprets longer methods, such as a dot product of high rank in a fused stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative jobs run many short queries. These cut what Spark spends on each besides its work:
     # recording Python call sites, describing plans, and compiling the same code again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
