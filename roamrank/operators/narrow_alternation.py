@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roamrank import limits
 from roamrank.functions import batches
@@ -85,22 +86,24 @@ class NarrowLayout:
         def solve_block(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Add up one block's rows from all tasks, a batch at a time, and solve them."""
             common = equations.background([each[:0] for each in shared.value[1]], grid)
-            sums = np.zeros((block_size, len(common)))
+            sums, first = np.zeros((block_size, len(common))), None
             for batch in shares:
                 first = batch["first"][0].as_py()
                 common += batches.to_matrix(batch["common"]).sum(axis=0)
                 for seen, share in zip(batch["seen"], batch["sums"]):
                     sums[seen.values.to_numpy()] += np.reshape(share.values, (-1, len(common)))
-            ids = shared.value[0][first : first + block_size]
-            solved = equations.solve(sums[: len(ids)] + common, grid)
-            yield pa.record_batch({"dest_id": ids, **solved})
+            if first is not None:
+                ids = shared.value[0][first : first + block_size]
+                solved = equations.solve(sums[: len(ids)] + common, grid)
+                yield pa.record_batch({"dest_id": ids, **solved})
 
         schema = "first bigint, seen array<bigint>, sums array<double>, common array<double>"
+        # Each block gets a task of its own. Hashing would give some tasks several, and need a sort.
         return (
             histories.coalesce(tasks)
             .mapInArrow(sum_shares, schema)
-            .groupBy("first")
-            .applyInArrow(solve_block, f"dest_id bigint, {equations.SOLUTION_SCHEMA}")
+            .repartitionById(tasks, (F.col("first") / block_size).cast("int"))
+            .mapInArrow(solve_block, f"dest_id bigint, {equations.SOLUTION_SCHEMA}")
         )
 
 
