@@ -59,6 +59,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     return found.select("document.doc_id", "item_id", "similarity", "position")
 
 
+def mark_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Every row with what :func:`find_leaks` finds in its own text, as a new or replaced ``leaks``.
+
+    That is a list of distinct ``(item_id, similarity, position)``, empty for a clean text. With one
+    block of items nothing is shuffled.
+    """
+    *earlier, last = _searches(items, matching)
+    marked, leaks = rows.packed(docs, document=rows.document_key(), last=last), F.col("last")
+    if earlier:
+        listed = F.collect_set(F.struct("item_id", "similarity", "position")).alias("earlier")
+        found = _leaks(docs, earlier).groupBy("document").agg(listed)
+        marked = marked.join(found, "document", "left")
+        leaks = F.coalesce(F.concat("earlier", leaks), leaks)
+    row = F.col("row").withField("leaks", F.sort_array(F.array_distinct(leaks)))
+    return marked.select(row.alias("row")).select("row.*")
+
+
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:

@@ -140,14 +140,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per document: ``doc_id, contaminated, n_items, similarity``.
     """
     docs, items = _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
-    leaks = (
-        decontamination.find_leaks(docs, items)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
+    return decontamination.mark_leaks(docs, items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.zeroifnull(F.array_max("leaks.similarity")).alias("similarity"),
     )
-    joined = docs.select("doc_id").join(leaks, "doc_id", "left").fillna(0, leaks.columns[1:])
-    contaminated = (F.col("n_items") > 0).alias("contaminated")
-    return joined.select("doc_id", contaminated, "n_items", "similarity")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

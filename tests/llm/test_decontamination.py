@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roamrank.llm.decontamination import BLOCK_TERMS, drop_contaminated, find_leaks
+from roamrank.llm.decontamination import BLOCK_TERMS, drop_contaminated, find_leaks, mark_leaks
 from roamrank.llm.simhash import HammingIndex, window_fingerprints
 from roamrank.llm.terms import TermReader
 from tests.comparison import assert_same_rows, physical_plan, rows_of
@@ -84,6 +84,23 @@ def test_items_of_any_length_are_found_at_any_place(spark, odd_rows, configure,
     assert ("Exchange" in physical_plan(kept)) == (block_terms == 400)
 
 
+@pytest.mark.parametrize(("block_terms", "num_blocks"), [(200_000, 1), (20, 2)])
+def test_each_row_is_marked_by_its_own_text(spark, configure, block_terms, num_blocks):
+    configure({BLOCK_TERMS.key: str(block_terms)})
+    rng = random.Random(4)
+    first, second, clean = (made_up.prose(rng, 20) for _ in range(3))
+    cases = [(None, first, [1]), (None, clean, []), (7, second, [2]), (7, clean, []), (8, None, [])]
+    cases += [(9, f"{second} {first}", [1, 2])] * 2
+    docs = made_up.with_clashes(made_up.table_of(spark, [case[:2] for case in cases]))
+    docs = docs.withColumns({name: docs["doc_id"] for name in ("leaks", "last", "earlier")})
+
+    marked = mark_leaks(docs, made_up.table_of(spark, [(1, first), (2, second)], ITEMS))
+
+    assert marked.columns == docs.columns
+    assert physical_plan(marked).count(") ArrowEvalPython") == num_blocks
+    assert_same_rows(marked.select("doc_id", "text", "leaks.item_id"), cases)
+
+
 def test_edited_items_are_found_but_not_their_words_in_another_order(spark):
     rng = random.Random(2)
     items = [made_up.words(rng, 15 * rng.randint(2, 4)) for _ in range(150)]
@@ -111,4 +128,4 @@ def test_a_template_that_all_items_share_is_no_leak(spark):
 def test_empty_tables(spark, odd_docs, no_docs):
     assert_same_rows(drop_contaminated(odd_docs, made_up.table_of(spark, [], ITEMS)), odd_docs)
     items = made_up.table_of(spark, [(1, "one two three four five six")], ITEMS)
-    assert find_leaks(no_docs, items).isEmpty()
+    assert find_leaks(no_docs, items).isEmpty() and mark_leaks(no_docs, items).isEmpty()
