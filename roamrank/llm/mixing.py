@@ -97,8 +97,9 @@ def mix_sources(
     def count_copies() -> DataFrame:
         sized = measure(docs)
         drawn = draw_copies(sized, source_targets(sized, weights, share, max_epochs), seed)
-        taken = drawn.where(F.col("copies") > 0).groupBy(_row_key(F.col("document")).alias("key"))
-        return taken.agg(F.sum("copies").alias("copies"))
+        counts = F.count("*").alias("alike"), F.sum("copies").alias("copies")
+        taken = drawn.groupBy(_row_key(F.col("document")).alias("key")).agg(*counts)
+        return taken.where(F.col("copies") > 0)
 
     wanted = scratch.stage_result(docs.sparkSession, count_copies)
     return rows.repeat(docs, _row_key(rows.document_key()), wanted)

@@ -49,8 +49,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each component of :func:`find_components`, with all its columns."""
 
     def keepers() -> DataFrame:
-        distinct = _place(docs, similarity).select(F.col("keeper").alias("key")).distinct()
-        return distinct.withColumn("copies", F.lit(1))
+        kept = _place(docs, similarity).where(F.col("document") == F.col("keeper"))
+        counts = F.count("*").alias("alike"), F.lit(1).alias("copies")
+        return kept.groupBy(F.col("document").alias("key")).agg(*counts)
 
     return rows.repeat(docs, rows.document_key(), scratch.stage_result(docs.sparkSession, keepers))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamrank.operators import ranking
+
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeat. Never null itself."""
@@ -20,11 +22,15 @@ def packed(rows: DataFrame, **computed: Column) -> DataFrame:
 def repeat(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Give ``copies`` rows for each ``key`` in ``wanted``, shared evenly among those that have it.
 
-    ``wanted`` holds each key once. The rows keep all their columns and are shuffled once.
+    ``wanted`` is a staged table that holds each key once, with the number of rows that have it as
+    ``alike``. The rows keep all their columns. Only those whose copies do not divide evenly are
+    numbered, and in slices, so no task gets all rows of a key.
     """
-    same_key = Window.partitionBy("key")
-    place = F.row_number().over(same_key.orderBy("key"))
-    alike = F.count("*").over(same_key)
-    share = F.floor((F.col("copies") + alike - place) / alike).cast("int")
-    shares = packed(rows, key=key).join(wanted, "key").select("row", share.alias("share"))
-    return shares.select("row", F.explode(F.array_repeat(F.lit(0), "share"))).select("row.*")
+    keyed, divides = packed(rows, key=key), F.col("copies") % F.col("alike") == 0
+    placed = keyed.join(wanted.where(divides), "key").withColumn("place", F.lit(1))
+    uneven = wanted.where(~divides)
+    if not uneven.isEmpty():
+        tied = keyed.join(uneven, "key").withColumn("draw", F.xxhash64(F.col("row").cast("string")))
+        placed = placed.unionByName(ranking.numbered(tied, ["draw"], "place", ["key"]).drop("draw"))
+    share = F.expr("(copies + alike - place) div alike").cast("int")
+    return placed.select("row", F.explode(F.array_repeat(F.lit(0), share))).select("row.*")
