@@ -71,8 +71,10 @@ def _place(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = _full_sets(named, nodes.join(members.select("node"), "node", "semi"), similarity)
 
     links = _compare(_leader_tiles(members, similarity), sets, similarity)
-    contested = _contested(members, graph.connected_labels(links), sets, similarity)
-    links = links.union(_compare(_bucket_tiles(contested, similarity), sets, similarity))
+    still_open = _open_buckets(members, graph.connected_labels(links))
+    open_sets = scratch.stage(sets.join(still_open.select("node", "label").distinct(), "node"))
+    tiles = _bucket_tiles(_contested(still_open, open_sets, similarity), similarity)
+    links = links.union(_compare(tiles, open_sets.drop("label"), similarity))
 
     labelled = _with_labels(nodes.drop("buckets"), graph.connected_labels(links))
     keepers = scratch.stage(labelled.groupBy("label").agg(_lowest("document").alias("keeper")))
@@ -150,18 +152,19 @@ def _leader_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _contested(
-    members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that span groups, with their ``label`` and the ``smallest`` size."""
+    smallest = F.min("size").alias("smallest")
+    return scratch.stage(_spanning_groups(_with_labels(members, labels), "bucket", smallest))
+
+
+def _contested(still_open: DataFrame, open_sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket, node, size, label`` for the members that could still link two groups.
 
     A node shares with a node of another group at most those of its shingles that occur in other
     groups at all. If these are too few even for a bucket's smallest member, it leaves that bucket
     without any comparison.
     """
-    smallest = F.min("size").alias("smallest")
-    still_open = scratch.stage(_spanning_groups(_with_labels(members, labels), "bucket", smallest))
-    open_sets = scratch.stage(sets.join(still_open.select("node", "label").distinct(), "node"))
     shingles = open_sets.select("node", "label", F.explode("shingles").alias("shingle"))
     foreign = _spanning_groups(shingles, "shingle").groupBy("node").count()
     least_union = F.col("size") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
