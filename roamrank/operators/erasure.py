@@ -4,16 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from roamrank import limits
 from roamrank.operators import joins
 
+# So many bare ids may be broadcast in place of one vector.
+_IDS_PER_VECTOR = 8
+
 
 def closed_accounts(rows: DataFrame, traveler: Column, accounts: DataFrame) -> DataFrame:
     """``closed_id, num_rows`` for each traveler whom ``rows`` name and ``accounts`` lack."""
     counts = rows.groupBy(traveler.alias("user_id")).count().dropna()
-    return counts.join(accounts, "user_id", "anti").toDF("closed_id", "num_rows")
+    # Ids compress so well that Spark would take millions of accounts for a table to broadcast.
+    return counts.join(accounts.hint("merge"), "user_id", "anti").toDF("closed_id", "num_rows")
 
 
 def without(rows: DataFrame, traveler: Column, closed: DataFrame) -> DataFrame:
-    """The rows, unchanged, that name none of the :func:`closed_accounts`, or nobody at all."""
-    keyed = rows.withColumn("closed_id", traveler)
-    return joins.lookup(keyed, closed.select("closed_id"), "closed_id", "anti").drop("closed_id")
+    """The rows, unchanged, that name none of the :func:`closed_accounts`, or nobody at all.
+
+    The closed ids are counted, and broadcast only if they are few.
+    """
+    key = "closed_id"
+    keyed, ids = rows.withColumn(key, traveler), closed.select(key)
+    if ids.count() <= _IDS_PER_VECTOR * limits.BROADCAST_ROWS.of(rows.sparkSession):
+        return joins.lookup(keyed, ids, key, "anti").drop(key)
+    hot = joins.hot_keys(keyed, key)
+    return joins.salted_join(keyed, ids.hint("merge"), [key], "anti", hot).drop(key)
