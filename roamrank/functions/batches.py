@@ -70,14 +70,21 @@ def in_chunks(
 ) -> Iterator[pa.Table]:
     """Gather batches into tables of about ``size`` rows, so memory is bounded in any partition.
 
-    With ``counting``, the elements of that list column are counted instead of the rows.
+    With ``counting``, the elements of that list column are counted instead of the rows. One batch
+    can hold any number of them, so a table then ends with the row that fills it.
     """
     held, weight = [], 0
     for batch in batches:
-        held.append(batch)
-        weight += list_lengths(batch[counting]).sum() if counting else len(batch)
-        if weight >= size:
-            yield pa.Table.from_batches(held)
-            held, weight = [], 0
+        while len(batch):
+            rows = added = len(batch)
+            if counting:
+                ends = np.cumsum(list_lengths(batch[counting]))
+                rows = min(np.searchsorted(ends, size - weight) + 1, rows)
+                added = ends[rows - 1]
+            held.append(batch[:rows])
+            batch, weight = batch[rows:], weight + added
+            if weight >= size:
+                yield pa.Table.from_batches(held)
+                held, weight = [], 0
     if weight:
         yield pa.Table.from_batches(held)

@@ -16,7 +16,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamrank import limits
 from roamrank.functions import batches
 from roamrank.operators import equations, sizing
 from roamrank.operators.equations import Cells, Grid
@@ -32,7 +31,7 @@ class NarrowLayout:
     def fit_travelers(self, destinations: DataFrame) -> DataFrame:
         """``user_id, features`` for the given ``dest_id, features``."""
         shared, grid = self._share(destinations), self._grid
-        chunk_cells = limits.TASK_ROWS.of(destinations.sparkSession)
+        chunk_cells = sizing.chunk_cells(destinations.sparkSession)
 
         def fit(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in batches.in_chunks(histories, chunk_cells, counting="dest_id"):
@@ -62,7 +61,7 @@ class NarrowLayout:
 
     def _next_destinations(self, shared: Broadcast) -> DataFrame:
         histories, grid = self._matrix.histories, self._grid
-        chunk_cells = limits.TASK_ROWS.of(histories.sparkSession)
+        chunk_cells = sizing.chunk_cells(histories.sparkSession)
         tasks = sizing.full_parallelism(histories.sparkSession)
         num_ids = len(shared.value[0])
         block_size = num_ids // tasks + 1

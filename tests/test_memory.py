@@ -1,7 +1,12 @@
 """What one process holds at a time stays bounded as the tables grow."""
 
+import pyarrow.compute as pc
+import pytest
+
 from roamrank import limits
-from roamrank.plans import upkeep
+from roamrank.model import Settings
+from roamrank.operators import narrow_alternation, training
+from roamrank.plans import batch_run, upkeep
 from tests import made_up
 from tests.comparison import assert_matches_sql
 
@@ -20,3 +25,59 @@ def test_many_closed_accounts_are_not_broadcast(spark, tmp_path, configure, writ
     assert_matches_sql(counts, upkeep.ERASE_CLOSED_ACCOUNTS_SQL, data_dir)
     (cleaning,) = [plan for plan in written_plans if "received_at" in plan]
     assert "Broadcast" not in cleaning
+
+
+@pytest.fixture
+def refuse_chunks(monkeypatch):
+    """Makes a task fail if a step is handed more than so many cells in a list column."""
+
+    def guard(module, name, column, most_cells):
+        step = getattr(module, name)
+
+        def guarded(chunk, *arguments):
+            cells = len(pc.list_flatten(chunk[column]))
+            if cells > most_cells:
+                raise ValueError(f"A chunk has {cells} cells")
+            return step(chunk, *arguments)
+
+        monkeypatch.setattr(module, name, guarded)
+
+    return guard
+
+
+@pytest.fixture
+def many_ratings(spark):
+    """120,000 travelers who each rate the same ten places."""
+    return spark.range(1_200_000).selectExpr("id DIV 10 user_id", "id % 10 dest_id", "4d rating")
+
+
+@pytest.fixture(scope="module")
+def even_dir(tmp_path_factory):
+    """Eighty travelers with ten ratings each."""
+    ratings = [
+        (user, (user + step) % 16, 1.0 + user * step % 5, made_up.START, made_up.START)
+        for user in range(80)
+        for step in range(10)
+    ]
+    folder, places = tmp_path_factory.mktemp("even"), [(place, None) for place in range(16)]
+    return made_up.write_tables(folder, ratings=ratings, destinations=places)
+
+
+def test_a_large_task_is_fitted_piece_by_piece(many_ratings, refuse_chunks):
+    refuse_chunks(narrow_alternation, "_fit_chunk", "dest_id", 250_000)
+    model = training.train(many_ratings, Settings(rank=2, max_iter=1))
+    assert (model.users.count(), model.destinations.count()) == (120_000, 10)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        batch_run.recommend_end_to_end,
+    ],
+)
+def test_training_ends_a_chunk_with_the_history_that_fills_it(
+    spark, even_dir, configure, refuse_chunks, job
+):
+    configure({limits.TASK_ROWS.key: "100"})
+    refuse_chunks(narrow_alternation, "_fit_chunk", "dest_id", 109)
+    assert not job(spark, even_dir).isEmpty()
