@@ -1,14 +1,16 @@
 """What one process holds at a time stays bounded as the tables grow."""
 
+import re
+
 import pyarrow.compute as pc
 import pytest
 
 from roamrank import limits
 from roamrank.model import Settings
-from roamrank.operators import narrow_alternation, training
-from roamrank.plans import batch_run, upkeep
+from roamrank.operators import interests, narrow_alternation, training
+from roamrank.plans import batch_run, tastes, upkeep
 from tests import made_up
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 def test_open_accounts_are_never_broadcast(spark, odd_dir, written_plans):
@@ -81,3 +83,25 @@ def test_training_ends_a_chunk_with_the_history_that_fills_it(
     configure({limits.TASK_ROWS.key: "100"})
     refuse_chunks(narrow_alternation, "_fit_chunk", "dest_id", 109)
     assert not job(spark, even_dir).isEmpty()
+
+
+def test_interests_take_more_tasks_for_more_ratings(spark, small_dir, configure, written_plans):
+    configure({limits.TASK_ROWS.key: "2000"})
+    tastes.predict_primary_category(spark, small_dir)
+    (examples,) = [plan for plan in written_plans if "travelers.parquet" in plan]
+    tasks = re.findall(r"hashpartitioning\(user_id[^)]*, (\d+)\)", examples)
+    assert min(map(int, tasks)) >= 10 and "SortMergeJoin" in examples
+
+
+def test_a_hot_traveler_gets_the_same_evidence_from_several_tasks(spark, configure):
+    columns = "if(id % 3 = 0, id % 50, 7) user_id", "id % 11 dest_id", "1d + id % 5 rating"
+    ratings = spark.range(6_000).selectExpr(*columns)
+    tags = spark.range(9).selectExpr("id dest_id", "string(id % 4) category")
+
+    def evidence():
+        rows = interests.category_evidence(ratings, tags).collect()
+        return [(user, features.toArray().tolist()) for user, features in rows]
+
+    from_one_task = evidence()
+    configure({limits.TASK_ROWS.key: "2000"})
+    assert_same_rows(evidence(), from_one_task)
