@@ -23,8 +23,6 @@ def allocate(model: FactorModel, seen: DataFrame, room: int) -> DataFrame:
     the traveler's unseen destinations.
     """
     search, pairs = VectorSearch(model.destinations, model.rank), seen.select("user_id", "dest_id")
-    # No more destinations than this can ever fill up, so nobody needs a longer list.
-    most_full = model.users.count() // room
     offers = scratch.stage(search.top(model.users, 1, Exclusions(pairs)))
 
     def ask_again() -> DataFrame:
@@ -33,10 +31,11 @@ def allocate(model: FactorModel, seen: DataFrame, room: int) -> DataFrame:
         turned_away = placed.where(F.col("place") > room).select("user_id")
         asking = scratch.stage(model.users.join(turned_away, "user_id"))
         theirs = joins.lookup(pairs, asking.select("user_id"), "user_id", "semi")
-        choices = search.top(asking, most_full + 1, Exclusions(theirs))
-        barred = joins.lookup(choices, scratch.stage(last_kept), "dest_id", "left", like=offers)
-        open_to_them = barred.where(F.isnull("bar") | (_priority() < F.col("bar")))
-        asked = ranking.top_per_group(open_to_them, ["user_id"], ["rank"], 1, "place")
+        full = scratch.stage(last_kept)
+        # Only a full destination can be closed to anyone, so nobody needs a longer list.
+        choices = search.top(asking, full.count() + 1, Exclusions(theirs))
+        barred = joins.lookup(choices, full, "dest_id", "left", like=offers)
+        asked = _first_choices(barred.where(F.isnull("bar") | (_priority() < F.col("bar"))))
         return placed.where(F.col("place") <= room)[offers.columns].union(asked[offers.columns])
 
     while not offers.groupBy("dest_id").count().where(F.col("count") > room).isEmpty():
@@ -44,6 +43,12 @@ def allocate(model: FactorModel, seen: DataFrame, room: int) -> DataFrame:
     return offers
 
 
+def _first_choices(choices: DataFrame) -> DataFrame:
+    """Each traveler's row of lowest ``rank``. A task holds just that one; a window sorts all."""
+    first = [F.min_by(name, "rank").alias(name) for name in ("rank", "dest_id", "score")]
+    return choices.groupBy("user_id").agg(*first)
+
+
 def _priority() -> Column:
     """A traveler's standing with a destination. Lower comes first."""
     return F.struct((-F.col("score")).alias("loss"), "user_id")

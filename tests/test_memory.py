@@ -8,7 +8,7 @@ import pytest
 from roamrank import limits
 from roamrank.model import Settings
 from roamrank.operators import interests, narrow_alternation, training
-from roamrank.plans import batch_run, tastes, upkeep
+from roamrank.plans import batch_run, scoring, tastes, upkeep
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -105,3 +105,15 @@ def test_a_hot_traveler_gets_the_same_evidence_from_several_tasks(spark, configu
     from_one_task = evidence()
     configure({limits.TASK_ROWS.key: "2000"})
     assert_same_rows(evidence(), from_one_task)
+
+
+def test_travelers_who_ask_again_need_no_sort_of_their_choices(spark, tmp_path, written_plans):
+    data_dir = made_up.write_tables(
+        tmp_path,
+        destinations=[(place, None) for place in range(3)],
+        user_factors=[(user, [1.0] * 8) for user in range(4)],
+        dest_factors=[(place, [3.0 - place] * 8) for place in range(3)],
+    )
+    offers = scoring.allocate_limited_offers(spark, data_dir)
+    assert_same_rows(offers, [(0, 0, 24.0, 1), (1, 1, 16.0, 2), (2, 2, 8.0, 3)])
+    assert not re.search(r"rank#\d+ ASC", "".join(written_plans))
