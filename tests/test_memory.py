@@ -7,7 +7,7 @@ import pytest
 
 from roamrank import limits
 from roamrank.model import Settings
-from roamrank.operators import interests, narrow_alternation, training
+from roamrank.operators import co_rating, interests, narrow_alternation, training
 from roamrank.plans import batch_run, scoring, tastes, upkeep
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -117,3 +117,9 @@ def test_travelers_who_ask_again_need_no_sort_of_their_choices(spark, tmp_path,
     offers = scoring.allocate_limited_offers(spark, data_dir)
     assert_same_rows(offers, [(0, 0, 24.0, 1), (1, 1, 16.0, 2), (2, 2, 8.0, 3)])
     assert not re.search(r"rank#\d+ ASC", "".join(written_plans))
+
+
+def test_a_large_task_is_multiplied_out_piece_by_piece(many_ratings, refuse_chunks):
+    refuse_chunks(co_rating, "_product_rows", "right", 250_000)
+    pairs = co_rating.overlaps(many_ratings)
+    assert_same_rows(pairs["num_both", "lift", "cosine"], [(120_000, 1.0, 1.0)] * 45)
