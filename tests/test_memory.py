@@ -8,7 +8,7 @@ import pytest
 from roamrank import limits
 from roamrank.model import Settings
 from roamrank.operators import co_rating, interests, narrow_alternation, training
-from roamrank.plans import batch_run, scoring, tastes, upkeep
+from roamrank.plans import batch_run, modeling, scoring, tastes, upkeep
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -75,6 +75,7 @@ def test_a_large_task_is_fitted_piece_by_piece(many_ratings, refuse_chunks):
     "job",
     [
         batch_run.recommend_end_to_end,
+        modeling.compare_split_methods,
     ],
 )
 def test_training_ends_a_chunk_with_the_history_that_fills_it(
