@@ -80,6 +80,7 @@ def test_a_large_task_is_fitted_piece_by_piece(many_ratings, refuse_chunks):
         modeling.evaluate_default_model,
         modeling.train_factor_model,
         upkeep.retrain_and_promote,
+        modeling.tune_with_validation,
     ],
 )
 def test_training_ends_a_chunk_with_the_history_that_fills_it(
