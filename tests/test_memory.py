@@ -81,6 +81,7 @@ def test_a_large_task_is_fitted_piece_by_piece(many_ratings, refuse_chunks):
         modeling.train_factor_model,
         upkeep.retrain_and_promote,
         modeling.tune_with_validation,
+        modeling.implicit_recommendations,
     ],
 )
 def test_training_ends_a_chunk_with_the_history_that_fills_it(
