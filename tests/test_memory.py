@@ -8,7 +8,7 @@ import pytest
 from roamrank import limits
 from roamrank.model import Settings
 from roamrank.operators import co_rating, interests, narrow_alternation, training
-from roamrank.plans import batch_run, modeling, scoring, tastes, upkeep
+from roamrank.plans import batch_run, modeling, relations, scoring, tastes, upkeep
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -130,3 +130,10 @@ def test_a_large_task_is_multiplied_out_piece_by_piece(many_ratings, refuse_chun
     refuse_chunks(co_rating, "_product_rows", "right", 250_000)
     pairs = co_rating.overlaps(many_ratings)
     assert_same_rows(pairs["num_both", "lift", "cosine"], [(120_000, 1.0, 1.0)] * 45)
+
+
+def test_similarities_add_up_over_chunks(spark, even_dir, configure, refuse_chunks):
+    configure({limits.TASK_ROWS.key: "50"})
+    refuse_chunks(co_rating, "_product_rows", "right", 59)
+    similar = relations.destination_rating_similarity(spark, even_dir)
+    assert_matches_sql(similar, relations.DESTINATION_RATING_SIMILARITY_SQL, even_dir)
