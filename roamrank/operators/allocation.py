allocate_limited_offers: stop redoing settled work on every pass

Symptom: Each time travelers asked again, the job scanned all ratings once or twice and ranked all offers again, even when only a handful had been turned away.
Evidence: On 0.11 GB the 6.07 million ratings were scanned 12 times: 101,422,302 rows read, 130 exchanges, 410 MB shuffled, 510 CPU seconds a GB, 104 MB in the largest task.
Fix: Gather each traveler's seen destinations once beside their vector and let the search take that list, so a later pass ranks only overfull destinations and looks up only those turned away. A catalog too large to broadcast still reads the pairs for its further tiles; that route was not measured.
Effect: at 1 GB of input CPU 1355 -> 912 s, shuffle 4.73 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 4.47 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 373 -> 164 MB; at 6 GB of input CPU 5078 -> 2539 s, shuffle 31.90 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 40.60 -> 28.48 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 579 -> 302 MB; with hot keys, at 1 GB of input CPU 1261 -> 754 s, shuffle 4.28 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.80 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 378 -> 164 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +23,50 @@ def allocate(model: FactorModel, seen: DataFrame, room: int) -> DataFrame:
     overfull destination keeps its best, and only those turned away ask again. They skip every
     destination whose last kept traveler already beats them. ``rank`` is the offer's place among
     the traveler's unseen destinations.
+
+    With a catalog that can be broadcast, ``seen`` is read once, however often travelers ask again.
     """
     search, pairs = VectorSearch(model.destinations, model.rank), seen.select("user_id", "dest_id")
-    offers = scratch.stage(search.top(model.users, 1, Exclusions(pairs)))
-
-    def ask_again() -> DataFrame:
-        placed = ranking.numbered(offers, [F.desc("score"), "user_id"], "place", ["dest_id"])
-        last_kept = placed.where(F.col("place") == room).select("dest_id", _priority().alias("bar"))
-        turned_away = placed.where(F.col("place") > room).select("user_id")
-        asking = scratch.stage(model.users.join(turned_away, "user_id"))
-        theirs = joins.lookup(pairs, asking.select("user_id"), "user_id", "semi")
-        full = scratch.stage(last_kept)
+    travelers = scratch.stage(search.with_excluded(model.users, Exclusions(pairs), "seen"))
+    offers = scratch.stage(search.top(travelers, 1, Exclusions(pairs, listed_in="seen")))
+
+    def choices_of(asking: DataFrame, n: int) -> DataFrame:
+        # A broadcast search reads no pairs, so they are not worth a sample for hot travelers.
+        theirs = pairs if search.is_broadcast else joins.lookup(pairs, asking, "user_id", "semi")
+        unseen = Exclusions(theirs, listed_in="seen")
+        return search.top(travelers.join(asking, "user_id"), n, unseen)
+
+    def ask_again(filled: DataFrame, num_filled: int) -> DataFrame:
+        overfull = filled.where(F.col("demand") > room).select("dest_id")
+        contested = joins.lookup(offers, overfull, "dest_id", "semi")
+        placed = ranking.numbered(contested, [F.desc("score"), "user_id"], "place", ["dest_id"])
+        # With its true size known, a few travelers are looked up without shuffling all the others.
+        tail = scratch.stage(placed.where(F.col("place") >= room).drop("rank"))
+        last_kept = tail.where(F.col("place") == room).select("dest_id", _priority().alias("bar"))
+        turned_away = tail.where(F.col("place") > room).select("user_id")
+        just_full = filled.where(F.col("demand") == room).select("dest_id", "last")
+        full = scratch.stage(last_kept.union(just_full))
         # Only a full destination can be closed to anyone, so nobody needs a longer list.
-        choices = search.top(asking, full.count() + 1, Exclusions(theirs))
+        choices = choices_of(turned_away, num_filled + 1)
         barred = joins.lookup(choices, full, "dest_id", "left", like=offers)
         asked = _first_choices(barred.where(F.isnull("bar") | (_priority() < F.col("bar"))))
-        return placed.where(F.col("place") <= room)[offers.columns].union(asked[offers.columns])
+        kept = placed.where(F.col("place") <= room)[offers.columns]
+        uncontested = joins.lookup(offers, overfull, "dest_id", "anti")
+        return kept.unionByName(uncontested).unionByName(asked)
+
+    while True:
+        with scratch.staged(_filled(offers, room)) as filled:
+            counts = filled.agg(F.count("*"), F.count_if(F.col("demand") > room))
+            num_filled, num_overfull = counts.first()
+            if not num_overfull:
+                return offers
+            offers = scratch.stage_result(seen.sparkSession, partial(ask_again, filled, num_filled))
+
 
-    while not offers.groupBy("dest_id").count().where(F.col("count") > room).isEmpty():
-        offers = scratch.stage_result(offers.sparkSession, ask_again)
-    return offers
+def _filled(offers: DataFrame, room: int) -> DataFrame:
+    """The destinations without room to spare, with their ``demand`` and its ``last`` priority."""
+    totals = F.count("*").alias("demand"), F.max(_priority()).alias("last")
+    return offers.groupBy("dest_id").agg(*totals).where(F.col("demand") >= room)
 
 
 def _first_choices(choices: DataFrame) -> DataFrame:

@@ -17,11 +17,15 @@ class Exclusions:
 
     ``pairs`` holds the candidate id and the query column named by ``key``; rows may repeat. With
     ``as_of``, a query column, a pair counts only if its ``since`` is at or before that time.
+
+    ``listed_in`` names a query column that already lists the query's excluded ids, at least those
+    among a search's broadcast candidates. ``pairs`` is then read only for further tiles.
     """
 
     pairs: DataFrame
     key: str = "user_id"
     as_of: str | None = None
+    listed_in: str | None = None
 
     def attach(
         self, queries: DataFrame, candidate_id: str, also_by: Sequence[str] = ()
@@ -31,6 +35,8 @@ class Exclusions:
         A list has each id once. Callers bound its length by the candidates that ``pairs`` names
         for one value of ``also_by``.
         """
+        if self.listed_in and not also_by:
+            return queries.withColumnRenamed(self.listed_in, "_banned")
         keys = [self.key, *also_by]
         if self.as_of is None:
             lists = self.pairs.groupBy(*keys).agg(F.collect_set(candidate_id).alias("_banned"))

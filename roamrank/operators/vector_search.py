@@ -64,6 +64,10 @@ class VectorSearch:
         """Whether all candidates were within the broadcast limit."""
         return self._tiled is None
 
+    def with_excluded(self, queries: DataFrame, exclusions: Exclusions, name: str) -> DataFrame:
+        """Add the column ``name`` for ``Exclusions.listed_in``, so that searches can share it."""
+        return self._for_head(queries, exclusions).withColumnRenamed("_banned", name)
+
     def top(
         self,
         queries: DataFrame,
@@ -77,7 +81,7 @@ class VectorSearch:
         The result adds ``rank``, the candidate id and ``score``. Equal scores go to the lower id;
         with ``rounded_ties``, scores that agree to nine decimals are equal.
         """
-        kept = [name for name in queries.columns if name != "features"]
+        kept = _kept_columns(queries, exclusions)
         asking = _asking(queries, n)
         if self.is_broadcast:
             found = flatten(self._search_head(asking, kept, exclusions, rounded_ties))
@@ -99,7 +103,7 @@ class VectorSearch:
         """Like :meth:`top`, as one row per query with a ``matches`` list, which may be empty."""
         if self._group:
             raise ValueError("Lists are not available for a grouped search")
-        kept = [name for name in queries.columns if name != "features"]
+        kept = _kept_columns(queries, exclusions)
         if self.is_broadcast:
             return self._search_head(_asking(queries, n), kept, exclusions, rounded_ties)
         entries = F.sort_array(F.collect_list(F.struct("rank", self._id, "score")))
@@ -226,6 +230,12 @@ def flatten(lists: DataFrame, column: str = "matches") -> DataFrame:
     return entries.select(*others, (F.col("_place") + 1).alias("rank"), "_entry.*")
 
 
+def _kept_columns(queries: DataFrame, exclusions: Exclusions | None) -> list[str]:
+    """The columns that results repeat: all but the vector and the list of excluded ids."""
+    used_up = ["features", exclusions.listed_in] if exclusions else ["features"]
+    return [name for name in queries.columns if name not in used_up]
+
+
 def _asking(queries: DataFrame, n: int | Column) -> DataFrame:
     return queries.withColumn("_wanted", F.lit(n)).where(F.col("_wanted") > 0)
 
