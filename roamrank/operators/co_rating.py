@@ -37,7 +37,7 @@ class _Cells(NamedTuple):
     means: np.ndarray
 
 
-def overlaps(valid: DataFrame, min_shared: int = MIN_SUPPORT) -> DataFrame:
+def overlaps(valid: DataFrame | RatingMatrix, min_shared: int = MIN_SUPPORT) -> DataFrame:
     """One row per two destinations, ``dest_a`` below ``dest_b``, with ``min_shared`` travelers.
 
     Holds ``num_both``, ``num_a``, ``num_b``, ``lift`` and ``cosine``, which compares the two
@@ -46,25 +46,14 @@ def overlaps(valid: DataFrame, min_shared: int = MIN_SUPPORT) -> DataFrame:
     A pair that qualifies has a traveler beyond any ``min_shared - 1`` given ones. The longest
     histories, whose squares can outweigh everyone else's, therefore create no pairs themselves:
     they are added to the pairs that others create.
+
+    ``valid`` may be a matrix that the caller holds open for further work. The pairs are then not
+    staged, and must be used before it closes.
     """
+    if isinstance(valid, RatingMatrix):
+        return _overlaps_in(valid, min_shared)
     with RatingMatrix(valid) as matrix:
-        mean = (F.col("total") / F.col("rows")).alias("mean")
-        cells = matrix.cells.select("user_id", "dest_id", mean)
-        lengths = cells.groupBy("user_id").agg(F.count("*").alias("length"))
-        num_aside = min(max(min_shared - 1, 0), _MAX_SET_ASIDE)
-        longest = lengths.orderBy(F.desc("length"), "user_id").take(num_aside + 1)
-        aside = [row.user_id for row in longest[:num_aside]]
-        totals = scratch.stage(_totals(cells, aside).where(F.col("num") >= min_shared))
-
-        others = cells.where(~F.col("user_id").isin(aside))
-        others = matrix.join_destinations(others, totals.select("dest_id"))
-        piece = limits.HISTORY_PIECE.of(valid.sparkSession)
-        if any(row.length > piece for row in longest[num_aside:]):
-            histories = _pieced_histories(matrix.join_travelers(others, lengths), piece)
-        else:
-            histories = _whole_histories(others)
-        pairs = _measure(_multiply_out(histories), totals, len(aside), lengths.count())
-        return scratch.stage(pairs.where(F.col("num_both") >= min_shared))
+        return scratch.stage(_overlaps_in(matrix, min_shared))
 
 
 def cosine_neighbors(pairs: DataFrame, n: int = 10) -> DataFrame:
@@ -84,6 +73,25 @@ def jaccard_neighbors(pairs: DataFrame, n: int = 20) -> DataFrame:
     return closest.select("dest_id", "rank", "similar_dest_id", "num_both", "similarity")
 
 
+def _overlaps_in(matrix: RatingMatrix, min_shared: int) -> DataFrame:
+    cells = matrix.means()
+    lengths = cells.groupBy("user_id").agg(F.count("*").alias("length"))
+    num_aside = min(max(min_shared - 1, 0), _MAX_SET_ASIDE)
+    longest = lengths.orderBy(F.desc("length"), "user_id").take(num_aside + 1)
+    aside = [row.user_id for row in longest[:num_aside]]
+    totals = scratch.stage(_totals(cells, aside).where(F.col("num") >= min_shared))
+
+    others = cells.where(~F.col("user_id").isin(aside))
+    others = matrix.join_destinations(others, totals.select("dest_id"))
+    piece = limits.HISTORY_PIECE.of(cells.sparkSession)
+    if any(row.length > piece for row in longest[num_aside:]):
+        histories = _pieced_histories(matrix.join_travelers(others, lengths), piece)
+    else:
+        histories = _whole_histories(others)
+    pairs = _measure(_multiply_out(histories), totals, len(aside), lengths.count())
+    return pairs.where(F.col("num_both") >= min_shared)
+
+
 def _totals(cells: DataFrame, aside: list[int]) -> DataFrame:
     """Per destination: its travelers, its vector's length and the set-aside travelers' means."""
     their_means = [F.sum(F.when(F.col("user_id") == user, F.col("mean"))) for user in aside]

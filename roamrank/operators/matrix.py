@@ -113,6 +113,18 @@ class RatingMatrix:
         """The cells with the destinations as their owners."""
         return self._in_blocks("dest_id", "user_id")
 
+    def means(self) -> DataFrame:
+        """``user_id, dest_id`` with the pair's ``mean`` rating."""
+        mean = (F.col("total") / F.col("rows")).alias("mean")
+        return self.cells.select("user_id", "dest_id", mean)
+
+    def beside_cells(self, rows: DataFrame) -> DataFrame:
+        """Partition ``rows`` like a narrow matrix, so that their union with it needs no shuffle."""
+        if not self.is_narrow:
+            return rows
+        partitions = sizing.task_count(rows.sparkSession, self.summary.num_rows)
+        return rows.repartition(partitions, "user_id")
+
     def destination_ids(self) -> DataFrame:
         """Each rated ``dest_id`` once."""
         if self.is_narrow:

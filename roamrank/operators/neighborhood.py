@@ -13,32 +13,65 @@ from pyspark.sql import functions as F
 from roamrank.functions import batches, selection, vectors
 from roamrank.functions.ratings import has_ids, in_range
 from roamrank.operators import joins, ranking, sizing
+from roamrank.operators.matrix import RatingMatrix
 from roamrank.operators.recommend import LIST_LENGTH
 from roamrank.sources import scratch
 
 _CELLS_AT_A_TIME = 1 << 13
 
 
-def recommend(ratings: DataFrame, neighbors: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def recommend(
+    ratings: DataFrame,
+    neighbors: DataFrame,
+    n: int = LIST_LENGTH,
+    matrix: RatingMatrix | None = None,
+) -> DataFrame:
     """``user_id, rank, dest_id, score``: each traveler's best unseen neighbors of what they rated.
 
     ``neighbors`` holds a short list of ``similar_dest_id`` with a positive ``similarity`` per
     ``dest_id``. A destination gives each neighbor that similarity times the traveler's mean valid
     rating of it. Any row of ``ratings``, valid or not, makes its destination seen.
+
+    With ``matrix``, an open matrix of the valid ``ratings``, the means are not computed again.
+    The result outlives it.
     """
-    candidates = neighbors.select(F.col("similar_dest_id").alias("dest_id"))
+    # A neighbor gets a list as well, even an empty one, so that it is known where it was seen.
     entry = F.when(F.isnotnull("similarity"), F.struct("similar_dest_id", "similarity"))
+    ends = F.stack(F.lit(2), "dest_id", entry, "similar_dest_id", F.lit(None))
     lists = scratch.stage(
-        neighbors.unionByName(candidates, allowMissingColumns=True)
+        neighbors.select(ends.alias("dest_id", "entry"))
         .groupBy("dest_id")
-        .agg(F.collect_list(entry).alias("near"))
+        .agg(F.collect_list("entry").alias("near"))
     )
+    few = sizing.collect_if_few(lists.select("dest_id", "near.similar_dest_id", "near.similarity"))
+
+    cells = _cells_from(matrix, ratings, lists) if matrix else _cells(ratings, lists)
+    if few is None:
+        best = _sum_by_join(cells, lists, n, ratings)
+        return scratch.stage(best) if matrix else best
+    histories = _histories(cells if matrix and matrix.is_narrow else cells.repartition("user_id"))
+    return _sum_in_tasks(scratch.stage(histories) if matrix else histories, few, n)
+
+
+def _cells(ratings: DataFrame, lists: DataFrame) -> DataFrame:
+    """The seen pairs of listed destinations, with their ``mean`` valid rating or else 0."""
     rows = joins.lookup(ratings.where(has_ids()), lists.select("dest_id"), "dest_id", "semi")
     mean = F.zeroifnull(F.avg(F.when(in_range(), F.col("rating")))).alias("mean")
-    cells = rows.groupBy("user_id", "dest_id").agg(mean)
+    return rows.groupBy("user_id", "dest_id").agg(mean)
 
-    few = sizing.collect_if_few(lists.select("dest_id", "near.similar_dest_id", "near.similarity"))
-    return _sum_by_join(cells, lists, n, ratings) if few is None else _sum_in_tasks(cells, few, n)
+
+def _cells_from(matrix: RatingMatrix, ratings: DataFrame, lists: DataFrame) -> DataFrame:
+    """Like :func:`_cells`, grouping only the invalid rows. Their zeros add nothing to a score."""
+    # A plain negation would be checked against Parquet's statistics, which may leave out NaN.
+    invalid = ratings.where(~in_range().eqNullSafe(True))
+    rated = matrix.join_destinations(matrix.means(), lists.select("dest_id"))
+    return rated.unionByName(matrix.beside_cells(_cells(invalid, lists)))
+
+
+def _histories(cells: DataFrame) -> DataFrame:
+    """One row per traveler, with a list in each column."""
+    history = F.collect_list(F.struct("dest_id", "mean")).alias("cell")
+    return cells.groupBy("user_id").agg(history).select("user_id", "cell.dest_id", "cell.mean")
 
 
 def _sum_by_join(cells: DataFrame, lists: DataFrame, n: int, like: DataFrame) -> DataFrame:
@@ -54,21 +87,17 @@ def _sum_by_join(cells: DataFrame, lists: DataFrame, n: int, like: DataFrame) ->
     return best.select("user_id", "rank", "dest_id", "score")
 
 
-def _sum_in_tasks(cells: DataFrame, lists: pa.Table, n: int) -> DataFrame:
+def _sum_in_tasks(histories: DataFrame, lists: pa.Table, n: int) -> DataFrame:
     """Score whole histories against broadcast lists, whose number also bounds a history."""
-    shared = cells.sparkSession.sparkContext.broadcast(lists.sort_by("dest_id"))
+    shared = histories.sparkSession.sparkContext.broadcast(lists.sort_by("dest_id"))
 
-    def score(histories: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = pd.Index(shared.value["dest_id"].to_numpy())
-        for batch in histories:
+        for batch in rows:
             for part in batches.portions(batches.list_lengths(batch["dest_id"]), _CELLS_AT_A_TIME):
                 yield _best_of(batch[part], shared.value, ids, n)
 
-    history = F.collect_list(F.struct("dest_id", "mean")).alias("cell")
-    histories = cells.repartition("user_id").groupBy("user_id").agg(history)
-    return histories.select("user_id", "cell.dest_id", "cell.mean").mapInArrow(
-        score, "user_id bigint, rank int, dest_id bigint, score double"
-    )
+    return histories.mapInArrow(score, "user_id bigint, rank int, dest_id bigint, score double")
 
 
 def _best_of(histories: pa.RecordBatch, lists: pa.Table, ids: pd.Index, n: int) -> pa.RecordBatch:

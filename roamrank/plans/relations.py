@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roamrank.operators import co_rating, graph, neighborhood
+from roamrank.operators.matrix import RatingMatrix
 from roamrank.plans import sql_parts as sql
 from roamrank.sources.tables import Tables
 
@@ -73,8 +74,9 @@ def neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per suggestion: ``user_id, rank, dest_id, score``.
     """
     tables = Tables(spark, data_dir)
-    neighbors = co_rating.jaccard_neighbors(co_rating.overlaps(tables.valid_ratings()))
-    return neighborhood.recommend(tables["ratings"], neighbors)
+    with RatingMatrix(tables.valid_ratings()) as matrix:
+        neighbors = co_rating.jaccard_neighbors(co_rating.overlaps(matrix))
+        return neighborhood.recommend(tables["ratings"], neighbors, matrix=matrix)
 
 
 NEIGHBOR_RECOMMENDATIONS_SQL = f"""
