stream_refresh_recommendations: shuffle ratings, not their equations

Symptom: The stream shuffled 4.39 times its input, and its disk use projected to 5.94 times the input against a budget of 4.
Evidence: On 0.11 GB, 411 of 462 MB shuffled were partial equations, 45 numbers for each traveler in each input task. The other 51 MB took the rated lists apart and joined them back to the rows they came from.
Fix: Send bare ratings to the task that holds the traveler's state, add the vectors and sums there, and hand the rated list to the search as it is. Travelers who are hot when the stream starts are still split over tasks; the state keeps its layout and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 835 -> 646 s, shuffle 4.55 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.13 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 69 -> 42 MB; at 6 GB of input CPU 7831 -> 4358 s, shuffle 31.48 -> 6.02 GB, spill 2.09 -> 0.29 GB, read 5.86 -> 6.77 GB, longest task 286 -> 197 s, peak JVM execution memory of a task 369 -> 470 MB; with hot keys, at 1 GB of input CPU 848 -> 647 s, shuffle 4.07 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.06 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 69 -> 42 MB.

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamrank import limits
 from roamrank.functions.ratings import is_valid
 from roamrank.model import FactorModel, Settings
-from roamrank.operators import joins, least_squares, recommend
+from roamrank.operators import joins, least_squares, recommend, sizing
 from roamrank.operators.exclusions import Exclusions
 from roamrank.operators.vector_search import VectorSearch
 from roamrank.sources import files, scratch
@@ -21,6 +22,9 @@ _ANSWERS_SCHEMA = (
 )
 _LISTS_SCHEMA = "user_id bigint, matches array<struct<dest_id:bigint,score:double>>, batch bigint"
 
+# A traveler with less than this share of a task's rows is not worth a second shuffle.
+_MIN_HOT_SHARE = 1 / 20
+
 
 def plan_requests(
     requests: DataFrame,
@@ -69,7 +73,7 @@ def refreshed_lists(
     same input read as a table; it only shows which ids are hot.
     """
     search = VectorSearch(destinations, settings.rank)
-    kept = joins.lookup(ratings.where(is_valid()), destinations, "dest_id", like=landed)
+    kept = _with_vectors(ratings.where(is_valid()), destinations, landed)
     state = [
         F.count("*").alias("rows"),
         *least_squares.normal_equations(settings.rank),
@@ -80,13 +84,36 @@ def refreshed_lists(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         vector = least_squares.solution(settings.reg_param)
         touched = scratch.stage(batch.withColumn("features", vector).drop("gram", "moment"))
-        unseen = Exclusions(touched.select("user_id", F.explode("rated").alias("dest_id")))
-        found = search.top_lists(touched["user_id", "features"], n, unseen, rounded_ties=True)
+        pairs = touched.select("user_id", F.explode("rated").alias("dest_id"))
+        unseen = Exclusions(pairs, listed_in="rated")
+        asking = touched["user_id", "features", "rated"]
+        found = search.top_lists(asking, n, unseen, rounded_ties=True)
         lists.append(found.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     return StreamJob(kept.groupBy("user_id").agg(*state), on_batch, lists, out_dir, "update")
 
 
+def _with_vectors(valid: DataFrame, destinations: DataFrame, landed: DataFrame) -> DataFrame:
+    """Ratings with their destination's ``features``, brought together by traveler.
+
+    A traveler's equations take dozens of times the bytes of a rating, and each input task would
+    shuffle its own. Moving the ratings is cheaper, most of all before they carry the vectors.
+    """
+    if sizing.is_small(destinations):
+        return joins.lookup(_by_traveler(valid, landed), destinations, "dest_id", like=landed)
+    return _by_traveler(joins.lookup(valid, destinations, "dest_id", like=landed), landed)
+
+
+def _by_traveler(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """Partition like the state. Hot travelers are split, so Spark then shuffles the sums too."""
+    min_rows = int(_MIN_HOT_SHARE * limits.TASK_ROWS.of(rows.sparkSession))
+    hot = joins.hot_keys(landed.where(F.isnotnull("user_id")), "user_id", min_rows=min_rows)
+    if not hot:
+        return rows.repartition("user_id")
+    salt = F.pmod(F.spark_partition_id(), joins.pieces_of("user_id", hot))
+    return rows.withColumn("_salt", salt).repartition("user_id", "_salt").drop("_salt")
+
+
 def _newest(lists: DataFrame) -> DataFrame:
     return lists.groupBy("user_id").agg(
         F.max_by("matches", "batch").alias("matches"), F.max("batch").alias("batch")
